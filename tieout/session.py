@@ -1,0 +1,18 @@
+"""A Spark session for the command line. The library itself works with any session it is given."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session; the master and the cluster's sizing come from ``spark-submit`` or ``settings``."""
+    return SparkSession.builder.appName("tieout").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
