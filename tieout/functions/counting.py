@@ -15,6 +15,11 @@ def total(value: Column, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def weight(rows: DataFrame) -> Column:
+    """How many pairs each row of a listing or tally stands for."""
+    return F.col(PAIRS) if PAIRS in rows.columns else F.lit(1)
+
+
 def count_pairs(rows: DataFrame, where: Column | None = None) -> Column:
     """Aggregate for the number of pairs that the rows of a listing or tally stand for."""
-    return total(F.col(PAIRS) if PAIRS in rows.columns else F.lit(1), where)
+    return total(weight(rows), where)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.clock import moment
+from tieout.jobs.parallel import for_each
+from tieout.labels import SOURCES
 from tieout.operators import landing, staging
 from tieout.sources.tables import Table, run_tag
 from tieout.sources.warehouse import Warehouse
@@ -25,8 +27,11 @@ def land_files(warehouse: Warehouse, lines: DataFrame, as_of: datetime, replace:
     tag = run_tag(as_of)
     warehouse.rejected_lines.append(landing.bad_lines(lines).withColumn("rejected_at", moment(as_of)), tag)
     trades = landing.accepted_files(lines, warehouse.rejected_lines.written_by(tag))
-    for source, table in warehouse.landing.items():
-        _store_load(table, trades.where(F.col("feed") == source), as_of, replace)
+
+    def store(source: str) -> None:
+        _store_load(warehouse.landing[source], trades.where(F.col("feed") == source), as_of, replace)
+
+    for_each(warehouse.spark, SOURCES, store)
 
 
 def land_trades(warehouse: Warehouse, source: str, trades: DataFrame, as_of: datetime, replace: bool = False) -> None:

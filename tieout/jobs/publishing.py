@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.jobs.intake import land_files, stage_new_loads
+from tieout.jobs.parallel import for_each, replace_tables
 from tieout.labels import SOURCES
 from tieout.operators import quality, reports, staging, tracker
 from tieout.operators.matching import Comparison, comparison_views, register_views
@@ -34,8 +35,8 @@ def full_build(
 
     Each raw feed is taken as one batch, so every valid row is staged: all versions of an id, and unstamped rows too.
     """
-    for source, rows in staging.clean(raw, keep=staging.is_valid()).items():
-        warehouse.staged[source].replace(rows)
+    cleaned = staging.clean(raw, keep=staging.is_valid())
+    replace_tables((warehouse.staged[source], rows) for source, rows in cleaned.items())
     publish_comparison(warehouse, as_of, rules)
     warehouse.sla_report.replace(tracker.sla_report(log, as_of, rules))
     relations = published_relations(warehouse)
@@ -47,8 +48,8 @@ def publish_comparison(warehouse: Warehouse, as_of: datetime, rules: Rules = DEF
     """Compare the staged tables once, and replace the ledger, the break report and the summary."""
     warehouse.outcomes.replace(Comparison.of_staged(warehouse.staged_feeds(), rules).outcomes())
     ledger = warehouse.outcomes.read()
-    warehouse.break_report.replace(reports.break_report(ledger))
-    warehouse.summary.replace(reports.match_summary(ledger, as_of, rules))
+    summary = reports.match_summary(ledger, as_of, rules)
+    replace_tables([(warehouse.break_report, reports.break_report(ledger)), (warehouse.summary, summary)])
 
 
 def run_checks(warehouse: Warehouse, listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES, tag: str = "") -> bool:
@@ -90,8 +91,7 @@ def merge_load(warehouse: Warehouse, lines: DataFrame, as_of: datetime, rules: R
     """Land and stage a delivery, bring the break report up to date with it, and return the trades that changed."""
     tag = run_tag(as_of)
     land_files(warehouse, lines, as_of, replace=True)
-    for source in SOURCES:
-        stage_new_loads(warehouse, source)
+    for_each(warehouse.spark, SOURCES, lambda source: stage_new_loads(warehouse, source))
 
     if not warehouse.report_changes.has(tag):
         trade_ids = checkpointed(warehouse.landed_feeds().stacked().select("trade_id").distinct())

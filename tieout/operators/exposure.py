@@ -1,4 +1,7 @@
-"""The money at stake. A ledger's ``exposure`` is the gap between the two sides' price times quantity."""
+"""The money at stake: a pair's ``exposure`` is the gap between the two sides' price times quantity.
+
+A ``ledger`` here may be plain or merged.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout import labels
-from tieout.functions.counting import total
+from tieout.functions.counting import count_pairs, total, weight
 from tieout.functions.sla import is_resolved
 from tieout.operators.matching import is_break, price_gap, quantity_gap
 from tieout.operators.reports import with_match_rate
@@ -27,8 +30,8 @@ def _broken_trades(ledger: DataFrame, *by: Column | str) -> DataFrame:
         ledger.where(is_break())
         .groupBy("trade_id", *by)
         .agg(
-            F.count("*").alias("break_count"),
-            _money(F.col("exposure")).alias("total_exposure"),
+            count_pairs(ledger).alias("break_count"),
+            _money(F.col("exposure") * weight(ledger)).alias("total_exposure"),
             F.max("exposure").alias("max_exposure"),
         )
     )
@@ -90,11 +93,11 @@ def price_tolerance_what_if(ledger: DataFrame, tolerances: Sequence[Decimal] = P
         scenarios.append(
             F.struct(
                 F.lit(tolerance).cast(PRICE).alias("price_tolerance"),
-                F.count_if(accepted).alias("matched_count"),
-                _money(F.col("exposure"), accepted & is_break()).alias("waived_exposure"),
+                count_pairs(ledger, accepted).alias("matched_count"),
+                _money(F.col("exposure") * weight(ledger), accepted & is_break()).alias("waived_exposure"),
             )
         )
-    totals = ledger.agg(F.array(*scenarios).alias("scenarios"), F.count("*").alias("total_trades"))
+    totals = ledger.agg(F.array(*scenarios).alias("scenarios"), count_pairs(ledger).alias("total_trades"))
     return with_match_rate(totals.select(F.inline("scenarios"), "total_trades")).select(
         "price_tolerance", "total_trades", "matched_count", "total_breaks", "match_rate", "waived_exposure"
     )

@@ -18,6 +18,7 @@ from tieout.functions.counting import PAIRS
 from tieout.functions.grading import break_priority, break_type
 from tieout.operators.pair_counts import count_partners
 from tieout.operators.staging import clean
+from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import (
     find_hot_values,
@@ -38,114 +39,151 @@ _TALLY_COLUMNS = [*TRADE.names, "outcome", "priority", PAIRS]
 
 @dataclass(frozen=True, eq=False)
 class Comparison:
-    """Two staged feeds, ready to be compared.
+    """The staged rows of both feeds, divided by how they are best compared.
 
-    The few ids that flood a feed, such as placeholders, are set aside in ``crowded``. All others are in
-    ``ordinary``, where dropping old versions and joining the feeds share a single shuffle on the trade id.
+    Nearly all are ``ordinary``: dropping their old versions and joining them share one shuffle on the trade id. The
+    few ids that flood a feed, such as placeholders, are kept out of it. Those that only one side has are
+    ``one_sided`` and need no join at all; those that both have are ``contested``. Either is None if there are none.
     """
 
     ordinary: Feeds
-    crowded: DataFrame | None
+    one_sided: DataFrame | None = None
+    contested: DataFrame | None = None
     rules: Rules = DEFAULT_RULES
 
     @classmethod
     def of_staged(cls, staged: Feeds, rules: Rules = DEFAULT_RULES) -> Comparison:
         """Compare staged tables as they are."""
-        hot = find_hot_values(staged.stacked(), F.col("trade_id"))
-        if not hot:
-            return cls(staged, None, rules)
-        crowded = checkpointed(staged.stacked().where(hot.is_hot))
-        return cls(staged.map(lambda rows: rows.where(~hot.is_hot)), crowded, rules)
+        ordinary, flooding = _split_floods(staged)
+        return cls(ordinary, *_split_contested(flooding), rules)
 
     @classmethod
     def of_raw(cls, raw: Feeds, rules: Rules = DEFAULT_RULES) -> Comparison:
         """Stage the whole history of two raw feeds on the way, without storing it."""
-        history = cls.of_staged(clean(raw), rules)
-        ordinary = history.ordinary.map(lambda rows: keep_newest(rows, ["trade_id"], "ingested_at", totals_by_window))
-        if history.crowded is None:
-            return cls(ordinary, None, rules)
-        crowded = keep_newest(history.crowded, ["trade_id", "source"], "ingested_at", totals_by_broadcast)
-        return cls(ordinary, checkpointed(crowded), rules)
+        ordinary, flooding = _split_floods(clean(raw), sampled=raw)
+        ordinary = ordinary.map(lambda rows: keep_newest(rows, ["trade_id"], "ingested_at", totals_by_window))
+        if flooding is not None:
+            flooding = keep_newest(flooding, ["trade_id", "source"], "ingested_at", totals_by_broadcast)
+        return cls(ordinary, *_split_contested(flooding), rules)
 
     def pairs(self) -> DataFrame:
         """One row per pair or lone row, with every column of both sides, its outcome, priority and exposure."""
-        if self.crowded is None:
-            return self._ordinary_pairs()
-        crowded = pair_join(*_as_sides(Feeds.split(self.crowded)), "trade_id", "full")
-        return self._ordinary_pairs().unionByName(self._judge(crowded))
+        if self.contested is None:
+            return self._uncontested()
+        paired = pair_join(*_as_sides(Feeds.split(self.contested)), "trade_id")
+        return self._uncontested().unionByName(self._judge(paired))
 
     def outcomes(self) -> DataFrame:
         """The ledger of the comparison: the columns of ``pairs`` that the reports are made from."""
         return self.pairs().select(*OUTCOMES.names)
 
+    def merged_outcomes(self) -> DataFrame:
+        """The ledger for adding up money: a flooding id's equal rows are merged, and ``pairs`` says how many."""
+        merged = self._uncontested().withColumn(PAIRS, _once())
+        if self.contested is not None:
+            broker, exchange = _as_sides(Feeds.split(self.contested))
+            broker = broker.groupBy(*broker.columns).agg(F.count("*").alias("broker_rows"))
+            exchange = exchange.groupBy("trade_id", "exchange_price", "exchange_qty").count()
+            paired = pair_join(checkpointed(broker), checkpointed(exchange), "trade_id")
+            merged = union_all([merged, self._judge(paired).withColumn(PAIRS, F.col("broker_rows") * F.col("count"))])
+        return merged.select(*OUTCOMES.names, PAIRS)
+
     def tally(self) -> DataFrame:
         """The outcomes for counting: each row is a reported trade with the number of ``pairs`` that it stands for.
 
-        It stays linear in the input even when one id floods both feeds, so prefer it to ``outcomes`` whenever the
+        It stays linear in the input even when one id floods both feeds, so prefer it to the ledger whenever the
         exchange's values are not needed.
         """
-        once = F.lit(1).cast(LONG)
-        tally = self._ordinary_pairs().withColumn(PAIRS, once).select(*_TALLY_COLUMNS)
-        if self.crowded is None:
+        tally = self._uncontested().withColumn(PAIRS, _once()).select(*_TALLY_COLUMNS)
+        if self.contested is None:
             return tally
-
-        sides = {"first_source": F.min("source"), "last_source": F.max("source")}
-        lone = (
-            totals_by_broadcast(self.crowded, ["trade_id"], sides)
-            .where(F.col("first_source") == F.col("last_source"))
-            .withColumns({"outcome": _missing_type(F.col("source") == labels.BROKER), "priority": F.lit(labels.HIGH)})
-            .withColumn(PAIRS, once)
-        )
-        partners = count_partners(self.crowded, ["trade_id"], self.rules)
-        paired = lookup_join(Feeds.split(self.crowded).broker, partners, ["trade_id", "price", "quantity"])
-        return tally.unionByName(lone.select(*_TALLY_COLUMNS)).unionByName(paired.select(*_TALLY_COLUMNS))
+        partners = checkpointed(count_partners(self.contested, ["trade_id"], self.rules))
+        counted = lookup_join(Feeds.split(self.contested).broker, partners, ["trade_id", "price", "quantity"])
+        return tally.unionByName(counted.select(*_TALLY_COLUMNS))
 
     def break_tally(self) -> DataFrame:
         """The part of the tally that is broken, with the outcome as ``break_type``."""
         return self.tally().where(is_break()).withColumnRenamed("outcome", "break_type")
 
-    def matched(self) -> DataFrame:
-        """The pairs that agree. They show the broker's values only, so the tally's rows are simply repeated."""
-        agreed = self.tally().where(~is_break()).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(PAIRS))))
-        return agreed.select(*TRADE.names, F.col("outcome").alias("status"))
+    def agreeing_pairs(self) -> DataFrame:
+        """The ``pairs`` that match, found without forming a flooding id's other pairs."""
+        agreeing = self._uncontested().where(~is_break())
+        if self.contested is None:
+            return agreeing
+        broker, exchange = (
+            rows.withColumn("terms", F.concat_ws("/", f"{source}_price", f"{source}_qty", "trade_id"))
+            for source, rows in _as_sides(Feeds.split(self.contested)).items()
+        )
+        return agreeing.unionByName(self._judge(pair_join(broker, exchange.drop("trade_id"), "terms").drop("terms")))
 
     def missing(self) -> DataFrame:
-        """The rows whose id the other feed lacks. Each counts once, so the tally lists them."""
-        return self.break_tally().where(F.col("break_type").isin(*labels.MISSING_TYPES)).drop(PAIRS)
+        """The rows whose id the other feed lacks."""
+        return missing(self._uncontested())
 
-    def _ordinary_pairs(self) -> DataFrame:
+    def _uncontested(self) -> DataFrame:
         broker, exchange = _as_sides(self.ordinary)
-        return self._judge(broker.join(exchange, "trade_id", "full"))
+        joined = broker.join(exchange, "trade_id", "full")
+        if self.one_sided is not None:
+            own_side = [
+                F.when(F.col("source") == source, F.col(name)).alias(f"{source}_{suffix}")
+                for source in labels.SOURCES
+                for name, suffix in _PAIR_SUFFIXES.items()
+            ]
+            joined = joined.unionByName(self.one_sided.select("trade_id", *own_side))
+        return self._judge(joined)
 
     def _judge(self, joined: DataFrame) -> DataFrame:
+        present = set(joined.columns)
+        reported = {
+            name: F.coalesce(*(f"{source}_{suffix}" for source in labels.SOURCES if f"{source}_{suffix}" in present))
+            for name, suffix in _PAIR_SUFFIXES.items()
+        }
         # Staged prices are never null, so a null price is an absent side.
-        has_broker = F.col("broker_price").isNotNull()
-        is_lone = price_gap().isNull()
-        mismatch = break_type(price_gap() > 0, quantity_gap() > 0)
+        outcome = F.coalesce(
+            F.when(F.col("exchange_price").isNull(), labels.MISSING_FROM_EXCHANGE),
+            F.when(F.col("broker_price").isNull(), labels.MISSING_FROM_BROKER),
+            break_type(price_gap() > 0, quantity_gap() > 0),
+            F.lit(labels.MATCHED),
+        )
+        differs = (price_gap() > 0) | (quantity_gap() > 0)
+        priority = F.when(price_gap().isNull(), labels.HIGH).when(differs, break_priority(price_gap(), self.rules))
         broker_value, exchange_value = (
             F.coalesce(F.col(f"{source}_price") * F.col(f"{source}_qty"), F.lit(0)) for source in labels.SOURCES
         )
-        return joined.withColumns(
-            {
-                **{name: F.coalesce(f"broker_{end}", f"exchange_{end}") for name, end in _PAIR_SUFFIXES.items()},
-                "outcome": F.when(is_lone, _missing_type(has_broker)).otherwise(F.nvl(mismatch, F.lit(labels.MATCHED))),
-                "priority": F.when(is_lone, labels.HIGH).when(
-                    mismatch.isNotNull(), break_priority(price_gap(), self.rules)
-                ),
-                "exposure": F.abs(broker_value - exchange_value).cast(MONEY),
-            }
+        exposure = F.abs(broker_value - exchange_value).cast(MONEY)
+        return joined.withColumns({**reported, "outcome": outcome, "priority": priority, "exposure": exposure})
+
+
+def _split_floods(feeds: Feeds, sampled: Feeds | None = None) -> tuple[Feeds, DataFrame | None]:
+    """The rows of the ids that are rare in ``sampled``, by default in ``feeds`` themselves, and those of the rest."""
+    hot = find_hot_values((sampled or feeds).stacked(), F.col("trade_id"))
+    if not hot:
+        return feeds, None
+    return feeds.map(lambda rows: rows.where(~hot.is_hot)), checkpointed(feeds.stacked().where(hot.is_hot))
+
+
+def _split_contested(flooding: DataFrame | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of the flooding ids that one side has, and of those that both have. Such ids are few by construction."""
+    if flooding is None:
+        return None, None
+    ids = flooding.groupBy("trade_id").agg((F.min("source") != F.max("source")).alias("on_both_sides")).collect()
+    shared = [found.trade_id for found in ids if found.on_both_sides]
+    is_shared = F.col("trade_id").isin(shared)
+    one_sided = flooding.where(~is_shared) if len(shared) < len(ids) else None
+    return one_sided, checkpointed(flooding.where(is_shared)) if shared else None
+
+
+def _as_sides(staged: Feeds) -> Feeds:
+    return Feeds(
+        *(
+            rows.selectExpr("trade_id", *(f"{name} AS {source}_{suffix}" for name, suffix in _PAIR_SUFFIXES.items()))
+            for source, rows in staged.items()
         )
+    )
 
 
-def _as_sides(staged: Feeds) -> list[DataFrame]:
-    return [
-        rows.select("trade_id", *(F.col(name).alias(f"{source}_{end}") for name, end in _PAIR_SUFFIXES.items()))
-        for source, rows in staged.items()
-    ]
-
-
-def _missing_type(is_brokers: Column) -> Column:
-    return F.when(is_brokers, labels.MISSING_FROM_EXCHANGE).otherwise(labels.MISSING_FROM_BROKER)
+def _once() -> Column:
+    return F.lit(1).cast(LONG)
 
 
 def price_gap() -> Column:

@@ -48,22 +48,22 @@ def forecast_symbol_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def break_exposure_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Total the breaks and the money at stake by symbol, type and priority, with every subtotal."""
-    return exposure.break_exposure_cube(compare(spark, folder).outcomes())
+    return exposure.break_exposure_cube(compare(spark, folder).merged_outcomes())
 
 
 def top_breaks_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Name the three broken trades with the most at stake in each symbol."""
-    return exposure.top_breaks_per_symbol(compare(spark, folder).outcomes())
+    return exposure.top_breaks_per_symbol(compare(spark, folder).merged_outcomes())
 
 
 def break_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Age the unresolved breaks by priority and days since the trade."""
-    return exposure.break_aging(compare(spark, folder).outcomes(), desk_log(spark, folder), as_of)
+    return exposure.break_aging(compare(spark, folder).merged_outcomes(), desk_log(spark, folder), as_of)
 
 
 def price_tolerance_what_if(spark: SparkSession, folder: str) -> DataFrame:
     """Show the match rate if small price gaps were accepted."""
-    return exposure.price_tolerance_what_if(compare(spark, folder).outcomes())
+    return exposure.price_tolerance_what_if(compare(spark, folder).merged_outcomes())
 
 
 def net_position_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def missing_trade_causes(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Find matched trades whose sides differ in symbol, direction or time."""
-    return diagnostics.attribute_disagreements(compare(spark, folder).pairs())
+    return diagnostics.attribute_disagreements(compare(spark, folder).agreeing_pairs())
 
 
 def price_break_context(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def trade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def matched_trades(spark: SparkSession, folder: str) -> DataFrame:
     """List the trades on whose price and quantity both sides agree."""
-    return compare(spark, folder).matched()
+    return matching.matched(compare(spark, folder).agreeing_pairs())
 
 
 def mismatched_trades(spark: SparkSession, folder: str) -> DataFrame:

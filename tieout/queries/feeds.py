@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
 from tieout.jobs import intake
+from tieout.jobs.parallel import for_each, replace_tables
 from tieout.operators import landing, loads, staging
 from tieout.queries.inputs import DEFAULT_AS_OF
 from tieout.schemas import INBOUND_LINES, RAW_TRADES
@@ -19,8 +20,8 @@ from tieout.sources.warehouse import Warehouse
 def _with_earlier_loads(inputs: Dataset) -> Warehouse:
     """A warehouse whose landing tables hold the raw feeds."""
     warehouse = Warehouse.scratch(inputs.spark)
-    for source, raw in inputs.raw_feeds().items():
-        warehouse.landing[source].replace(raw.withColumn("line_id", F.lit(None)))
+    landed = inputs.raw_feeds().map(lambda raw: raw.withColumn("line_id", F.lit(None)))
+    replace_tables((warehouse.landing[source], rows) for source, rows in landed.items())
     return warehouse
 
 
@@ -54,12 +55,15 @@ def inbound_violations(spark: SparkSession, folder: str) -> DataFrame:
 def staged_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each feed in two runs, a backfill and then its newest load, and return both staged tables."""
     warehouse = Warehouse.scratch(spark)
-    raw = Dataset(spark, folder).raw_feeds()
-    newest = dict(raw.stacked().groupBy("source").agg(F.max("ingested_at")).collect())
-    for source, rows in raw.items():
-        if newest.get(source) is not None:
-            intake.stage_new_loads(warehouse, source, rows.where(F.col("ingested_at") < moment(newest[source])))
-        intake.stage_new_loads(warehouse, source, rows)
+    raw = dict(_raw(spark, folder).items())
+
+    def stage(source: str) -> None:
+        newest = raw[source].agg(F.max("ingested_at")).first()[0]
+        if newest is not None:
+            intake.stage_new_loads(warehouse, source, raw[source].where(F.col("ingested_at") < moment(newest)))
+        intake.stage_new_loads(warehouse, source, raw[source])
+
+    for_each(spark, raw, stage)
     return warehouse.staged_feeds().stacked()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.jobs import publishing
 from tieout.jobs.end_of_day import run_end_of_day
+from tieout.jobs.parallel import replace_tables
 from tieout.operators import reports, staging
 from tieout.operators.matching import Comparison
 from tieout.plans.frames import union_all
@@ -19,8 +20,8 @@ from tieout.sources.warehouse import Warehouse
 def _after_earlier_runs(inputs: Dataset) -> Warehouse:
     """A warehouse whose staged tables hold every load of the raw feeds."""
     warehouse = Warehouse.scratch(inputs.spark)
-    for source, raw in inputs.raw_feeds().items():
-        warehouse.staged[source].replace(staging.stage_feed(raw, source))
+    raw = inputs.raw_feeds().items()
+    replace_tables((warehouse.staged[source], staging.stage_feed(rows, source)) for source, rows in raw)
     return warehouse
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.feeds import Feeds
 from tieout.functions.clock import period_start
 from tieout.functions.grading import needs_action
+from tieout.jobs.parallel import for_each
 from tieout.operators import reports, staging
 from tieout.operators.matching import Comparison
 from tieout.plans.lineage import checkpointed
@@ -42,8 +43,8 @@ def follow_feeds(
     """
 
     def store(batch: DataFrame, tag: str) -> None:
-        for source, rows in Feeds.split(batch).items():
-            warehouse.staged[source].upsert(rows, tag)
+        rows = dict(Feeds.split(batch).items())
+        for_each(warehouse.spark, rows, lambda source: warehouse.staged[source].upsert(rows[source], tag))
         if refresh:
             stored = Feeds.build(lambda source: warehouse.staged[source].written_by(tag))
             trade_ids = checkpointed(stored.stacked().select("trade_id").distinct())
