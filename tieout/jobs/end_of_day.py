@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tieout import labels
 from tieout.functions.clock import moment
 from tieout.functions.grading import alert_level
 from tieout.jobs import intake, publishing
+from tieout.jobs.parallel import for_each
 from tieout.operators import loads, reports, tracker
 from tieout.operators.matching import Comparison
 from tieout.plans.frames import side_by_side
@@ -30,14 +32,14 @@ def run_end_of_day(
     step, and does nothing to a finished one. An unfinished run has no record yet.
     """
     run = _Run(inputs, warehouse, as_of, rules)
-    steps = run.steps()
-    if until is not None and until not in steps:
-        raise ValueError(f"unknown step {until!r}; the steps are {', '.join(steps)}")
+    phases = run.phases()
+    names = [name for phase in phases for name in phase]
+    if until is not None and until not in names:
+        raise ValueError(f"unknown step {until!r}; the steps are {', '.join(names)}")
+    wanted = names if until is None else names[: names.index(until) + 1]
     if not warehouse.runs.has(run.tag):
-        for name, step in steps.items():
-            step()
-            if name == until:
-                break
+        for phase in phases:
+            for_each(warehouse.spark, (step for name, step in phase.items() if name in wanted), call)
     return warehouse.runs.written_by(run.tag)
 
 
@@ -49,19 +51,24 @@ class _Run:
         self.rules = rules
         self.tag = run_tag(as_of)
 
-    def steps(self) -> dict[str, Callable[[], object]]:
+    def phases(self) -> list[dict[str, Callable[[], None]]]:
+        """The steps by name. Those of one phase do not depend on each other."""
         tables = self.warehouse
-        return {
-            "land": self._land,
-            "freshness": partial(self._publish, tables.freshness, self._freshness),
-            **{f"stage_{source}": partial(self._stage, source) for source in labels.SOURCES},
-            "compare": partial(self._publish, tables.outcomes, self._ledger),
-            "break_report": partial(self._publish, tables.break_report, self._break_report),
-            "summary": partial(self._publish, tables.summary, self._summary),
-            "sla_report": partial(self._publish, tables.sla_report, self._sla_report),
-            "checks": self._check_and_alert,
-            "record": self._record,
-        }
+        return [
+            {"land": self._land},
+            {
+                "freshness": partial(self._publish, tables.freshness, self._freshness),
+                **{f"stage_{source}": partial(self._stage, source) for source in labels.SOURCES},
+            },
+            {"compare": partial(self._publish, tables.outcomes, self._ledger)},
+            {
+                "break_report": partial(self._publish, tables.break_report, self._break_report),
+                "summary": partial(self._publish, tables.summary, self._summary),
+                "sla_report": partial(self._publish, tables.sla_report, self._sla_report),
+            },
+            {"checks": self._check_and_alert},
+            {"record": self._record},
+        ]
 
     def _publish(self, table: Table, build: Callable[[], DataFrame]) -> None:
         if not table.has(self.tag):
