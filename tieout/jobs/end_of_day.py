@@ -1,9 +1,7 @@
 """The weekday job: land, check freshness, stage, compare, publish, test and alert."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,99 +10,92 @@ from tieout import labels
 from tieout.functions.clock import moment
 from tieout.functions.grading import alert_level
 from tieout.jobs import intake, publishing
-from tieout.jobs.parallel import for_each
+from tieout.jobs.comparing import compare_staged
+from tieout.jobs.parallel import together
 from tieout.operators import loads, reports, tracker
-from tieout.operators.matching import Comparison
 from tieout.plans.frames import side_by_side
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.dataset import Dataset
-from tieout.sources.tables import Table, run_tag
+from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
 
+# The steps in their order. Those of one phase do not depend on each other and run side by side.
+PHASES = (
+    ("land",),
+    ("freshness", "stage_broker", "stage_exchange"),
+    ("compare", "sla_report"),
+    ("break_report", "summary"),
+    ("checks",),
+    ("record",),
+)
+STEPS = tuple(step for phase in PHASES for step in phase)
+
 
 def run_end_of_day(
-    inputs: Dataset, warehouse: Warehouse, as_of: datetime, rules: Rules = DEFAULT_RULES, until: str | None = None
+    inputs: Dataset, warehouse: Warehouse, as_of: datetime, rules: Rules = DEFAULT_RULES, until: str = STEPS[-1]
 ) -> DataFrame:
     """Run the job for ``as_of`` and return its stored record, whose ``succeeded`` is false if any check failed.
 
     Failed checks hold back the alert but leave the reports published. Each step looks at what is stored to see
-    whether it is already done, so the same call finishes a run that died, or that ``until`` stopped after a named
-    step, and does nothing to a finished one. An unfinished run has no record yet.
+    whether it is already done, so the same call finishes a run that died, or that ``until`` stopped after one of the
+    ``STEPS``, and does nothing to a finished one. An unfinished run has no record yet.
     """
-    run = _Run(inputs, warehouse, as_of, rules)
-    phases = run.phases()
-    names = [name for phase in phases for name in phase]
-    if until is not None and until not in names:
-        raise ValueError(f"unknown step {until!r}; the steps are {', '.join(names)}")
-    wanted = names if until is None else names[: names.index(until) + 1]
+    if until not in STEPS:
+        raise ValueError(f"unknown step {until!r}; the steps are {', '.join(STEPS)}")
+    run = _Run(inputs, warehouse, as_of, rules, run_tag(as_of))
+    wanted = STEPS[: STEPS.index(until) + 1]
     if not warehouse.runs.has(run.tag):
-        for phase in phases:
-            for_each(warehouse.spark, (step for name, step in phase.items() if name in wanted), call)
+        for phase in PHASES:
+            together(warehouse.spark, *(getattr(run, step) for step in phase if step in wanted))
     return warehouse.runs.written_by(run.tag)
 
 
+@dataclass(frozen=True)
 class _Run:
-    def __init__(self, inputs: Dataset, warehouse: Warehouse, as_of: datetime, rules: Rules) -> None:
-        self.inputs = inputs
-        self.warehouse = warehouse
-        self.as_of = as_of
-        self.rules = rules
-        self.tag = run_tag(as_of)
-
-    def phases(self) -> list[dict[str, Callable[[], None]]]:
-        """The steps by name. Those of one phase do not depend on each other."""
-        tables = self.warehouse
-        return [
-            {"land": self._land},
-            {
-                "freshness": partial(self._publish, tables.freshness, self._freshness),
-                **{f"stage_{source}": partial(self._stage, source) for source in labels.SOURCES},
-            },
-            {"compare": partial(self._publish, tables.outcomes, self._ledger)},
-            {
-                "break_report": partial(self._publish, tables.break_report, self._break_report),
-                "summary": partial(self._publish, tables.summary, self._summary),
-                "sla_report": partial(self._publish, tables.sla_report, self._sla_report),
-            },
-            {"checks": self._check_and_alert},
-            {"record": self._record},
-        ]
+    """One method per step."""
 
-    def _publish(self, table: Table, build: Callable[[], DataFrame]) -> None:
-        if not table.has(self.tag):
-            table.replace(build(), self.tag)
+    inputs: Dataset
+    warehouse: Warehouse
+    as_of: datetime
+    rules: Rules
+    tag: str
 
-    def _land(self) -> None:
+    def land(self) -> None:
         if not all(table.has(self.tag) for table in self.warehouse.landing.values()):
             intake.land_files(self.warehouse, self.inputs.inbound_lines(), self.as_of, replace=True)
 
-    def _freshness(self) -> DataFrame:
-        return loads.source_freshness(self.warehouse.landed_feeds(), self.as_of, self.rules)
+    def freshness(self) -> None:
+        graded = loads.source_freshness(self.warehouse.landed_feeds(), self.as_of, self.rules)
+        self.warehouse.freshness.replace(graded, self.tag)
+
+    def stage_broker(self) -> None:
+        intake.stage_new_loads(self.warehouse, labels.BROKER, tag=self.tag)
 
-    def _stage(self, source: str) -> None:
-        intake.stage_new_loads(self.warehouse, source)
-        # The comparison and the checks both read the whole table, so the day's upserts are folded in first.
-        self.warehouse.staged[source].compact()
+    def stage_exchange(self) -> None:
+        intake.stage_new_loads(self.warehouse, labels.EXCHANGE, tag=self.tag)
 
-    def _ledger(self) -> DataFrame:
-        return Comparison.of_staged(self.warehouse.staged_feeds(), self.rules).outcomes()
+    def compare(self) -> None:
+        if not self.warehouse.outcomes.has(self.tag):
+            self.warehouse.outcomes.replace(compare_staged(self.warehouse, self.rules).outcomes(), self.tag)
 
-    def _break_report(self) -> DataFrame:
-        return reports.break_report(self.warehouse.outcomes.read())
+    def sla_report(self) -> None:
+        if not self.warehouse.sla_report.has(self.tag):
+            stored = self.warehouse.resolution_log
+            log = stored.read() if stored.exists() else self.inputs.resolution_log()
+            self.warehouse.sla_report.replace(tracker.sla_report(log, self.as_of, self.rules), self.tag)
 
-    def _summary(self) -> DataFrame:
-        return reports.match_summary(self.warehouse.outcomes.read(), self.as_of, self.rules)
+    def break_report(self) -> None:
+        self.warehouse.break_report.replace(reports.break_report(self.warehouse.outcomes.read()), self.tag)
 
-    def _sla_report(self) -> DataFrame:
-        stored = self.warehouse.resolution_log
-        log = stored.read() if stored.exists() else self.inputs.resolution_log()
-        return tracker.sla_report(log, self.as_of, self.rules)
+    def summary(self) -> None:
+        summary = reports.match_summary(self.warehouse.outcomes.read(), self.as_of, self.rules)
+        self.warehouse.summary.replace(summary, self.tag)
 
-    def _check_and_alert(self) -> None:
+    def checks(self) -> None:
         if publishing.run_checks(self.warehouse, self.inputs.listed_symbols(), self.rules, self.tag):
             publishing.write_alert(self.warehouse, self.warehouse.break_report.read(), self.as_of, self.rules)
 
-    def _record(self) -> None:
+    def record(self) -> None:
         tables = self.warehouse
         freshness = [
             F.max(F.when(F.col("source") == source, F.col("status"))).alias(f"{source}_freshness")

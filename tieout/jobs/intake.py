@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.feeds import Feeds
 from tieout.functions.clock import moment
 from tieout.jobs.parallel import for_each
 from tieout.labels import SOURCES
@@ -40,13 +41,22 @@ def land_trades(warehouse: Warehouse, source: str, trades: DataFrame, as_of: dat
     _store_load(warehouse.landing[source], checked, as_of, replace)
 
 
-def stage_new_loads(warehouse: Warehouse, source: str, raw: DataFrame | None = None) -> None:
+def stage_new_loads(warehouse: Warehouse, source: str, raw: DataFrame | None = None, tag: str = "") -> None:
     """Upsert the loads of ``raw``, by default the landing table, that are newer than everything staged.
 
     Only the new rows are written. The staged table is its own bookmark, so a repeated run finds nothing new.
     """
     table = warehouse.staged[source]
+    if table.has(tag):
+        return
     raw = warehouse.landing[source].read() if raw is None else raw
     new_rows = staging.valid_trades(staging.new_since_last_load(raw, table.high_water_mark("ingested_at")))
-    if not (table.exists() and new_rows.isEmpty()):
-        table.upsert(staging.standardise(new_rows, source))
+    if not table.exists():
+        table.replace(staging.standardise(new_rows, source), tag)
+    elif tag or not new_rows.isEmpty():
+        table.upsert(staging.standardise(new_rows, source), tag)
+
+
+def stage_history(warehouse: Warehouse, raw: Feeds) -> None:
+    """Bring both staged tables up to date with raw feeds that were landed elsewhere."""
+    for_each(warehouse.spark, raw.items(), lambda feed: stage_new_loads(warehouse, *feed))

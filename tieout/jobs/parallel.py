@@ -2,25 +2,23 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from tieout.sources.tables import Table
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], work: Callable[[Item], Result]) -> list[Result]:
-    """Call ``work`` on a few items at once, in the caller's job group. All finish before the first error is raised."""
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few steps at once, in the caller's job group. All finish before the first error is raised."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [call.result() for call in running]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
-def replace_tables(contents: Iterable[tuple[Table, DataFrame]]) -> None:
-    """Replace each of a few tables by the rows given with it."""
-    contents = list(contents)
-    for_each(contents[0][0].spark, contents, lambda content: Table.replace(*content))
+def for_each(spark: SparkSession, items: Iterable[Item], work: Callable[[Item], Result]) -> list[Result]:
+    """Call ``work`` on a few items ``together``."""
+    return together(spark, *(partial(work, item) for item in items))

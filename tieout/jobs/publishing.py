@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
+from tieout.jobs.comparing import StagedChange, compare_staged
 from tieout.jobs.intake import land_files, stage_new_loads
-from tieout.jobs.parallel import for_each, replace_tables
+from tieout.jobs.parallel import for_each, together
 from tieout.labels import SOURCES
 from tieout.operators import quality, reports, staging, tracker
-from tieout.operators.matching import Comparison, comparison_views, register_views
+from tieout.operators.outcomes import comparison_views, register_views
 from tieout.plans.lineage import checkpointed
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.sources.staged import StagedTable
 from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
 
 
 def published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The staged tables, the comparison views over the stored ledger, and the reports, by name."""
+    staged = for_each(warehouse.spark, warehouse.staged.values(), StagedTable.read_counted)
     return {
-        **{f"staged_{source}": rows for source, rows in warehouse.staged_feeds().items()},
+        **{f"staged_{source}": rows for source, rows in zip(warehouse.staged, staged, strict=True)},
         **comparison_views(warehouse.outcomes.read()),
         "break_report": warehouse.break_report.read(),
         "match_summary": warehouse.summary.read(),
@@ -35,10 +38,16 @@ def full_build(
 
     Each raw feed is taken as one batch, so every valid row is staged: all versions of an id, and unstamped rows too.
     """
-    cleaned = staging.clean(raw, keep=staging.is_valid())
-    replace_tables((warehouse.staged[source], rows) for source, rows in cleaned.items())
-    publish_comparison(warehouse, as_of, rules)
-    warehouse.sla_report.replace(tracker.sla_report(log, as_of, rules))
+    cleaned = dict(staging.clean(raw, keep=staging.is_valid()).items())
+
+    def from_the_feeds() -> None:
+        for_each(warehouse.spark, SOURCES, lambda feed: warehouse.staged[feed].replace_as_one_batch(cleaned[feed]))
+        publish_comparison(warehouse, as_of, rules)
+
+    def from_the_log() -> None:
+        warehouse.sla_report.replace(tracker.sla_report(log, as_of, rules))
+
+    together(warehouse.spark, from_the_feeds, from_the_log)
     relations = published_relations(warehouse)
     register_views(relations)
     return relations
@@ -46,57 +55,52 @@ def full_build(
 
 def publish_comparison(warehouse: Warehouse, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Compare the staged tables once, and replace the ledger, the break report and the summary."""
-    warehouse.outcomes.replace(Comparison.of_staged(warehouse.staged_feeds(), rules).outcomes())
+    warehouse.outcomes.replace(compare_staged(warehouse, rules).outcomes())
     ledger = warehouse.outcomes.read()
-    summary = reports.match_summary(ledger, as_of, rules)
-    replace_tables([(warehouse.break_report, reports.break_report(ledger)), (warehouse.summary, summary)])
+    together(
+        warehouse.spark,
+        lambda: warehouse.break_report.replace(reports.break_report(ledger)),
+        lambda: warehouse.summary.replace(reports.match_summary(ledger, as_of, rules)),
+    )
 
 
 def run_checks(warehouse: Warehouse, listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES, tag: str = "") -> bool:
     """Store the results of the standard suite on what is published, and tell whether every check passed."""
-    results = quality.quality_report(published_relations(warehouse), quality.standard_suite(listed_symbols, rules))
-    warehouse.check_results.replace(results, tag)
-    return checks_passed(warehouse)
+    table = warehouse.check_results
+    if not table.has(tag):
+        suite = quality.standard_suite(listed_symbols, rules)
+        table.replace(quality.quality_report(published_relations(warehouse), suite), tag)
+    return table.read().where("NOT passed").isEmpty()
 
 
-def checks_passed(warehouse: Warehouse) -> bool:
-    """Whether the stored check results hold no failure."""
-    return warehouse.check_results.read().where(~F.col("passed")).isEmpty()
-
-
-def write_alert(
-    warehouse: Warehouse, breaks: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def write_alert(warehouse: Warehouse, breaks: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the day's alert as a JSON payload, ready for a chat webhook, and return its digest. Nothing is sent."""
     digest = checkpointed(reports.alert_digest(breaks, warehouse.summary.read(), as_of, rules))
     warehouse.alerts.append(digest.select(F.col("message").alias("text")), run_tag(as_of))
     return digest
 
 
-def refresh_breaks(warehouse: Warehouse, trade_ids: DataFrame, tag: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Replace the published breaks of some distinct ``trade_ids`` by what their staged rows give now.
+def refresh_breaks(change: StagedChange) -> None:
+    """Replace the published breaks of the trades that a change brought by what their staged rows give now.
 
     Only those trades are compared and written. A report that was never published is built in full.
     """
-    report = warehouse.break_report
+    report = change.warehouse.break_report
     if not report.exists():
-        everything = Comparison.of_staged(warehouse.staged_rows_of(None), rules)
-        report.replace(reports.break_report(everything.outcomes()), tag)
-    elif not report.has(tag):
-        touched = Comparison.of_staged(warehouse.staged_rows_of(trade_ids), rules)
-        report.upsert(reports.break_report(touched.outcomes()), tag, withdrawn=trade_ids)
+        report.replace(reports.break_report(compare_staged(change.warehouse, change.rules).outcomes()), change.tag)
+    elif not report.has(change.tag):
+        report.upsert(reports.break_report(change.after().outcomes()), change.tag, withdrawn=change.known_trades())
 
 
 def merge_load(warehouse: Warehouse, lines: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Land and stage a delivery, bring the break report up to date with it, and return the trades that changed."""
     tag = run_tag(as_of)
-    land_files(warehouse, lines, as_of, replace=True)
-    for_each(warehouse.spark, SOURCES, lambda source: stage_new_loads(warehouse, source))
-
     if not warehouse.report_changes.has(tag):
-        trade_ids = checkpointed(warehouse.landed_feeds().stacked().select("trade_id").distinct())
-        refresh_breaks(warehouse, trade_ids, tag, rules)
+        land_files(warehouse, lines, as_of, replace=True)
+        for_each(warehouse.spark, SOURCES, lambda source: stage_new_loads(warehouse, source, tag=tag))
+        change = StagedChange(warehouse, tag, rules)
+        refresh_breaks(change)
         report = warehouse.break_report
-        changes = reports.report_changes(report.read(trade_ids, before=tag), report.written_by(tag))
+        changes = reports.report_changes(report.read(change.known_trades(), before=tag), report.written_by(tag))
         warehouse.report_changes.replace(changes, tag)
     return warehouse.report_changes.written_by(tag)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tieout.labels import MISSING_FROM_BROKER
 from tieout.models.linear import fit_probability, predicted_probability
-from tieout.operators.matching import is_break
+from tieout.operators.outcomes import is_break
 
 BOARD_LOT = 100
 

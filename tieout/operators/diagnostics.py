@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout import labels
 from tieout.feeds import Feeds
 from tieout.functions.clock import as_micros, micros_between
-from tieout.operators.matching import is_break, price_gap
+from tieout.operators.outcomes import is_break, price_gap
 from tieout.operators.staging import rejected_trades
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import lookup_join

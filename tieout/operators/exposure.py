@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieout import labels
 from tieout.functions.counting import count_pairs, total, weight
 from tieout.functions.sla import is_resolved
-from tieout.operators.matching import is_break, price_gap, quantity_gap
+from tieout.operators.outcomes import is_break, price_gap, quantity_gap
 from tieout.operators.reports import with_match_rate
 from tieout.schemas import DATE, LONG, MONEY_TOTAL, PRICE
 

@@ -1,35 +1,25 @@
-"""The comparison of the two feeds.
-
-Every broker row is set against every exchange row of the same trade id. A pair matches when price and quantity are
-equal; symbol, side and time are not compared, and the broker's are reported. A row whose id the other side lacks is
-missing.
-"""
+"""The comparison of the two feeds: every broker row is set against every exchange row of the same trade id."""
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout import labels
 from tieout.feeds import Feeds
 from tieout.functions.counting import PAIRS
-from tieout.functions.grading import break_priority, break_type
+from tieout.labels import SOURCES
+from tieout.operators import outcomes
+from tieout.operators.outcomes import is_break
 from tieout.operators.pair_counts import count_partners
-from tieout.operators.staging import clean
-from tieout.plans.frames import union_all
+from tieout.operators.staging import VERSION, as_versions, current_rows, is_stageable, standard_text
+from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import (
-    find_hot_values,
-    keep_newest,
-    lookup_join,
-    pair_join,
-    totals_by_broadcast,
-    totals_by_window,
-)
+from tieout.plans.skew import Routed, find_hot_values, lookup_join, pair_join
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.schemas import LONG, MONEY, OUTCOMES, TRADE
+from tieout.schemas import LONG, OUTCOMES, TRADE
 
 # What each side's columns are called in a pair, after the side's name.
 _PAIR_SUFFIXES = {"symbol": "symbol", "side": "side", "quantity": "qty", "price": "price", "traded_at": "traded_at"}
@@ -39,54 +29,65 @@ _TALLY_COLUMNS = [*TRADE.names, "outcome", "priority", PAIRS]
 
 @dataclass(frozen=True, eq=False)
 class Comparison:
-    """The staged rows of both feeds, divided by how they are best compared.
+    """The current rows of both feeds, ready to be listed or counted by outcome.
 
-    Nearly all are ``ordinary``: dropping their old versions and joining them share one shuffle on the trade id. The
-    few ids that flood a feed, such as placeholders, are kept out of it. Those that only one side has are
-    ``one_sided`` and need no join at all; those that both have are ``contested``. Either is None if there are none.
+    For nearly all trades, dropping old versions and one full outer join share a single partitioning by trade id. The
+    few ids that flood a feed, such as placeholders, are kept out of it. Those that only one side has need no join,
+    and are among the ``settled`` pairs with all ordinary trades. Those that both have are ``contested``: their pairs
+    can far outnumber their rows, so each result is made from the rows in the cheapest way that it allows.
     """
 
-    ordinary: Feeds
-    one_sided: DataFrame | None = None
+    settled: DataFrame
     contested: DataFrame | None = None
     rules: Rules = DEFAULT_RULES
 
+    @classmethod
+    def of_versions(cls, broker: Routed, exchange: Routed, rules: Rules = DEFAULT_RULES) -> Comparison:
+        """Compare the newest versions among standardised rows. Both feeds must be routed by the same ids."""
+        ordinary = Feeds(*(current_rows(Routed(side.ordinary, None)) for side in (broker, exchange)))
+        broker_side, exchange_side = _as_sides(ordinary)
+        settled = broker_side.join(exchange_side, "trade_id", "full")
+        if broker.hot is None:
+            return cls(settled, None, rules)
+        one_sided, contested = _current_floods(checkpointed(Feeds(broker.hot, exchange.hot).stacked()))
+        return cls(settled if one_sided is None else settled.unionByName(_as_lone_rows(one_sided)), contested, rules)
+
     @classmethod
     def of_staged(cls, staged: Feeds, rules: Rules = DEFAULT_RULES) -> Comparison:
-        """Compare staged tables as they are."""
-        ordinary, flooding = _split_floods(staged)
-        return cls(ordinary, *_split_contested(flooding), rules)
+        """Compare standardised rows as they are: none supersedes another."""
+        flooding = find_hot_values(union_all(staged), "trade_id")
+        return cls.of_versions(*(flooding.route(as_versions(rows, F.lit(0))) for rows in staged), rules)
 
     @classmethod
     def of_raw(cls, raw: Feeds, rules: Rules = DEFAULT_RULES) -> Comparison:
         """Stage the whole history of two raw feeds on the way, without storing it."""
-        ordinary, flooding = _split_floods(clean(raw), sampled=raw)
-        ordinary = ordinary.map(lambda rows: keep_newest(rows, ["trade_id"], "ingested_at", totals_by_window))
-        if flooding is not None:
-            flooding = keep_newest(flooding, ["trade_id", "source"], "ingested_at", totals_by_broadcast)
-        return cls(ordinary, *_split_contested(flooding), rules)
+        flooding = find_hot_values(union_all(raw), "trade_id")
+        as_written = cls.of_versions(*(flooding.route(as_versions(rows.where(is_stageable()))) for rows in raw), rules)
+        # Text is not compared, so it is cleaned last: then only in the rows and columns that a result shows.
+        settled = as_written.settled.withColumns(standard_text("broker_") | standard_text("exchange_"))
+        contested = None if as_written.contested is None else as_written.contested.withColumns(standard_text())
+        return cls(settled, contested, rules)
 
     def pairs(self) -> DataFrame:
         """One row per pair or lone row, with every column of both sides, its outcome, priority and exposure."""
         if self.contested is None:
-            return self._uncontested()
-        paired = pair_join(*_as_sides(Feeds.split(self.contested)), "trade_id")
-        return self._uncontested().unionByName(self._judge(paired))
+            return self._judge(self.settled)
+        return self._judge(self.settled.unionByName(pair_join(*self._contested_sides(), "trade_id")))
 
     def outcomes(self) -> DataFrame:
         """The ledger of the comparison: the columns of ``pairs`` that the reports are made from."""
         return self.pairs().select(*OUTCOMES.names)
 
     def merged_outcomes(self) -> DataFrame:
-        """The ledger for adding up money: a flooding id's equal rows are merged, and ``pairs`` says how many."""
-        merged = self._uncontested().withColumn(PAIRS, _once())
+        """The ledger for adding up money: a contested id's equal rows are merged, and ``pairs`` says how many."""
+        merged = self._counted_once()
         if self.contested is not None:
-            broker, exchange = _as_sides(Feeds.split(self.contested))
+            broker, exchange = self._contested_sides()
             broker = broker.groupBy(*broker.columns).agg(F.count("*").alias("broker_rows"))
             exchange = exchange.groupBy("trade_id", "exchange_price", "exchange_qty").count()
             paired = pair_join(checkpointed(broker), checkpointed(exchange), "trade_id")
-            merged = union_all([merged, self._judge(paired).withColumn(PAIRS, F.col("broker_rows") * F.col("count"))])
-        return merged.select(*OUTCOMES.names, PAIRS)
+            merged = union_all([merged, paired.withColumn(PAIRS, F.col("broker_rows") * F.col("count"))])
+        return self._judge(merged).select(*OUTCOMES.names, PAIRS)
 
     def tally(self) -> DataFrame:
         """The outcomes for counting: each row is a reported trade with the number of ``pairs`` that it stands for.
@@ -94,10 +95,10 @@ class Comparison:
         It stays linear in the input even when one id floods both feeds, so prefer it to the ledger whenever the
         exchange's values are not needed.
         """
-        tally = self._uncontested().withColumn(PAIRS, _once()).select(*_TALLY_COLUMNS)
+        tally = self._judge(self._counted_once()).select(*_TALLY_COLUMNS)
         if self.contested is None:
             return tally
-        partners = checkpointed(count_partners(self.contested, ["trade_id"], self.rules))
+        partners = count_partners(self.contested, ["trade_id"], self.rules)
         counted = lookup_join(Feeds.split(self.contested).broker, partners, ["trade_id", "price", "quantity"])
         return tally.unionByName(counted.select(*_TALLY_COLUMNS))
 
@@ -106,71 +107,46 @@ class Comparison:
         return self.tally().where(is_break()).withColumnRenamed("outcome", "break_type")
 
     def agreeing_pairs(self) -> DataFrame:
-        """The ``pairs`` that match, found without forming a flooding id's other pairs."""
-        agreeing = self._uncontested().where(~is_break())
-        if self.contested is None:
-            return agreeing
-        broker, exchange = (
-            rows.withColumn("terms", F.concat_ws("/", f"{source}_price", f"{source}_qty", "trade_id"))
-            for source, rows in _as_sides(Feeds.split(self.contested)).items()
-        )
-        return agreeing.unionByName(self._judge(pair_join(broker, exchange.drop("trade_id"), "terms").drop("terms")))
+        """The ``pairs`` that match, found without forming a contested id's other pairs."""
+        paired = self.settled
+        if self.contested is not None:
+            broker, exchange = (
+                rows.withColumn("terms", F.concat_ws("/", f"{source}_price", f"{source}_qty", "trade_id"))
+                for source, rows in self._contested_sides().items()
+            )
+            paired = paired.unionByName(pair_join(broker, exchange.drop("trade_id"), "terms").drop("terms"))
+        return self._judge(paired).where(~is_break())
 
     def missing(self) -> DataFrame:
         """The rows whose id the other feed lacks."""
-        return missing(self._uncontested())
-
-    def _uncontested(self) -> DataFrame:
-        broker, exchange = _as_sides(self.ordinary)
-        joined = broker.join(exchange, "trade_id", "full")
-        if self.one_sided is not None:
-            own_side = [
-                F.when(F.col("source") == source, F.col(name)).alias(f"{source}_{suffix}")
-                for source in labels.SOURCES
-                for name, suffix in _PAIR_SUFFIXES.items()
-            ]
-            joined = joined.unionByName(self.one_sided.select("trade_id", *own_side))
-        return self._judge(joined)
-
-    def _judge(self, joined: DataFrame) -> DataFrame:
-        present = set(joined.columns)
-        reported = {
-            name: F.coalesce(*(f"{source}_{suffix}" for source in labels.SOURCES if f"{source}_{suffix}" in present))
-            for name, suffix in _PAIR_SUFFIXES.items()
-        }
-        # Staged prices are never null, so a null price is an absent side.
-        outcome = F.coalesce(
-            F.when(F.col("exchange_price").isNull(), labels.MISSING_FROM_EXCHANGE),
-            F.when(F.col("broker_price").isNull(), labels.MISSING_FROM_BROKER),
-            break_type(price_gap() > 0, quantity_gap() > 0),
-            F.lit(labels.MATCHED),
-        )
-        differs = (price_gap() > 0) | (quantity_gap() > 0)
-        priority = F.when(price_gap().isNull(), labels.HIGH).when(differs, break_priority(price_gap(), self.rules))
-        broker_value, exchange_value = (
-            F.coalesce(F.col(f"{source}_price") * F.col(f"{source}_qty"), F.lit(0)) for source in labels.SOURCES
-        )
-        exposure = F.abs(broker_value - exchange_value).cast(MONEY)
-        return joined.withColumns({**reported, "outcome": outcome, "priority": priority, "exposure": exposure})
+        return outcomes.missing(self._judge(self.settled))
 
+    def _counted_once(self) -> DataFrame:
+        return self.settled.withColumn(PAIRS, F.lit(1).cast(LONG))
 
-def _split_floods(feeds: Feeds, sampled: Feeds | None = None) -> tuple[Feeds, DataFrame | None]:
-    """The rows of the ids that are rare in ``sampled``, by default in ``feeds`` themselves, and those of the rest."""
-    hot = find_hot_values((sampled or feeds).stacked(), F.col("trade_id"))
-    if not hot:
-        return feeds, None
-    return feeds.map(lambda rows: rows.where(~hot.is_hot)), checkpointed(feeds.stacked().where(hot.is_hot))
+    def _contested_sides(self) -> Feeds:
+        return _as_sides(Feeds.split(self.contested))
 
+    def _judge(self, paired: DataFrame) -> DataFrame:
+        reported = {name: F.expr(f"coalesce(broker_{end}, exchange_{end})") for name, end in _PAIR_SUFFIXES.items()}
+        return paired.withColumns(reported | outcomes.verdict(self.rules))
 
-def _split_contested(flooding: DataFrame | None) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of the flooding ids that one side has, and of those that both have. Such ids are few by construction."""
-    if flooding is None:
-        return None, None
-    ids = flooding.groupBy("trade_id").agg((F.min("source") != F.max("source")).alias("on_both_sides")).collect()
-    shared = [found.trade_id for found in ids if found.on_both_sides]
-    is_shared = F.col("trade_id").isin(shared)
-    one_sided = flooding.where(~is_shared) if len(shared) < len(ids) else None
-    return one_sided, checkpointed(flooding.where(is_shared)) if shared else None
+
+def _current_floods(versions: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """The current rows of the flooding ids that one side has, and of those that both have; None if there are none."""
+    newest = versions.groupBy("trade_id", "source").agg(F.max(VERSION).alias(VERSION))
+    # There are at most MAX_HOT_KEYS flooding ids, with a row for each side.
+    found = newest.collect()
+    sides = Counter(version.trade_id for version in found)
+
+    def on(side_count: int) -> DataFrame | None:
+        wanted = [version for version in found if sides[version.trade_id] == side_count]
+        if not wanted:
+            return None
+        listed = literal_frame(versions.sparkSession, wanted, newest.schema)
+        return versions.join(F.broadcast(listed), newest.columns, "left_semi")
+
+    return on(1), on(2)
 
 
 def _as_sides(staged: Feeds) -> Feeds:
@@ -182,68 +158,10 @@ def _as_sides(staged: Feeds) -> Feeds:
     )
 
 
-def _once() -> Column:
-    return F.lit(1).cast(LONG)
-
-
-def price_gap() -> Column:
-    """Absolute gap between a pair's prices; null for a lone row."""
-    return F.abs(F.col("broker_price") - F.col("exchange_price"))
-
-
-def quantity_gap() -> Column:
-    """Absolute gap between a pair's quantities; null for a lone row."""
-    return F.abs(F.col("broker_qty") - F.col("exchange_qty"))
-
-
-def is_break() -> Column:
-    """Whether an outcome needs the desk's attention."""
-    return F.col("outcome") != labels.MATCHED
-
-
-def _as_trades(outcomes: DataFrame, *more: Column | str) -> DataFrame:
-    reported = {"quantity": F.coalesce("broker_qty", "exchange_qty"), "price": F.coalesce("broker_price", "exchange_price")}
-    return outcomes.withColumns(reported).select(*TRADE.names, *more)
-
-
-def matched(outcomes: DataFrame) -> DataFrame:
-    """The ledger's pairs that agree, as the broker reports them."""
-    return _as_trades(outcomes.where(~is_break()), F.col("outcome").alias("status"))
-
-
-def mismatched(outcomes: DataFrame) -> DataFrame:
-    """The ledger's pairs that differ, with both sides' values and the gaps between them."""
-    return outcomes.where(F.col("outcome").isin(*labels.MISMATCH_TYPES)).select(
-        *("trade_id", "symbol", "side", "traded_at", "broker_price", "broker_qty", "exchange_price", "exchange_qty"),
-        price_gap().alias("price_diff"),
-        quantity_gap().alias("qty_diff"),
-        F.col("outcome").alias("break_type"),
-        "priority",
+def _as_lone_rows(rows: DataFrame) -> DataFrame:
+    own_side = (
+        f"if(source = '{source}', {name}, NULL) AS {source}_{suffix}"
+        for source in SOURCES
+        for name, suffix in _PAIR_SUFFIXES.items()
     )
-
-
-def missing(outcomes: DataFrame) -> DataFrame:
-    """The ledger's rows that only one side reports, with that side's values."""
-    lone = outcomes.where(F.col("outcome").isin(*labels.MISSING_TYPES))
-    return _as_trades(lone, F.col("outcome").alias("break_type"), "priority")
-
-
-def comparison_views(outcomes: DataFrame) -> dict[str, DataFrame]:
-    """The three parts of a ledger under the names by which analysts and the checks know them."""
-    return {
-        "matched_trades": matched(outcomes),
-        "mismatched_trades": mismatched(outcomes),
-        "missing_trades": missing(outcomes),
-    }
-
-
-def register_views(relations: dict[str, DataFrame]) -> None:
-    """Make ``relations`` available to SQL in their session."""
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
-
-
-def sql_over_views(outcomes: DataFrame, sql: str) -> DataFrame:
-    """Answer ``sql`` over the matched, mismatched and missing trades of a ledger."""
-    register_views(comparison_views(outcomes))
-    return outcomes.sparkSession.sql(sql)
+    return rows.selectExpr("trade_id", *own_side)

@@ -10,29 +10,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import labels
-from tieout.functions.counting import count_pairs, total
+from tieout.functions.counting import PAIRS, count_pairs
 from tieout.operators.reports import outcome_counts
+from tieout.operators.staging import ROWS_SENT
 from tieout.plans.frames import literal_frame, union_all
+from tieout.plans.lineage import checkpointed
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.schemas import CHECK_RESULTS, DATE, SUMMARY
+from tieout.schemas import CHECK_RESULTS, DATE, SUMMARY, TRADE
 
 NOT_NULL, UNIQUE, ACCEPTED, RANGE, FLOOR = "not_null", "unique", "accepted", "range", "floor"
 
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which ``column`` is null."""
-    return check_expression(rows, F.col(column).isNotNull())
+    return rows.where(F.col(column).isNull())
 
 
-def check_expression(rows: DataFrame, holds: Column) -> DataFrame:
-    """The rows for which ``holds`` is false."""
-    return rows.where(~holds)
+def check_expression(rows: DataFrame, holds: str) -> DataFrame:
+    """The rows for which the SQL condition ``holds`` is false."""
+    return rows.where(f"NOT ({holds})")
 
 
 def _value_counts(rows: DataFrame, column: str, per: Sequence[str]) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(*per, column).agg(count_pairs(rows).alias("row_count"))
 
 
+def _may_repeat(rows: DataFrame, column: str) -> Column:
+    """False for a staged trade that is known to have been sent once, so that its id need not be shuffled."""
+    return F.col(ROWS_SENT) > 1 if column == "trade_id" and ROWS_SENT in rows.columns else F.lit(True)
+
+
 def check_unique(rows: DataFrame, column: str, per: Sequence[str] = ()) -> DataFrame:
     """Each value of ``column`` that occurs more than once, with its ``row_count``."""
     return _value_counts(rows, column, per).where(F.col("row_count") > 1)
@@ -43,8 +50,9 @@ def check_accepted_values(
 ) -> DataFrame:
     """Each value of ``column`` outside a list or a one-column frame, with its ``row_count``."""
     if isinstance(accepted, DataFrame):
-        return _value_counts(rows, column, per).join(accepted.toDF(column), column, "left_anti")
-    return _value_counts(check_expression(rows, F.col(column).isin(list(accepted))), column, per)
+        counts = _value_counts(rows, column, per)
+        return counts.join(accepted.toDF(column), column, "left_anti").select(*counts.columns)
+    return _value_counts(rows.where(~F.col(column).isin(list(accepted))), column, per)
 
 
 def check_match_rate(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,29 +60,29 @@ def check_match_rate(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return check_expression(figures, _reaches_floor(rules))
 
 
-def _reaches_floor(rules: Rules) -> Column:
-    return F.col("match_rate") >= F.lit(rules.floor_rate)
+def _reaches_floor(rules: Rules) -> str:
+    return f"match_rate >= {rules.floor_rate}"
 
 
 @dataclass(frozen=True, eq=False)
 class Check:
     """One check of a suite.
 
-    ``rule`` is the condition that must hold for a RANGE or FLOOR check, and the accepted values for an ACCEPTED one.
-    UNIQUE and ACCEPTED count offending values as failures; the other kinds count offending rows.
+    ``rule`` is the SQL condition that must hold for a RANGE or FLOOR check, and the accepted values for an ACCEPTED
+    one. UNIQUE and ACCEPTED count offending values as failures; the other kinds count offending rows.
     """
 
     column: str
     kind: str
-    rule: Column | Collection[str] | DataFrame | None = None
+    rule: str | Collection[str] | DataFrame | None = None
 
 
 def _not_null(*columns: str) -> list[Check]:
     return [Check(column, NOT_NULL) for column in columns]
 
 
-def _not_negative(*columns: str) -> list[Check]:
-    return [Check(column, RANGE, F.col(column) >= 0) for column in columns]
+def _in_range(bounds: str, *columns: str) -> list[Check]:
+    return [Check(column, RANGE, f"{column} {bounds}") for column in columns]
 
 
 def standard_suite(listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, list[Check]]:
@@ -85,7 +93,7 @@ def standard_suite(listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES) -> d
         Check("trade_id", UNIQUE),
         Check("symbol", ACCEPTED, listed_symbols),
         Check("side", ACCEPTED, labels.SIDES),
-        *(Check(column, RANGE, F.col(column) > 0) for column in ("quantity", "price")),
+        *_in_range("> 0", "quantity", "price"),
     ]
     return {
         **{f"staged_{source}": staged for source in labels.SOURCES},
@@ -94,7 +102,7 @@ def standard_suite(listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES) -> d
             *_not_null("trade_id", "broker_price", "exchange_price", "break_type", "priority"),
             Check("break_type", ACCEPTED, labels.MISMATCH_TYPES),
             Check("priority", ACCEPTED, labels.PRIORITIES),
-            *_not_negative("price_diff"),
+            *_in_range(">= 0", "price_diff"),
         ],
         "missing_trades": [
             *_not_null("trade_id", "break_type"),
@@ -104,8 +112,8 @@ def standard_suite(listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES) -> d
         "match_summary": [
             *_not_null(*SUMMARY.names),
             Check("status", ACCEPTED, labels.HEALTH_GRADES),
-            *_not_negative("total_trades", "matched_count", "total_breaks"),
-            Check("match_rate", RANGE, F.col("match_rate").between(0, 100)),
+            *_in_range(">= 0", "total_trades", "matched_count", "total_breaks"),
+            *_in_range("BETWEEN 0 AND 100", "match_rate"),
             Check("match_rate", FLOOR, _reaches_floor(rules)),
         ],
         "break_report": [
@@ -117,16 +125,16 @@ def standard_suite(listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES) -> d
     }
 
 
-def _suspect_value(check: Check) -> Column:
+def _suspect_value(rows: DataFrame, check: Check) -> Column:
     """What a row contributes to a check, as text; null when the row is known to pass by itself."""
+    if check.kind not in (UNIQUE, ACCEPTED):
+        holds = f"`{check.column}` IS NOT NULL" if check.kind == NOT_NULL else check.rule
+        return F.expr(f"if(NOT ({holds}), '', NULL)")
     column = F.col(check.column)
-    if check.kind == NOT_NULL:
-        return F.when(column.isNull(), "")
-    if check.kind == UNIQUE or isinstance(check.rule, DataFrame):
+    if isinstance(check.rule, DataFrame):
         return column.cast("string")
-    if check.kind == ACCEPTED:
-        return F.when(~column.isin(list(check.rule)), column.cast("string"))
-    return F.when(~check.rule, "")
+    is_suspect = _may_repeat(rows, check.column) if check.kind == UNIQUE else ~column.isin(list(check.rule))
+    return F.when(is_suspect, column.cast("string"))
 
 
 def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:
@@ -137,8 +145,9 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Seque
     spark = next(iter(relations.values())).sparkSession
     catalogue, suspects, cleared = [], [], []
     for relation, checks in suite.items():
-        values = relations[relation].select(F.posexplode(F.array(*map(_suspect_value, checks))).alias("check", "value"))
-        suspects.append(values.withColumn("check", F.col("check") + len(catalogue)))
+        rows = relations[relation]
+        values = F.posexplode(F.array(*(_suspect_value(rows, check) for check in checks))).alias("check", "value")
+        suspects.append(rows.select(values).withColumn("check", F.col("check") + len(catalogue)))
         for check in checks:
             if isinstance(check.rule, DataFrame):
                 accepted = check.rule.toDF("value")
@@ -178,21 +187,32 @@ def null_violations(tables: Mapping[str, DataFrame], columns: Mapping[str, Seque
 
 def duplicate_trade_ids(staged: DataFrame) -> DataFrame:
     """The ids that a staged feed holds more than once; one ``variant`` means that the rows are plain copies."""
-    variants = staged.groupBy("source", "trade_id", "symbol", "side", "quantity", "price", "traded_at").count()
-    per_id = variants.groupBy("source", "trade_id").agg(total(F.col("count")).alias("row_count"), F.count("*").alias("variants"))
-    return per_id.where(F.col("row_count") > 1)
+    return (
+        staged.where(_may_repeat(staged, "trade_id"))
+        .groupBy("source", *TRADE.names)
+        .count()
+        .groupBy("source", "trade_id")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def unaccepted_values(staged: DataFrame, listed_symbols: DataFrame) -> DataFrame:
     """The staged symbols and sides that are not accepted, per source, with their numbers of rows."""
-    sides = literal_frame(staged.sparkSession, [("side", side) for side in labels.SIDES], "column_name string, bad_value string")
-    accepted = sides.union(listed_symbols.select(F.lit("symbol"), "symbol"))
-    counts = _value_counts(staged.unpivot("source", ["symbol", "side"], "column_name", "bad_value"), "bad_value", ["source", "column_name"])
-    return counts.join(accepted, ["column_name", "bad_value"], "left_anti").select(*counts.columns)
+    # Both checks read the few combinations that occur, so the staged rows are gone through once.
+    combinations = checkpointed(staged.groupBy("source", "symbol", "side").agg(F.count("*").alias(PAIRS)))
+    return union_all(
+        check_accepted_values(combinations, column, accepted, per=["source"]).select(
+            "source", F.lit(column).alias("column_name"), F.col(column).alias("bad_value"), "row_count"
+        )
+        for column, accepted in (("symbol", listed_symbols), ("side", labels.SIDES))
+    )
 
 
 def match_rate_floor_violations(outcomes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The periods whose match rate is below the floor: any trade date, and ``all`` for the whole history."""
-    periods = F.array(F.lit("all"), F.col("traded_at").cast(DATE).cast("string"))
-    figures = outcome_counts(outcomes.withColumn("period", F.explode(periods)), "period")
-    return check_match_rate(figures, rules).select("period", "total_trades", "matched_count", "total_breaks", "match_rate")
+    day = F.col("traded_at").cast(DATE).alias("day")
+    daily = outcomes.groupBy(day, "outcome", "priority").agg(count_pairs(outcomes).alias(PAIRS))
+    periods = daily.withColumn("period", F.explode(F.array(F.lit("all"), F.col("day").cast("string"))))
+    below = check_match_rate(outcome_counts(periods, "period"), rules)
+    return below.select("period", "total_trades", "matched_count", "total_breaks", "match_rate")

@@ -12,7 +12,7 @@ from tieout import labels
 from tieout.functions.counting import count_pairs
 from tieout.functions.grading import alert_level, health, priority_rank
 from tieout.functions.ratios import percent
-from tieout.operators.matching import is_break, price_gap
+from tieout.operators.outcomes import is_break, price_gap
 from tieout.plans.frames import side_by_side
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import BREAK_REPORT, LONG, PERCENT, SUMMARY

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.clock import week_start
-from tieout.operators.matching import Comparison, is_break
+from tieout.operators.matching import Comparison
+from tieout.operators.outcomes import is_break
 from tieout.operators.tracker import timed_resolutions
 from tieout.plans.lineage import checkpointed
 from tieout.schemas import DATE, LONG

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
-from tieout.plans.skew import keep_newest, lookup_join
+from tieout.labels import SIDES
+from tieout.plans.skew import Routed, find_hot_values, lookup_join
 from tieout.schemas import RAW_TRADES, STAGED_TRADES
 
+VERSION = "version"
+ROWS_SENT = "rows_sent"
+
 
 def is_valid() -> Column:
     """Whether a raw row describes a trade. An unknown symbol or side does not stop it; the checks report those."""
-    return F.col("trade_id").isNotNull() & F.col("symbol").isNotNull() & (F.col("quantity") > 0) & (F.col("price") > 0)
+    return F.expr("trade_id IS NOT NULL AND symbol IS NOT NULL AND quantity > 0 AND price > 0")
 
 
 def is_stageable() -> Column:
@@ -31,10 +35,19 @@ def valid_trades(raw: DataFrame) -> DataFrame:
     return raw.where(is_valid())
 
 
+def standard_text(prefix: str = "") -> dict[str, Column]:
+    """The symbol and side columns, trimmed and upper-cased. The trade id always stays as written."""
+    symbol, side = F.col(f"{prefix}symbol"), F.col(f"{prefix}side")
+    return {
+        f"{prefix}symbol": F.upper(F.trim(symbol)),
+        # Nearly every side is clean already, and seeing that is far cheaper than converting it.
+        f"{prefix}side": F.when(side.isin(*SIDES), side).otherwise(F.upper(F.trim(side))),
+    }
+
+
 def standardise(raw: DataFrame, source: str) -> DataFrame:
-    """Trim and upper-case symbol and side, and tag the rows with their source. The trade id stays as written."""
-    cleaned = {name: F.upper(F.trim(name)) for name in ("symbol", "side")}
-    return raw.withColumns({**cleaned, "source": F.lit(source)}).select(*STAGED_TRADES.names)
+    """Clean the text of ``raw`` and tag the rows with their source."""
+    return raw.withColumns({**standard_text(), "source": F.lit(source)}).select(*STAGED_TRADES.names)
 
 
 def clean(raw: Feeds, keep: Column | None = None) -> Feeds:
@@ -43,14 +56,25 @@ def clean(raw: Feeds, keep: Column | None = None) -> Feeds:
     return Feeds(*(standardise(rows.where(keep), source) for source, rows in raw.items()))
 
 
-def stage(raw: Feeds) -> DataFrame:
-    """What the staged tables hold after every load of ``raw``, however the loads were grouped into runs."""
-    return keep_newest(clean(raw).stacked(), ["trade_id", "source"], "ingested_at")
+def as_versions(rows: DataFrame, version: Column | None = None) -> DataFrame:
+    """Add the ``version`` by which rows of a trade supersede each other: their load, unless another is given."""
+    return rows.withColumn(VERSION, F.col("ingested_at") if version is None else version)
 
 
-def stage_feed(raw: DataFrame, source: str) -> DataFrame:
-    """The same for one feed."""
-    return keep_newest(standardise(raw.where(is_stageable()), source), ["trade_id"], "ingested_at")
+def current_rows(versions: Routed) -> DataFrame:
+    """The rows of the newest version of each trade of one feed.
+
+    ``rows_sent`` counts the trade's rows of any version. It comes free with the shuffle, and lets a search for
+    repeated ids pass over the many trades that were sent once.
+    """
+    counted = versions.with_totals(["trade_id"], {"newest": F.max(VERSION), ROWS_SENT: F.count("*")})
+    return counted.where(f"{VERSION} = newest").drop("newest")
+
+
+def stage(raw: Feeds) -> DataFrame:
+    """The ``current_rows`` of both staged tables after every load of ``raw``, however loads are grouped into runs."""
+    flooding = find_hot_values(raw.stacked(), "trade_id")
+    return clean(raw).map(lambda rows: current_rows(flooding.route(as_versions(rows)))).stacked()
 
 
 def new_since_last_load(raw: DataFrame, newest_staged: datetime | None) -> DataFrame:

@@ -13,7 +13,7 @@ from tieout.functions.grading import priority_rank
 from tieout.functions.ratios import WIDE_INTEGER, percent, rounded_ratio
 from tieout.functions.sla import hours_open, is_resolved, sla_status, sla_target
 from tieout.operators.browse import filter_facets
-from tieout.operators.matching import is_break
+from tieout.operators.outcomes import is_break
 from tieout.plans.ordering import SortKey, with_rank
 from tieout.plans.skew import lookup_join
 from tieout.rules import DEFAULT_RULES, Rules

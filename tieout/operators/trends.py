@@ -10,7 +10,7 @@ from tieout import labels
 from tieout.functions.counting import count_pairs
 from tieout.functions.grading import health
 from tieout.functions.ratios import WIDE_INTEGER, percent, rounded_ratio
-from tieout.operators.matching import is_break
+from tieout.operators.outcomes import is_break
 from tieout.operators.reports import outcome_counts
 from tieout.plans.lineage import checkpointed
 from tieout.plans.timeline import with_session

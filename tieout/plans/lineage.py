@@ -4,16 +4,16 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from tieout.settings import SHARED_FOLDER
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tieout-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

@@ -7,17 +7,17 @@ all other rows take the ordinary one. The sample decides only the route, never t
 Finding hot keys reads the key columns once more, so give these functions stored or checkpointed rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.plans.frames import union_all
-
-# A key with about this many rows is hot. Raising it makes the sample smaller.
-HOT_ROWS_SETTING = "spark.tieout.hotKeyRows"
-DEFAULT_HOT_ROWS = 5_000
+from tieout.settings import hot_key_rows, shuffle_partitions
 
 # Bounds whatever is collected or broadcast per hot key. A key beyond it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -29,45 +29,74 @@ _LANE = "_lane"
 Totals = Mapping[str, Column]
 
 
+class Routed(NamedTuple):
+    """Rows divided by their route. ``hot`` is None when no key is hot."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    def with_totals(self, keys: Sequence[str], totals: Totals) -> DataFrame:
+        """All the rows, each with the aggregates of its group."""
+        ordinary = totals_by_window(self.ordinary, keys, totals)
+        return ordinary if self.hot is None else ordinary.unionByName(totals_by_broadcast(self.hot, keys, totals))
+
+
 @dataclass(frozen=True, eq=False)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` values of a key expression that is never null."""
+    """At most ``MAX_HOT_KEYS`` values of a key that is never null, each with the number of lanes to salt it into."""
 
     key: Column
-    values: tuple
+    lanes: Mapping[object, int]
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.lanes)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row has one of these keys."""
-        return self.key.isin(*self.values) if self.values else F.lit(False)
+        return self.key.isin(list(self.lanes)) if self else F.lit(False)
+
+    @cached_property
+    def lane_count(self) -> Column:
+        """How many lanes a row's key has: one unless it is hot."""
+        tiers = defaultdict(list)
+        for value, count in self.lanes.items():
+            tiers[count].append(value)
+        return F.coalesce(*(F.when(self.key.isin(values), count) for count, values in tiers.items()), F.lit(1))
+
+    def route(self, rows: DataFrame) -> Routed:
+        """Set the rows of the hot keys apart."""
+        return Routed(rows.where(~self.is_hot), rows.where(self.is_hot)) if self else Routed(rows, None)
 
 
 def _hot_keys_by_side(key: Column, *sides: DataFrame) -> list[HotKeys]:
     """The hot keys of several frames from one job, each listed under the frame that has most of its rows."""
-    hot_rows = int(sides[0].sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    hits = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    spark = sides[0].sparkSession
+    enough_hits = min(hot_key_rows(spark), _SAMPLED_ROWS_PER_HOT_KEY)
+    fraction = enough_hits / hot_key_rows(spark)
     sample = union_all(
-        rows.sample(fraction=hits / hot_rows, seed=number).select(key.alias("key"), F.lit(number).alias("side"))
+        rows.sample(fraction=fraction, seed=number).select(key.alias("key"), F.lit(number).alias("side"))
         for number, rows in enumerate(sides)
     )
-    counts = sample.groupBy("key", "side").count().where(F.col("count") >= hits)
-    side_of: dict[object, int] = {}
-    for found in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
-        side_of.setdefault(found.key, found.side)
-    return [HotKeys(key, tuple(value for value in side_of if side_of[value] == side)) for side in range(len(sides))]
+    frequent = sample.groupBy("key", "side").count().where(F.col("count") >= enough_hits)
+
+    most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
+    found: list[dict[object, int]] = [{} for _ in sides]
+    for value, side, hits in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
+        if not any(value in lanes for lanes in found):
+            # Lanes grow with the key, so a partner's copies stay a small fraction of the rows that they meet.
+            found[side][value] = min(1 << hits.bit_length(), most_lanes)
+    return [HotKeys(key, lanes) for lanes in found]
 
 
-def find_hot_values(rows: DataFrame, key: Column) -> HotKeys:
-    """The values of ``key`` that are too frequent to leave to one task."""
-    return _hot_keys_by_side(key, rows)[0]
+def find_hot_values(rows: DataFrame, column: str) -> HotKeys:
+    """The values of a non-null ``column`` that are too frequent to leave to one task."""
+    return _hot_keys_by_side(F.col(column), rows)[0]
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The same for any number of nullable columns. A group that shares a hot group's hash merely shares its route."""
-    return find_hot_values(rows, F.xxhash64(*keys))
+    return _hot_keys_by_side(F.xxhash64(*keys), rows)[0]
 
 
 def totals_by_window(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
@@ -77,31 +106,16 @@ def totals_by_window(rows: DataFrame, keys: Sequence[str], totals: Totals) -> Da
 
 
 def totals_by_broadcast(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
-    """Add each group's aggregates to its rows without moving them. Only for the rows of ``HotKeys``, which are few."""
+    """Add each group's aggregates to its rows without moving them. Only for few groups, as of ``HotKeys``."""
     per_group = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in totals.items()))
     # Structs compare their null fields as equal, as grouping does.
     per_group = per_group.select(F.struct(*keys).alias("_group"), *totals)
     return rows.join(F.broadcast(per_group), F.struct(*keys) == F.col("_group")).drop("_group")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Totals, hot: HotKeys | None = None) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     """``aggregate OVER (PARTITION BY keys)`` for groups of any size."""
-    hot = find_hot_groups(rows, keys) if hot is None else hot
-    if not hot:
-        return totals_by_window(rows, keys, totals)
-    ordinary = totals_by_window(rows.where(~hot.is_hot), keys, totals)
-    return ordinary.unionByName(totals_by_broadcast(rows.where(hot.is_hot), keys, totals))
-
-
-def keep_newest(
-    rows: DataFrame,
-    keys: Sequence[str],
-    version: str,
-    add_totals: Callable[[DataFrame, Sequence[str], Totals], DataFrame] = with_group_totals,
-) -> DataFrame:
-    """Every row that has the greatest ``version`` of its group."""
-    marked = add_totals(rows, keys, {"_newest": F.max(version)})
-    return marked.where(F.col(version) == F.col("_newest")).drop("_newest")
+    return find_hot_groups(rows, keys).route(rows).with_totals(keys, totals)
 
 
 def row_scatter(rows: DataFrame) -> Column:
@@ -112,18 +126,13 @@ def row_scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
-def _lane_count(rows: DataFrame) -> int:
-    return _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _in_lanes(rows: DataFrame, lanes: int, scatter: Column, copy: Column) -> DataFrame:
-    """Salt rows: those to ``scatter`` take one lane each, those to ``copy`` take every lane, the rest lane 0."""
-    taken = (
-        F.when(scatter, F.array(F.pmod(row_scatter(rows), F.lit(lanes)).cast("int")))
-        .when(copy, F.sequence(F.lit(0), F.lit(lanes - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return rows.withColumn(_LANE, taken).withColumn(_LANE, F.explode_outer(_LANE))
+def _salted(rows: DataFrame, scatter: HotKeys | None = None, copy: HotKeys | None = None) -> DataFrame:
+    """Give rows a lane: those to ``scatter`` take one of their key's, those to ``copy`` all, the rest lane 0."""
+    lane = F.when(scatter.is_hot, F.pmod(row_scatter(rows), scatter.lane_count)).otherwise(0) if scatter else F.lit(0)
+    salted = rows.withColumn(_LANE, lane.cast("int"))
+    if not copy:
+        return salted
+    return salted.withColumn(_LANE, F.explode_outer(F.sequence(_LANE, F.col(_LANE) + copy.lane_count - 1)))
 
 
 def lookup_join(
@@ -132,15 +141,12 @@ def lookup_join(
     """Join skewed ``rows`` to a ``lookup`` of any size that has only a few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+    if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     hot = find_hot_groups(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    lanes = _lane_count(rows)
-    scattered = _in_lanes(rows, lanes, scatter=hot.is_hot, copy=F.lit(False))
-    copied = _in_lanes(lookup, lanes, scatter=F.lit(False), copy=hot.is_hot)
-    return scattered.join(copied, [*keys, _LANE], how).drop(_LANE)
+    return _salted(rows, scatter=hot).join(_salted(lookup, copy=hot), [*keys, _LANE], how).drop(_LANE)
 
 
 def pair_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -148,16 +154,15 @@ def pair_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
 
     For each hot key the heavier side is scattered over lanes and the lighter side is copied to all of them.
     """
-    if how not in ("inner", "left", "full"):
+    if how not in ("inner", "left"):
         raise ValueError(f"pairs cannot be joined as {how!r}")
     hot_left, hot_right = _hot_keys_by_side(F.col(key), left, right)
     if not hot_left and not hot_right:
         return left.join(right, key, how)
-    lanes = _lane_count(left)
-    left = _in_lanes(left, lanes, scatter=hot_left.is_hot, copy=hot_right.is_hot).withColumn("_left", F.lit(True))
-    right = _in_lanes(right, lanes, scatter=hot_right.is_hot, copy=hot_left.is_hot).withColumn("_right", F.lit(True))
     # Few rows may make many pairs, so the partition count is fixed rather than adapted to the size of the input.
-    left, right = (side.repartition(lanes // _LANES_PER_PARTITION, key, _LANE) for side in (left, right))
+    partitions = shuffle_partitions(left.sparkSession)
+    left = _salted(left, scatter=hot_left, copy=hot_right).repartition(partitions, key, _LANE)
+    right = _salted(right, scatter=hot_right, copy=hot_left).repartition(partitions, key, _LANE)
+    joined = left.join(right.withColumn("_paired", F.lit(True)), [key, _LANE], how)
     # The heavier side is known to hold the key, so a copy that is alone in its lane has a partner in another.
-    spare_copy = (hot_left.is_hot & F.col("_left").isNull()) | (hot_right.is_hot & F.col("_right").isNull())
-    return left.join(right, [key, _LANE], how).where(~spare_copy).drop(_LANE, "_left", "_right")
+    return joined.where(F.col("_paired").isNotNull() | ~hot_right.is_hot).drop(_LANE, "_paired")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout import labels
-from tieout.operators import browse, matching, reports
+from tieout.operators import browse, outcomes, reports
 from tieout.plans.lineage import checkpointed
 from tieout.queries.inputs import DEFAULT_AS_OF, compare
 from tieout.schemas import BREAK_REPORT
@@ -40,12 +40,12 @@ def trade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def matched_trades(spark: SparkSession, folder: str) -> DataFrame:
     """List the trades on whose price and quantity both sides agree."""
-    return matching.matched(compare(spark, folder).agreeing_pairs())
+    return outcomes.matched(compare(spark, folder).agreeing_pairs())
 
 
 def mismatched_trades(spark: SparkSession, folder: str) -> DataFrame:
     """List the trades that the sides report with a different price or quantity."""
-    return matching.mismatched(compare(spark, folder).outcomes())
+    return outcomes.mismatched(compare(spark, folder).outcomes())
 
 
 def missing_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_over_views(spark: SparkSession, folder: str, sql: str = MATCH_RATE_BY_SYMBOL) -> DataFrame:
     """Answer SQL over the matched, mismatched and missing trades; by default, the match rate of each symbol."""
-    return matching.sql_over_views(checkpointed(compare(spark, folder).outcomes()), sql)
+    return outcomes.sql_over_views(checkpointed(compare(spark, folder).outcomes()), sql)
 
 
 def break_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
 from tieout.jobs import intake
-from tieout.jobs.parallel import for_each, replace_tables
+from tieout.jobs.parallel import for_each
 from tieout.operators import landing, loads, staging
 from tieout.queries.inputs import DEFAULT_AS_OF
 from tieout.schemas import INBOUND_LINES, RAW_TRADES
@@ -20,8 +20,8 @@ from tieout.sources.warehouse import Warehouse
 def _with_earlier_loads(inputs: Dataset) -> Warehouse:
     """A warehouse whose landing tables hold the raw feeds."""
     warehouse = Warehouse.scratch(inputs.spark)
-    landed = inputs.raw_feeds().map(lambda raw: raw.withColumn("line_id", F.lit(None)))
-    replace_tables((warehouse.landing[source], rows) for source, rows in landed.items())
+    landed = dict(inputs.raw_feeds().map(lambda raw: raw.withColumn("line_id", F.lit(None))).items())
+    for_each(inputs.spark, landed, lambda source: warehouse.landing[source].replace(landed[source]))
     return warehouse
 
 

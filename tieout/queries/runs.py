@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.jobs import publishing
+from tieout.functions.counting import PAIRS
+from tieout.jobs import intake, publishing
+from tieout.jobs.comparing import compare_staged
 from tieout.jobs.end_of_day import run_end_of_day
-from tieout.jobs.parallel import replace_tables
-from tieout.operators import reports, staging
-from tieout.operators.matching import Comparison
+from tieout.operators import reports
+from tieout.operators.outcomes import is_break
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.queries.inputs import DEFAULT_AS_OF, compare
@@ -20,8 +21,7 @@ from tieout.sources.warehouse import Warehouse
 def _after_earlier_runs(inputs: Dataset) -> Warehouse:
     """A warehouse whose staged tables hold every load of the raw feeds."""
     warehouse = Warehouse.scratch(inputs.spark)
-    raw = inputs.raw_feeds().items()
-    replace_tables((warehouse.staged[source], staging.stage_feed(rows, source)) for source, rows in raw)
+    intake.stage_history(warehouse, inputs.raw_feeds())
     return warehouse
 
 
@@ -35,7 +35,7 @@ def end_of_day_restart(spark: SparkSession, folder: str, as_of: datetime = DEFAU
     """Run the weekday job in three sittings, each knowing only what is stored, and return its break report."""
     inputs = Dataset(spark, folder)
     location = _after_earlier_runs(inputs).folder
-    for last_step in ("stage_broker", "break_report", None):
+    for last_step in ("stage_broker", "break_report", "record"):
         run_end_of_day(inputs, Warehouse(spark, location), as_of, until=last_step)
     return Warehouse(spark, location).break_report.read()
 
@@ -47,7 +47,7 @@ def first_run_full_build(spark: SparkSession, folder: str, as_of: datetime = DEF
     sizes = []
     for name, rows in built.items():
         ids = F.count_distinct("trade_id") if "trade_id" in rows.columns else F.lit(None).cast("long")
-        sizes.append(rows.agg(F.lit(name).alias("relation_name"), F.count("*").alias("row_count"), ids.alias("trade_ids")))
+        sizes.append(rows.agg(F.lit(name), F.count("*"), ids).toDF("relation_name", "row_count", "trade_ids"))
     return union_all(sizes)
 
 
@@ -55,7 +55,7 @@ def break_report_merge(spark: SparkSession, folder: str, as_of: datetime = DEFAU
     """Merge the day's deliveries into the published break report and list the trades whose breaks changed."""
     inputs = Dataset(spark, folder)
     warehouse = _after_earlier_runs(inputs)
-    warehouse.break_report.replace(reports.break_report(Comparison.of_staged(warehouse.staged_feeds()).outcomes()))
+    warehouse.break_report.replace(reports.break_report(compare_staged(warehouse).outcomes()))
     return publishing.merge_load(warehouse, inputs.inbound_lines(), as_of)
 
 
@@ -71,6 +71,6 @@ def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 def alert_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish the summary, store the day's alert for the desk and return its figures and message."""
     warehouse = Warehouse.scratch(spark)
-    tally = checkpointed(compare(spark, folder).tally().groupBy("outcome", "priority").agg(F.sum("pairs").alias("pairs")))
+    tally = checkpointed(compare(spark, folder).tally().groupBy("outcome", "priority").agg(F.sum(PAIRS).alias(PAIRS)))
     warehouse.summary.replace(reports.match_summary(tally, as_of))
-    return publishing.write_alert(warehouse, tally.where(F.col("priority").isNotNull()), as_of)
+    return publishing.write_alert(warehouse, tally.where(is_break()), as_of)

@@ -33,28 +33,28 @@ def stream_land_feeds(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 def stream_staged_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the staged tables current from the two feeds."""
     inputs, warehouse = _open(spark, folder)
-    replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse))
+    replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse), "ingested_at")
     return warehouse.staged_feeds().stacked()
 
 
 def stream_break_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the break report current, withdrawing breaks that late rows or corrections clear."""
     inputs, warehouse = _open(spark, folder)
-    replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse, [refresh_breaks]))
+    replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse, [refresh_breaks]), "ingested_at")
     return warehouse.break_report.read()
 
 
 def stream_match_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the match rate and the alert threshold of each half hour of trading current."""
     inputs, warehouse = _open(spark, folder)
-    replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse, [refresh_half_hour_rates]))
+    replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse, [refresh_half_hour_rates]), "ingested_at")
     return warehouse.half_hour_rates.read()
 
 
 def stream_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the two streams' volumes by symbol and hour, dropping resent rows."""
     inputs, warehouse = _open(spark, folder)
-    replay_feeds(inputs.raw_feeds(), lambda raw: intake.keep_control_totals(raw, warehouse))
+    replay_feeds(inputs.raw_feeds(), lambda raw: intake.keep_control_totals(raw, warehouse), "ingested_at")
     return warehouse.control_totals.read()
 
 

@@ -59,6 +59,7 @@ SCHEDULED_RUNS = _schema(run_at=TIME)
 LANDED_TRADES = _schema(RAW_TRADES, line_id=LONG)
 REJECTED_LINES = _schema(INBOUND_LINES, violation=TEXT, rejected_at=TIME)
 STAGED_TRADES = _schema(RAW_TRADES, source=TEXT)
+STAGED_VERSIONS = _schema(STAGED_TRADES, version=TIME)
 FRESHNESS = _schema(source=TEXT, newest_load=TIME, age_hours=HOURS, status=TEXT)
 
 # Comparison and reports

@@ -48,6 +48,12 @@ def read_source(
     return reader.schema(schema).load(location)
 
 
+def stream_source(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """Follow the files that arrive anywhere below ``folder``, under a declared schema."""
+    options = {**_READ_OPTIONS.get(file_format, {}), "recursiveFileLookup": "true"}
+    return spark.readStream.load(folder, file_format, schema, **options)
+
+
 def write_copy(rows: DataFrame, location: str, file_format: str = "parquet", **options: str) -> None:
     """Write ``rows`` to a new location so that ``read_source`` gets them back unchanged."""
     writer = rows.write.format(file_format).options(**{**_WRITE_OPTIONS.get(file_format, {}), **options})

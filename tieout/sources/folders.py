@@ -2,20 +2,22 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tieout.plans.lineage import shared_folder
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``; none if its folder does not exist."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    matches = file_system.globStatus(location) or ()
+    return [matches[number].getPath().toString() for number in range(len(matches))]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -25,9 +27,21 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give ``path`` the new name ``target`` on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that goes away when the application ends."""
     path = make_folder(spark, f"{shared_folder(spark).rstrip('/')}/tieout-{purpose}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return path
+
+
+def success_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder with ``_SUCCESS`` even on a cluster that has turned such markers off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -8,26 +8,21 @@ Nothing is ever deleted. A table takes one writer at a time and any number of re
 
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
-from urllib.parse import quote
+from typing import Any, NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tieout.plans.frames import literal_frame, union_all
-from tieout.plans.skew import find_hot_groups, lookup_join, with_group_totals
+from tieout.plans.skew import find_hot_groups, lookup_join, totals_by_window
 from tieout.schemas import FLAG, LONG
 from tieout.sources.external import conform
-from tieout.sources.folders import glob
+from tieout.sources.folders import glob, success_writer
 
-# Upserts are folded into a new snapshot once this many are waiting.
-MAX_PENDING_UPSERTS = 16
-
-_SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
-
-# Only the files of an upsert have these: the number of the write, and whether the row merely withdraws its key.
-_UPSERT_FIELDS = [StructField("_upsert", LONG), StructField("_withdrawn", FLAG)]
+# A keyed table is written in full again once this many upserts have piled up.
+MAX_PENDING_UPSERTS = 32
 
 
 def run_tag(as_of: datetime) -> str:
@@ -35,134 +30,155 @@ def run_tag(as_of: datetime) -> str:
     return f"run-{as_of:%Y%m%dT%H%M%S%f}"
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One numbered folder of a table. A ``full`` one supersedes all before it."""
+
     number: int
-    kind: str
+    full: bool
     tag: str
     folder: str
 
 
 @dataclass(frozen=True)
-class Table:
-    """A stored table: its newest snapshot and the appends and upserts that followed.
-
-    An upsert stores only its own rows, and the reader lets them replace the older rows of their ``key``. With
-    ``newest_by`` that column decides which rows are newer, and ties all stay; otherwise the later write wins.
-    """
+class NumberedFolders:
+    """What every kind of table shares: the numbered folders and their tags."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    key: tuple[str, ...] = ()
-    newest_by: str | None = None
     file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._completed())
+        return bool(self._writes())
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has completed."""
-        return any(write.tag == quote(tag, safe="") for write in self._completed())
+        return bool(self._tagged(tag))
+
+    def high_water_mark(self, column: str) -> Any:
+        """The greatest stored value of a column that later writes never lower; None for an empty table."""
+        writes = self._live()
+        return self._scan([write.folder for write in writes]).agg(F.max(column)).first()[0] if writes else None
+
+    def expired_folders(self) -> list[str]:
+        """The folders that precede the newest full write, for a retention policy to remove."""
+        live = self._live()
+        return [write.folder for write in self._writes(completed=False) if live and write.number < live[0].number]
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
+    def _writes(self, completed: bool = True) -> list[Write]:
+        marker = "/_SUCCESS" if completed else ""
+        writes = []
+        for match in glob(self.spark, f"{self.path}/[0-9]*-*-*{marker}"):
+            name = match.removesuffix(marker).rpartition("/")[2]
+            number, kind, tag = name.split("-", 2)
+            writes.append(Write(int(number), kind == "full", unquote(tag), f"{self.path}/{name}"))
+        return sorted(writes)
+
+    def _tagged(self, tag: str) -> list[Write]:
+        return [write for write in self._writes() if write.tag == tag] if tag else []
+
+    def _live(self, before: str = "") -> list[Write]:
+        """The newest full write and those after it, leaving out the write tagged ``before`` and all later ones."""
+        live: list[Write] = []
+        for write in self._writes():
+            if before and write.tag == before:
+                break
+            live = [write] if write.full else [*live, write]
+        return live
+
+    def _next_write(self, full: bool, tag: str) -> Write:
+        number = max((write.number for write in self._writes(completed=False)), default=0) + 1
+        return Write(number, full, tag, f"{self.path}/{number:08d}-{'full' if full else 'part'}-{quote(tag, safe='')}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_frame(self.spark, [], self._stored_schema)
+        return self.spark.read.load(folders, self.file_format, self._stored_schema, recursiveFileLookup=True)
+
+    def _save(self, rows: DataFrame, write: Write) -> None:
+        if not self.has(write.tag):
+            success_writer(rows).save(write.folder, self.file_format)
+
+
+class Table(NumberedFolders):
+    """A table that is replaced in full or appended to."""
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(conform(rows, self.schema), _SNAPSHOT, tag)
+        self._save(conform(rows, self.schema), self._next_write(True, tag))
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``, all or none."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key; upsert into it instead")
-        self._write(conform(rows, self.schema), _APPEND, tag)
+        self._save(conform(rows, self.schema), self._next_write(False, tag))
+
+    def read(self) -> DataFrame:
+        """The current rows; none if the table was never written."""
+        return self._scan([write.folder for write in self._live()])
+
+    def written_by(self, tag: str) -> DataFrame:
+        """The rows that the write with this tag brought; none without such a write."""
+        return self._scan([write.folder for write in self._tagged(tag)])
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(NumberedFolders):
+    """A table in which an upsert replaces the rows of each ``key`` that it brings.
+
+    An upsert stores only its own rows, and the reader keeps those of the latest write of each key. A key is
+    ``unique`` if no write has it twice; then it cannot be hot either.
+    """
+
+    key: tuple[str, ...]
+    unique: bool = True
+
+    @property
+    def _stored_schema(self) -> StructType:
+        # Only the files of an upsert have these: its number, and whether the row merely withdraws its key.
+        return StructType([*self.schema, StructField("_upsert", LONG), StructField("_withdrawn", FLAG)])
+
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        self._save(conform(rows, self.schema), self._next_write(True, tag))
 
     def upsert(self, rows: DataFrame, tag: str = "", withdrawn: DataFrame | None = None) -> None:
         """Let ``rows`` replace the stored rows of their keys. Keys in ``withdrawn`` lose their stored rows too."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
-        if withdrawn is not None and self.newest_by:
-            raise ValueError(f"{self.path} keeps the newest {self.newest_by}, which a withdrawal does not have")
         changes = conform(rows, self.schema)
         if withdrawn is not None:
             changes = union_all([changes, withdrawn.select(*self.key, F.lit(True).alias("_withdrawn"))])
-        self._write(changes, _UPSERT, tag)
-        if sum(write.kind == _UPSERT for write in self._live()) >= MAX_PENDING_UPSERTS:
+        write = self._next_write(False, tag)
+        self._save(changes.withColumn("_upsert", F.lit(write.number).cast(LONG)), write)
+        if len(self._live()) > MAX_PENDING_UPSERTS:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the appends and upserts into one snapshot, so that reading is a plain scan again."""
-        if any(write.kind != _SNAPSHOT for write in self._live()):
+        """Write the current rows in full, so that reading is a plain scan again."""
+        if not all(write.full for write in self._live()):
             self.replace(self.read())
 
-    def read(self, only: DataFrame | None = None, before: str | None = None) -> DataFrame:
+    def read(self, only: DataFrame | None = None, before: str = "") -> DataFrame:
         """The current rows; none if the table was never written.
 
-        ``only`` holds distinct keys to keep, which spares the work of merging the others. ``before`` reads the table
-        as it was ahead of the write with that tag, which is what a repeated step saw the first time.
+        ``only`` holds distinct values of columns that no upsert changes, and spares the work of merging the other
+        rows. ``before`` reads the table as it was ahead of the write with that tag, as a repeated step first saw it.
         """
         writes = self._live(before)
-        rows = self._load(writes)
-        has_upserts = any(write.kind == _UPSERT for write in writes)
-        if writes and (has_upserts or only is not None):
-            hot = find_hot_groups(rows, self.key)
-            if only is not None:
-                rows = lookup_join(rows, only, self.key, "left_semi", hot)
-            if has_upserts:
-                version = F.col(self.newest_by or "_upsert")
-                rows = with_group_totals(rows, self.key, {"_newest": F.max(version), "_last": F.max("_upsert")}, hot)
-                is_current = F.col("_last").isNull() | (version == F.col("_newest"))
-                rows = rows.where(is_current & F.col("_withdrawn").isNull())
+        stored = self._scan([write.folder for write in writes])
+        rows = stored if only is None else lookup_join(stored, only, only.columns, "left_semi")
+        if not all(write.full for write in writes):
+            latest = {"_latest": F.max("_upsert")}
+            if self.unique:
+                rows = totals_by_window(rows, self.key, latest)
+            else:
+                rows = find_hot_groups(stored, self.key).route(rows).with_totals(self.key, latest)
+            rows = rows.where("_upsert <=> _latest AND _withdrawn IS NULL")
         return rows.select(*self.schema.names)
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought, whatever has become of them; none without such a write."""
-        rows = self._load([write for write in self._completed() if write.tag == quote(tag, safe="")])
-        return (rows.where(F.col("_withdrawn").isNull()) if self.key else rows).select(*self.schema.names)
-
-    def high_water_mark(self, column: str):
-        """The greatest stored value of a column that upserts never lower; None for an empty table."""
-        writes = self._live()
-        return self._load(writes).agg(F.max(column)).first()[0] if writes else None
-
-    def expired_folders(self) -> list[str]:
-        """The folders that precede the newest snapshot, for a retention policy to remove."""
-        live = self._live()
-        return [write.folder for write in self._started() if live and write.number < live[0].number]
-
-    def _list(self, suffix: str) -> list[_Write]:
-        writes = []
-        for match in glob(self.spark, f"{self.path}/[0-9]*-*-*{suffix}"):
-            name = match.removesuffix(suffix).rpartition("/")[2]
-            number, kind, tag = name.split("-", 2)
-            writes.append(_Write(int(number), kind, tag, f"{self.path}/{name}"))
-        return sorted(writes)
-
-    def _started(self) -> list[_Write]:
-        return self._list("")
-
-    def _completed(self) -> list[_Write]:
-        return self._list("/_SUCCESS")
-
-    def _live(self, before: str | None = None) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._completed():
-            if before and write.tag == quote(before, safe=""):
-                break
-            if write.kind == _SNAPSHOT:
-                live.clear()
-            live.append(write)
-        return live
-
-    def _load(self, writes: list[_Write]) -> DataFrame:
-        stored = StructType(self.schema.fields + (_UPSERT_FIELDS if self.key else []))
-        if not writes:
-            return literal_frame(self.spark, [], stored)
-        return self.spark.read.load([write.folder for write in writes], self.file_format, stored)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if tag and self.has(tag):
-            return
-        number = max((write.number for write in self._started()), default=0) + 1
-        if kind == _UPSERT:
-            rows = rows.withColumn("_upsert", F.lit(number).cast(LONG))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{number:08d}-{kind}-{quote(tag, safe='')}", self.file_format)
+        rows = self._scan([write.folder for write in self._tagged(tag)])
+        return rows.where("_withdrawn IS NULL").select(*self.schema.names)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.feeds import Feeds
 from tieout.labels import SOURCES
-from tieout.plans.lineage import checkpointed
 from tieout.sources.folders import scratch_folder
-from tieout.sources.tables import Table
+from tieout.sources.staged import StagedTable
+from tieout.sources.tables import KeyedTable, NumberedFolders, Table
 
 
 class Warehouse:
@@ -24,53 +24,55 @@ class Warehouse:
         self.rejected_lines = self._table("rejected_lines", schemas.REJECTED_LINES)
         self.freshness = self._table("source_freshness", schemas.FRESHNESS)
         self.staged = {
-            source: self._table(f"staged_{source}", schemas.STAGED_TRADES, "trade_id", newest_by="ingested_at")
-            for source in SOURCES
+            source: StagedTable(spark, f"{self.folder}/staged_{source}", schemas.STAGED_TRADES) for source in SOURCES
         }
 
         self.outcomes = self._table("trade_outcomes", schemas.OUTCOMES)
-        self.break_report = self._table("break_report", schemas.BREAK_REPORT, "trade_id")
+        self.break_report = self._keyed("break_report", schemas.BREAK_REPORT, "trade_id", unique=False)
         self.report_changes = self._table("report_changes", schemas.REPORT_CHANGES)
         self.summary = self._table("match_summary", schemas.SUMMARY)
         self.summary_history = self._table("summary_history", schemas.SUMMARY_HISTORY)
         self.daily_sketches = self._table("daily_sketches", schemas.DAILY_SKETCHES)
 
-        self.resolution_log = self._table("resolution_log", schemas.RESOLUTION_LOG, "break_id")
+        self.resolution_log = self._keyed("resolution_log", schemas.RESOLUTION_LOG, "break_id")
         self.sla_report = self._table("sla_report", schemas.SLA_REPORT)
 
         self.check_results = self._table("check_results", schemas.CHECK_RESULTS)
-        self.alerts = self._table("alerts", schemas.ALERT_PAYLOAD, file_format="json")
+        self.alerts = self._table("alerts", schemas.ALERT_PAYLOAD, "json")
         self.runs = self._table("runs", schemas.RUN_RECORD)
 
         self.half_hour_rates = self._table("half_hour_rates", schemas.HALF_HOUR_RATES)
-        self.control_totals = self._table("control_totals", schemas.CONTROL_TOTALS, "symbol", "hour_start")
+        self.control_totals = self._keyed("control_totals", schemas.CONTROL_TOTALS, "symbol", "hour_start")
         self.feed_gaps = self._table("feed_gaps", schemas.FEED_GAPS)
         self.counterpart_waits = self._table("counterpart_waits", schemas.COUNTERPART_WAITS)
-        self.counterpart_notices = self._table("counterpart_notices", schemas.COUNTERPART_WAITS, "trade_id")
+        self.counterpart_notices = self._keyed("counterpart_notices", schemas.COUNTERPART_WAITS, "trade_id")
         self.sla_deadlines = self._table("sla_deadlines", schemas.SLA_DEADLINES)
-        self.sla_notices = self._table("sla_notices", schemas.SLA_DEADLINES, "break_id")
+        self.sla_notices = self._keyed("sla_notices", schemas.SLA_DEADLINES, "break_id")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse on shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def tables(self) -> dict[str, NumberedFolders]:
+        """Every table by the name of its folder, written yet or not."""
+        members = [*self.landing.values(), *self.staged.values(), *vars(self).values()]
+        return {table.path.rpartition("/")[2]: table for table in members if isinstance(table, NumberedFolders)}
+
     def landed_feeds(self) -> Feeds:
         """Both landing tables."""
         return Feeds.build(lambda source: self.landing[source].read())
 
     def staged_feeds(self) -> Feeds:
-        """Both staged tables in full."""
+        """Both staged tables."""
         return Feeds.build(lambda source: self.staged[source].read())
 
-    def staged_rows_of(self, trade_ids: DataFrame | None, before: str | None = None) -> Feeds:
-        """The staged rows of some distinct ``trade_ids``, or of all, fetched once for repeated use."""
-        fetched = Feeds.build(lambda source: self.staged[source].read(trade_ids, before))
-        return Feeds.split(checkpointed(fetched.stacked()))
-
     def stream_state(self, stream: str) -> str:
         """Where a streaming job keeps its offsets and state. They belong with the tables that they describe."""
         return f"{self.folder}/streams/{stream}"
 
-    def _table(self, name: str, schema: StructType, *key: str, **options: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, **options)
+    def _table(self, name: str, schema: StructType, file_format: str = "parquet") -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, file_format)
+
+    def _keyed(self, name: str, schema: StructType, *key: str, unique: bool = True) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key=key, unique=unique)

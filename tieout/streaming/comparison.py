@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
 from tieout.functions.clock import period_start
+from tieout.functions.counting import PAIRS
 from tieout.functions.grading import needs_action
+from tieout.jobs.comparing import StagedChange, compare_staged
 from tieout.jobs.parallel import for_each
 from tieout.operators import reports, staging
-from tieout.operators.matching import Comparison
-from tieout.plans.lineage import checkpointed
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.warehouse import Warehouse
 from tieout.streaming.batches import start_stream
@@ -26,51 +26,45 @@ HALF_HOUR = timedelta(minutes=30)
 
 _COUNTS = ("total_trades", "matched_count", "high_count")
 
-# Brings a derived table up to date, given the warehouse, the distinct trade ids of a batch, its tag and the rules.
-Refresh = Callable[[Warehouse, DataFrame, str, Rules], None]
-
 
 def follow_feeds(
     raw: Feeds,
     warehouse: Warehouse,
-    refresh: Sequence[Refresh] = (),
+    refresh: Sequence[Callable[[StagedChange], None]] = (),
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert both staged tables from streams of raw rows, then call each of ``refresh`` for the batch's trades.
+    """Upsert both staged tables from streams of raw rows, and hand each batch's change to every one of ``refresh``.
 
     Rows may come in any order: the staged tables keep the newest load of a trade, not the last to arrive.
     """
 
     def store(batch: DataFrame, tag: str) -> None:
-        rows = dict(Feeds.split(batch).items())
-        for_each(warehouse.spark, rows, lambda source: warehouse.staged[source].upsert(rows[source], tag))
-        if refresh:
-            stored = Feeds.build(lambda source: warehouse.staged[source].written_by(tag))
-            trade_ids = checkpointed(stored.stacked().select("trade_id").distinct())
-            for update in refresh:
-                update(warehouse, trade_ids, tag, rules)
+        cleaned = dict(staging.clean(Feeds.split(batch)).items())
+        for_each(warehouse.spark, cleaned, lambda source: warehouse.staged[source].upsert(cleaned[source], tag))
+        change = StagedChange(warehouse, tag, rules)
+        for update in refresh:
+            update(change)
 
-    return start_stream(staging.clean(raw).stacked(), warehouse, "follow_feeds", store, every)
+    return start_stream(raw.stacked(), warehouse, "follow_feeds", store, every)
 
 
-def _half_hour_counts(staged: Feeds, rules: Rules, sign: int = 1) -> DataFrame:
+def _half_hour_counts(tally: DataFrame) -> DataFrame:
     window = period_start(F.col("traded_at"), HALF_HOUR).alias("window_start")
-    counts = reports.outcome_counts(Comparison.of_staged(staged, rules).tally(), window)
-    return counts.select("window_start", *((F.col(name) * sign).alias(name) for name in _COUNTS))
+    return reports.outcome_counts(tally, window).select("window_start", *_COUNTS)
 
 
-def refresh_half_hour_rates(warehouse: Warehouse, trade_ids: DataFrame, tag: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Revise the match rate of each half hour of trading: take out what some trades counted, put in what they count."""
-    table = warehouse.half_hour_rates
-    if table.has(tag):
+def refresh_half_hour_rates(change: StagedChange) -> None:
+    """Revise the match rate of each half hour of trading: take out what the changed trades counted, put in the new."""
+    table = change.warehouse.half_hour_rates
+    if table.has(change.tag):
         return
     if table.exists():
-        before = _half_hour_counts(warehouse.staged_rows_of(trade_ids, before=tag), rules, sign=-1)
-        after = _half_hour_counts(warehouse.staged_rows_of(trade_ids), rules)
-        parts = table.read().select(*after.columns).union(before).union(after)
+        taken_out = change.before().tally().withColumn(PAIRS, -F.col(PAIRS))
+        revisions = _half_hour_counts(change.after().tally().unionByName(taken_out))
+        parts = table.read().select(*revisions.columns).unionByName(revisions)
         counts = parts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     else:
-        counts = _half_hour_counts(warehouse.staged_rows_of(None), rules)
+        counts = _half_hour_counts(compare_staged(change.warehouse, change.rules).tally())
     rates = reports.with_match_rate(counts.where(F.col("total_trades") > 0))
-    table.replace(rates.withColumn("action_required", needs_action(F.col("high_count"), rules)), tag)
+    table.replace(rates.withColumn("action_required", needs_action(F.col("high_count"), change.rules)), change.tag)

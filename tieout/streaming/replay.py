@@ -4,62 +4,64 @@ The job is started for each delivery and stops once it has caught up, as it woul
 delivery after the first resumes from the job's stored state.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
-from tieout.functions.clock import as_micros
-from tieout.sources.folders import make_folder, scratch_folder
+from tieout.functions.clock import moment
+from tieout.jobs.parallel import for_each
+from tieout.plans.frames import union_all
+from tieout.sources.external import stream_source
+from tieout.sources.folders import glob, make_folder, move, scratch_folder
 
 DELIVERIES = 3
 
 
-def _delivery_number(rows: DataFrame, deliveries: int, in_order_of: str | None) -> Column:
-    """Which delivery a row goes in: consecutive ranges of a time column, or else a shuffle that ignores time."""
-    if in_order_of is None:
-        return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    time = as_micros(F.col(in_order_of))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.select(time.alias("time")).approxQuantile("time", shares, 0.01)
-    return sum((F.when(time > int(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
-
-
 def replay(
     rows: DataFrame,
     start: Callable[[DataFrame], StreamingQuery],
     in_order_of: str | None = None,
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Pass all of ``rows`` through the job that ``start`` starts on a stream of them."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "deliveries")
-    stream = spark.readStream.schema(rows.schema).parquet(folder)
-    _deliver(rows, folder, lambda: start(stream), in_order_of, deliveries)
+    """Pass all of ``rows`` through the job that ``start`` starts on a stream of them.
+
+    The deliveries are consecutive ranges of the time column ``in_order_of``, or else a mix that ignores time.
+    """
+    _replay([rows], start, in_order_of, deliveries)
 
 
 def replay_feeds(
     raw: Feeds, start: Callable[[Feeds], StreamingQuery], in_order_of: str | None = None, deliveries: int = DELIVERIES
 ) -> None:
     """The same for a job that takes one stream per feed."""
-    spark = raw.broker.sparkSession
-    folder = scratch_folder(spark, "deliveries")
-    reader = spark.readStream.schema(raw.broker.schema)
-    streams = Feeds.build(lambda source: reader.parquet(make_folder(spark, f"{folder}/source={source}")))
-    _deliver(raw.stacked(), folder, lambda: start(streams), in_order_of, deliveries, "source")
+    _replay(raw, lambda *streams: start(Feeds(*streams)), in_order_of, deliveries)
 
 
-def _deliver(
-    rows: DataFrame,
-    folder: str,
-    start: Callable[[], StreamingQuery],
-    in_order_of: str | None,
-    deliveries: int,
-    folder_per: str | None = None,
+def _delivery_number(rows: DataFrame, in_order_of: str | None, deliveries: int) -> Column:
+    if in_order_of is None:
+        return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    first, last = rows.agg(F.min(in_order_of), F.max(in_order_of)).first()
+    cuts = [] if first is None else [first + (last - first) * part / deliveries for part in range(1, deliveries)]
+    return sum((F.when(F.col(in_order_of) > moment(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
+
+
+def _replay(
+    tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], in_order_of: str | None, deliveries: int
 ) -> None:
-    delivery = _delivery_number(rows, deliveries, in_order_of)
+    spark = tables[0].sparkSession
+    delivery = _delivery_number(union_all(tables), in_order_of, deliveries)
+    rows_in = {scratch_folder(spark, "deliveries"): rows for rows in tables}
+
+    def prepare(folder: str) -> DataFrame:
+        rows_in[folder].withColumn("delivery", delivery).write.parquet(f"{folder}/waiting", partitionBy="delivery")
+        return stream_source(spark, make_folder(spark, f"{folder}/inbox"), rows_in[folder].schema)
+
+    streams = for_each(spark, rows_in, prepare)
     for number in range(deliveries):
-        rows.where(delivery == number).write.parquet(folder, mode="append", partitionBy=folder_per)
-        start().awaitTermination()
+        for folder in rows_in:
+            for waiting in glob(spark, f"{folder}/waiting/delivery={number}"):
+                move(spark, waiting, f"{folder}/inbox/{number}")
+        start(*streams).awaitTermination()
