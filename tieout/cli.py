@@ -1,0 +1,188 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call."""
+
+import argparse
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout import labels
+from tieout.jobs import desk, end_of_day, intake, maintenance, publishing
+from tieout.operators import browse
+from tieout.operators.outcomes import comparison_views, register_views
+from tieout.queries.catalog import all_queries
+from tieout.rules import DEFAULT_RULES, Rules
+from tieout.settings import open_session
+from tieout.sources.dataset import Dataset
+from tieout.sources.external import export_csv, write_copy
+from tieout.sources.tables import run_tag
+from tieout.sources.warehouse import Warehouse
+from tieout.streaming.jobs import STREAMS
+
+CHECKS_FAILED = 3
+
+_FILE_FORMATS = ("parquet", "orc", "csv", "json")
+
+
+class _Call(argparse.Namespace):
+    """The parsed arguments of one call, and what they name."""
+
+    @property
+    def spark(self) -> SparkSession:
+        return open_session()
+
+    @property
+    def inputs(self) -> Dataset:
+        return Dataset(self.spark, self.input, self.input_format, self.inbox)
+
+    @property
+    def tables(self) -> Warehouse:
+        return Warehouse(self.spark, self.warehouse)
+
+    def emit(self, rows: DataFrame) -> None:
+        if self.output is None:
+            rows.show(self.rows, truncate=False)
+        else:
+            write_copy(rows, self.output, self.output_format)
+
+
+def _stage_history(call: _Call) -> None:
+    """Stage the loads of the raw feeds that are newer than everything staged."""
+    intake.stage_history(call.tables, call.inputs.raw_feeds())
+
+
+def _full_build(call: _Call) -> None:
+    """Rebuild the staged tables and the reports from nothing, taking each raw feed as one batch."""
+    publishing.full_build(call.tables, call.inputs.raw_feeds(), call.inputs.resolution_log(), call.as_of, call.rules)
+
+
+def _end_of_day(call: _Call) -> int:
+    """Run or finish the weekday job. The exit status is 3 if a data check failed."""
+    record = end_of_day.run_end_of_day(call.inputs, call.tables, call.as_of, call.rules, call.until).first()
+    if record is None:
+        print(f"stopped after {call.until}")
+        return 0
+    print(json.dumps(record.asDict(), default=str))
+    return 0 if record.succeeded else CHECKS_FAILED
+
+
+def _merge_load(call: _Call) -> None:
+    """Merge a delivery into the published break report between two runs, and list the trades that changed."""
+    call.emit(publishing.merge_load(call.tables, call.inputs.inbound_lines(), call.as_of, call.rules))
+
+
+def _apply_actions(call: _Call) -> None:
+    """Merge the desk's actions into the stored resolution log, once per clock."""
+    desk.adopt_log(call.tables, call.inputs.resolution_log)
+    desk.apply_actions(call.tables, _published_breaks(call), call.inputs.actions(), run_tag(call.as_of))
+
+
+def _log_new_breaks(call: _Call) -> None:
+    """Open a log entry for every published break that has none."""
+    desk.adopt_log(call.tables, call.inputs.resolution_log)
+    desk.log_new_breaks(call.tables, _published_breaks(call), call.as_of)
+
+
+def _export(call: _Call) -> None:
+    """Export the published break report, or a selection of it, as CSV."""
+    facets = {"priority": call.priority, "break_type": call.break_type, "symbol": call.symbol}
+    print(export_csv(browse.filter_facets(_published_breaks(call), facets), call.folder, call.as_of))
+
+
+def _sql(call: _Call) -> None:
+    """Answer SQL over the warehouse's tables and the matched, mismatched and missing trades."""
+    named = {name: table for name, table in call.tables.tables().items() if name in call.statement.lower()}
+    register_views({name: table.read() for name, table in named.items()})
+    register_views(comparison_views(call.tables.outcomes.read()))
+    call.emit(call.spark.sql(call.statement))
+
+
+def _stream(call: _Call) -> None:
+    """Run a streaming job on the files that arrive in the input tables' folders."""
+    STREAMS[call.job](call.inputs.as_streams(), call.tables, call.rules, call.every).awaitTermination()
+
+
+def _compact(call: _Call) -> None:
+    """Fold the upserts into their tables, and list the folders that a retention policy may remove."""
+    print(*maintenance.compact(call.tables), sep="\n")
+
+
+def _query(call: _Call) -> None:
+    """Answer a ready-made query straight from the input tables."""
+    query = all_queries()[call.name]
+    takes_clock = call.as_of is not None and "as_of" in inspect.signature(query).parameters
+    call.emit(query(call.spark, call.input, **({"as_of": call.as_of} if takes_clock else {})))
+
+
+def _queries(_: _Call) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _published_breaks(call: _Call) -> DataFrame:
+    if not call.tables.break_report.exists():
+        raise SystemExit(f"no break report has been published in {call.warehouse}")
+    return call.tables.break_report.read()
+
+
+def _rules(path: str) -> Rules:
+    return Rules(**json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal))
+
+
+def _parser() -> argparse.ArgumentParser:
+    inputs, warehouse, clock, rules, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    inputs.add_argument("--input", required=True, help="folder of the input tables")
+    inputs.add_argument("--input-format", choices=_FILE_FORMATS, default="parquet")
+    inputs.add_argument("--inbox", help="read deliveries from the text files <inbox>/<feed>/<file>")
+    warehouse.add_argument("--warehouse", required=True, help="folder of the tables that the jobs keep")
+    clock.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="local time of the run")
+    rules.add_argument("--rules", type=_rules, default=DEFAULT_RULES, help="JSON file of thresholds to change")
+    output.add_argument("--output", help="write the whole result to this new folder rather than print its first rows")
+    output.add_argument("--output-format", choices=_FILE_FORMATS, default="parquet")
+    output.add_argument("--rows", type=int, default=browse.PAGE_SIZE, help="how many rows to print")
+
+    parser = argparse.ArgumentParser(prog="tieout", description="Reconcile a broker's and an exchange's trades.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added.set_defaults(run=run)
+        return added
+
+    command("stage-history", _stage_history, inputs, warehouse)
+    command("full-build", _full_build, inputs, warehouse, clock, rules)
+    daily = command("end-of-day", _end_of_day, inputs, warehouse, clock, rules)
+    daily.add_argument("--until", choices=end_of_day.STEPS, default=end_of_day.STEPS[-1], help="stop after this step")
+    command("merge-load", _merge_load, inputs, warehouse, clock, rules, output)
+    command("apply-actions", _apply_actions, inputs, warehouse, clock)
+    command("log-new-breaks", _log_new_breaks, inputs, warehouse, clock)
+
+    export = command("export", _export, warehouse, clock)
+    export.add_argument("folder", help="where to put break_report_<date>")
+    export.add_argument("--priority", nargs="+", choices=labels.PRIORITIES)
+    export.add_argument("--break-type", nargs="+", choices=labels.BREAK_TYPES)
+    export.add_argument("--symbol", nargs="+")
+    command("sql", _sql, warehouse, output).add_argument("statement")
+
+    stream = command("stream", _stream, inputs, warehouse, rules)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
+    command("compact", _compact, warehouse)
+
+    query = command("query", _query, output)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--input", required=True, help="folder of the input tables, as Parquet")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="local time, for a query that has a clock")
+    command("queries", _queries)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return its exit status."""
+    call = _parser().parse_args(arguments, _Call())
+    return call.run(call) or 0

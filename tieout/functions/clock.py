@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tieout.functions.ratios import rounded_ratio, whole_quotient
-from tieout.schemas import DATE, HOURS, TIME
+from tieout.schemas import DATE, HOURS
 
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
@@ -20,11 +20,16 @@ MICROS_PER_HOUR = HOUR // MICROSECOND
 _ORIGIN = datetime(1, 1, 1)
 
 
-def moment(value: datetime) -> Column:
-    """A wall-clock time as a literal."""
+def moment_sql(value: datetime) -> str:
+    """A wall-clock time as an SQL literal."""
     if value.tzinfo is not None:
         raise ValueError(f"expected a local time without a zone, got {value.isoformat()}")
-    return F.lit(value.isoformat(sep=" ")).cast(TIME)
+    return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+
+
+def moment(value: datetime) -> Column:
+    """A wall-clock time as a literal."""
+    return F.expr(moment_sql(value))
 
 
 def hours(count: Column | int) -> Column:

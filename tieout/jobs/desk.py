@@ -1,5 +1,6 @@
 """Keeping the stored resolution log. ``breaks`` is a break report or a break tally."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from tieout.operators import actions as log_changes
 from tieout.sources.warehouse import Warehouse
 
 
-def adopt_log(warehouse: Warehouse, log: DataFrame) -> None:
-    """Start the stored log from one that was kept elsewhere. A stored log is never replaced."""
+def adopt_log(warehouse: Warehouse, read_log: Callable[[], DataFrame]) -> None:
+    """Start the stored log from one that was kept elsewhere. Once there is a stored log, the other is not read."""
     if not warehouse.resolution_log.exists():
-        warehouse.resolution_log.replace(log)
+        warehouse.resolution_log.replace(read_log())
 
 
 def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, batch: str) -> None:
@@ -20,7 +21,8 @@ def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, b
         raise ValueError("a batch of actions needs a name, or a retry would apply it twice")
     table = warehouse.resolution_log
     if not table.has(batch):
-        table.upsert(log_changes.changed_entries(table.read(), breaks, actions, _last_break_id(warehouse)), batch)
+        entries = table.read(only=actions.select("trade_id").distinct())
+        table.upsert(log_changes.changed_entries(entries, breaks, actions, _last_break_id(warehouse)), batch)
 
 
 def log_new_breaks(warehouse: Warehouse, breaks: DataFrame, as_of: datetime) -> None:

@@ -11,9 +11,9 @@ from tieout.functions.clock import moment
 from tieout.functions.grading import alert_level
 from tieout.jobs import intake, publishing
 from tieout.jobs.comparing import compare_staged
-from tieout.jobs.parallel import together
 from tieout.operators import loads, reports, tracker
 from tieout.plans.frames import side_by_side
+from tieout.plans.parallel import together
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.dataset import Dataset
 from tieout.sources.tables import run_tag

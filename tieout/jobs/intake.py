@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
-from tieout.jobs.parallel import for_each
 from tieout.labels import SOURCES
 from tieout.operators import landing, staging
+from tieout.plans.parallel import for_each
 from tieout.sources.tables import Table, run_tag
 from tieout.sources.warehouse import Warehouse
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.jobs.comparing import StagedChange, compare_staged
 from tieout.jobs.intake import land_files, stage_new_loads
-from tieout.jobs.parallel import for_each, together
 from tieout.labels import SOURCES
 from tieout.operators import quality, reports, staging, tracker
 from tieout.operators.outcomes import comparison_views, register_views
 from tieout.plans.lineage import checkpointed
+from tieout.plans.parallel import for_each, together
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.staged import StagedTable
 from tieout.sources.tables import run_tag

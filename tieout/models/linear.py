@@ -25,25 +25,29 @@ _SHRINKAGE = 3.0
 _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-5}
 
 
-def _fit(cells: DataFrame, traits: Sequence[str], prior_labels: Sequence[float], learner: Estimator) -> PipelineModel:
-    """Fit on weighted ``cells``, plus one traitless example per prior label so that there is always a solution."""
-    prior = literal_frame(cells.sparkSession, [(label, 0.5) for label in prior_labels], "label double, weight double")
+def _fit(cells: DataFrame, traits: Sequence[str], learner: Estimator) -> PipelineModel:
+    """Fit on weighted ``cells``, plus a traitless 0 and 1 of little weight so that there is always a solution."""
+    prior = literal_frame(cells.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     training = checkpointed(union_all([cells, prior]))
     learner.setRegParam(_SHRINKAGE / training.agg(F.sum("weight")).first()[0])
-    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=list(traits), categoricalCols=list(traits), outputCol="features")
-    return Pipeline(stages=[hasher, learner]).fit(training)
+    hasher = FeatureHasher(numFeatures=_FEATURES, outputCol="features")
+    return Pipeline(stages=[hasher.setInputCols(list(traits)).setCategoricalCols(list(traits)), learner]).fit(training)
+
+
+def _weight() -> Column:
+    return F.count("*").cast("double").alias("weight")
 
 
 def fit_probability(examples: DataFrame, traits: Sequence[str], event: Column) -> PipelineModel:
     """A logistic model of the chance of ``event``."""
-    cells = examples.groupBy(*traits, event.cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight"))
-    return _fit(cells, traits, [0.0, 1.0], LogisticRegression(**_SOLVER))
+    cells = examples.groupBy(*traits, event.cast("double").alias("label")).agg(_weight())
+    return _fit(cells, traits, LogisticRegression(**_SOLVER))
 
 
 def fit_mean(examples: DataFrame, traits: Sequence[str], value: Column) -> PipelineModel:
     """A least-squares model of ``value``."""
-    cells = examples.groupBy(*traits).agg(F.avg(value).alias("label"), F.count("*").cast("double").alias("weight"))
-    return _fit(cells, traits, [0.0, 1.0], LinearRegression(solver="l-bfgs", **_SOLVER))
+    cells = examples.groupBy(*traits).agg(F.avg(value).alias("label"), _weight())
+    return _fit(cells, traits, LinearRegression(solver="l-bfgs", **_SOLVER))
 
 
 def predicted_probability() -> Column:

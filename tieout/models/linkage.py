@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.functions.clock import as_micros
+from tieout.operators.counterparts import one_to_one
 from tieout.operators.fills import split_fill_matches
-from tieout.operators.orphans import PAIR, by_side, mistyped_id_pairs, pair_candidates, plain_id, single_row_orphans
+from tieout.operators.orphans import PAIR, by_side, mistyped_id_pairs, plain_id, single_row_orphans
 from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.graphs import greedy_matching
 from tieout.plans.lineage import checkpointed
+from tieout.plans.parallel import together
 from tieout.plans.skew import lookup_join
 from tieout.plans.timeline import as_of_join
 
@@ -64,12 +66,17 @@ def _level(gap: Column, bounds: tuple) -> Column:
 
 def _compared_candidates(orphans: DataFrame) -> DataFrame:
     """Candidate pairs of one symbol with their gaps, their pattern, and whether they are decoys."""
-    sideless = orphans.withColumn("side", F.lit(""))
-    found = [_time_neighbours(orphans), pair_candidates(sideless), mistyped_id_pairs(orphans)]
+    found = together(
+        orphans.sparkSession,
+        lambda: _time_neighbours(orphans),
+        lambda: one_to_one(orphans.withColumn("side", F.lit(""))),
+        lambda: mistyped_id_pairs(orphans),
+    )
     pairs = union_all(pairs.select(*PAIR) for pairs in found).distinct()
     for source, rows in by_side(orphans).items():
         end = f"{source}_trade_id"
-        pairs = lookup_join(checkpointed(pairs), rows.select(F.col("trade_id").alias(end), F.struct("*").alias(source)), [end])
+        details = rows.select(F.col("trade_id").alias(end), F.struct("*").alias(source))
+        pairs = lookup_join(checkpointed(pairs), details, [end])
 
     def gap(column: str) -> Column:
         return F.abs(F.col(f"broker.{column}") - F.col(f"exchange.{column}"))
@@ -126,9 +133,13 @@ def link_orphans(missing: DataFrame, min_probability: float = 0.5) -> DataFrame:
     counts: dict[bool, dict[Pattern, int]] = {False: {}, True: {}}
     for is_decoy, *pattern, count in compared.groupBy("is_decoy", *_PATTERN).count().collect():
         counts[is_decoy][tuple(pattern)] = count
-    likely = [(*pattern, p) for pattern, p in link_probabilities(counts[False], counts[True]).items() if p >= min_probability]
-    schema = ", ".join(f"{level} int" for level in _PATTERN) + ", probability double"
-    scored = compared.where(~F.col("is_decoy")).join(F.broadcast(literal_frame(missing.sparkSession, likely, schema)), _PATTERN)
+    probabilities = link_probabilities(counts[False], counts[True])
+    likely = literal_frame(
+        missing.sparkSession,
+        [(*pattern, probability) for pattern, probability in probabilities.items() if probability >= min_probability],
+        ", ".join(f"{level} int" for level in _PATTERN) + ", probability double",
+    )
+    scored = compared.where(~F.col("is_decoy")).join(F.broadcast(likely), _PATTERN)
 
     # The likelier link chooses first, and among equally likely ones the closer in time.
     doubt = F.round((1 - F.col("probability")) * 1e6).cast("long")

@@ -25,18 +25,19 @@ _WORD = r"[\p{L}\p{M}]+"
 
 
 def _phrases(log: DataFrame) -> DataFrame:
-    """One row per note and phrase in it, with the first clause that holds the phrase and whether that opens the note."""
+    """One row per note and phrase, with the first clause that holds the phrase and whether that opens the note."""
     note = F.lower(F.replace("resolution_note", F.lit(ESCALATION_MARK), F.lit("")))
-    words_by_clause = F.transform(F.split(note, _CLAUSE_BREAK), lambda text: F.regexp_extract_all(text, F.lit(_WORD), 0))
-    clauses = F.array_distinct(F.filter(words_by_clause, lambda words: F.size(words) > 0))
+    clauses = F.transform(F.split(note, _CLAUSE_BREAK), lambda text: F.regexp_extract_all(text, F.lit(_WORD), 0))
+    clauses = F.array_distinct(F.filter(clauses, lambda words: F.size(words) > 0))
     split = log.select("break_id", "break_type", F.posexplode(clauses).alias("place", "words"))
     split = StopWordsRemover(inputCol="words", outputCol="content", caseSensitive=True, locale="en_US").transform(split)
 
     content = F.when(F.size("content") > 0, F.col("content")).otherwise(F.col("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("content") - 1, F.lit(1)))
+    phrases = F.transform(starts, lambda start: F.array_join(F.slice("content", start, 2), " "))
     return (
         split.withColumns({"content": content, "clause": F.array_join("words", " ")})
-        .withColumn("phrase", F.explode(F.transform(starts, lambda start: F.array_join(F.slice("content", start, 2), " "))))
+        .withColumn("phrase", F.explode(phrases))
         .groupBy("break_id", "break_type", "phrase")
         .agg(F.min_by("clause", "place").alias("clause"), (F.min("place") == 0).alias("opens"))
     )
@@ -44,7 +45,9 @@ def _phrases(log: DataFrame) -> DataFrame:
 
 def _phrase_scores(phrases: DataFrame, types: DataFrame) -> DataFrame:
     """For each phrase in at least two notes, how much it looks like a cause."""
-    per_type = checkpointed(phrases.groupBy("phrase", "break_type").agg(F.count("*").alias("n"), F.count_if("opens").alias("opens")))
+    per_type = checkpointed(
+        phrases.groupBy("phrase", "break_type").agg(F.count("*").alias("n"), F.count_if("opens").alias("opens"))
+    )
     overall = per_type.groupBy("phrase").agg(F.sum("n").alias("notes")).where(F.col("notes") > 1)
     usual = F.col("type_notes") / F.col("all_notes")
     # Each note is left out of its own evidence, so a rare phrase cannot look telling by chance.
@@ -68,9 +71,8 @@ def note_themes(log: DataFrame) -> DataFrame:
         .agg(best.alias("best"))
         .withColumn("best", F.when(F.col("best.score").isNotNull(), F.col("best")))
     )
-    counts = checkpointed(
-        notes.groupBy("best.phrase", "best.clause", "break_type").agg(F.count("*").alias("n"), F.min("break_id").alias("example"))
-    )
+    alike = notes.groupBy("best.phrase", "best.clause", "break_type")
+    counts = checkpointed(alike.agg(F.count("*").alias("n"), F.min("break_id").alias("example")))
     names = (
         counts.groupBy("phrase", "clause")
         .agg(F.sum("n").alias("n"))

@@ -94,7 +94,8 @@ def judge_actions(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_id
 
 def action_audit(log: DataFrame, breaks: DataFrame, actions: DataFrame) -> DataFrame:
     """For each action, whether it created a log row, changed one or was refused, and why."""
-    return judge_actions(log, breaks, actions).select("action_id", "trade_id", "action_type", "verdict", "entry.break_id")
+    judged = judge_actions(log, breaks, actions)
+    return judged.select("action_id", "trade_id", "action_type", "verdict", "entry.break_id")
 
 
 def changed_entries(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_id: int | None = None) -> DataFrame:
@@ -131,7 +132,8 @@ def _take_ownership(effects: DataFrame) -> DataFrame:
 def _escalate(effects: DataFrame) -> DataFrame:
     """Each ESCALATE appends a mark to the note, after a space unless it opened the row."""
     marks = F.repeat(F.lit(f" {labels.ESCALATION_MARK}"), F.col("escalations"))
-    note = F.when(F.col("opened_by") == labels.ESCALATE, F.ltrim(marks)).otherwise(F.concat_ws("", "resolution_note", marks))
+    appended = F.concat_ws("", "resolution_note", marks)
+    note = F.when(F.col("opened_by") == labels.ESCALATE, F.ltrim(marks)).otherwise(appended)
     return _update(effects, F.col("escalations") > 0, priority=labels.HIGH, resolution_note=note)
 
 

@@ -13,15 +13,16 @@ from tieout.plans.skew import lookup_join
 from tieout.plans.timeline import as_of_join
 from tieout.schemas import TRADE
 
+NEVER_SENT = "NEVER_SENT"
+
 _BOOKING = ["symbol", "side", "quantity", "price", "traded_at"]
 
 
 def double_bookings(tally: DataFrame) -> DataFrame:
-    """Broker trades missing from the exchange that equal a matched trade in everything but the id."""
-    relevant = tally.where(F.col("outcome").isin(labels.MATCHED, labels.MISSING_FROM_EXCHANGE))
-    trades = checkpointed(relevant.select(*TRADE.names, is_break().alias("is_lone")))
-    copies = trades.where("is_lone").select(*TRADE.names)
-    suspected = lookup_join(trades.where(~F.col("is_lone")), copies.select(*_BOOKING).distinct(), _BOOKING, "left_semi")
+    """Broker trades of a stored tally that the exchange lacks and that equal a matched trade in all but the id."""
+    copies = tally.where(F.col("outcome") == labels.MISSING_FROM_EXCHANGE).select(*TRADE.names)
+    matched = tally.where(~is_break()).select(*TRADE.names)
+    suspected = lookup_join(matched, copies.select(*_BOOKING).distinct(), _BOOKING, "left_semi")
     originals = suspected.groupBy(*_BOOKING).agg(
         F.min("trade_id").alias("original_trade_id"), F.count_distinct("trade_id").alias("original_count")
     )
@@ -31,7 +32,8 @@ def double_bookings(tally: DataFrame) -> DataFrame:
 
 def missing_trade_causes(missing: DataFrame, raw: Feeds) -> DataFrame:
     """For each missing id, whether the other side never sent it or sent rows that staging refused."""
-    lacking = F.when(F.col("source") == labels.BROKER, labels.MISSING_FROM_BROKER).otherwise(labels.MISSING_FROM_EXCHANGE)
+    is_brokers = F.col("source") == labels.BROKER
+    lacking = F.when(is_brokers, labels.MISSING_FROM_BROKER).otherwise(labels.MISSING_FROM_EXCHANGE)
     refusals = (
         rejected_trades(raw)
         .groupBy("trade_id", lacking.alias("break_type"))
@@ -41,10 +43,11 @@ def missing_trade_causes(missing: DataFrame, raw: Feeds) -> DataFrame:
             F.max("ingested_at").alias("last_refused_at"),
         )
     )
-    cause = F.when(F.col("refused_rows").isNull(), "NEVER_SENT").when(F.col("unstamped"), "NO_STAMP").otherwise("INVALID_VALUES")
+    refused_rows = F.zeroifnull("refused_rows")
+    cause = F.when(refused_rows == 0, NEVER_SENT).when(F.col("unstamped"), "NO_STAMP").otherwise("INVALID_VALUES")
     key = ["trade_id", "break_type"]
     explained = missing.select(*key).distinct().join(refusals, key, "left")
-    return explained.select(*key, cause.alias("cause"), F.zeroifnull("refused_rows").alias("refused_rows"), "last_refused_at")
+    return explained.select(*key, cause.alias("cause"), refused_rows.alias("refused_rows"), "last_refused_at")
 
 
 def attribute_disagreements(pairs: DataFrame) -> DataFrame:
@@ -68,6 +71,10 @@ def price_break_context(ledger: DataFrame) -> DataFrame:
     agreed = F.struct(F.col("broker_price").alias("reference_price"), F.col("traded_at").alias("reference_at"))
     quotes = priced.where(price_gap() == 0).withColumn("agreed", agreed)
     broker, exchange = (F.abs(F.col(f"{source}_price") - F.col("agreed.reference_price")) for source in labels.SOURCES)
-    nearer = F.when(broker < exchange, labels.BROKER).when(exchange < broker, labels.EXCHANGE).when(broker == exchange, "tie")
+    nearer = (
+        F.when(broker < exchange, labels.BROKER)
+        .when(exchange < broker, labels.EXCHANGE)
+        .when(broker == exchange, "tie")
+    )
     context = as_of_join(priced.where(price_gap() > 0), quotes, ["symbol"], "micros", "agreed")
     return context.select(*shown, "agreed.*", nearer.alias("nearer_side"))

@@ -46,7 +46,8 @@ def _allocate(lots: DataFrame, parity: int, reach: int) -> DataFrame:
     width = 2 * reach + 1
     offset = F.col("micros") + (2 - parity) * width
     in_turn = whole_quotient(offset, F.lit(width)) % 2 == 0
-    blocks = lots.where(in_turn | ~F.col("is_order")).withColumn("block", whole_quotient(offset + reach, F.lit(2 * width)))
+    block = whole_quotient(offset + reach, F.lit(2 * width))
+    blocks = lots.where(in_turn | ~F.col("is_order")).withColumn("block", block)
     search = update_wrapper(partial(allocate_fills, reach=reach), allocate_fills)
     columns = ["is_order", "micros", "quantity", "lot", "next", "end"]
     return checkpointed(scan_blocks(blocks, [*_INSTRUMENT, "block"], columns, search, _ALLOCATION))
@@ -72,8 +73,12 @@ def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW) -> Data
     left_over = lots.join(used, "lot", "left").withColumn("next", F.col("lot") + F.zeroifnull("used"))
     odd = _allocate(left_over.where(F.col("next") < F.col("end")), 1, reach)
 
-    steps = even.unionByName(odd).repartition("first_fill").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-    links = steps.select((F.col("first_fill") + F.col("step")).alias("number"), (F.col("first_order") + F.col("step")).alias("order"))
-    orders = numbered.where("is_order").select(F.col("number").alias("order"), F.col("trade_id").alias("broker_trade_id"))
-    fills = numbered.where(~F.col("is_order")).join(links.join(orders, "order"), "number", "left")
-    return fills.select(F.col("trade_id").alias("exchange_trade_id"), F.col("quantity").alias("fill_qty"), "broker_trade_id")
+    links = (
+        even.unionByName(odd)
+        .repartition("first_fill")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .selectExpr("first_fill + step AS number", "first_order + step AS order_number")
+        .join(numbered.where("is_order").selectExpr("number AS order_number", "trade_id AS order_id"), "order_number")
+    )
+    fills = numbered.where("NOT is_order").join(links, "number", "left")
+    return fills.selectExpr("trade_id AS exchange_trade_id", "quantity AS fill_qty", "order_id AS broker_trade_id")

@@ -4,25 +4,26 @@ Each fact holds for a span of runs, ``first_run`` up to but not including ``end_
 and only those few totals are spread over the runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.feeds import Feeds
-from tieout.functions.clock import MICROSECOND, moment
+from tieout.functions.clock import MICROS_PER_HOUR, MICROSECOND, micros_between, moment_sql
 from tieout.functions.counting import PAIRS, total
 from tieout.functions.grading import alert_level, break_priority, health
+from tieout.functions.ratios import WIDE_INTEGER, rounded_ratio
 from tieout.functions.sla import deadline
 from tieout.operators.pair_counts import count_partners
 from tieout.operators.reports import outcome_counts
 from tieout.operators.staging import is_stageable
 from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import lookup_join
+from tieout.plans.skew import lookup_join, per_key
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.schemas import SUMMARY_HISTORY
+from tieout.schemas import HOURS, SUMMARY_HISTORY
 
 # Forty years of weekday runs.
 MAX_RUNS = 10_000
@@ -38,25 +39,25 @@ class Schedule:
         found = runs.select("run_at").limit(MAX_RUNS + 1).collect()
         if len(found) > MAX_RUNS:
             raise ValueError(f"a schedule holds at most {MAX_RUNS} runs; backfill a longer one in parts")
-        self.times = sorted({row.run_at for row in found})
+        self._literals = [moment_sql(time) for time in sorted({row.run_at for row in found})]
 
     def __len__(self) -> int:
-        return len(self.times)
+        return len(self._literals)
 
-    def first_run_from(self, time: Column) -> Column:
-        """The number of the first run at or after ``time``; one past the last if there is none or ``time`` is null."""
+    def first_run_from(self, time: str) -> Column:
+        """The number of the first run at or after the column ``time``; one past the last if it is later or null."""
 
-        def bisect(low: int, high: int) -> Column:
+        def bisect(low: int, high: int) -> str:
             if low == high:
-                return F.lit(low)
+                return str(low)
             middle = (low + high) // 2
-            return F.when(time <= moment(self.times[middle]), bisect(low, middle)).otherwise(bisect(middle + 1, high))
+            return f"if({time} <= {self._literals[middle]}, {bisect(low, middle)}, {bisect(middle + 1, high)})"
 
-        return bisect(0, len(self))
+        return F.expr(bisect(0, len(self)))
 
     def time_of(self, run: Column) -> Column:
         """The time of a run; null for the number past the last."""
-        return F.get(F.array(*map(moment, self.times)).cast("array<timestamp_ntz>"), run)
+        return F.get(F.expr(f"array({', '.join(self._literals)})").cast("array<timestamp_ntz>"), run)
 
     def whole_span(self) -> DataFrame:
         """One row whose span covers every run."""
@@ -69,32 +70,38 @@ class Schedule:
         return spread.withColumn("run_at", self.time_of(F.col("run"))).drop("run", *SPAN)
 
 
-def trade_states(raw: Feeds, schedule: Schedule) -> DataFrame:
-    """One row per trade and span of runs that saw the same rows of it.
+def _trade_states(
+    raw: Feeds, schedule: Schedule, then: Callable[[DataFrame], DataFrame] = lambda states: states
+) -> DataFrame:
+    """One row per trade and span of runs that saw the same rows of it; ``then`` may go on in the same shuffle.
 
     ``broker`` and ``exchange`` sum up the side's staged rows, or are null: their load, their number, their least
     price and quantity, and whether they are ``mixed``, that is, not all equal in those.
     """
     mixed = (F.min("price") != F.max("price")) | (F.min("quantity") != F.max("quantity"))
-    loads = (
-        raw.stacked()
-        .where(is_stageable())
-        .groupBy("trade_id", "source", "ingested_at")
-        .agg(F.count("*").alias("rows"), F.min("price").alias("price"), F.min("quantity").alias("quantity"), mixed.alias("mixed"))
-        .withColumn("first_run", schedule.first_run_from(F.col("ingested_at")))
-    )
+    summary = {"rows": F.count("*"), "price": F.min("price"), "quantity": F.min("quantity"), "mixed": mixed}
+
     # The window holds one row per load of the trade, however many rows those loads have.
     in_order = Window.partitionBy("trade_id").orderBy("ingested_at", "source")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    load = F.struct("ingested_at", "rows", "price", "quantity", "mixed")
-    sides = [F.last(F.when(F.col("source") == side, load), ignorenulls=True).over(so_far).alias(side) for side in labels.SOURCES]
-    states = loads.select("trade_id", *sides, "first_run", F.lead("first_run", 1, len(schedule)).over(in_order).alias("end_run"))
-    return states.where(F.col("first_run") < F.col("end_run"))
+    load = F.struct("ingested_at", *summary)
+    sides = [F.last(F.when(F.col("source") == side, load), True).over(so_far).alias(side) for side in labels.SOURCES]
+    end_run = F.lead("first_run", 1, len(schedule)).over(in_order)
+
+    def states(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("trade_id", "source", "ingested_at")
+            .agg(*(value.alias(name) for name, value in summary.items()))
+            .withColumn("first_run", schedule.first_run_from("ingested_at"))
+            .select("trade_id", *sides, "first_run", end_run.alias("end_run"))
+            .where("first_run < end_run")
+        )
+
+    return per_key(raw.stacked().where(is_stageable()), "trade_id", lambda rows: then(states(rows)))
 
 
-def _agree(fields: Sequence[str] = ("price", "quantity")) -> Column:
-    broker, exchange = (F.struct(*(f"{side}.{field}" for field in fields)) for side in labels.SOURCES)
-    return broker == exchange
+def _agree() -> Column:
+    return F.expr("broker.price = exchange.price AND broker.quantity = exchange.quantity")
 
 
 def _is_lone() -> Column:
@@ -131,7 +138,7 @@ def _span_tally(raw: Feeds, states: DataFrame, rules: Rules) -> DataFrame:
 
 def summary_by_run(raw: Feeds, schedule: Schedule, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The summary and alert level of every run, from the loads stamped at or before it."""
-    tally = _span_tally(raw, trade_states(raw, schedule), rules)
+    tally = _span_tally(raw, _trade_states(raw, schedule), rules)
     per_span = tally.groupBy(*SPAN, "outcome", "priority").agg(F.sum(PAIRS).alias(PAIRS))
     figures = outcome_counts(schedule.spread(union_all([per_span, schedule.whole_span()])), "run_at")
     graded = {
@@ -145,28 +152,63 @@ def summary_by_run(raw: Feeds, schedule: Schedule, rules: Rules = DEFAULT_RULES)
 def break_lifecycle(raw: Feeds, schedule: Schedule) -> DataFrame:
     """One row per trade and unbroken stretch of runs in which it had a break, with the run that saw it cleared."""
     # A mixed side differs from any partner in at least one of its rows.
-    states = trade_states(raw, schedule).withColumn("broken", _is_lone() | _is_mixed_pairing() | ~_agree())
+    broken = _is_lone() | _is_mixed_pairing() | ~_agree()
     in_order = Window.partitionBy("trade_id").orderBy("first_run")
-    turns = states.withColumn("was_broken", F.lag("broken", 1, False).over(in_order)).where(F.col("broken") != F.col("was_broken"))
-    episodes = turns.withColumn("end_run", F.lead("first_run", 1, len(schedule)).over(in_order)).where("broken")
-    return episodes.select(
+
+    def episodes(states: DataFrame) -> DataFrame:
+        return (
+            states.withColumn("broken", broken)
+            .withColumn("was_broken", F.lag("broken", 1, False).over(in_order))
+            .where("broken != was_broken")
+            .withColumn("end_run", F.lead("first_run", 1, len(schedule)).over(in_order))
+            .where("broken")
+            .withColumn("episode_no", F.row_number().over(in_order))
+        )
+
+    return _trade_states(raw, schedule, then=episodes).select(
         "trade_id",
-        F.row_number().over(in_order).alias("episode_no"),
+        "episode_no",
         schedule.time_of(F.col("first_run")).alias("opened_at"),
         schedule.time_of(F.col("end_run")).alias("cleared_at"),
         (F.col("end_run") - F.col("first_run")).alias("runs_open"),
     )
 
 
+def logging_delay(lifecycle: DataFrame, log: DataFrame) -> DataFrame:
+    """Per run, what became of the trades that it first showed as broken, and how long the desk took to log them.
+
+    A break's time limit starts only when it is logged, so no SLA figure shows this wait.
+    """
+    broken = lifecycle.groupBy("trade_id").agg(
+        F.min("opened_at").alias("run_at"), F.bool_or(F.col("cleared_at").isNull()).alias("is_open")
+    )
+    logged = log.groupBy("trade_id").agg(F.min("detected_at").alias("logged_at"), F.count("*").alias("entries"))
+    is_logged = F.col("entries").isNotNull()
+    wait = micros_between(F.col("run_at"), F.col("logged_at"))
+    delay = F.when(wait < 0, 0).otherwise(wait).cast(WIDE_INTEGER)
+    mean = rounded_ratio(F.sum(delay), F.count(delay).cast(WIDE_INTEGER) * MICROS_PER_HOUR, HOURS)
+    return (
+        broken.join(logged, "trade_id", "left")
+        .groupBy("run_at")
+        .agg(
+            F.count("*").alias("new_breaks"),
+            F.count_if(is_logged).alias("logged"),
+            F.count_if(~is_logged & ~F.col("is_open")).alias("cleared_unlogged"),
+            F.count_if(~is_logged & F.col("is_open")).alias("still_unlogged"),
+            mean.alias("avg_delay_hours"),
+        )
+    )
+
+
 def backlog_by_run(log: DataFrame, schedule: Schedule, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per run and priority, the log rows that were open, those that were overdue, and the oldest detection."""
     per_span = (
         log.withColumn("overdue_at", deadline(rules) + F.lit(MICROSECOND))
         .groupBy(
             "priority",
-            schedule.first_run_from(F.col("detected_at")).alias("first_run"),
-            schedule.first_run_from(F.col("resolved_at")).alias("end_run"),
-            schedule.first_run_from(F.col("overdue_at")).alias("overdue_run"),
+            schedule.first_run_from("detected_at").alias("first_run"),
+            schedule.first_run_from("resolved_at").alias("end_run"),
+            schedule.first_run_from("overdue_at").alias("overdue_run"),
         )
         .agg(F.count("*").alias("entries"), F.min("detected_at").alias("oldest"))
     )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.feeds import Feeds
-from tieout.functions.clock import hours_between, moment
+from tieout.functions.clock import as_micros, hours_between, moment
 from tieout.functions.counting import total
-from tieout.functions.grading import freshness
+from tieout.functions.grading import break_type, freshness
 from tieout.functions.ratios import percent
 from tieout.operators.staging import is_stageable, is_valid
 from tieout.plans.frames import union_all
+from tieout.plans.skew import per_key
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import DATE, FRESHNESS, MONEY_TOTAL
 
@@ -70,31 +71,30 @@ def load_audit(raw: Feeds) -> DataFrame:
         total(F.col("quantity"), is_valid()).alias("total_quantity"),
         total((F.col("price") * F.col("quantity")).cast(MONEY_TOTAL), is_valid()).alias("total_value"),
     )
-    # An id's first load inserts it, and every later one replaces it.
     ids = (
-        rows.where(is_valid())
-        .groupBy("source", "trade_id")
-        .agg(F.sort_array(F.collect_set("ingested_at")).alias("loads"))
-        .select("source", F.posexplode("loads").alias("earlier_loads", "ingested_at"))
+        per_key(rows.where(is_valid()), "trade_id", _loads_of_each_id)
         .groupBy(*LOAD)
-        .agg(F.count_if(F.col("earlier_loads") == 0).alias("new_ids"), F.count_if(F.col("earlier_loads") > 0).alias("replaced_ids"))
-    )
-    return (
-        totals.join(ids, LOAD, "left")
-        .fillna(0, ["new_ids", "replaced_ids"])
-        .select(*LOAD, "row_count", "valid_rows", "new_ids", "replaced_ids", "late_rows", "total_quantity", "total_value")
+        .agg(F.count_if("is_first").alias("new_ids"), F.count_if(~F.col("is_first")).alias("replaced_ids"))
     )
+    audited = totals.join(ids, LOAD, "left").fillna(0, ["new_ids", "replaced_ids"])
+    counts = ["row_count", "valid_rows", "new_ids", "replaced_ids", "late_rows"]
+    return audited.select(*LOAD, *counts, "total_quantity", "total_value")
+
+
+def _loads_of_each_id(rows: DataFrame) -> DataFrame:
+    """An id's first load inserts it, and every later one replaces it."""
+    first_load = F.min("ingested_at").over(Window.partitionBy("trade_id", "source"))
+    return rows.select("trade_id", *LOAD).distinct().withColumn("is_first", F.col("ingested_at") == first_load)
 
 
 def trade_version_history(raw: Feeds) -> DataFrame:
     """Each side's successive prices and quantities of each trade. A plain resend starts no version."""
-    states = (
-        raw.stacked()
-        .where(is_stageable())
-        .groupBy("source", "trade_id", "ingested_at")
-        .agg(F.max(F.struct("price", "quantity")).alias("state"))
-    )
-    in_order = Window.partitionBy("source", "trade_id").orderBy("ingested_at")
+    return per_key(raw.stacked().where(is_stageable()), "trade_id", _versions)
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    states = rows.groupBy("trade_id", *LOAD).agg(F.max(F.struct("price", "quantity")).alias("state"))
+    in_order = Window.partitionBy("trade_id", "source").orderBy("ingested_at")
     changes = states.withColumn("is_resend", F.col("state").eqNullSafe(F.lag("state").over(in_order)))
     return changes.where(~F.col("is_resend")).select(
         "source",
@@ -106,6 +106,43 @@ def trade_version_history(raw: Feeds) -> DataFrame:
     )
 
 
+def correction_scorecard(raw: Feeds) -> DataFrame:
+    """How the disputed trades of each break type went, and so which side's records are usually the wrong ones.
+
+    Each side's first report of a trade is set against its latest. A trade is disputed if the sides disagreed at first
+    or disagree now; the ``course`` says who corrected it, that nobody did, or that a correction broke it.
+    """
+    loaded = as_micros(F.col("ingested_at"))
+    terms = F.struct("price", "quantity").alias("terms")
+    reports = {
+        f"{source}_{end}": F.max(F.when(F.col("source") == source, F.struct(order, terms)))["terms"]
+        for source in labels.SOURCES
+        for end, order in (("first", -loaded), ("last", loaded))
+    }
+    broker_first, broker_last, exchange_first, exchange_last = map(F.col, reports)
+    course = (
+        F.when(broker_first == exchange_first, "BROKEN_BY_CORRECTION")
+        .when(broker_last != exchange_last, "UNSETTLED")
+        .when(exchange_first == exchange_last, "BROKER_CORRECTED")
+        .when(broker_first == broker_last, "EXCHANGE_CORRECTED")
+        .otherwise("BOTH_CORRECTED")
+    )
+    disputes = (
+        break_type(broker["price"] != exchange["price"], broker["quantity"] != exchange["quantity"])
+        for broker, exchange in ((broker_first, exchange_first), (broker_last, exchange_last))
+    )
+    return (
+        raw.stacked()
+        .where(is_stageable())
+        .groupBy("trade_id")
+        .agg(*(report.alias(name) for name, report in reports.items()))
+        .select(F.coalesce(*disputes).alias("break_type"), course.alias("course"))
+        .dropna()
+        .groupBy("break_type", "course")
+        .agg(F.count("*").alias("trade_count"))
+    )
+
+
 def first_arrivals(raw: Feeds) -> DataFrame:
     """Per trade id, when each side first reported it validly, and when it was last heard of."""
     stamp = F.col("ingested_at")
@@ -116,9 +153,11 @@ def first_arrivals(raw: Feeds) -> DataFrame:
 def counterpart_lag(raw: Feeds) -> DataFrame:
     """How many trades reached the exchange's feed so many days after the broker's, and the share within that lag."""
     lag = F.datediff(F.col("exchange_seen").cast(DATE), F.col("broker_seen").cast(DATE))
-    counts = first_arrivals(raw).where(lag.isNotNull()).groupBy(lag.alias("lag_days")).agg(F.count("*").alias("trade_count"))
+    lags = first_arrivals(raw).select(lag.alias("lag_days")).dropna()
+    counts = lags.groupBy("lag_days").agg(F.count("*").alias("trade_count"))
     # The windows see one row per number of days.
     nearest_first = Window.orderBy(F.abs("lag_days"))
     everything = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {"within": F.sum("trade_count").over(nearest_first), "all": F.sum("trade_count").over(everything)}
-    return counts.withColumns(sums).select("lag_days", "trade_count", percent(F.col("within"), F.col("all")).alias("within_pct"))
+    share = percent(F.col("within"), F.col("all"))
+    return counts.withColumns(sums).select("lag_days", "trade_count", share.alias("within_pct"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.feeds import Feeds
-from tieout.functions.clock import MICROSECOND, as_micros, period_number
-from tieout.plans.graphs import connected_components, greedy_matching
+from tieout.functions.clock import MICROSECOND, as_micros
+from tieout.functions.ratios import whole_quotient
+from tieout.plans.graphs import connected_components
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import lookup_join, pair_join, with_group_totals
 from tieout.schemas import TRADE
@@ -40,76 +41,83 @@ def single_row_orphans(missing: DataFrame) -> DataFrame:
     return extremes.where(F.col("least") == F.col("greatest")).select("least.*")
 
 
-def _on_grid(missing: DataFrame, window: timedelta) -> DataFrame:
-    """The distinct orphans in time cells as long as the window: whatever fits is in the same cell or a neighbour."""
-    time = F.col("traded_at")
-    placed = missing.select(
-        "trade_id", "break_type", F.struct(*TERMS).alias("terms"), as_micros(time).alias("micros"), period_number(time, window).alias("cell")
-    )
-    return checkpointed(placed.distinct())
+def orphan_points(missing: DataFrame) -> DataFrame:
+    """The distinct orphans, reduced to what decides a fit: their ``terms`` and their time in ``micros``."""
+    terms, micros = F.struct(*TERMS).alias("terms"), as_micros(F.col("traded_at")).alias("micros")
+    return checkpointed(missing.select("trade_id", "break_type", terms, micros).distinct())
+
+
+def in_cells(points: DataFrame, window: timedelta) -> DataFrame:
+    """Add a time ``cell`` as long as the window, so that whatever fits a point is in its cell or in a neighbour."""
+    return points.withColumn("cell", whole_quotient(F.col("micros"), F.lit(window // MICROSECOND + 1)))
 
 
-def _near_cells(orphans: DataFrame) -> DataFrame:
-    """Each orphan three times, with ``cell`` moved by a ``step`` of -1, 0 and 1."""
-    stepped = orphans.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+def _near_cells(points: DataFrame) -> DataFrame:
+    """Each point three times, with ``cell`` moved by a ``step`` of -1, 0 and 1."""
+    stepped = points.withColumn("step", F.explode(F.lit([-1, 0, 1])))
     return stepped.withColumn("cell", F.col("cell") + F.col("step"))
 
 
-def _fitting_pairs(missing: DataFrame, window: timedelta) -> DataFrame:
-    """Each pair of ids with fitting rows, their least ``gap_us``, and a ``place`` that is close for rivals."""
-    broker, exchange = by_side(_on_grid(missing, window))
-    sides = Feeds(_near_cells(broker), exchange).items()
+def fitting_points(points: DataFrame, window: timedelta) -> DataFrame:
+    """Each ``broker`` point and ``exchange`` point that fit, whole, with the ``gap_us`` between them."""
+    broker, exchange = by_side(in_cells(points, window))
     block = F.xxhash64("terms", "cell").alias("block")
-    left, right = (rows.select(block, F.struct("trade_id", "terms", "micros").alias(source)) for source, rows in sides)
-    gap = F.abs(F.col("broker.micros") - F.col("exchange.micros"))
+    sides = Feeds(_near_cells(broker), exchange).items()
+    return (
+        pair_join(*(rows.select(block, F.struct(*points.columns).alias(source)) for source, rows in sides), "block")
+        .selectExpr("broker", "exchange", "abs(broker.micros - exchange.micros) AS gap_us")
+        .where((F.col("broker.terms") == F.col("exchange.terms")) & (F.col("gap_us") <= window // MICROSECOND))
+    )
+
+
+def fitting_ids(points: DataFrame, window: timedelta) -> DataFrame:
+    """Each pair of ids with fitting points, their least ``gap_us``, and a ``place`` that is close for rivals."""
     return (
-        pair_join(left, right, "block")
-        .where((F.col("broker.terms") == F.col("exchange.terms")) & (gap <= window // MICROSECOND))
+        fitting_points(points, window)
         .groupBy(*(F.col(f"{source}.trade_id").alias(f"{source}_trade_id") for source in labels.SOURCES))
-        .agg(F.min(gap).alias("gap_us"), F.min(F.struct("broker.terms", "broker.micros")).alias("place"))
+        .agg(F.min("gap_us").alias("gap_us"), F.min(F.struct("broker.terms", "broker.micros")).alias("place"))
     )
 
 
 def pair_candidates(missing: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Every pair of ids with fitting rows; it is ``unambiguous`` when neither id has another candidate."""
-    pairs = _fitting_pairs(missing, window).drop("place")
+    pairs = fitting_ids(orphan_points(missing), window).drop("place")
     for end in PAIR:
         pairs = with_group_totals(checkpointed(pairs), [end], {f"{end}_pairs": F.count("*")})
     is_sole = F.greatest(*(f"{end}_pairs" for end in PAIR)) == 1
     return pairs.select(*PAIR, "gap_us", is_sole.alias("unambiguous"))
 
 
-def one_to_one(missing: DataFrame, window: timedelta = WINDOW) -> DataFrame:
-    """At most one counterpart per id, giving the candidates that are closest in time the first choice."""
-    edges = _fitting_pairs(missing, window).toDF("a", "b", "cost", "place")
-    return greedy_matching(edges).toDF(*PAIR, "gap_us")
-
-
-def _spanning_links(missing: DataFrame, window: timedelta) -> DataFrame:
-    """At most three candidate pairs per orphan that connect the ids exactly as all candidate pairs do.
+def _spanning_links(points: DataFrame, window: timedelta) -> DataFrame:
+    """At most three candidate pairs per point that connect the ids exactly as all candidate pairs do.
 
     Within a cell every broker row fits every exchange row. Across a border, a row that fits anything fits the row
     nearest to the border. So it is enough to link each row to the other side's first row in its own cell and in the
     next, and to its last row in the cell before.
     """
-    orphans = _on_grid(missing, window)
-    row = F.struct("micros", "trade_id")
-    anchors = orphans.groupBy("terms", "cell", is_brokers().alias("wants_broker")).agg(F.min(row).alias("first"), F.max(row).alias("last"))
-    seekers = _near_cells(orphans).withColumn("wants_broker", ~is_brokers())
+    celled = in_cells(points, window)
+    point = F.struct("micros", "trade_id")
+    anchors = celled.groupBy("terms", "cell", is_brokers().alias("wants_broker")).agg(
+        F.min(point).alias("first"), F.max(point).alias("last")
+    )
+    seekers = _near_cells(celled).withColumn("wants_broker", ~is_brokers())
     anchor = F.when(F.col("step") < 0, F.col("last")).otherwise(F.col("first"))
     return (
         lookup_join(seekers, anchors, ["terms", "cell", "wants_broker"])
         .where(F.abs(anchor["micros"] - F.col("micros")) <= window // MICROSECOND)
-        .select(F.col("trade_id").alias("a"), anchor["trade_id"].alias("b"), F.struct("terms", "micros").alias("place"))
+        .select("trade_id", anchor["trade_id"], F.struct("terms", "micros"))
+        .toDF("a", "b", "place")
     )
 
 
 def case_groups(missing: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Each missing id with its case: all the ids that a chain of candidate pairs links it to."""
-    cases = connected_components(_spanning_links(missing, window)).toDF("trade_id", "case_id")
-    members = missing.select("trade_id", "break_type").distinct().join(cases, "trade_id", "left")
+    points = orphan_points(missing)
+    cases = connected_components(_spanning_links(points, window)).toDF("trade_id", "case_id")
+    members = points.select("trade_id", "break_type").distinct().join(cases, "trade_id", "left")
+    members = checkpointed(members.withColumn("case_id", F.coalesce("case_id", "trade_id")))
     sizes = {"broker_ids": F.count_if(is_brokers()), "exchange_ids": F.count_if(~is_brokers())}
-    return with_group_totals(checkpointed(members.withColumn("case_id", F.coalesce("case_id", "trade_id"))), ["case_id"], sizes)
+    return with_group_totals(members, ["case_id"], sizes)
 
 
 def plain_id(trade_id: Column) -> Column:

@@ -69,8 +69,11 @@ def queue_tally(breaks: DataFrame, log: DataFrame, as_of: datetime, rules: Rules
 
     Both sides are counted before they meet, so a trade with many breaks and many log rows is never multiplied out.
     """
-    overdue_if = [F.count_if(F.col("age") > limit).alias(f"overdue_if_{name}") for name, limit in rules.sla_hours.items()]
-    entries = log.withColumn("age", _age(as_of)).groupBy("trade_id", "status").agg(F.count("*").alias("entries"), *overdue_if)
+    age = _age(as_of)
+    entries = log.groupBy("trade_id", "status").agg(
+        F.count("*").alias("entries"),
+        *(F.count_if(age > limit).alias(f"overdue_if_{name}") for name, limit in rules.sla_hours.items()),
+    )
     counted = breaks.groupBy("trade_id", "priority", "symbol").agg(count_pairs(breaks).alias("breaks"))
     overdue = F.coalesce(*(F.when(F.col("priority") == name, F.col(f"overdue_if_{name}")) for name in rules.sla_hours))
     return counted.join(entries, "trade_id", "left").select(
@@ -93,7 +96,8 @@ def queue_kpis(tally: DataFrame) -> DataFrame:
 def leading_entries(log: DataFrame) -> DataFrame:
     """The log row that stands for each trade: earliest detection, undated ones last, then lowest id."""
     order = F.struct(F.col("detected_at").isNull(), "detected_at", "break_id")
-    return log.groupBy("trade_id").agg(F.min_by(F.struct(*RESOLUTION_LOG.names), order).alias("entry")).select("entry.*")
+    entry = F.min_by(F.struct(*RESOLUTION_LOG.names), order)
+    return log.groupBy("trade_id").agg(entry.alias("entry")).select("entry.*")
 
 
 def allowed_actions(queue: DataFrame) -> DataFrame:
@@ -120,7 +124,9 @@ def break_detail(breaks: DataFrame, log: DataFrame, as_of: datetime, rules: Rule
     )
 
 
-def sla_verdict_conflicts(breaks: DataFrame, log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sla_verdict_conflicts(
+    breaks: DataFrame, log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The log rows that exactly one of the queue and the SLA report calls BREACHED, per priority in the queue."""
     judged = log.withColumn("sla_status", sla_status(as_of, rules)).withColumnRenamed("priority", "log_priority")
     queued = lookup_join(judged, breaks.select("trade_id", "priority").distinct(), ["trade_id"])

@@ -99,8 +99,10 @@ def breaks_by_type(breaks: DataFrame) -> DataFrame:
     return (
         breaks.groupBy("break_type")
         .agg(count_pairs(breaks).alias("break_count"))
-        .withColumns({"all": F.sum("break_count").over(everything), "list_rank": F.rank().over(largest_first).cast(LONG)})
-        .select("break_type", "break_count", percent(F.col("break_count"), F.col("all")).alias("share_pct"), "list_rank")
+        .withColumn("all", F.sum("break_count").over(everything))
+        .withColumn("share_pct", percent(F.col("break_count"), F.col("all")))
+        .withColumn("list_rank", F.rank().over(largest_first).cast(LONG))
+        .drop("all")
     )
 
 

@@ -1,6 +1,5 @@
 """Early and cheap answers with a known error, for when the full comparison is too much or too slow."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,11 @@ from tieout.feeds import Feeds
 from tieout.functions.clock import week_start
 from tieout.operators.matching import Comparison
 from tieout.operators.outcomes import is_break
+from tieout.operators.staging import is_stageable
 from tieout.operators.tracker import timed_resolutions
-from tieout.plans.lineage import checkpointed
-from tieout.schemas import DATE, LONG
+from tieout.plans.frames import literal_frame
+from tieout.plans.skew import totals_by_window
+from tieout.schemas import DATE
 
 # 2**14 HyperLogLog registers: about 16 kB and a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
@@ -39,11 +40,12 @@ def distinct_trades_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated distinct ids per day, week and month, from the daily sketches alone."""
     day = F.col("load_date")
     starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        sketches.select("source", "row_count", "sketch", F.inline(periods))
+        sketches.withColumns(starts)
+        .unpivot(["source", "row_count", "sketch"], list(starts), "grain", "period_start")
         .groupBy("source", "grain", "period_start")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_trades"))
+        .agg(F.sum("row_count").alias("row_count"), estimate.alias("approx_trades"))
     )
 
 
@@ -64,36 +66,39 @@ def trade_value_quantiles(staged: DataFrame) -> DataFrame:
     return _quantiles(staged, ["source", "symbol"], F.col("price") * F.col("quantity"), "trade_count", "value")
 
 
-def _filter_position(words: int) -> list[Column]:
-    """The ``word`` of a Bloom filter that stands for a trade id, and the ``bits`` that the id sets in it."""
-    draws = F.xxhash64("trade_id", F.lit("bits"))
-    bits = F.lit(0).cast(LONG)
-    for draw in range(_BITS_PER_ID):
-        place = F.shiftright(draws, 6 * draw).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast(LONG), place))
-    return [F.pmod(F.xxhash64("trade_id"), F.lit(words)).alias("word"), bits.alias("bits")]
+def _word(words: int) -> Column:
+    """The word of a Bloom filter that stands for a trade id."""
+    return F.pmod(F.xxhash64("trade_id"), F.lit(words)).alias("word")
 
 
-def id_filter(ids: DataFrame, words: int) -> DataFrame:
+def _bits() -> Column:
+    """The bits that a trade id sets in its word."""
+    draws = (f"CAST(shiftright(xxhash64(trade_id, 'bits'), {6 * draw}) & 63 AS INT)" for draw in range(_BITS_PER_ID))
+    return F.expr(" | ".join(f"shiftleft(1L, {draw})" for draw in draws))
+
+
+def id_filter(trades: DataFrame, words: int) -> DataFrame:
     """A Bloom filter of trade ids as a table of at most ``words`` rows, so that it needs no single machine's memory."""
-    return ids.select(*_filter_position(words)).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
+    return trades.groupBy(_word(words)).agg(F.bit_or(_bits()).alias("set_bits"))
 
 
-def screen_ids(ids: DataFrame, other: DataFrame, words: int) -> DataFrame:
-    """Add to distinct ``ids`` whether the ``other`` feed's ``id_filter`` proves that it lacks them."""
-    probed = ids.select("*", *_filter_position(words)).join(other, "word", "left")
-    ruled_out = F.zeroifnull("set_bits").bitwiseAND(F.col("bits")) != F.col("bits")
-    return probed.select(*ids.columns, ruled_out.alias("surely_missing"))
+def screen_ids(trades: DataFrame, other: DataFrame, words: int) -> DataFrame:
+    """Each distinct id of ``trades``, and whether the ``other`` feed's ``id_filter`` proves that it lacks the id."""
+    # A word has a handful of ids. Gathering them drops the repeats in the same shuffle that meets the filter.
+    by_word = trades.groupBy(_word(words)).agg(F.collect_set("trade_id").alias("ids"))
+    probed = by_word.join(other, "word", "left").select(F.explode("ids").alias("trade_id"), "set_bits")
+    unset_bits = _bits().bitwiseAND(F.bitwise_not(F.zeroifnull("set_bits")))
+    return probed.select("trade_id", (unset_bits != 0).alias("surely_missing"))
 
 
-def missing_screen(cleaned: Feeds) -> DataFrame:
-    """Each id of either feed, and whether it is surely missing from the other. A few missing ones go unnoticed."""
-    ids = checkpointed(cleaned.stacked().select("source", "trade_id").distinct())
-    largest = max((found["count"] for found in ids.groupBy("source").count().collect()), default=1)
-    words = math.ceil(largest / _IDS_PER_WORD)
-    broker, exchange = Feeds.split(ids)
-    screened = Feeds(screen_ids(broker, id_filter(exchange, words), words), screen_ids(exchange, id_filter(broker, words), words))
-    return screened.stacked()
+def missing_screen(raw: Feeds) -> DataFrame:
+    """Each staged id of either feed, and whether it is surely missing from the other. A few missing ones pass."""
+    words = max(rows.count() for rows in raw) // _IDS_PER_WORD + 1
+    broker, exchange = raw.map(lambda rows: rows.where(is_stageable()))
+    screened = Feeds(
+        screen_ids(broker, id_filter(exchange, words), words), screen_ids(exchange, id_filter(broker, words), words)
+    )
+    return screened.stacked().select("source", "trade_id", "surely_missing")
 
 
 def frequent_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
@@ -102,14 +107,21 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005)
     A Misra-Gries pass with ``2 / share`` counters per column names every value that can be so frequent, and a second
     pass counts only those. The other values, nearly all of them, are never shuffled.
     """
-    candidates = rows.freqItems(list(columns), share / 2).first()
-    counted = [F.when(F.col(column).isin(values), F.col(column)).alias(column) for column, values in zip(columns, candidates, strict=True)]
-    counts = rows.select(*counted).unpivot([], list(columns), "column_name", "key_value").groupBy("column_name", "key_value").count()
-    per_column = counts.groupBy("column_name").agg(
-        F.collect_list(F.struct("key_value", F.col("count").alias("approx_rows"))).alias("counts"), F.sum("count").alias("total_rows")
+    found = zip(columns, rows.freqItems(list(columns), share / 2).first(), strict=True)
+    candidates = literal_frame(
+        rows.sparkSession,
+        [(column, value, value) for column, values in found for value in values],
+        "column_name string, value string, key_value string",
+    )
+    counts = (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .join(F.broadcast(candidates), ["column_name", "value"], "left")
+        .groupBy("column_name", "key_value")
+        .agg(F.count("*").alias("approx_rows"))
     )
-    listed = per_column.select("column_name", F.inline("counts"), "total_rows")
-    return listed.where(F.col("key_value").isNotNull() & (F.col("approx_rows") > F.col("total_rows") * share))
+    # The window sees one row per candidate, and one for all other values.
+    counts = totals_by_window(counts, ["column_name"], {"total_rows": F.sum("approx_rows")})
+    return counts.where(F.col("key_value").isNotNull() & (F.col("approx_rows") > F.col("total_rows") * share))
 
 
 def sample_trades(raw: Feeds, share: float) -> Feeds:
@@ -120,7 +132,8 @@ def sample_trades(raw: Feeds, share: float) -> Feeds:
 
 def sampled_clean_share(raw: Feeds, share: float = 0.1) -> DataFrame:
     """One row that estimates the share of trade ids without a break, and its standard error, from a sample."""
-    ids = Comparison.of_raw(sample_trades(raw, share)).tally().groupBy("trade_id").agg(F.bool_or(is_break()).alias("broken"))
+    tally = Comparison.of_raw(sample_trades(raw, share)).tally()
+    ids = tally.groupBy("trade_id").agg(F.bool_or(is_break()).alias("broken"))
     clean = F.col("clean_share")
     return (
         ids.agg(F.count("*").alias("sampled_ids"), F.count_if(~F.col("broken")).alias("clean_ids"))

@@ -3,24 +3,27 @@
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tieout import labels
-from tieout.functions.clock import MICROS_PER_HOUR, micros_between, week_start
+from tieout.functions.clock import MICROS_PER_HOUR, micros_between, moment, week_start
 from tieout.functions.grading import priority_rank
-from tieout.functions.ratios import WIDE_INTEGER, percent, rounded_ratio
+from tieout.functions.ratios import WIDE_INTEGER, percent, rounded_ratio, whole_quotient
 from tieout.functions.sla import hours_open, is_resolved, sla_status, sla_target
 from tieout.operators.browse import filter_facets
 from tieout.operators.outcomes import is_break
 from tieout.plans.ordering import SortKey, with_rank
 from tieout.plans.skew import lookup_join
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.schemas import HOURS, LONG, SLA_REPORT
+from tieout.schemas import HOURS, LONG, PERCENT, SLA_REPORT
 
 BEING_WORKED = (labels.OPEN, labels.IN_PROGRESS)
 
+# Lifts a product of doubles that should be an exact half over the line where it rounds up.
+_ROUNDING_SLACK = 1e-9
+
 
 def with_sla_verdict(log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add each log row's hours open, its time limit and whether the limit was met."""
@@ -74,6 +77,29 @@ def timed_resolutions(log: DataFrame) -> DataFrame:
     return timed.withColumn("actual_hours", elapsed / MICROS_PER_HOUR)
 
 
+def resolution_survival(log: DataFrame, as_of: datetime) -> DataFrame:
+    """Per priority and hour since detection in which a break was resolved, the Kaplan-Meier share still open after it.
+
+    A mean over resolved rows flatters the desk, because the slowest breaks are the ones not resolved yet. Here each
+    of those counts as ``watched`` for as long as it has been open.
+    """
+    end = F.when(is_resolved(), F.col("resolved_at")).otherwise(moment(as_of))
+    elapsed = micros_between(F.col("detected_at"), end)
+    hour_no = whole_quotient(elapsed, F.lit(MICROS_PER_HOUR)) + 1
+    # The windows see one row per hour.
+    by_priority = Window.partitionBy("priority")
+    still_open = F.product(1 - F.col("resolved") / F.col("watched")).over(by_priority.orderBy("hour_no"))
+    return (
+        log.where(elapsed >= 0)
+        .groupBy("priority", hour_no.alias("hour_no"))
+        .agg(F.count("*").alias("ended"), F.count_if(is_resolved()).alias("resolved"))
+        .withColumn("watched", F.sum("ended").over(by_priority.orderBy(F.desc("hour_no"))))
+        .where("resolved > 0")
+        .withColumn("still_open_pct", (100 * still_open + _ROUNDING_SLACK).cast(PERCENT))
+        .select("priority", "hour_no", "watched", "resolved", "still_open_pct")
+    )
+
+
 def sla_compliance_by_week(log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per week of detection and priority, the verdicts, the share met and the exact median hours to resolve."""
     judged = with_sla_verdict(log.where(F.col("detected_at").isNotNull()), as_of, rules)

@@ -72,10 +72,11 @@ def forecast_symbol_breaks(outcomes: DataFrame) -> DataFrame:
     by_day = Window.orderBy("trade_date")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbering = {"day": F.row_number().over(by_day), "day_count": F.count("*").over(all_days)}
+    moment = F.sum(F.col("breaks").cast(WIDE_INTEGER) * F.col("day"))
     sums = (
         daily.join(daily.select("trade_date").distinct().withColumns(numbering), "trade_date")
         .groupBy("symbol", "day_count")
-        .agg(F.sum("breaks").alias("break_count"), F.sum(F.col("breaks").cast(WIDE_INTEGER) * F.col("day")).alias("moment"))
+        .agg(F.sum("breaks").alias("break_count"), moment.alias("moment"))
     )
 
     n, y, xy = (F.col(name).cast(WIDE_INTEGER) for name in ("day_count", "break_count", "moment"))

@@ -18,8 +18,8 @@ from tieout.plans.skew import lookup_join, with_group_totals
 
 def _in_blocks(edges: DataFrame) -> DataFrame:
     """Add each edge's ``block`` and reduce ``place`` to a number of the same order."""
-    ordered = edges.orderBy("place", "a", "b")
-    return checkpointed(ordered.withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    numbering = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return checkpointed(edges.orderBy("place", "a", "b").withColumns(numbering))
 
 
 def _local_roots(edges: Iterator[tuple]) -> Iterator[tuple]:
@@ -70,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # A node has at most one row per block, so this window is small even for a hub.
     seen = local.withColumn("least", F.min("root").over(Window.partitionBy("node")))
-    crossings = seen.where(F.col("root") != F.col("least")).select(F.col("root").alias("node"), F.col("least").alias("root"))
+    crossings = seen.where("root != least").selectExpr("root AS node", "least AS root")
     merged = _contract_to_stars(checkpointed(crossings.distinct())).toDF("root", "merged_root")
 
     labelled = lookup_join(local, merged, ["root"], "left")
@@ -95,13 +95,14 @@ def _settle_block(steps: Iterator[tuple]) -> Iterator[tuple]:
 def _doubts(blocks: DataFrame) -> DataFrame:
     """For each node and block that it is in, the node's first edge in any other block."""
     firsts = (
-        blocks.select("block", F.explode(F.array("a", "b")).alias("doubted_node"), F.struct("cost", "a", "b").alias("edge"))
+        blocks.withColumn("doubted_node", F.explode(F.array("a", "b")))
         .groupBy("doubted_node", "block")
-        .agg(F.min("edge").alias("edge"))
+        .agg(F.min(F.struct("cost", "a", "b")).alias("edge"))
     )
     by_edge = Window.partitionBy("doubted_node").orderBy("edge")
-    elsewhere = F.when(F.row_number().over(by_edge) == 1, F.lead("edge").over(by_edge)).otherwise(F.first("edge").over(by_edge))
-    return firsts.withColumn("edge", elsewhere).where(F.col("edge").isNotNull()).select("block", "doubted_node", "edge.*")
+    has_the_first = F.row_number().over(by_edge) == 1
+    elsewhere = F.when(has_the_first, F.lead("edge").over(by_edge)).otherwise(F.first("edge").over(by_edge))
+    return firsts.withColumn("edge", elsewhere).where("edge IS NOT NULL").select("block", "doubted_node", "edge.*")
 
 
 def greedy_matching(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Independent writes side by side, so that one's last tasks and commit do not leave the cluster idle."""
+"""Independent Spark jobs side by side, so that one's last tasks and commit do not leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

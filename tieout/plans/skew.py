@@ -8,7 +8,7 @@ Finding hot keys reads the key columns once more, so give these functions stored
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -118,6 +118,17 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> D
     return find_hot_groups(rows, keys).route(rows).with_totals(keys, totals)
 
 
+def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``steps`` that first aggregate each key's rows to a few and then put a window over those.
+
+    That takes two shuffles, and the first is wasted on a key that has few rows anyway. So only the hot keys go
+    through both; the others are partitioned by ``key`` up front, which serves all the steps.
+    """
+    ordinary, hot = find_hot_values(rows, key).route(rows)
+    result = steps(ordinary.repartition(key))
+    return result if hot is None else result.unionByName(steps(hot))
+
+
 def row_scatter(rows: DataFrame) -> Column:
     """A number that tells even identical rows of different partitions apart.
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import diagnostics, exposure, history, staging, trends
+from tieout.operators import diagnostics, exposure, history, hotspots, staging, trends
 from tieout.plans.lineage import checkpointed
 from tieout.queries.inputs import DEFAULT_AS_OF, compare, desk_log
 from tieout.sources.dataset import Dataset
@@ -25,6 +25,11 @@ def break_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return history.break_lifecycle(inputs.raw_feeds(), history.Schedule(inputs.scheduled_runs()))
 
 
+def logging_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for each run how many of its new breaks were logged, and how long they waited before their clock started."""
+    return history.logging_delay(break_lifecycle(spark, folder), desk_log(spark, folder))
+
+
 def backlog_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the desk's open and overdue backlog at each scheduled run."""
     inputs = Dataset(spark, folder)
@@ -41,6 +46,11 @@ def break_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return trends.break_bursts(checkpointed(compare(spark, folder).break_tally()))
 
 
+def break_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the symbols, days, hours and trade sizes that break significantly more often than the rest."""
+    return hotspots.break_hotspots(compare(spark, folder).tally())
+
+
 def forecast_symbol_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each symbol's breaks on the next trading day from their trend."""
     return trends.forecast_symbol_breaks(compare(spark, folder).tally())
@@ -73,7 +83,7 @@ def net_position_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Find missing broker trades that copy a matched trade under another id."""
-    return diagnostics.double_bookings(compare(spark, folder).tally())
+    return diagnostics.double_bookings(checkpointed(compare(spark, folder).tally()))
 
 
 def missing_trade_causes(spark: SparkSession, folder: str) -> DataFrame:

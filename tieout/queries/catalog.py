@@ -30,7 +30,8 @@ def has_sql(name: str) -> bool:
 
 
 def _declared(text: str, directive: str) -> list[str]:
-    return [item.strip() for line in re.findall(rf"^-- {directive}:(.*)$", text, re.MULTILINE) for item in line.split(",")]
+    lines = re.findall(rf"^-- {directive}:(.*)$", text, re.MULTILINE)
+    return [item.strip() for line in lines for item in line.split(",")]
 
 
 def defining_sql(name: str, staging: str = _STAGED) -> str:
@@ -41,7 +42,8 @@ def defining_sql(name: str, staging: str = _STAGED) -> str:
     """
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
     staging = next(iter(_declared(text, "staged as")), staging)
-    used = {use: defining_sql(staging) if use == _STAGED else defining_sql(use, staging) for use in _declared(text, "uses")}
-    if not used:
-        return text
-    return "WITH " + ",\n".join(f"{use} AS (\n{sql})" for use, sql in used.items()) + f"\nSELECT * FROM (\n{text})\n"
+    used = [
+        f"{use} AS (\n{defining_sql(staging) if use == _STAGED else defining_sql(use, staging)})"
+        for use in _declared(text, "uses")
+    ]
+    return "WITH " + ",\n".join(used) + f"\nSELECT * FROM (\n{text})\n" if used else text

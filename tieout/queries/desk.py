@@ -155,6 +155,11 @@ def sla_compliance_by_week(spark: SparkSession, folder: str, as_of: datetime = D
     return tracker.sla_compliance_by_week(desk_log(spark, folder), as_of)
 
 
+def resolution_survival(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Estimate the share of breaks that is still open after each hour, counting the unresolved ones too."""
+    return tracker.resolution_survival(desk_log(spark, folder), as_of)
+
+
 def owner_workload(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show what each member of the desk holds, has resolved and has let run late."""
     return tracker.owner_workload(desk_log(spark, folder), as_of)
@@ -166,5 +171,5 @@ def _queue_tally(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame
 
 def _with_stored_log(spark: SparkSession, folder: str) -> tuple[Dataset, Warehouse]:
     inputs, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    desk.adopt_log(warehouse, inputs.resolution_log())
+    desk.adopt_log(warehouse, inputs.resolution_log)
     return inputs, warehouse

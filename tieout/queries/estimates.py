@@ -38,7 +38,7 @@ def approx_trade_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_missing_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Screen each feed's ids against a Bloom filter of the other's."""
-    return sketches.missing_screen(staging.clean(Dataset(spark, folder).raw_feeds()))
+    return sketches.missing_screen(Dataset(spark, folder).raw_feeds())
 
 
 def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,8 @@ def predict_sla_breach(
 def predict_resolution_hours(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the earlier resolutions and set the predicted hours of the recent ones beside the actual."""
     earlier, recent = _split_at(tracker.timed_resolutions(desk_log(spark, folder)), "detected_at", cutoff)
-    return resolution.score_hours(resolution.train_hours(earlier), recent).select("break_id", "actual_hours", "predicted_hours")
+    scored = resolution.score_hours(resolution.train_hours(earlier), recent)
+    return scored.select("break_id", "actual_hours", "predicted_hours")
 
 
 def resolution_note_themes(spark: SparkSession, folder: str) -> DataFrame:

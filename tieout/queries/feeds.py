@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
 from tieout.jobs import intake
-from tieout.jobs.parallel import for_each
 from tieout.operators import landing, loads, staging
+from tieout.plans.parallel import for_each
 from tieout.queries.inputs import DEFAULT_AS_OF
 from tieout.schemas import INBOUND_LINES, RAW_TRADES
 from tieout.sources.dataset import Dataset
@@ -93,6 +93,11 @@ def trade_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return loads.trade_version_history(_raw(spark, folder))
 
 
+def correction_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Count which side corrected the trades on which the two disagreed, to show whose records need mending."""
+    return loads.correction_scorecard(_raw(spark, folder))
+
+
 def counterpart_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Count the trades by the days between their arrivals on the two sides."""
     return loads.counterpart_lag(_raw(spark, folder))

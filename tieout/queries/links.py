@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import linkage
-from tieout.operators import fills, orphans
-from tieout.queries.inputs import current_orphans
+from tieout.operators import counterparts, explanations, fills, orphans
+from tieout.plans.lineage import checkpointed
+from tieout.queries.inputs import compare, current_orphans
+from tieout.sources.dataset import Dataset
 
 
 def orphan_pair_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,7 +16,7 @@ def orphan_pair_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     """Choose at most one candidate for each missing trade, closest in time first."""
-    return orphans.one_to_one(current_orphans(spark, folder))
+    return counterparts.one_to_one(current_orphans(spark, folder))
 
 
 def orphan_case_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +39,12 @@ def fill_subset_matching(spark: SparkSession, folder: str) -> DataFrame:
     return fills.fill_subset_matching(current_orphans(spark, folder))
 
 
+def missing_trade_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every missing trade its best explanation, which leaves the desk only the unexplained ones to chase."""
+    tally = checkpointed(compare(spark, folder).tally())
+    return explanations.explain_missing(tally, Dataset(spark, folder).raw_feeds())
+
+
 def learned_orphan_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """Learn which missing trades are one and the same although id, time, price or quantity differ."""
     return linkage.link_orphans(current_orphans(spark, folder))

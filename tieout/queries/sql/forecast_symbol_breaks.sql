@@ -3,7 +3,10 @@
 WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY traded_at::DATE) AS x FROM trade_outcomes),
 series AS (
     SELECT symbol, x, count(*) FILTER (outcome <> 'MATCHED') AS y
-    FROM (SELECT *, unnest(generate_series(1, (SELECT max(x) FROM numbered))) AS x FROM (SELECT DISTINCT symbol FROM numbered))
+    FROM (
+        SELECT *, unnest(generate_series(1, (SELECT max(x) FROM numbered))) AS x
+        FROM (SELECT DISTINCT symbol FROM numbered)
+    )
     LEFT JOIN numbered USING (symbol, x)
     GROUP BY symbol, x
 ),
@@ -20,5 +23,6 @@ fitted AS (
 SELECT
     symbol, n AS day_count, breaks::BIGINT AS break_count,
     CAST(sign(rise) * ((20000 * abs(rise) + run) // (2 * run)) * 0.0001 AS DECIMAL(18, 4)) AS daily_trend,
-    CAST((20000 * greatest(next_top, 0) + next_bottom) // (2 * next_bottom) * 0.0001 AS DECIMAL(18, 4)) AS forecast_breaks
+    CAST((20000 * greatest(next_top, 0) + next_bottom) // (2 * next_bottom) * 0.0001 AS DECIMAL(18, 4))
+        AS forecast_breaks
 FROM fitted

@@ -1,6 +1,8 @@
 -- uses: trade_outcomes
 WITH daily AS (
-    SELECT traded_at::DATE AS trade_date, count(*) AS total_trades, count(*) FILTER (outcome = 'MATCHED') AS matched_count
+    SELECT
+        traded_at::DATE AS trade_date,
+        count(*) AS total_trades, count(*) FILTER (outcome = 'MATCHED') AS matched_count
     FROM trade_outcomes
     GROUP BY ALL
 ),
@@ -8,7 +10,8 @@ rated AS (
     SELECT
         *,
         total_trades - matched_count AS total_breaks,
-        CAST((20000 * matched_count + total_trades) // nullif(2 * total_trades, 0) * 0.01 AS DECIMAL(5, 2)) AS match_rate,
+        CAST((20000 * matched_count + total_trades) // nullif(2 * total_trades, 0) * 0.01 AS DECIMAL(5, 2))
+            AS match_rate,
         sum(matched_count) OVER seven_days AS week_matched,
         sum(total_trades) OVER seven_days AS week_total
     FROM daily

@@ -1,7 +1,8 @@
 -- uses: missing_trades
 SELECT
     *,
-    count(*) OVER (PARTITION BY broker_trade_id) = 1 AND count(*) OVER (PARTITION BY exchange_trade_id) = 1 AS unambiguous
+    count(*) OVER (PARTITION BY broker_trade_id) = 1 AND count(*) OVER (PARTITION BY exchange_trade_id) = 1
+        AS unambiguous
 FROM (
     SELECT
         b.trade_id AS broker_trade_id, e.trade_id AS exchange_trade_id,

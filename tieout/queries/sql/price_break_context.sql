@@ -1,5 +1,7 @@
 -- uses: mismatched_trades, matched_trades
-WITH agreed AS (SELECT symbol, traded_at AS reference_at, min(price) AS reference_price FROM matched_trades GROUP BY ALL)
+WITH agreed AS (
+    SELECT symbol, traded_at AS reference_at, min(price) AS reference_price FROM matched_trades GROUP BY ALL
+)
 SELECT
     trade_id, m.symbol, traded_at, broker_price, exchange_price, reference_price, reference_at,
     CASE sign(abs(broker_price - reference_price) - abs(exchange_price - reference_price))

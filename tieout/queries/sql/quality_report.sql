@@ -28,7 +28,8 @@ suite (relation_names, check_kind, column_names, allowed, low, high) AS (
         ('missing_trades', 'not_null', 'trade_id break_type', '', 0, 0),
         ('missing_trades', 'accepted', 'break_type', 'MISSING_FROM_EXCHANGE MISSING_FROM_BROKER', 0, 0),
         ('missing_trades', 'accepted', 'priority', 'HIGH', 0, 0),
-        ('match_summary', 'not_null', 'summary_date total_trades matched_count total_breaks match_rate status', '', 0, 0),
+        ('match_summary', 'not_null',
+            'summary_date total_trades matched_count total_breaks match_rate status', '', 0, 0),
         ('match_summary', 'accepted', 'status', 'GOOD WARNING CRITICAL', 0, 0),
         ('match_summary', 'range', 'total_trades matched_count total_breaks', '', 0, NULL),
         ('match_summary', 'range', 'match_rate', '', 0, 100),

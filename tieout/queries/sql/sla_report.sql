@@ -11,8 +11,10 @@ SELECT
     break_id, trade_id, break_type, priority, status, detected_at, resolved_at, resolved_by, resolution_note,
     CAST(sign(us) * ((abs(us) + 180_000_000) // 360_000_000) * 0.1 AS DECIMAL(12, 1)) AS hours_open,
     sla_target_hours,
-    if(status = 'RESOLVED', if(resolved_at <= deadline, 'MET', 'BREACHED'), if(as_of > deadline, 'BREACHED', 'ON_TRACK'))
-        AS sla_status,
+    CASE status
+        WHEN 'RESOLVED' THEN if(resolved_at <= deadline, 'MET', 'BREACHED')
+        ELSE if(as_of > deadline, 'BREACHED', 'ON_TRACK')
+    END AS sla_status,
     rank() OVER (
         ORDER BY CASE priority WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 2 ELSE 3 END, detected_at DESC NULLS FIRST
     ) AS list_rank

@@ -1,6 +1,8 @@
 -- uses: raw_trades
 WITH gaps AS (
-    SELECT source, ingested_at AS gap_start, lead(ingested_at) OVER (PARTITION BY source ORDER BY ingested_at) AS gap_end
+    SELECT
+        source, ingested_at AS gap_start,
+        lead(ingested_at) OVER (PARTITION BY source ORDER BY ingested_at) AS gap_end
     FROM (SELECT DISTINCT source, ingested_at FROM raw_trades WHERE ingested_at <= TIMESTAMP '2024-03-29 16:30:00')
 )
 SELECT

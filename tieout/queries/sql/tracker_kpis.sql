@@ -9,5 +9,7 @@ WITH counted AS (
         count(hours_open) FILTER (status = 'RESOLVED') AS n
     FROM sla_report
 )
-SELECT * EXCLUDE (tenths, n), CAST(sign(tenths) * ((2 * abs(tenths) + n) // (2 * n)) * 0.1 AS DECIMAL(12, 1)) AS avg_hours
+SELECT
+    * EXCLUDE (tenths, n),
+    CAST(sign(tenths) * ((2 * abs(tenths) + n) // (2 * n)) * 0.1 AS DECIMAL(12, 1)) AS avg_hours
 FROM counted

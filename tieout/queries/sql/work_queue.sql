@@ -1,6 +1,8 @@
 -- uses: break_report
 WITH entries AS (
-    SELECT * EXCLUDE (break_type, priority), date_diff('microsecond', detected_at, TIMESTAMP '2024-03-29 16:30:00') AS us
+    SELECT
+        * EXCLUDE (break_type, priority),
+        date_diff('microsecond', detected_at, TIMESTAMP '2024-03-29 16:30:00') AS us
     FROM break_resolutions
 )
 SELECT

@@ -85,6 +85,6 @@ def stream_break_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the desk's actions to the stored log as they arrive."""
     inputs, warehouse = _open(spark, folder)
     warehouse.break_report.replace(reports.break_report(compare(spark, folder).outcomes()))
-    adopt_log(warehouse, inputs.resolution_log())
+    adopt_log(warehouse, inputs.resolution_log)
     replay(inputs.actions(), lambda actions: follow_actions(actions, warehouse), "acted_at")
     return warehouse.resolution_log.read()

@@ -1,13 +1,15 @@
 """The input tables of a reconciliation."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.feeds import Feeds
-from tieout.sources.external import read_inbox, read_source
+from tieout.sources.external import INBOX_TEXT, inbox_lines, read_source, stream_source
 
 
 @dataclass(frozen=True)
@@ -21,9 +23,17 @@ class Dataset:
     folder: str
     file_format: str = "parquet"
     inbox: str | None = None
+    streaming: bool = False
+
+    def as_streams(self) -> Dataset:
+        """The same tables, which must be directories, as streams of the files that arrive in them."""
+        return replace(self, streaming=True)
+
+    def _open(self, location: str, schema: StructType, file_format: str, **options: str) -> DataFrame:
+        return (stream_source if self.streaming else read_source)(self.spark, location, schema, file_format, **options)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return read_source(self.spark, f"{self.folder}/{table}.{self.file_format}", schema, self.file_format)
+        return self._open(f"{self.folder}/{table}.{self.file_format}", schema, self.file_format)
 
     def raw_feeds(self) -> Feeds:
         """Every load that each party has landed."""
@@ -32,7 +42,7 @@ class Dataset:
     def inbound_lines(self) -> DataFrame:
         """The lines of the files that were delivered and not landed yet."""
         if self.inbox is not None:
-            return read_inbox(self.spark, self.inbox)
+            return inbox_lines(self._open(self.inbox, INBOX_TEXT, "text", recursiveFileLookup="true"))
         return self._read("inbound_lines", schemas.INBOUND_LINES)
 
     def resolution_log(self) -> DataFrame:

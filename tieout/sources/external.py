@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tieout.schemas import LONG
+from tieout.schemas import LONG, TEXT
+
+INBOX_TEXT = StructType([StructField("line_text", TEXT)])
 
 _MICROSECOND_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
@@ -48,10 +50,11 @@ def read_source(
     return reader.schema(schema).load(location)
 
 
-def stream_source(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Follow the files that arrive anywhere below ``folder``, under a declared schema."""
-    options = {**_READ_OPTIONS.get(file_format, {}), "recursiveFileLookup": "true"}
-    return spark.readStream.load(folder, file_format, schema, **options)
+def stream_source(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Follow the files that arrive in ``folder``, under a declared schema."""
+    return spark.readStream.load(folder, file_format, schema, **{**_READ_OPTIONS.get(file_format, {}), **options})
 
 
 def write_copy(rows: DataFrame, location: str, file_format: str = "parquet", **options: str) -> None:
@@ -67,18 +70,14 @@ def export_csv(report: DataFrame, folder: str, as_of: datetime) -> str:
     return location
 
 
-def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of the text files delivered as ``<inbox>/<feed>/<file name>``. They have no receipt numbers."""
+def inbox_lines(text: DataFrame) -> DataFrame:
+    """The lines of a scan of text files delivered as ``<inbox>/<feed>/<file name>``. They have no receipt numbers."""
     path = F.col("_metadata.file_path")
     # The path is a URI, in which a plus sign stands for itself.
     parts = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
-    return (
-        spark.read.schema("line_text string")
-        .text(inbox, recursiveFileLookup=True)
-        .select(
-            F.lit(None).cast(LONG).alias("line_id"),
-            F.element_at(parts, -2).alias("feed"),
-            F.element_at(parts, -1).alias("file_name"),
-            "line_text",
-        )
+    return text.select(
+        F.lit(None).cast(LONG).alias("line_id"),
+        F.element_at(parts, -2).alias("feed"),
+        F.element_at(parts, -1).alias("file_name"),
+        "line_text",
     )

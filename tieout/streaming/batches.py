@@ -1,12 +1,26 @@
 """Exactly-once micro-batches into the warehouse."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.settings import overridden
 from tieout.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Start streams in here whose state grows with the trades: it goes to RocksDB unless the session says otherwise."""
+    return overridden(spark, {name: spark.conf.get(name, None) or value for name, value in _ROCKSDB.items()})
+
 
 def start_stream(
     rows: DataFrame,

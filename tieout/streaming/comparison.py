@@ -16,8 +16,8 @@ from tieout.functions.clock import period_start
 from tieout.functions.counting import PAIRS
 from tieout.functions.grading import needs_action
 from tieout.jobs.comparing import StagedChange, compare_staged
-from tieout.jobs.parallel import for_each
 from tieout.operators import reports, staging
+from tieout.plans.parallel import for_each
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.warehouse import Warehouse
 from tieout.streaming.batches import start_stream

@@ -21,7 +21,7 @@ from tieout.plans.lineage import checkpointed
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.tables import Table
 from tieout.sources.warehouse import Warehouse
-from tieout.streaming.batches import start_stream
+from tieout.streaming.batches import start_stream, state_on_disk
 
 COUNTERPART_WAIT = timedelta(hours=4)
 
@@ -80,7 +80,8 @@ def watch_counterparts(
         if now is not None:
             counterpart_watch(warehouse).release_due(now, news.drop("last_seen"), tag)
 
-    return start_stream(waits, warehouse, "counterparts", store, every, "update")
+    with state_on_disk(warehouse.spark):
+        return start_stream(waits, warehouse, "counterparts", store, every, "update")
 
 
 def watch_sla(

@@ -13,10 +13,11 @@ from tieout.functions.counting import total
 from tieout.labels import SOURCES
 from tieout.operators import landing, loads, staging
 from tieout.plans.lineage import checkpointed
+from tieout.plans.parallel import for_each
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import TRADE
 from tieout.sources.warehouse import Warehouse
-from tieout.streaming.batches import start_stream
+from tieout.streaming.batches import start_stream, state_on_disk
 
 
 def land_lines(
@@ -29,10 +30,10 @@ def land_lines(
 
     def store(batch: DataFrame, tag: str) -> None:
         now = clock()
-        warehouse.rejected_lines.append(landing.bad_lines(batch).withColumn("rejected_at", moment(now)), tag)
         trades = landing.stamp(landing.good_lines(batch), now)
-        for source, table in warehouse.landing.items():
-            table.append(trades.where(F.col("feed") == source), tag)
+        parts = {table: trades.where(F.col("feed") == source) for source, table in warehouse.landing.items()}
+        parts[warehouse.rejected_lines] = landing.bad_lines(batch).withColumn("rejected_at", moment(now))
+        for_each(warehouse.spark, parts, lambda table: table.append(parts[table], tag))
 
     return start_stream(lines, warehouse, "land_lines", store, every)
 
@@ -48,9 +49,10 @@ def keep_control_totals(raw: Feeds, warehouse: Warehouse, every: str | None = No
     balanced = (F.col("broker_rows") == F.col("exchange_rows")) & (F.col("broker_qty") == F.col("exchange_qty"))
 
     def store(changed: DataFrame, tag: str) -> None:
-        warehouse.control_totals.upsert(checkpointed(changed), tag)
+        warehouse.control_totals.upsert(checkpointed(changed).withColumn("balanced", balanced), tag)
 
-    return start_stream(totals.withColumn("balanced", balanced), warehouse, "control_totals", store, every, "update")
+    with state_on_disk(warehouse.spark):
+        return start_stream(totals, warehouse, "control_totals", store, every, "update")
 
 
 def watch_feed_gaps(

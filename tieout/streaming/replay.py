@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
-from tieout.jobs.parallel import for_each
 from tieout.plans.frames import union_all
+from tieout.plans.parallel import for_each
 from tieout.sources.external import stream_source
 from tieout.sources.folders import glob, make_folder, move, scratch_folder
 
@@ -57,7 +57,8 @@ def _replay(
 
     def prepare(folder: str) -> DataFrame:
         rows_in[folder].withColumn("delivery", delivery).write.parquet(f"{folder}/waiting", partitionBy="delivery")
-        return stream_source(spark, make_folder(spark, f"{folder}/inbox"), rows_in[folder].schema)
+        inbox = make_folder(spark, f"{folder}/inbox")
+        return stream_source(spark, inbox, rows_in[folder].schema, recursiveFileLookup="true")
 
     streams = for_each(spark, rows_in, prepare)
     for number in range(deliveries):
