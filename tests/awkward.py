@@ -10,18 +10,26 @@ from pathlib import Path
 
 from tests.support import AS_OF, write_dataset
 
+_PLAIN_IDS = [f"t{number}" for number in range(90)]
+_ODD_IDS = [" t1", "T1", "t-1", 'quo"te', "com,ma", "new\nline", "cr\r\nlf", "a\\b", "\U0001f4b1x", "\uffeex", "#hash"]
+_IDS = _PLAIN_IDS + _ODD_IDS
 _FLOODING_IDS = ["flood-both", "flood-both", "flood-broker", "flood-exchange", ""]
-_ODD_IDS = [" t1", "T1", "t-1", 'quo"te', "com,ma", "line\nbreak", "cr\r\nlf", "back\\slash", "\U0001f4b1x", "￮x", "#hash"]
-_SYMBOLS = ["ZORVAK", "ZORVAK", " zorvak ", "ABC", "abcé", "ABC\t", " ABC", "", "all"]
+_SYMBOLS = ["ZORVAK", "ZORVAK", " zorvak ", "ABC", "abcé", "ABC\t", "\u00a0ABC", "", "all"]
 _SIDES = ["BUY", "BUY", "SELL", " buy", "?", ""]
 _PRICES = ["10.00", "10.00", "10.00", "10.01", "10.10", "10.11", "11.00", "11.01", "0.01", "99999999.99"]
 _QUANTITIES = [100, 100, 100, 200, 300, 7, 2_147_483_647]
 
 # Clocks in New York skip from 02:00 to 03:00 on 10 March 2024.
-_TRADING_TIMES = [datetime(2024, 3, 10, 2, 29), datetime(2024, 3, 17, 23, 58), datetime(2024, 3, 28, 12), datetime(2024, 4, 2, 9)]
+_TRADING_TIMES = [
+    datetime(2024, 3, 10, 2, 29),
+    datetime(2024, 3, 17, 23, 58),
+    datetime(2024, 3, 28, 12),
+    datetime(2024, 4, 2, 9),
+]
 _LOADS = [datetime(2024, 3, 9, 14, 30) + timedelta(hours=hours) for hours in (0, 4, 12, 24, 48, 48.001, 200, 470)]
 _RUNS = [datetime(2024, 3, 1), *_LOADS[1:5], datetime(2024, 3, 20), datetime(2024, 3, 27), AS_OF]
-_SPANS = [timedelta(hours=hours, microseconds=extra) for hours in (-0.05, 0, 0.05, 2, 4, 4.05, 24, 72, 300) for extra in (0, 1)]
+_SPAN_HOURS = (-0.05, 0, 0.05, 2, 4, 4.05, 24, 72, 300)
+_SPANS = [timedelta(hours=hours, microseconds=extra) for hours in _SPAN_HOURS for extra in (0, 1)]
 
 _NOTES = [None, "", " ", 'stale quote, said "done"', "a\\b\r\nc\rd\n", "ตรวจแล้ว", "NULL", "\\N", '""', "x" * 12_000]
 _OWNERS = [None, "", "ops.one", " OPS.One ", "ops.two"]
@@ -47,73 +55,88 @@ _UNUSUAL_LINES = [
 def write_awkward_dataset(folder: Path, seed: int) -> str:
     """Write one such dataset; the same seed gives the same rows."""
     draw = random.Random(seed)
+    raw = _raw_feeds(draw)
+    return write_dataset(
+        folder,
+        raw_broker_trades=raw["broker"],
+        raw_exchange_trades=raw["exchange"],
+        inbound_lines=_lines(draw),
+        break_resolutions=[_entry(draw, 3 * number - 20) for number in range(110)],
+        break_actions=[_action(draw, number) for number in draw.sample(range(5_000), 450)],
+        listed_symbols=[("ZORVAK",), ("ABC",), ("NEVER",)],
+        scheduled_runs=[(run,) for run in _RUNS],
+    )
+
+
+def _terms(draw: random.Random) -> tuple:
     pick = draw.choice
-    ids = [f"t{number}" for number in range(90)] + _ODD_IDS
+    delay = timedelta(seconds=pick([0, 0, 30, 60, 120, 300, 601]), microseconds=pick([0, 0, 1]))
+    return pick(_SYMBOLS), pick(_SIDES), pick(_QUANTITIES), Decimal(pick(_PRICES)), pick(_TRADING_TIMES) + delay
 
-    def terms() -> tuple:
-        time = pick(_TRADING_TIMES) + timedelta(seconds=pick([0, 0, 30, 60, 120, 300, 601]), microseconds=pick([0, 0, 1]))
-        return pick(_SYMBOLS), pick(_SIDES), pick(_QUANTITIES), Decimal(pick(_PRICES)), time
 
+def _raw_feeds(draw: random.Random) -> dict[str, list[tuple]]:
+    pick = draw.choice
     raw: dict[str, list[tuple]] = {"broker": [], "exchange": []}
-    for trade_id in ids + _FLOODING_IDS * 25:
-        agreed = terms()
+    for trade_id in _IDS + _FLOODING_IDS * 25:
+        agreed = _terms(draw)
         for source, rows in raw.items():
             if trade_id.startswith("flood-") and trade_id not in ("flood-both", f"flood-{source}"):
                 continue
             for _ in range(pick([0, 1, 1, 1, 2, 3])):
-                symbol, side, quantity, price, time = agreed if draw.random() < 0.7 else terms()
+                symbol, side, quantity, price, time = agreed if draw.random() < 0.7 else _terms(draw)
                 quantity, price = pick([(quantity, price)] * 18 + [(0, price), (quantity, -price)])
-                rows += [(trade_id, symbol, side, quantity, price, time, pick([*_LOADS, _LOADS[-1], None]))] * pick([1, 1, 1, 2])
+                loaded = pick([*_LOADS, _LOADS[-1], None])
+                rows += [(trade_id, symbol, side, quantity, price, time, loaded)] * pick([1, 1, 1, 2])
         if draw.random() < 0.2:
             raw["broker"].append((f"copy{len(raw['broker'])}", *agreed, _LOADS[0]))
 
     for number in range(160):
         time = _TRADING_TIMES[1] + timedelta(seconds=30 * draw.randrange(24), microseconds=pick([0, 0, 0, 1]))
-        raw[pick(list(raw))].append((f"O-{number}", "ABC", "BUY", pick([100, 100, 200, 300]), Decimal(5), time, pick(_LOADS)))
+        orphan = (f"O-{number}", "ABC", "BUY", pick([100, 100, 200, 300]), Decimal(5), time, pick(_LOADS))
+        raw[pick(list(raw))].append(orphan)
     for number, (source, quantity) in enumerate([("broker", 300), ("exchange", 100), ("exchange", 200)]):
-        raw[source] += [(f"split{number}", "ABC", "SELL", quantity, Decimal(6), _TRADING_TIMES[0], _LOADS[0])] * 2
+        part = (f"split-{number}{number}", "ABC", "SELL", quantity, Decimal(6), _TRADING_TIMES[0], _LOADS[0])
+        raw[source] += [part, part]
+    return raw
+
 
-    lines = [("custodian", "other.csv", _UNUSUAL_LINES[0]), *(("broker", "unusual.csv", text) for text in _UNUSUAL_LINES)]
+def _lines(draw: random.Random) -> list[tuple]:
+    pick = draw.choice
+    lines = [("custodian", "other.csv", _UNUSUAL_LINES[0])]
+    lines += [("broker", "unusual.csv", text) for text in _UNUSUAL_LINES]
     lines += [("exchange", "0.csv", text) for text in _BAD_LINES]
     for _ in range(120):
-        *fields, time = terms()
-        text = ",".join(map(str, [pick([*ids[:90], *_FLOODING_IDS[:4] * 9, "new"]), *fields, time.replace(microsecond=0)]))
-        lines.append((pick(list(raw)), "0.csv" if ",," in text else pick(["0.csv", "1.csv", "1.csv", ""]), text))
-
-    log = []
-    for number in range(110):
-        detected = pick([AS_OF, AS_OF, pick(_RUNS)]) - pick(_SPANS)
-        log.append(
-            (
-                3 * number - 20,
-                pick([*ids[:60], *_FLOODING_IDS * 5, "nowhere"]),
-                pick(["PRICE_MISMATCH", "QTY_MISMATCH", "MISSING_FROM_BROKER", "MATCHED", "other"]),
-                pick(["HIGH", "HIGH", "MEDIUM", "LOW", "high", ""]),
-                pick([detected] * 5 + [None]),
-                pick([detected + pick(_SPANS), None]),
-                pick(_OWNERS),
-                pick(_NOTES),
-                pick(["OPEN", "OPEN", "IN_PROGRESS", "RESOLVED", "RESOLVED", "resolved", "UNASSIGNED", None]),
-            )
-        )
-    actions = [
-        (
-            number,
-            pick([*ids, *_FLOODING_IDS * 4, "nowhere"]),
-            pick(["OWN", "OWN", "ESCALATE", "ESCALATE", "ESCALATE", "RESOLVE", "own"]),
-            pick(_OWNERS),
-            pick(_NOTES),
-            AS_OF - timedelta(minutes=draw.randrange(12)),
-        )
-        for number in draw.sample(range(5_000), 450)
-    ]
-    return write_dataset(
-        folder,
-        raw_broker_trades=raw["broker"],
-        raw_exchange_trades=raw["exchange"],
-        inbound_lines=[(number, *line) for number, line in enumerate(lines)],
-        break_resolutions=log,
-        break_actions=actions,
-        listed_symbols=[("ZORVAK",), ("ABC",), ("NEVER",)],
-        scheduled_runs=[(run,) for run in _RUNS],
+        *fields, time = _terms(draw)
+        trade_id = pick([*_PLAIN_IDS, *_FLOODING_IDS[:4] * 9, "new"])
+        text = ",".join(map(str, [trade_id, *fields, time.replace(microsecond=0)]))
+        file_name = "0.csv" if ",," in text else pick(["0.csv", "1.csv", "1.csv", ""])
+        lines.append((pick(["broker", "exchange"]), file_name, text))
+    return [(number, *line) for number, line in enumerate(lines)]
+
+
+def _entry(draw: random.Random, break_id: int) -> tuple:
+    pick = draw.choice
+    detected = pick([AS_OF, AS_OF, pick(_RUNS)]) - pick(_SPANS)
+    return (
+        break_id,
+        pick([*_PLAIN_IDS[:60], *_FLOODING_IDS * 5, "nowhere"]),
+        pick(["PRICE_MISMATCH", "QTY_MISMATCH", "MISSING_FROM_BROKER", "MATCHED", "other"]),
+        pick(["HIGH", "HIGH", "MEDIUM", "LOW", "high", ""]),
+        pick([detected] * 5 + [None]),
+        pick([detected + pick(_SPANS), None]),
+        pick(_OWNERS),
+        pick(_NOTES),
+        pick(["OPEN", "OPEN", "IN_PROGRESS", "RESOLVED", "RESOLVED", "resolved", "UNASSIGNED", None]),
+    )
+
+
+def _action(draw: random.Random, action_id: int) -> tuple:
+    pick = draw.choice
+    return (
+        action_id,
+        pick([*_IDS, *_FLOODING_IDS * 4, "nowhere"]),
+        pick(["OWN", "OWN", "ESCALATE", "ESCALATE", "ESCALATE", "RESOLVE", "own"]),
+        pick(_OWNERS),
+        pick(_NOTES),
+        AS_OF - timedelta(minutes=draw.randrange(12)),
     )

@@ -5,19 +5,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
-from tieout.plans.skew import HOT_ROWS_SETTING
-from tieout.session import open_session
+from tests.awkward import write_awkward_dataset
+from tieout.settings import HOT_KEY_ROWS, open_session, overridden
 from tieout.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = open_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any arithmetic that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -34,6 +34,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a small dataset that is dense in ties, floods, boundaries and odd text."""
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"), seed=7)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -42,7 +48,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Make small inputs behave like large ones: a few repeats are a hot key, and partitions are not merged."""
-    with settings(spark, {HOT_ROWS_SETTING: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {HOT_KEY_ROWS: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -1,16 +1,18 @@
 """Builders of small inputs, and ways to compare results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tieout import schemas
@@ -39,14 +41,42 @@ def trade(trade_id, price="10.00", quantity=100, *, symbol="ABC", side="BUY", at
 
 
 def entry(
-    break_id, trade_id="T", priority="HIGH", status="OPEN", *, detected=NOON, resolved=None, owner=None, note=None, kind="PRICE_MISMATCH"
+    break_id,
+    trade_id="T",
+    priority="HIGH",
+    status="OPEN",
+    *,
+    detected=NOON,
+    resolved=None,
+    owner=None,
+    note=None,
+    kind="PRICE_MISMATCH",
 ) -> tuple:
     """A row of the resolution log."""
     return break_id, trade_id, kind, priority, detected, resolved, owner, note, status
 
 
+def line(trade_id, price="10.00", quantity="100", at="2024-03-29 12:00:00") -> str:
+    """The text of a delivered line."""
+    return f"{trade_id},ABC,BUY,{quantity},{price},{at}"
+
+
+def delivery(broker: Iterable[str] = (), exchange: Iterable[str] = ()) -> list[tuple]:
+    """The inbound rows of one file from each party."""
+    sent = [*(("broker", text) for text in broker), *(("exchange", text) for text in exchange)]
+    return [(number, feed, "trades.csv", text) for number, (feed, text) in enumerate(sent)]
+
+
+def raw_of(spark: SparkSession, trades: Iterable[tuple] = ()) -> DataFrame:
+    return literal_frame(spark, trades, schemas.RAW_TRADES)
+
+
+def lines_of(spark: SparkSession, rows: Iterable[tuple] = ()) -> DataFrame:
+    return literal_frame(spark, rows, schemas.INBOUND_LINES)
+
+
 def feeds(spark: SparkSession, broker: Iterable[tuple] = (), exchange: Iterable[tuple] = ()) -> Feeds:
-    return Feeds(literal_frame(spark, broker, schemas.RAW_TRADES), literal_frame(spark, exchange, schemas.RAW_TRADES))
+    return Feeds(raw_of(spark, broker), raw_of(spark, exchange))
 
 
 def log_of(spark: SparkSession, entries: Iterable[tuple] = ()) -> DataFrame:
@@ -73,7 +103,7 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
@@ -87,17 +117,14 @@ def listed(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(bag(rows, *columns).elements(), key=lambda row: [(value is not None, value) for value in row])
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running for ``rows``."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that one task produces."""
+    return max(bag(rows.select(F.spark_partition_id().alias("task"), F.struct("*")), "task").values())
