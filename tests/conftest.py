@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_dataset
-from tieout.settings import HOT_KEY_ROWS, open_session, overridden
+from tieout.settings import BROADCAST_BYTES, HOT_KEY_ROWS, open_session, overridden
 from tieout.sources.warehouse import Warehouse
 
 
@@ -47,8 +47,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs behave like large ones: a few repeats are a hot key, and partitions are not merged."""
-    with overridden(spark, {HOT_KEY_ROWS: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Make small inputs act large: a few repeats are a hot key, no lookup is small, and partitions are not merged."""
+    large = {HOT_KEY_ROWS: "8", BROADCAST_BYTES: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, large):
         yield
 
 

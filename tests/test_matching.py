@@ -35,9 +35,13 @@ def test_ledgers_and_tally_agree_with_a_nested_loop(spark):
     broker, exchange = (
         [
             trade(key, f"10.0{draw.randrange(9)}", draw.choice([100, 200]))
-            for key in [*draw.choices("abcdefghijklmnopqrst", k=25), *["shared", own] * 30]
+            for key in [
+                *draw.choices("abcdefghijklmnopqrst", k=25),
+                *["shared", f"{own} only", f"mostly {own}"] * 30,
+                *[f"mostly {other}"] * 3,
+            ]
         ]
-        for own in ("broker only", "exchange only")
+        for own, other in (("broker", "exchange"), ("exchange", "broker"))
     )
     expected = by_nested_loop(broker, exchange, STRICT)
     comparison = Comparison.of_staged(feeds(spark, broker, exchange), STRICT)

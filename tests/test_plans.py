@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NOON, bag, largest_partition, listed
+from tests.support import NOON, bag, final_plan, largest_partition, listed
 from tieout.plans import graphs, skew, timeline
+from tieout.plans.broadcasts import sized_join
 from tieout.plans.frames import literal_frame
 from tieout.plans.lineage import checkpointed, shared_folder
 from tieout.plans.ordering import SortKey, with_rank, with_row_number
 from tieout.plans.parallel import together
+from tieout.settings import BROADCAST_BYTES, overridden
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -40,6 +42,16 @@ def test_a_lookup_equals_a_join_without_gathering_the_hot_key(spark, skewed, how
     assert largest_partition(joined) < 1_500
 
 
+@pytest.mark.parametrize(("label_length", "is_broadcast"), [(10, True), (1_000, False)])
+def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, skewed, label_length, is_broadcast):
+    lookup = literal_frame(spark, [(0, "x" * label_length), (3, None)], "key long, label string")
+    with overridden(spark, {BROADCAST_BYTES: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = sized_join(skewed, lookup, ["key"])
+        assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+        assert bag(joined) == bag(skewed.join(lookup, "key"))
+        assert largest_partition(joined) < 1_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_pair_join_equals_a_join_whichever_side_is_hot(spark, how):
     sizes = {"left": (40, 2), "right": (1, 40), "both": (30, 20), "left only": (20, 0), "right only": (0, 20)}
@@ -107,8 +119,11 @@ def test_components_of_long_chains(spark, length, well_placed):
     assert bag(found) == Counter((node, min(chain)) for chain in chains for node in chain)
 
 
-@pytest.mark.parametrize("shape", ["rising chain", "tangle"])
-def test_greedy_matching_equals_the_sequential_rule(spark, shape):
+@pytest.mark.parametrize(
+    ("shape", "block_edges"),
+    [("rising chain", graphs.BLOCK_EDGES), ("rising chain", 150), ("tangle", graphs.BLOCK_EDGES), ("tangle", 5)],
+)
+def test_greedy_matching_equals_the_sequential_rule(spark, shape, block_edges):
     draw = random.Random(4)
     if shape == "rising chain":
         edges = [(number, number, number + 1) for number in range(500)]
@@ -119,7 +134,8 @@ def test_greedy_matching_equals_the_sequential_rule(spark, shape):
         if not {a, b} & taken:
             taken |= {a, b}
             expected.append((a, b, cost))
-    assert listed(graphs.greedy_matching(edges_of(spark, edges, shape == "rising chain"))) == sorted(expected)
+    matching = graphs.greedy_matching(edges_of(spark, edges, shape == "rising chain"), block_edges)
+    assert listed(matching) == sorted(expected)
 
 
 def test_steps_run_together_all_finish_before_an_error_is_raised(spark):

@@ -95,6 +95,15 @@ def test_comparing_shuffles_the_new_loads_but_not_the_history(spark, warehouse):
     ]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_flooding_id_does_not_bring_the_shuffle_of_the_history_back(spark, warehouse):
+    history = [trade(f"t{number}") for number in range(50)]
+    intake.stage_history(warehouse, feeds(spark, history + [trade("flood")] * 20, history))
+    intake.stage_history(warehouse, feeds(spark, [trade("t1", "11", loaded=LATER)], [trade("new", loaded=LATER)]))
+    plan = final_plan(compare_staged(warehouse).outcomes())
+    assert re.findall(r"Exchange hashpartitioning\(.*?\), (\w+)", plan) == ["REPARTITION_BY_NUM"] * 2
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_flooding_id_does_not_fill_one_bucket(spark, warehouse):
     rows = [trade("flood" if number % 3 == 0 else f"t{number}", at=number) for number in range(3_000)]

@@ -75,13 +75,23 @@ def test_an_upsert_replaces_or_withdraws_all_rows_of_its_keys(spark, keyed):
 
 
 def test_upserts_do_not_pile_up_for_ever(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "UPSERTS_PER_REVIEW", 3)
     for value in range(3):
         keyed.upsert(rows(spark, ("a", value)))
     assert len(keyed.expired_folders()) == 3
     assert listed(keyed.read()) == [("a", 2)]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_REVIEW", 1)
+    many = spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value")
+    keyed.replace(many)
+    keyed.upsert(rows(spark, ("a", 1)))
+    assert keyed.expired_folders() == []
+    keyed.upsert(many.where("value < 10000"))
+    assert len(keyed.expired_folders()) == 3
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
 def test_an_outside_copy_reads_back_unchanged_in_any_time_zone(spark, tmp_path, file_format):
     notes = [None, "", " x ", "\t", '"', '""', "a,b", "c\\", "\\N", "1\r\n2\r3\n", "#", "ตรวจแล้ว", "n" * 70_000]

@@ -11,7 +11,6 @@ from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import HotKeys, find_hot_values
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.sources.staged import StoredVersions
 from tieout.sources.warehouse import Warehouse
 
 
@@ -53,14 +52,11 @@ class StagedChange:
         return Feeds.build(lambda source: self.warehouse.staged[source].versions_written_by(self.tag))
 
     @cached_property
-    def _stored(self) -> list[StoredVersions]:
-        return [table.versions(before=self.tag) for table in self.warehouse.staged.values()]
+    def _earlier(self) -> DataFrame:
+        trade_ids = checkpointed(union_all(self._arrived).select("trade_id").distinct())
+        stored = (table.versions(before=self.tag) for table in self.warehouse.staged.values())
+        return checkpointed(union_all(side.of_trades(trade_ids) for side in stored))
 
     @cached_property
     def _flooding(self) -> HotKeys:
-        return find_hot_values(union_all([*self._arrived, *(side.loose for side in self._stored)]), "trade_id")
-
-    @cached_property
-    def _earlier(self) -> DataFrame:
-        trade_ids = union_all(self._arrived).select("trade_id").distinct()
-        return checkpointed(union_all(side.of_trades(trade_ids, self._flooding) for side in self._stored))
+        return find_hot_values(union_all([*self._arrived, self._earlier]), "trade_id")

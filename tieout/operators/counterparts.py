@@ -21,7 +21,7 @@ from tieout.plans.skew import lookup_join, pair_join, with_group_totals
 # Terms are crowded if each side has more orphans than this within one window.
 CROWD = 200
 
-# The gaps up to which a crowd is settled, in turn, before the whole window.
+# The gaps up to which orphans are settled in turn, ahead of the whole window, for as long as a crowd remains.
 _REACHES = tuple(timedelta(seconds=seconds) for seconds in (0, 0.001, 0.03, 1, 8))
 
 _EDGE = ["a", "b", "cost", "place"]
@@ -31,15 +31,14 @@ _INSTANT = ["terms", "break_type", "micros"]
 def one_to_one(missing: DataFrame, window: timedelta = WINDOW, crowd: int = CROWD) -> DataFrame:
     """At most one counterpart per missing id, with their ``gap_us``. ``crowd`` changes the plan, not the result."""
     points = orphan_points(missing)
-    if not _is_crowded(points, window, crowd):
-        return greedy_matching(fitting_ids(points, window).toDF(*_EDGE)).toDF(*PAIR, "gap_us")
-
     accepted: list[DataFrame] = []
-    points = checkpointed(with_group_totals(points, ["trade_id"], {"points_of_id": F.count("*")}))
     for reach in (*(reach for reach in _REACHES if reach < window), window):
         if accepted:
             taken = accepted[-1].select(F.explode(F.array("a", "b")).alias("trade_id"))
             points = checkpointed(lookup_join(points, taken, ["trade_id"], "left_anti"))
+        if not _is_crowded(points, window, crowd):
+            accepted.append(greedy_matching(fitting_ids(points, window).toDF(*_EDGE)))
+            break
         accepted.append(greedy_matching(_winnable_pairs(points, reach)))
     return union_all(accepted).toDF(*PAIR, "gap_us")
 
@@ -57,7 +56,8 @@ def _winnable_pairs(points: DataFrame, reach: timedelta) -> DataFrame:
     rank for rank, except that a queue gets ahead by one for each of its ids that is taken from elsewhere: by an
     orphan of another queue in reach, or through another row of the same id.
     """
-    numbered = with_row_number(points, [*_INSTANT, "trade_id"], "number")
+    counted = with_group_totals(points, ["trade_id"], {"points_of_id": F.count("*")})
+    numbered = with_row_number(counted, [*_INSTANT, "trade_id"], "number")
     queues = numbered.groupBy(*_INSTANT).agg(
         F.min("number").alias("head"),
         F.count("*").alias("size"),

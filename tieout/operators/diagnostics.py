@@ -8,6 +8,7 @@ from tieout.feeds import Feeds
 from tieout.functions.clock import as_micros, micros_between
 from tieout.operators.outcomes import is_break, price_gap
 from tieout.operators.staging import rejected_trades
+from tieout.plans.broadcasts import sized_join
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import lookup_join
 from tieout.plans.timeline import as_of_join
@@ -20,14 +21,13 @@ _BOOKING = ["symbol", "side", "quantity", "price", "traded_at"]
 
 def double_bookings(tally: DataFrame) -> DataFrame:
     """Broker trades of a stored tally that the exchange lacks and that equal a matched trade in all but the id."""
-    copies = tally.where(F.col("outcome") == labels.MISSING_FROM_EXCHANGE).select(*TRADE.names)
+    copies = checkpointed(tally.where(F.col("outcome") == labels.MISSING_FROM_EXCHANGE).select(*TRADE.names).distinct())
     matched = tally.where(~is_break()).select(*TRADE.names)
-    suspected = lookup_join(matched, copies.select(*_BOOKING).distinct(), _BOOKING, "left_semi")
+    suspected = sized_join(matched, copies.select(*_BOOKING).distinct(), _BOOKING, "left_semi")
     originals = suspected.groupBy(*_BOOKING).agg(
         F.min("trade_id").alias("original_trade_id"), F.count_distinct("trade_id").alias("original_count")
     )
-    found = lookup_join(copies, originals, _BOOKING)
-    return found.select(*TRADE.names, "original_trade_id", "original_count").distinct()
+    return lookup_join(copies, originals, _BOOKING).select(*TRADE.names, "original_trade_id", "original_count")
 
 
 def missing_trade_causes(missing: DataFrame, raw: Feeds) -> DataFrame:

@@ -19,9 +19,10 @@ from tieout.functions.sla import deadline
 from tieout.operators.pair_counts import count_partners
 from tieout.operators.reports import outcome_counts
 from tieout.operators.staging import is_stageable
+from tieout.plans.broadcasts import sized_join
 from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import lookup_join, per_key
+from tieout.plans.skew import per_key
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import HOURS, SUMMARY_HISTORY
 
@@ -130,7 +131,7 @@ def _span_tally(raw: Feeds, states: DataFrame, rules: Rules) -> DataFrame:
 
     load_key = ["trade_id", "source", "ingested_at"]
     rows = raw.stacked().where(is_stageable()).select(*load_key, "price", "quantity")
-    mixed_rows = lookup_join(rows, totals.select("trade_id", *SPAN, F.inline("loads")), load_key)
+    mixed_rows = sized_join(rows, totals.select("trade_id", *SPAN, F.inline("loads")), load_key)
     mixed = count_partners(checkpointed(mixed_rows), ["trade_id", *SPAN], rules)
     mixed = mixed.withColumn(PAIRS, F.col(PAIRS) * F.col("broker_rows"))
     return union_all([totals.where(F.col("loads").isNull()), mixed]).select(*SPAN, "outcome", "priority", PAIRS)

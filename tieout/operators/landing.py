@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.clock import moment
 from tieout.labels import SOURCES
-from tieout.plans.skew import find_hot_groups, lookup_join
+from tieout.plans.broadcasts import sized_join
 from tieout.schemas import LANDING_WIDTHS, TRADE
 
 FILE = ["feed", "file_name"]
@@ -64,8 +64,7 @@ def good_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_files(lines: DataFrame, violations: DataFrame) -> DataFrame:
     """The trades of the files that have no line among ``violations``: a file loads whole or not at all."""
-    rejected = violations.select(*FILE).distinct()
-    return lookup_join(good_lines(lines), rejected, FILE, "left_anti", find_hot_groups(lines, FILE))
+    return sized_join(good_lines(lines), violations.select(*FILE).distinct(), FILE, "left_anti")
 
 
 def enforce_landing_rules(trades: DataFrame) -> DataFrame:

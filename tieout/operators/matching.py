@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
@@ -24,6 +24,9 @@ from tieout.schemas import LONG, OUTCOMES, TRADE
 # What each side's columns are called in a pair, after the side's name.
 _PAIR_SUFFIXES = {"symbol": "symbol", "side": "side", "quantity": "qty", "price": "price", "traded_at": "traded_at"}
 
+# A flooding id is lopsided if one side has at most this many rows of it.
+_FEW_PARTNERS = 8
+
 _TALLY_COLUMNS = [*TRADE.names, "outcome", "priority", PAIRS]
 
 
@@ -32,9 +35,10 @@ class Comparison:
     """The current rows of both feeds, ready to be listed or counted by outcome.
 
     For nearly all trades, dropping old versions and one full outer join share a single partitioning by trade id. The
-    few ids that flood a feed, such as placeholders, are kept out of it. Those that only one side has need no join,
-    and are among the ``settled`` pairs with all ordinary trades. Those that both have are ``contested``: their pairs
-    can far outnumber their rows, so each result is made from the rows in the cheapest way that it allows.
+    few ids that flood a feed, such as placeholders, are kept out of it. Where the other side has few rows of such an
+    id or none, those are brought to the flood, which joins the ``settled`` pairs of all ordinary trades unshuffled.
+    The remaining ids are ``contested``: their pairs can far outnumber their rows, so each result is made from the
+    rows in the cheapest way that it allows.
     """
 
     settled: DataFrame
@@ -49,8 +53,8 @@ class Comparison:
         settled = broker_side.join(exchange_side, "trade_id", "full")
         if broker.hot is None:
             return cls(settled, None, rules)
-        one_sided, contested = _current_floods(checkpointed(Feeds(broker.hot, exchange.hot).stacked()))
-        return cls(settled if one_sided is None else settled.unionByName(_as_lone_rows(one_sided)), contested, rules)
+        lopsided, contested = _divide_floods(checkpointed(Feeds(broker.hot, exchange.hot).stacked()))
+        return cls(settled.unionByName(lopsided), contested, rules)
 
     @classmethod
     def of_staged(cls, staged: Feeds, rules: Rules = DEFAULT_RULES) -> Comparison:
@@ -132,21 +136,43 @@ class Comparison:
         return paired.withColumns(reported | outcomes.verdict(self.rules))
 
 
-def _current_floods(versions: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """The current rows of the flooding ids that one side has, and of those that both have; None if there are none."""
-    newest = versions.groupBy("trade_id", "source").agg(F.max(VERSION).alias(VERSION))
-    # There are at most MAX_HOT_KEYS flooding ids, with a row for each side.
-    found = newest.collect()
-    sides = Counter(version.trade_id for version in found)
+def _divide_floods(versions: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """From all versions of the flooding ids: the pairs of the lopsided ones, and the current rows of any others."""
+    load = ["trade_id", "source", VERSION]
+    newest = (
+        versions.groupBy(*load)
+        .count()
+        .groupBy("trade_id", "source")
+        .agg(F.max(VERSION).alias(VERSION), F.max_by("count", VERSION).alias("size"))
+    )
 
-    def on(side_count: int) -> DataFrame | None:
-        wanted = [version for version in found if sides[version.trade_id] == side_count]
-        if not wanted:
-            return None
-        listed = literal_frame(versions.sparkSession, wanted, newest.schema)
-        return versions.join(F.broadcast(listed), newest.columns, "left_semi")
+    def rows_of(loads: list[Row]) -> DataFrame:
+        return versions.join(F.broadcast(literal_frame(versions.sparkSession, loads, newest.schema)), load, "left_semi")
 
-    return on(1), on(2)
+    # There are at most MAX_HOT_KEYS flooding ids, with a row for each side.
+    sides_of_id = defaultdict(list)
+    for side in sorted(newest.collect(), key=lambda side: side.size, reverse=True):
+        sides_of_id[side.trade_id].append(side)
+
+    floods, partners, contested = [], [], []
+    for larger, *smaller in sides_of_id.values():
+        if any(side.size > _FEW_PARTNERS for side in smaller):
+            contested += [larger, *smaller]
+        else:
+            floods.append(larger)
+            partners += smaller
+    return _with_few_partners(rows_of(floods), rows_of(partners)), rows_of(contested) if contested else None
+
+
+def _with_few_partners(floods: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pair rows of either source with the other's ``partners``: at most ``_FEW_PARTNERS`` for each flooding id."""
+    offered = partners.select("trade_id", F.struct(*_PAIR_SUFFIXES).alias("partner"))
+    sides = (
+        f"if(source = '{source}', {name}, partner.{name}) AS {source}_{suffix}"
+        for source in SOURCES
+        for name, suffix in _PAIR_SUFFIXES.items()
+    )
+    return floods.join(F.broadcast(offered), "trade_id", "left").selectExpr("trade_id", *sides)
 
 
 def _as_sides(staged: Feeds) -> Feeds:
@@ -156,12 +182,3 @@ def _as_sides(staged: Feeds) -> Feeds:
             for source, rows in staged.items()
         )
     )
-
-
-def _as_lone_rows(rows: DataFrame) -> DataFrame:
-    own_side = (
-        f"if(source = '{source}', {name}, NULL) AS {source}_{suffix}"
-        for source in SOURCES
-        for name, suffix in _PAIR_SUFFIXES.items()
-    )
-    return rows.selectExpr("trade_id", *own_side)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
 from tieout.labels import SIDES
+from tieout.plans.broadcasts import sized_join
+from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import Routed, find_hot_values, lookup_join
 from tieout.schemas import RAW_TRADES, STAGED_TRADES
 
@@ -77,6 +79,12 @@ def stage(raw: Feeds) -> DataFrame:
     return clean(raw).map(lambda rows: current_rows(flooding.route(as_versions(rows)))).stacked()
 
 
+def rows_of_trades(raw: Feeds, wanted: DataFrame) -> Feeds:
+    """Both feeds' rows of the trade ids that occur in ``wanted``, picked out in one scan and set aside."""
+    picked = sized_join(raw.stacked(), wanted.select("trade_id").distinct(), ["trade_id"], "left_semi")
+    return Feeds.split(checkpointed(picked)).map(lambda rows: rows.drop("source"))
+
+
 def new_since_last_load(raw: DataFrame, newest_staged: datetime | None) -> DataFrame:
     """The rows stamped strictly after the newest staged load. With nothing staged, every load is new."""
     stamp = F.col("ingested_at")

@@ -5,6 +5,7 @@ blocks of ordinary partition size, each task settles what it can see, and only w
 another pass. A poor ``place`` costs passes but never changes the result.
 """
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -15,11 +16,16 @@ from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import lookup_join, with_group_totals
 
+# The edges that a pass leaves unsettled are regrouped into blocks of about this many.
+BLOCK_EDGES = 500_000
 
-def _in_blocks(edges: DataFrame) -> DataFrame:
-    """Add each edge's ``block`` and reduce ``place`` to a number of the same order."""
+
+def _in_blocks(edges: DataFrame, count: int | None = None) -> DataFrame:
+    """Add each edge's ``block``, out of ``count`` if given, and reduce ``place`` to a number of the same order."""
+    order = ["place", "a", "b"]
+    arranged = edges.repartitionByRange(count, *order).sortWithinPartitions(*order) if count else edges.orderBy(*order)
     numbering = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return checkpointed(edges.orderBy("place", "a", "b").withColumns(numbering))
+    return checkpointed(arranged.withColumns(numbering))
 
 
 def _local_roots(edges: Iterator[tuple]) -> Iterator[tuple]:
@@ -105,7 +111,7 @@ def _doubts(blocks: DataFrame) -> DataFrame:
     return firsts.withColumn("edge", elsewhere).where("edge IS NOT NULL").select("block", "doubted_node", "edge.*")
 
 
-def greedy_matching(edges: DataFrame) -> DataFrame:
+def greedy_matching(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The edges accepted by going through them by ``cost``, ``a``, ``b`` and taking each whose nodes are both free.
 
     Each pair of nodes may have one edge. The result is exactly that of the sequential rule, for chains of any
@@ -113,16 +119,18 @@ def greedy_matching(edges: DataFrame) -> DataFrame:
     block per pass.
     """
     columns = ["cost", "a", "b", "place"]
+    blocks = _in_blocks(edges.select(*columns))
+    schema = blocks.select(*columns, F.lit(True).alias("accepted")).schema
     matching = []
     while True:
-        blocks = _in_blocks(edges.select(*columns))
-        schema = blocks.select(*columns, F.lit(True).alias("accepted")).schema
         steps = union_all([blocks, _doubts(blocks)])
         settled = checkpointed(scan_blocks(steps, ["block"], [*columns, "doubted_node"], _settle_block, schema))
         accepted, edges = settled.where("accepted"), settled.where(~F.col("accepted"))
         matching.append(accepted.select("a", "b", "cost"))
-        if edges.isEmpty():
+        unsettled = edges.count()
+        if not unsettled:
             return union_all(matching)
         for end in ("a", "b"):
             taken = accepted.select(F.explode(F.array("a", "b")).alias(end))
             edges = checkpointed(lookup_join(edges, taken, [end], "left_anti"))
+        blocks = _in_blocks(edges.select(*columns), math.ceil(unsettled / block_edges))

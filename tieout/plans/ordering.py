@@ -35,6 +35,7 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, s
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    # As JSON the offsets reach the plan in one piece, rather than as one literal for each of thousands of partitions.
     first_numbers = F.from_json(F.lit(str(list(firsts))), "array<bigint>")
     return placed.withColumn(name, F.get(first_numbers, partition) + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 

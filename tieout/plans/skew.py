@@ -66,7 +66,10 @@ class HotKeys:
 
     def route(self, rows: DataFrame) -> Routed:
         """Set the rows of the hot keys apart."""
-        return Routed(rows.where(~self.is_hot), rows.where(self.is_hot)) if self else Routed(rows, None)
+        if not self:
+            return Routed(rows, None)
+        # From a plain negation Spark infers that the key is not null, and a union above it loses its partitioning.
+        return Routed(rows.where(~self.is_hot.eqNullSafe(True)), rows.where(self.is_hot))
 
 
 def _hot_keys_by_side(key: Column, *sides: DataFrame) -> list[HotKeys]:

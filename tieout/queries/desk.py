@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout import labels
 from tieout.jobs import desk
 from tieout.operators import actions, browse, queue, tracker
-from tieout.queries.inputs import DEFAULT_AS_OF, compare, current_breaks, desk_log
+from tieout.queries.inputs import DEFAULT_AS_OF, compare, compare_trades, current_breaks, desk_log
 from tieout.schemas import RESOLUTION_LOG
 from tieout.sources.dataset import Dataset
 from tieout.sources.external import read_source, write_copy
@@ -93,20 +93,22 @@ def break_detail(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
 
 def sla_verdict_conflicts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the logged breaks that the queue and the SLA report judge differently."""
-    return queue.sla_verdict_conflicts(compare(spark, folder).break_tally(), desk_log(spark, folder), as_of)
+    log = desk_log(spark, folder)
+    return queue.sla_verdict_conflicts(compare_trades(spark, folder, log).break_tally(), log, as_of)
 
 
 def apply_break_actions(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Merge the day's actions into the stored log and return the log."""
     inputs, warehouse = _with_stored_log(spark, folder)
-    desk.apply_actions(warehouse, compare(spark, folder).break_tally(), inputs.actions(), run_tag(as_of))
+    acted = inputs.actions()
+    desk.apply_actions(warehouse, compare_trades(spark, folder, acted).break_tally(), acted, run_tag(as_of))
     return warehouse.resolution_log.read()
 
 
 def action_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each action whether it created a log row, changed one or was refused."""
-    inputs = Dataset(spark, folder)
-    return actions.action_audit(inputs.resolution_log(), compare(spark, folder).break_tally(), inputs.actions())
+    acted = Dataset(spark, folder).actions()
+    return actions.action_audit(desk_log(spark, folder), compare_trades(spark, folder, acted).break_tally(), acted)
 
 
 def log_new_breaks(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -118,7 +120,8 @@ def log_new_breaks(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 
 def stale_log_entries(spark: SparkSession, folder: str) -> DataFrame:
     """List the log rows that no longer agree with the feeds."""
-    return tracker.stale_log_entries(desk_log(spark, folder), compare(spark, folder).tally())
+    log = desk_log(spark, folder)
+    return tracker.stale_log_entries(log, compare_trades(spark, folder, log).tally())
 
 
 def read_resolution_log(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import reports
+from tieout.operators import reports, staging
 from tieout.operators.matching import Comparison
 from tieout.plans.lineage import checkpointed
 from tieout.sources.dataset import Dataset
@@ -18,6 +18,11 @@ def compare(spark: SparkSession, folder: str) -> Comparison:
     return Comparison.of_raw(Dataset(spark, folder).raw_feeds())
 
 
+def compare_trades(spark: SparkSession, folder: str, wanted: DataFrame) -> Comparison:
+    """The comparison of just the trade ids in ``wanted``, for a result that the other trades cannot affect."""
+    return Comparison.of_raw(staging.rows_of_trades(Dataset(spark, folder).raw_feeds(), wanted))
+
+
 def current_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """A dataset's break report, computed once for a query that reads it several times."""
     return checkpointed(reports.break_report(compare(spark, folder).outcomes()))

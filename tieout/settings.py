@@ -14,6 +14,9 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 # A key with about this many rows is hot. Raising it makes the sample that finds such keys smaller.
 HOT_KEY_ROWS = "spark.tieout.hotKeyRows"
 
+# A lookup that is measured to take at most this many bytes is broadcast.
+BROADCAST_BYTES = "spark.tieout.broadcastBytes"
+
 # The number of buckets that a staged table gets when it is next written in full.
 STAGED_BUCKETS = "spark.tieout.stagedBuckets"
 
@@ -43,6 +46,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "5000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The value of ``BROADCAST_BYTES``, by default 32 MiB."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
 def staged_buckets(spark: SparkSession) -> int:
     """The value of ``STAGED_BUCKETS``, by default one bucket per shuffle partition."""
     return int(spark.conf.get(STAGED_BUCKETS, None) or shuffle_partitions(spark))

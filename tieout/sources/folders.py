@@ -20,6 +20,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [matches[number].getPath().toString() for number in range(len(matches))]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` and its parents unless they exist, and return it."""
     file_system, location = _locate(spark, path)

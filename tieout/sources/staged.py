@@ -17,13 +17,14 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.clock import moment
 from tieout.operators.staging import as_versions, current_rows
+from tieout.plans.broadcasts import fits_broadcast
 from tieout.plans.frames import union_all
 from tieout.plans.skew import HotKeys, Routed, find_hot_values, lookup_join
 from tieout.schemas import STAGED_VERSIONS
 from tieout.settings import staged_buckets
 from tieout.sources.external import conform
 from tieout.sources.folders import glob, success_writer
-from tieout.sources.tables import MAX_PENDING_UPSERTS, NumberedFolders
+from tieout.sources.tables import NumberedFolders
 
 # A full write is partitioned by its number of buckets, which is 0 for the flooding ids.
 _BUCKETS = "buckets"
@@ -45,9 +46,13 @@ class StoredVersions(NamedTuple):
         ordinary = bucketed.ordinary.unionByName(loose.ordinary.repartition(self.bucket_count, "trade_id"))
         return Routed(ordinary, bucketed.hot.unionByName(loose.hot) if flooding else None)
 
-    def of_trades(self, trade_ids: DataFrame, flooding: HotKeys) -> DataFrame:
-        """The versions of some distinct ``trade_ids``."""
-        loose = lookup_join(self.loose, trade_ids, ["trade_id"], "left_semi", flooding)
+    def of_trades(self, trade_ids: DataFrame) -> DataFrame:
+        """The versions of some distinct, checkpointed ``trade_ids``. The bucketed rows are never shuffled."""
+        if fits_broadcast(trade_ids):
+            trade_ids = F.broadcast(trade_ids)
+            loose = self.loose.join(trade_ids, "trade_id", "left_semi")
+        else:
+            loose = lookup_join(self.loose, trade_ids, ["trade_id"], "left_semi")
         if self.bucketed is None:
             return loose
         return self.bucketed.join(trade_ids, "trade_id", "left_semi").unionByName(loose)
@@ -71,7 +76,7 @@ class StagedTable(NumberedFolders):
     def upsert(self, loads: DataFrame, tag: str = "") -> None:
         """Store more loads, or parts of loads. Only their own rows are written."""
         self._save(conform(as_versions(loads), STAGED_VERSIONS), self._next_write(False, tag))
-        if len(self._live()) > MAX_PENDING_UPSERTS:
+        if self._is_due_for_compaction():
             self.compact()
 
     def compact(self) -> None:

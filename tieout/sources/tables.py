@@ -6,6 +6,7 @@ A write may carry a tag, and a write whose tag is already there is skipped: that
 Nothing is ever deleted. A table takes one writer at a time and any number of readers.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
@@ -19,10 +20,14 @@ from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.skew import find_hot_groups, lookup_join, totals_by_window
 from tieout.schemas import FLAG, LONG
 from tieout.sources.external import conform
-from tieout.sources.folders import glob, success_writer
+from tieout.sources.folders import glob, size_in_bytes, success_writer
 
-# A keyed table is written in full again once this many upserts have piled up.
-MAX_PENDING_UPSERTS = 32
+logger = logging.getLogger(__name__)
+
+# After every so many upserts a table is written in full again, but only once they amount to this share of the last
+# full write. That keeps the cost of rewriting in proportion to what was upserted, however large the table is.
+UPSERTS_PER_REVIEW = 32
+COMPACTION_SHARE = 0.2
 
 
 def run_tag(as_of: datetime) -> str:
@@ -91,6 +96,14 @@ class NumberedFolders:
             live = [write] if write.full else [*live, write]
         return live
 
+    def _is_due_for_compaction(self) -> bool:
+        live = self._live()
+        if sum(not write.full for write in live) % UPSERTS_PER_REVIEW:
+            return False
+        sizes = [size_in_bytes(self.spark, write.folder) for write in live]
+        settled = sizes[0] if live[0].full else 0
+        return sum(sizes) - settled >= COMPACTION_SHARE * settled
+
     def _next_write(self, full: bool, tag: str) -> Write:
         number = max((write.number for write in self._writes(completed=False)), default=0) + 1
         return Write(number, full, tag, f"{self.path}/{number:08d}-{'full' if full else 'part'}-{quote(tag, safe='')}")
@@ -101,8 +114,11 @@ class NumberedFolders:
         return self.spark.read.load(folders, self.file_format, self._stored_schema, recursiveFileLookup=True)
 
     def _save(self, rows: DataFrame, write: Write) -> None:
-        if not self.has(write.tag):
+        if self.has(write.tag):
+            logger.info("%s already has %s", self.path, write.tag)
+        else:
             success_writer(rows).save(write.folder, self.file_format)
+            logger.info("wrote %s", write.folder)
 
 
 class Table(NumberedFolders):
@@ -152,7 +168,7 @@ class KeyedTable(NumberedFolders):
             changes = union_all([changes, withdrawn.select(*self.key, F.lit(True).alias("_withdrawn"))])
         write = self._next_write(False, tag)
         self._save(changes.withColumn("_upsert", F.lit(write.number).cast(LONG)), write)
-        if len(self._live()) > MAX_PENDING_UPSERTS:
+        if self._is_due_for_compaction():
             self.compact()
 
     def compact(self) -> None:
