@@ -1,4 +1,4 @@
-"""A desk's day through the command line. The handle is made up for the test."""
+"""A desk's day through the command line. The handles and notes are made up for the tests."""
 
 import json
 from pathlib import Path
@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import AS_OF, delivery, entry, line, listed, trade, write_dataset, write_table
-from tieout.cli import CHECKS_FAILED, main
+from tieout.cli import main
+from tieout.cli.commands import ACTION_REFUSED, CHECKS_FAILED
 from tieout.queries.catalog import all_queries
 from tieout.streaming.jobs import STREAMS
 
@@ -21,9 +22,15 @@ TABLES = {
     "break_resolutions": [entry(7, "a")],
     "break_actions": [(1, "b", "OWN", "ops1", None, AS_OF)],
     "listed_symbols": [("ABC",)],
+    "scheduled_runs": [(AS_OF,)],
 }
 
 
+def printed(capsys) -> str:
+    """What was printed since the last call, without the spaces that pad a table."""
+    return capsys.readouterr().out.replace(" ", "")
+
+
 @pytest.fixture
 def inputs(tmp_path):
     return "--input", write_dataset(tmp_path / "in", **TABLES)
@@ -65,7 +72,34 @@ def test_failed_checks_show_in_the_exit_status(inputs, stored):
 def test_a_load_can_be_merged_after_a_full_build(inputs, stored, capsys):
     main(["full-build", *inputs, *stored, *CLOCK])
     main(["merge-load", *inputs, *stored, *CLOCK])
-    assert "|c|NEW|0|1|" in capsys.readouterr().out.replace(" ", "")
+    assert "|c|NEW|0|1|" in printed(capsys)
+    main(["sql", "SELECT trade_id, price_diff FROM mismatched_trades", *stored])
+    assert "|c|0.05|" in printed(capsys)
+
+
+def test_the_steps_can_be_called_one_by_one(inputs, stored, warehouse, capsys, caplog):
+    main(["land", *inputs, *stored, *CLOCK])
+    main(["freshness", *stored, "--as-of", "2024-03-30T05:30"])
+    assert printed(capsys).count("|13.0|warn|") == 2
+    main(["stage", *stored])
+    main(["publish", *inputs, *stored, *CLOCK])
+    assert main(["check", *inputs, *stored]) == CHECKS_FAILED
+    assert "|match_summary|match_rate|floor|1|false|" in printed(capsys)
+    assert "the floor check on match_summary.match_rate has 1 failures" in caplog.messages
+    main(["backfill-summaries", *inputs, *stored])
+    assert listed(warehouse.summary_history.read(), "run_at", "total_trades") == [(AS_OF, 2)]
+
+
+def test_one_break_is_worked_from_the_queue_to_its_resolution(inputs, stored, capsys):
+    main(["full-build", *inputs, *stored, *CLOCK])
+    main(["show", "queue", *stored, *CLOCK, "--priority", "HIGH"])
+    assert "|UNASSIGNED|" in printed(capsys)
+
+    resolve = ["act", "resolve", "b", *inputs, *stored, *CLOCK, "--actor", "ops2", "--note", "resent"]
+    assert [main([*resolve, "--request-id", name]) for name in ("1", "1", "2")] == [0, 0, ACTION_REFUSED]
+    assert printed(capsys).split() == ["INSERTED", "ALREADY_APPLIED", "ALREADY_RESOLVED"]
+    main(["show", "details", *stored, *CLOCK, "--trade-id", "b"])
+    assert "|RESOLVED|8|ops2|resent|4.0|false|" in printed(capsys)
 
 
 def test_actions_need_a_published_report(inputs, stored):
@@ -80,10 +114,15 @@ def test_every_stream_follows_its_folder(stored, warehouse, tmp_path):
         assert main(["stream", job, "--input", str(tmp_path / "in"), *stored]) == 0
     kept = "landed_broker half_hour_rates control_totals feed_gaps counterpart_waits sla_notices resolution_log"
     assert [name for name in kept.split() if warehouse.tables()[name].read().isEmpty()] == []
+    assert listed(warehouse.resolution_log.read(), "break_id", "trade_id") == [(7, "a"), (8, "b")]
+
+    assert warehouse.counterpart_notices.read().isEmpty()
+    main(["release-notices", *stored, *CLOCK])
+    assert listed(warehouse.counterpart_notices.read(), "trade_id") == [("b",)]
 
 
 def test_queries_are_listed_and_take_the_clock(inputs, capsys):
     main(["queries"])
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(all_queries())
     main(["query", "source_freshness", *inputs, "--as-of", "2024-03-28T17:30"])
-    assert "|1.0|pass|" in capsys.readouterr().out.replace(" ", "")
+    assert "|1.0|pass|" in printed(capsys)

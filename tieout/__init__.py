@@ -1,9 +1,10 @@
 """Reconcile a broker's and an exchange's trade records on Spark, and follow every break to its resolution."""
 
+from tieout.board import Board
 from tieout.feeds import Feeds
 from tieout.operators.matching import Comparison
 from tieout.rules import Rules
 from tieout.sources.dataset import Dataset
 from tieout.sources.warehouse import Warehouse
 
-__all__ = ["Comparison", "Dataset", "Feeds", "Rules", "Warehouse"]
+__all__ = ["Board", "Comparison", "Dataset", "Feeds", "Rules", "Warehouse"]

@@ -2,12 +2,36 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.operators import actions as log_changes
+from tieout.plans.frames import literal_frame
+from tieout.schemas import ACTIONS
+from tieout.sources.dataset import Dataset
 from tieout.sources.warehouse import Warehouse
 
+ALREADY_APPLIED = "ALREADY_APPLIED"
+ACCEPTED_VERDICTS = (log_changes.INSERTED, log_changes.UPDATED, ALREADY_APPLIED)
+
+
+class Action(NamedTuple):
+    """One thing that a member of the desk does to a break."""
+
+    trade_id: str
+    action_type: str
+    acted_at: datetime
+    actor: str | None = None
+    note: str | None = None
+
+
+def current_log(warehouse: Warehouse, inputs: Dataset) -> DataFrame:
+    """The stored log, or until there is one, the log among the inputs."""
+    stored = warehouse.resolution_log
+    return stored.read() if stored.exists() else inputs.resolution_log()
+
 
 def adopt_log(warehouse: Warehouse, read_log: Callable[[], DataFrame]) -> None:
     """Start the stored log from one that was kept elsewhere. Once there is a stored log, the other is not read."""
@@ -25,6 +49,22 @@ def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, b
         table.upsert(log_changes.changed_entries(entries, breaks, actions, _last_break_id(warehouse)), batch)
 
 
+def act(warehouse: Warehouse, action: Action, request_id: str) -> str:
+    """Apply one action to a published break, once per ``request_id``, and return its verdict."""
+    batch = f"request-{request_id}"
+    if warehouse.resolution_log.has(batch):
+        return ALREADY_APPLIED
+    row = (1, action.trade_id, action.action_type, action.actor, action.note, action.acted_at)
+    actions = literal_frame(warehouse.spark, [row], ACTIONS)
+    is_acted_on = F.col("trade_id") == action.trade_id
+    breaks = warehouse.published_breaks().where(is_acted_on)
+    entries = warehouse.resolution_log.read(only=actions.select("trade_id"))
+    verdict = log_changes.judge_actions(entries, breaks, actions).first().verdict
+    if verdict in ACCEPTED_VERDICTS:
+        apply_actions(warehouse, breaks, actions, batch)
+    return verdict
+
+
 def log_new_breaks(warehouse: Warehouse, breaks: DataFrame, as_of: datetime) -> None:
     """Open a log entry for every break that has none, so that its clock starts."""
     table = warehouse.resolution_log

@@ -1,5 +1,7 @@
 """The weekday job: land, check freshness, stage, compare, publish, test and alert."""
 
+import logging
+import time
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,16 +11,18 @@ from pyspark.sql import functions as F
 from tieout import labels
 from tieout.functions.clock import moment
 from tieout.functions.grading import alert_level
-from tieout.jobs import intake, publishing
+from tieout.jobs import desk, intake, publishing
 from tieout.jobs.comparing import compare_staged
 from tieout.operators import loads, reports, tracker
 from tieout.plans.frames import side_by_side
-from tieout.plans.parallel import together
+from tieout.plans.parallel import for_each
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.dataset import Dataset
 from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The steps in their order. Those of one phase do not depend on each other and run side by side.
 PHASES = (
     ("land",),
@@ -46,13 +50,13 @@ def run_end_of_day(
     wanted = STEPS[: STEPS.index(until) + 1]
     if not warehouse.runs.has(run.tag):
         for phase in PHASES:
-            together(warehouse.spark, *(getattr(run, step) for step in phase if step in wanted))
+            for_each(warehouse.spark, [step for step in phase if step in wanted], run.perform)
     return warehouse.runs.written_by(run.tag)
 
 
 @dataclass(frozen=True)
 class _Run:
-    """One method per step."""
+    """One run, with a method for each of the ``STEPS``."""
 
     inputs: Dataset
     warehouse: Warehouse
@@ -60,6 +64,12 @@ class _Run:
     rules: Rules
     tag: str
 
+    def perform(self, step: str) -> None:
+        self.warehouse.spark.sparkContext.setJobDescription(f"end of day {self.as_of}: {step}")
+        started = time.monotonic()
+        getattr(self, step)()
+        logger.info("step %s of the run at %s took %.1f s", step, self.as_of, time.monotonic() - started)
+
     def land(self) -> None:
         if not all(table.has(self.tag) for table in self.warehouse.landing.values()):
             intake.land_files(self.warehouse, self.inputs.inbound_lines(), self.as_of, replace=True)
@@ -67,6 +77,9 @@ class _Run:
     def freshness(self) -> None:
         graded = loads.source_freshness(self.warehouse.landed_feeds(), self.as_of, self.rules)
         self.warehouse.freshness.replace(graded, self.tag)
+        # There is one row per feed.
+        for feed in self.warehouse.freshness.read().where(F.col("status") != labels.FRESH).collect():
+            logger.warning("the %s feed's freshness is %s; newest load: %s", feed.source, feed.status, feed.newest_load)
 
     def stage_broker(self) -> None:
         intake.stage_new_loads(self.warehouse, labels.BROKER, tag=self.tag)
@@ -80,8 +93,7 @@ class _Run:
 
     def sla_report(self) -> None:
         if not self.warehouse.sla_report.has(self.tag):
-            stored = self.warehouse.resolution_log
-            log = stored.read() if stored.exists() else self.inputs.resolution_log()
+            log = desk.current_log(self.warehouse, self.inputs)
             self.warehouse.sla_report.replace(tracker.sla_report(log, self.as_of, self.rules), self.tag)
 
     def break_report(self) -> None:

@@ -1,5 +1,7 @@
 """Keeping the published reports, their checks and the alert."""
 
+import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,8 +11,8 @@ from tieout.feeds import Feeds
 from tieout.jobs.comparing import StagedChange, compare_staged
 from tieout.jobs.intake import land_files, stage_new_loads
 from tieout.labels import SOURCES
-from tieout.operators import quality, reports, staging, tracker
-from tieout.operators.outcomes import comparison_views, register_views
+from tieout.operators import history, quality, reports, staging, tracker
+from tieout.operators.outcomes import LEDGER_PARTS, comparison_views, register_views
 from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import for_each, together
 from tieout.rules import DEFAULT_RULES, Rules
@@ -18,6 +20,16 @@ from tieout.sources.staged import StagedTable
 from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+
+def open_relations(warehouse: Warehouse, names: Collection[str], rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Those of ``names`` that are tables or comparison views. The views follow the staged tables, not the last run."""
+    relations = {name: table.read() for name, table in warehouse.tables().items() if name in names}
+    if any(name in LEDGER_PARTS for name in names):
+        relations |= comparison_views(compare_staged(warehouse, rules).outcomes())
+    return relations
+
 
 def published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The staged tables, the comparison views over the stored ledger, and the reports, by name."""
@@ -39,20 +51,22 @@ def full_build(
     Each raw feed is taken as one batch, so every valid row is staged: all versions of an id, and unstamped rows too.
     """
     cleaned = dict(staging.clean(raw, keep=staging.is_valid()).items())
-
-    def from_the_feeds() -> None:
-        for_each(warehouse.spark, SOURCES, lambda feed: warehouse.staged[feed].replace_as_one_batch(cleaned[feed]))
-        publish_comparison(warehouse, as_of, rules)
-
-    def from_the_log() -> None:
-        warehouse.sla_report.replace(tracker.sla_report(log, as_of, rules))
-
-    together(warehouse.spark, from_the_feeds, from_the_log)
+    for_each(warehouse.spark, SOURCES, lambda source: warehouse.staged[source].replace_as_one_batch(cleaned[source]))
+    publish_reports(warehouse, log, as_of, rules)
     relations = published_relations(warehouse)
     register_views(relations)
     return relations
 
 
+def publish_reports(warehouse: Warehouse, log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the ledger and all three reports: two from the staged tables, and the SLA report from ``log``."""
+    together(
+        warehouse.spark,
+        lambda: publish_comparison(warehouse, as_of, rules),
+        lambda: warehouse.sla_report.replace(tracker.sla_report(log, as_of, rules)),
+    )
+
+
 def publish_comparison(warehouse: Warehouse, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Compare the staged tables once, and replace the ledger, the break report and the summary."""
     warehouse.outcomes.replace(compare_staged(warehouse, rules).outcomes())
@@ -64,13 +78,22 @@ def publish_comparison(warehouse: Warehouse, as_of: datetime, rules: Rules = DEF
     )
 
 
+def backfill_summaries(warehouse: Warehouse, raw: Feeds, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the summary history with one row for each of the scheduled ``runs``, as that run saw the feeds."""
+    warehouse.summary_history.replace(history.summary_by_run(raw, history.Schedule(runs), rules))
+
+
 def run_checks(warehouse: Warehouse, listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES, tag: str = "") -> bool:
     """Store the results of the standard suite on what is published, and tell whether every check passed."""
     table = warehouse.check_results
     if not table.has(tag):
         suite = quality.standard_suite(listed_symbols, rules)
         table.replace(quality.quality_report(published_relations(warehouse), suite), tag)
-    return table.read().where("NOT passed").isEmpty()
+    # There is one row per check.
+    failed = table.read().where("NOT passed").select("check_kind", "relation_name", "column_name", "failures").collect()
+    for check in failed:
+        logger.warning("the %s check on %s.%s has %d failures", *check)
+    return not failed
 
 
 def write_alert(warehouse: Warehouse, breaks: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -87,6 +87,11 @@ def recent_breaks(report: DataFrame, facets: Facets, columns: Sequence[str]) ->
     return select_available(ranked, [*columns, "list_rank"])
 
 
+def triage_keys() -> list[SortKey]:
+    """Highest priority first, then oldest trade."""
+    return [SortKey(priority_rank(F.col("priority"))), SortKey(F.col("traded_at"))]
+
+
 def triage_order(breaks: DataFrame) -> DataFrame:
-    """Rank report or queue rows by priority, then oldest trade."""
-    return with_rank(breaks, [SortKey(priority_rank(F.col("priority"))), SortKey(F.col("traded_at"))])
+    """Rank report or queue rows by the ``triage_keys``."""
+    return with_rank(breaks, triage_keys())

@@ -70,13 +70,13 @@ def missing(ledger: DataFrame) -> DataFrame:
     return _as_trades(lone, F.col("outcome").alias("break_type"), "priority")
 
 
+# The three parts of a ledger under the names by which analysts and the checks know them.
+LEDGER_PARTS = {"matched_trades": matched, "mismatched_trades": mismatched, "missing_trades": missing}
+
+
 def comparison_views(ledger: DataFrame) -> dict[str, DataFrame]:
-    """The three parts of a ledger under the names by which analysts and the checks know them."""
-    return {
-        "matched_trades": matched(ledger),
-        "mismatched_trades": mismatched(ledger),
-        "missing_trades": missing(ledger),
-    }
+    """Each of the ``LEDGER_PARTS`` of a ledger, by name."""
+    return {name: part(ledger) for name, part in LEDGER_PARTS.items()}
 
 
 def register_views(relations: dict[str, DataFrame]) -> None:

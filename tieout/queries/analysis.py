@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.jobs.publishing import backfill_summaries
 from tieout.operators import diagnostics, exposure, history, hotspots, staging, trends
 from tieout.plans.lineage import checkpointed
 from tieout.queries.inputs import DEFAULT_AS_OF, compare, desk_log
@@ -13,10 +14,9 @@ from tieout.sources.warehouse import Warehouse
 
 def summary_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the summary history with one row per scheduled run and return it as stored."""
-    inputs = Dataset(spark, folder)
-    table = Warehouse.scratch(spark).summary_history
-    table.replace(history.summary_by_run(inputs.raw_feeds(), history.Schedule(inputs.scheduled_runs())))
-    return table.read()
+    inputs, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    backfill_summaries(warehouse, inputs.raw_feeds(), inputs.scheduled_runs())
+    return warehouse.summary_history.read()
 
 
 def break_lifecycle(spark: SparkSession, folder: str) -> DataFrame:

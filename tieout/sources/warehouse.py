@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout import schemas
@@ -13,6 +13,10 @@ from tieout.sources.staged import StagedTable
 from tieout.sources.tables import KeyedTable, NumberedFolders, Table
 
 
+class NotPublishedError(LookupError):
+    """A job needs a report that no run has published yet."""
+
+
 class Warehouse:
     """Every stored table of one reconciliation, under one folder. Opening it reads and writes nothing."""
 
@@ -67,6 +71,12 @@ class Warehouse:
         """Both staged tables."""
         return Feeds.build(lambda source: self.staged[source].read())
 
+    def published_breaks(self) -> DataFrame:
+        """The break report. One that was never published is an error, because it would pass for having no breaks."""
+        if not self.break_report.exists():
+            raise NotPublishedError(f"no break report has been published in {self.folder}")
+        return self.break_report.read()
+
     def stream_state(self, stream: str) -> str:
         """Where a streaming job keeps its offsets and state. They belong with the tables that they describe."""
         return f"{self.folder}/streams/{stream}"

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.jobs.desk import adopt_log
 from tieout.jobs.publishing import refresh_breaks
 from tieout.rules import Rules
 from tieout.sources.dataset import Dataset
@@ -11,33 +12,34 @@ from tieout.sources.warehouse import Warehouse
 from tieout.streaming import comparison, deadlines, desk, intake
 
 
-def _land_lines(streams: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
-    return intake.land_lines(streams.inbound_lines(), warehouse, every=every)
+def _land_lines(inputs: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
+    return intake.land_lines(inputs.as_streams().inbound_lines(), warehouse, every=every)
 
 
-def _follow_feeds(streams: Dataset, warehouse: Warehouse, rules: Rules, every: str | None) -> StreamingQuery:
+def _follow_feeds(inputs: Dataset, warehouse: Warehouse, rules: Rules, every: str | None) -> StreamingQuery:
     refresh = [refresh_breaks, comparison.refresh_half_hour_rates]
-    return comparison.follow_feeds(streams.raw_feeds(), warehouse, refresh, rules, every)
+    return comparison.follow_feeds(inputs.as_streams().raw_feeds(), warehouse, refresh, rules, every)
 
 
-def _control_totals(streams: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
-    return intake.keep_control_totals(streams.raw_feeds(), warehouse, every)
+def _control_totals(inputs: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
+    return intake.keep_control_totals(inputs.as_streams().raw_feeds(), warehouse, every)
 
 
-def _feed_gaps(streams: Dataset, warehouse: Warehouse, rules: Rules, every: str | None) -> StreamingQuery:
-    return intake.watch_feed_gaps(streams.raw_feeds(), warehouse, rules=rules, every=every)
+def _feed_gaps(inputs: Dataset, warehouse: Warehouse, rules: Rules, every: str | None) -> StreamingQuery:
+    return intake.watch_feed_gaps(inputs.as_streams().raw_feeds(), warehouse, rules=rules, every=every)
 
 
-def _counterparts(streams: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
-    return deadlines.watch_counterparts(streams.raw_feeds(), warehouse, every=every)
+def _counterparts(inputs: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
+    return deadlines.watch_counterparts(inputs.as_streams().raw_feeds(), warehouse, every=every)
 
 
-def _sla(streams: Dataset, warehouse: Warehouse, rules: Rules, every: str | None) -> StreamingQuery:
-    return deadlines.watch_sla(streams.resolution_log(), warehouse, rules=rules, every=every)
+def _sla(inputs: Dataset, warehouse: Warehouse, rules: Rules, every: str | None) -> StreamingQuery:
+    return deadlines.watch_sla(inputs.as_streams().resolution_log(), warehouse, rules=rules, every=every)
 
 
-def _actions(streams: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
-    return desk.follow_actions(streams.actions(), warehouse, every)
+def _actions(inputs: Dataset, warehouse: Warehouse, _: Rules, every: str | None) -> StreamingQuery:
+    adopt_log(warehouse, inputs.resolution_log)
+    return desk.follow_actions(inputs.as_streams().actions(), warehouse, every)
 
 
 STREAMS: dict[str, Callable[[Dataset, Warehouse, Rules, str | None], StreamingQuery]] = {
