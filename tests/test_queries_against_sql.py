@@ -21,6 +21,9 @@ SKEW_SENSITIVE = [
     "triage_list",
     "apply_break_actions",
     "load_audit",
+    "staging_proof",
+    "stale_log_entries",
+    "mismatch_patterns",
     "summary_by_run",
     "break_lifecycle",
     "price_break_context",

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from tieout.labels import MISSING_FROM_BROKER
 from tieout.models.linear import fit_probability, predicted_probability
 from tieout.operators.outcomes import is_break
-
-BOARD_LOT = 100
+from tieout.rules import BOARD_LOT
 
 _TRAITS = ["symbol", "half_hour", "size_band", "is_odd_lot", "rows_conflict"]
 

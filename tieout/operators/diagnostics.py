@@ -1,18 +1,20 @@
 """Explanations for single breaks, and disagreements that the comparison lets through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.feeds import Feeds
 from tieout.functions.clock import as_micros, micros_between
+from tieout.functions.counting import count_pairs, weight
 from tieout.operators.outcomes import is_break, price_gap
 from tieout.operators.staging import rejected_trades
 from tieout.plans.broadcasts import sized_join
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import lookup_join
 from tieout.plans.timeline import as_of_join
-from tieout.schemas import TRADE
+from tieout.rules import BOARD_LOT
+from tieout.schemas import LONG, MONEY_TOTAL, TRADE
 
 NEVER_SENT = "NEVER_SENT"
 
@@ -59,6 +61,47 @@ def attribute_disagreements(pairs: DataFrame) -> DataFrame:
     return differing.select("trade_id", *compared, time_gap.alias("time_gap_us"))
 
 
+def _slip(broker: Column, exchange: Column, step: Column) -> Column:
+    """The simplest slip that turns one whole number into a different one, where values normally move by ``step``."""
+    low, high = F.least(broker, exchange), F.greatest(broker, exchange)
+    low_text, high_text = low.cast("string"), high.cast("string")
+    return (
+        F.when(high.isin(low * 10, low * 100, low * 1000), "DECIMAL_SHIFT")
+        .when(high - low == step, "ONE_STEP")
+        .when(F.sort_array(F.split(low_text, "")) == F.sort_array(F.split(high_text, "")), "REORDERED_DIGITS")
+        .when(F.levenshtein(low_text, high_text) == 1, "ONE_DIGIT")
+        .otherwise("OTHER")
+    )
+
+
+def mismatch_patterns(ledger: DataFrame) -> DataFrame:
+    """Per differing field and kind of slip: the breaks, how often the broker's value is higher, and their exposure.
+
+    A shifted decimal point suggests a unit error in a system, one cent or one lot a rounding rule, and wrong digits a
+    person typing. A pair of the plain or merged ledger that differs in both fields counts under each.
+    """
+    mismatches = ledger.where(F.col("outcome").isin(*labels.MISMATCH_TYPES))
+    whole_numbers = {
+        "price": (F.col("broker_price") * 100, F.col("exchange_price") * 100, F.lit(1)),
+        "quantity": (F.col("broker_qty"), F.col("exchange_qty"), F.lit(BOARD_LOT)),
+    }
+    fields = [
+        F.struct(F.lit(field).alias("field"), F.array(*(number.cast(LONG) for number in numbers)).alias("numbers"))
+        for field, numbers in whole_numbers.items()
+    ]
+    broker, exchange, step = (F.col("numbers")[place] for place in range(3))
+    return (
+        mismatches.select("*", F.inline(F.array(*fields)))
+        .where(broker != exchange)
+        .groupBy("field", _slip(broker, exchange, step).alias("pattern"))
+        .agg(
+            count_pairs(ledger).alias("break_count"),
+            count_pairs(ledger, broker > exchange).alias("broker_higher"),
+            F.sum((F.col("exposure") * weight(ledger)).cast(MONEY_TOTAL)).alias("total_exposure"),
+        )
+    )
+
+
 def price_break_context(ledger: DataFrame) -> DataFrame:
     """Each price break with the last price that both sides agreed on in its symbol, and which side is nearer to it."""
     shown = ["trade_id", "symbol", "traded_at", "broker_price", "exchange_price"]

@@ -97,12 +97,17 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return untouched.unionByName(batch).select(*target.columns)
 
 
-def rejected_trades(raw: Feeds) -> DataFrame:
-    """The raw rows that can never be staged, as written, each with the first rule that it fails."""
-    reason = (
+def rejection_reason() -> Column:
+    """The first rule of staging that a raw row fails; null for a stageable one."""
+    return (
         F.when(F.col("trade_id").isNull() | F.col("symbol").isNull(), "MISSING_FIELD")
         .when(F.coalesce("quantity", F.lit(0)) <= 0, "BAD_QUANTITY")
         .when(F.coalesce("price", F.lit(0)) <= 0, "BAD_PRICE")
         .when(F.col("ingested_at").isNull(), "NO_STAMP")
     )
-    return raw.stacked().select("source", *RAW_TRADES.names, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def rejected_trades(raw: Feeds) -> DataFrame:
+    """The raw rows that can never be staged, as written, each with its ``reason``."""
+    judged = raw.stacked().select("source", *RAW_TRADES.names, rejection_reason().alias("reason"))
+    return judged.where(F.col("reason").isNotNull())

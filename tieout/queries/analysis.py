@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.publishing import backfill_summaries
-from tieout.operators import diagnostics, exposure, history, hotspots, staging, trends
+from tieout.operators import controls, diagnostics, exposure, history, hotspots, staging, trends
 from tieout.plans.lineage import checkpointed
 from tieout.queries.inputs import DEFAULT_AS_OF, compare, desk_log
 from tieout.sources.dataset import Dataset
@@ -25,6 +25,11 @@ def break_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return history.break_lifecycle(inputs.raw_feeds(), history.Schedule(inputs.scheduled_runs()))
 
 
+def break_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the number of broken trades from each run to the next, with the new, reopened and cleared ones."""
+    return controls.break_rollforward(break_lifecycle(spark, folder), Dataset(spark, folder).scheduled_runs())
+
+
 def logging_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Show for each run how many of its new breaks were logged, and how long they waited before their clock started."""
     return history.logging_delay(break_lifecycle(spark, folder), desk_log(spark, folder))
@@ -96,6 +101,11 @@ def attribute_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.attribute_disagreements(compare(spark, folder).agreeing_pairs())
 
 
+def mismatch_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the price and quantity mismatches by the kind of slip that would explain them."""
+    return diagnostics.mismatch_patterns(compare(spark, folder).merged_outcomes())
+
+
 def price_break_context(spark: SparkSession, folder: str) -> DataFrame:
     """Set each price break against the last agreed price of its symbol."""
     return diagnostics.price_break_context(compare(spark, folder).outcomes())

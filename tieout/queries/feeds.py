@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.functions.clock import moment
 from tieout.jobs import intake
-from tieout.operators import landing, loads, staging
+from tieout.operators import controls, landing, loads, staging
 from tieout.plans.parallel import for_each
 from tieout.queries.inputs import DEFAULT_AS_OF
 from tieout.schemas import INBOUND_LINES, RAW_TRADES
@@ -52,6 +52,11 @@ def inbound_violations(spark: SparkSession, folder: str) -> DataFrame:
     return landing.bad_lines(Dataset(spark, folder).inbound_lines()).drop("line_text")
 
 
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each delivered file whether it lands, which rules it breaks and what its good lines are worth."""
+    return controls.delivery_audit(Dataset(spark, folder).inbound_lines())
+
+
 def staged_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each feed in two runs, a backfill and then its newest load, and return both staged tables."""
     warehouse = Warehouse.scratch(spark)
@@ -72,6 +77,11 @@ def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:
     return staging.rejected_trades(_raw(spark, folder))
 
 
+def staging_proof(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every raw row, share and unit of value as staged, superseded or refused."""
+    return controls.staging_proof(_raw(spark, folder))
+
+
 def source_freshness(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Grade the age of each feed's newest load."""
     return loads.source_freshness(_raw(spark, folder), as_of)

@@ -5,6 +5,9 @@ from decimal import Decimal
 
 from tieout.labels import HIGH, LOW, MEDIUM
 
+# Shares are normally traded in multiples of this many.
+BOARD_LOT = 100
+
 
 @dataclass(frozen=True)
 class Rules:
