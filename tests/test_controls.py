@@ -6,6 +6,7 @@ from decimal import Decimal
 from tests.support import LOADED, delivery, feeds, line, lines_of, listed, trade
 from tieout import Comparison
 from tieout.operators import controls, diagnostics, history
+from tieout.operators.schedule import Schedule
 from tieout.plans.frames import literal_frame
 from tieout.schemas import SCHEDULED_RUNS
 
@@ -35,7 +36,7 @@ def test_every_raw_row_has_one_fate(spark):
 def test_a_break_that_comes_back_is_reopened_and_not_new(spark):
     raw = feeds(spark, [trade("a"), trade("b")], [trade("a", loaded=DAYS[1]), trade("a", "11", loaded=DAYS[3])])
     runs = literal_frame(spark, [(day,) for day in DAYS], SCHEDULED_RUNS)
-    rolled = controls.break_rollforward(history.break_lifecycle(raw, history.Schedule(runs)), runs)
+    rolled = controls.break_rollforward(history.break_lifecycle(raw, Schedule(runs)), runs)
     assert [row[1:] for row in listed(rolled)] == [(0, 2, 0, 0, 2), (2, 0, 0, 1, 1), (1, 0, 0, 0, 1), (1, 0, 1, 0, 2)]
 
 

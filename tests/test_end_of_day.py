@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import AS_OF, bag, delivery, entry, line, listed, trade, write_dataset
+from tests.support import AS_OF, bag, delivery, entry, line, lines_of, listed, trade, write_dataset
 from tieout import Dataset, Warehouse
 from tieout.jobs import intake, publishing
 from tieout.jobs.comparing import compare_staged
@@ -95,3 +95,12 @@ def test_merging_a_load_ends_like_a_full_rebuild_and_happens_once(spark, warehou
     merged = stored_files(warehouse)
     assert bag(publishing.merge_load(warehouse, inputs.inbound_lines(), AS_OF)) == changes
     assert stored_files(warehouse) == merged
+
+
+def test_a_merged_correction_revises_the_summary_without_comparing_everything(spark, warehouse, tmp_path, monkeypatch):
+    run_end_of_day(day(spark, tmp_path, [*AGREED, line("late")], AGREED), warehouse, AS_OF, until="summary")
+    monkeypatch.delattr(publishing, "compare_staged")
+    lines = lines_of(spark, delivery([line("t0", "11"), line("new")], [line("late")]))
+    publishing.merge_load(warehouse, lines, AS_OF + timedelta(hours=1))
+    assert listed(warehouse.summary.read(), "total_trades", "matched_count", "status") == [(32, 30, "CRITICAL")]
+    assert listed(warehouse.break_report.read(), "trade_id") == [("new",), ("t0",)]

@@ -53,6 +53,27 @@ def test_predicted_hours_beat_the_median(spark, data_root, scale, most):
     assert error < most * sum(abs(actual - median) for actual, _ in scored)
 
 
+def test_the_models_learn_a_planted_rule_among_odd_rows(spark, tmp_path):
+    draw = random.Random(7)
+    broker, exchange, log = [], [], []
+    for number in range(1_200):
+        at, is_shaky = draw.choice([LONG_AGO, LONG_AGO, NOON]), draw.random() < 0.4
+        booked = trade(f"t{number}", symbol="SHAKY" if is_shaky else draw.choice(["ABC", "", " abcé"]), at=at)
+        broker += [booked] * draw.choice([1, 1, 2])
+        exchange += [booked] * (draw.random() > (0.8 if is_shaky else 0.1))
+        resolved = at + timedelta(hours=draw.lognormvariate(2.5 if is_shaky else 0, 0.5))
+        kind, owner = "QTY_MISMATCH" if is_shaky else "other", draw.choice([None, "", " OPS1 "])
+        detected = draw.choice([at] * 9 + [None])
+        log.append(entry(number, status="RESOLVED", detected=detected, resolved=resolved, owner=owner, kind=kind))
+    folder = write_dataset(tmp_path, raw_broker_trades=broker, raw_exchange_trades=exchange, break_resolutions=log)
+
+    assert area_under_roc(listed(estimates.predict_break_risk(spark, folder), "is_break", "risk")) > 0.8
+    verdicts = listed(estimates.predict_sla_breach(spark, folder), "sla_status", "breach_risk")
+    assert area_under_roc([(status == "BREACHED", risk) for status, risk in verdicts]) > 0.9
+    hours = listed(estimates.predict_resolution_hours(spark, folder), "actual_hours", "predicted_hours")
+    assert statistics.median(abs(math.log(predicted / actual)) for actual, predicted in hours) < 0.45
+
+
 def predictions(spark, folder) -> list[float]:
     queries = (estimates.predict_break_risk, estimates.predict_sla_breach, estimates.predict_resolution_hours)
     return [row[-1] for query in queries for row in listed(query(spark, folder))]
@@ -100,6 +121,12 @@ def test_linkage_finds_planted_pairs_among_strangers(spark, tmp_path):
         exchange.append(orphan(price, quantity + draw.choice([0, 0, 0, 10]), symbol, side, at + draw.randrange(90)))
         planted.add((broker[-1][0], exchange[-1][0]))
 
+    # An order that is filled in parts is not one trade on each side.
+    for _ in range(60):
+        price, quantity, symbol, side, at = terms()
+        broker.append(orphan(price, quantity, symbol, side, at))
+        exchange += [orphan(price, 10, symbol, side, at + 9), orphan(price, quantity - 10, symbol, side, at)]
+
     folder = write_dataset(tmp_path, raw_broker_trades=broker, raw_exchange_trades=exchange * 2)
     found = listed(links.learned_orphan_linkage(spark, folder), "broker_trade_id", "exchange_trade_id")
     assert max(Counter(end for pair in found for end in pair).values()) == 1

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import AS_OF, LOADED, NOON, bag, entry, listed, run_sql, trade, write_table
+from tests.support import AS_OF, LOADED, NOON, bag, entry, feeds, listed, run_sql, trade, write_table
 from tieout import Comparison, Dataset
 from tieout.jobs.desk import adopt_log
+from tieout.jobs.intake import stage_history
 from tieout.jobs.publishing import refresh_breaks
 from tieout.operators import reports
 from tieout.queries.catalog import defining_sql
@@ -65,6 +66,28 @@ def test_reports_follow_feeds_that_arrive_in_any_order(spark, warehouse, awkward
     assert_holds(warehouse.half_hour_rates.read(), awkward, "stream_match_rate_windows")
 
 
+def test_the_rates_take_in_a_load_that_a_batch_job_staged_between_two_batches(spark, warehouse, tmp_path):
+    def deliver(day, trade_id):
+        for name in ("raw_broker_trades", "raw_exchange_trades"):
+            rows = [trade(trade_id, loaded=LOADED + timedelta(day))]
+            write_table(tmp_path / f"{name}.parquet" / f"{day}.parquet", name, rows)
+        streams = Dataset(spark, str(tmp_path)).as_streams()
+        follow_feeds(streams.raw_feeds(), warehouse, [refresh_half_hour_rates]).awaitTermination()
+
+    deliver(0, "a")
+    stage_history(warehouse, feeds(spark, [trade(key, loaded=LOADED + timedelta(1)) for key in "bc"]))
+    deliver(2, "b")
+    assert listed(warehouse.half_hour_rates.read(), "total_trades", "matched_count") == [(3, 2)]
+
+
+def test_gaps_are_found_when_every_row_has_a_stamp_of_its_own(spark, warehouse):
+    minutes = [*range(-3_000, -2_000, 7), -1_285, -564, -20, 10, 900]
+    raw = feeds(spark, [trade("a", loaded=AS_OF + timedelta(minutes=minute)) for minute in minutes])
+    replay_feeds(raw, lambda streams: intake.watch_feed_gaps(streams, warehouse, lambda: AS_OF), deliveries=2)
+    gaps = listed(warehouse.feed_gaps.read(), "gap_start", "gap_end")
+    assert [[(end - AS_OF) / timedelta(minutes=1) for end in gap] for gap in gaps] == [[-2_006, -1_285], [-1_285, -564]]
+
+
 def test_every_line_is_landed_or_set_aside_once(spark, warehouse, awkward, crashing):
     lines = Dataset(spark, awkward).inbound_lines()
     replay(lines, crashing(lambda stream: intake.land_lines(stream, warehouse, lambda: AS_OF), Table, "append"))

@@ -1,6 +1,7 @@
 """Restartable tables, and copies to outside stores. The notes and corrupt records are made up for the tests."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -68,14 +69,14 @@ def test_an_upsert_replaces_or_withdraws_all_rows_of_its_keys(spark, keyed):
 
     expected = [("kept", 0), ("kept", 0), ("many", 1), ("many", 1), ("new", 2)]
     assert listed(keyed.read()) == expected
-    assert listed(keyed.read(only=rows(spark, ("new", 0), ("gone", 0)).select("key"))) == [("new", 2)]
+    assert listed(keyed.read_matching(rows(spark, ("new", 0), ("gone", 0)).select("key"))) == [("new", 2)]
     keyed.compact()
     assert listed(keyed.read()) == expected
-    assert listed(keyed.read(before="one")) == first
+    assert listed(keyed.read_matching(rows(spark, *first, ("new", 0)).select("key").distinct(), "one")) == first
 
 
 def test_upserts_do_not_pile_up_for_ever(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_REVIEW", 3)
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 3)
     for value in range(3):
         keyed.upsert(rows(spark, ("a", value)))
     assert len(keyed.expired_folders()) == 3
@@ -83,7 +84,7 @@ def test_upserts_do_not_pile_up_for_ever(spark, keyed, monkeypatch):
 
 
 def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_REVIEW", 1)
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 1)
     many = spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value")
     keyed.replace(many)
     keyed.upsert(rows(spark, ("a", 1)))
@@ -102,6 +103,13 @@ def test_an_outside_copy_reads_back_unchanged_in_any_time_zone(spark, tmp_path,
         assert bag(read_source(spark, str(tmp_path / "copy"), RESOLUTION_LOG, file_format)) == bag(log)
 
 
+def test_csv_keeps_every_short_run_of_awkward_characters(spark, tmp_path):
+    alphabet = ["", "a", " ", "\t", "\r", "\n", '"', ",", "\\", "#", "\ufeff", "\u2028", "\U0001f4b1"]
+    texts = rows(spark, *(("".join(run), None) for run in product(alphabet, repeat=3)))
+    write_copy(texts.repartition(16), str(tmp_path / "copy"), "csv")
+    assert bag(read_source(spark, str(tmp_path / "copy"), SCHEMA, "csv")) == bag(texts)
+
+
 @pytest.mark.parametrize("text", ["key,value\na,one\n", "key,value\na,1,extra\n", "value,key\n1,2\n"])
 def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, text):
     (tmp_path / "rows.csv").write_text(text)

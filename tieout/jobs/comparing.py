@@ -4,13 +4,16 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
+from tieout.functions.counting import PAIRS
 from tieout.operators.matching import Comparison
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import HotKeys, find_hot_values
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.sources.tables import Table
 from tieout.sources.warehouse import Warehouse
 
 
@@ -36,14 +39,24 @@ class StagedChange:
         """The distinct ids among them that were staged before, on either side."""
         return self._earlier.select("trade_id").distinct()
 
+    @cached_property
     def before(self) -> Comparison:
         """How the trades compared ahead of the write."""
         return self._compare(Feeds.split(self._earlier))
 
+    @cached_property
     def after(self) -> Comparison:
         """How they compare with it."""
         return self._compare(Feeds(*map(union_all, zip(Feeds.split(self._earlier), self._arrived, strict=True))))
 
+    def net_tally(self) -> DataFrame:
+        """What the write adds to a tally of all trades: their new pairs, and their old ones counted negative."""
+        return self.after.tally().unionByName(self.before.tally().withColumn(PAIRS, -F.col(PAIRS)))
+
+    def is_next_for(self, counts: Table) -> bool:
+        """Whether stored ``counts`` are known to cover all earlier writes, so that the net tally completes them."""
+        return all(counts.has(staged.tag_before(self.tag)) for staged in self.warehouse.staged.values())
+
     def _compare(self, versions: Feeds) -> Comparison:
         return Comparison.of_versions(*map(self._flooding.route, versions), self.rules)
 

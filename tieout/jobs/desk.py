@@ -45,7 +45,7 @@ def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, b
         raise ValueError("a batch of actions needs a name, or a retry would apply it twice")
     table = warehouse.resolution_log
     if not table.has(batch):
-        entries = table.read(only=actions.select("trade_id").distinct())
+        entries = table.read_matching(actions.select("trade_id").distinct())
         table.upsert(log_changes.changed_entries(entries, breaks, actions, _last_break_id(warehouse)), batch)
 
 
@@ -58,7 +58,7 @@ def act(warehouse: Warehouse, action: Action, request_id: str) -> str:
     actions = literal_frame(warehouse.spark, [row], ACTIONS)
     is_acted_on = F.col("trade_id") == action.trade_id
     breaks = warehouse.published_breaks().where(is_acted_on)
-    entries = warehouse.resolution_log.read(only=actions.select("trade_id"))
+    entries = warehouse.resolution_log.read_matching(actions.select("trade_id"))
     verdict = log_changes.judge_actions(entries, breaks, actions).first().verdict
     if verdict in ACCEPTED_VERDICTS:
         apply_actions(warehouse, breaks, actions, batch)

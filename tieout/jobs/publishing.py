@@ -13,6 +13,7 @@ from tieout.jobs.intake import land_files, stage_new_loads
 from tieout.labels import SOURCES
 from tieout.operators import history, quality, reports, staging, tracker
 from tieout.operators.outcomes import LEDGER_PARTS, comparison_views, register_views
+from tieout.operators.schedule import Schedule
 from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import for_each, together
 from tieout.rules import DEFAULT_RULES, Rules
@@ -80,7 +81,7 @@ def publish_comparison(warehouse: Warehouse, as_of: datetime, rules: Rules = DEF
 
 def backfill_summaries(warehouse: Warehouse, raw: Feeds, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the summary history with one row for each of the scheduled ``runs``, as that run saw the feeds."""
-    warehouse.summary_history.replace(history.summary_by_run(raw, history.Schedule(runs), rules))
+    warehouse.summary_history.replace(history.summary_by_run(raw, Schedule(runs), rules))
 
 
 def run_checks(warehouse: Warehouse, listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES, tag: str = "") -> bool:
@@ -112,18 +113,32 @@ def refresh_breaks(change: StagedChange) -> None:
     if not report.exists():
         report.replace(reports.break_report(compare_staged(change.warehouse, change.rules).outcomes()), change.tag)
     elif not report.has(change.tag):
-        report.upsert(reports.break_report(change.after().outcomes()), change.tag, withdrawn=change.known_trades())
+        report.upsert(reports.break_report(change.after.outcomes()), change.tag, withdrawn=change.known_trades())
+
+
+def refresh_summary(change: StagedChange, as_of: datetime) -> None:
+    """Revise the published summary by a change, or count everything afresh if it may have missed an earlier one."""
+    table = change.warehouse.summary
+    if table.has(change.tag):
+        return
+    if change.is_next_for(table):
+        summary = reports.revised_summary(table.read(), change.net_tally(), as_of, change.rules)
+    else:
+        summary = reports.match_summary(compare_staged(change.warehouse, change.rules).tally(), as_of, change.rules)
+    table.replace(summary, change.tag)
 
 
 def merge_load(warehouse: Warehouse, lines: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Land and stage a delivery, bring the break report up to date with it, and return the trades that changed."""
+    """Land and stage a delivery, revise the break report and any published summary, and return the changed trades."""
     tag = run_tag(as_of)
     if not warehouse.report_changes.has(tag):
         land_files(warehouse, lines, as_of, replace=True)
         for_each(warehouse.spark, SOURCES, lambda source: stage_new_loads(warehouse, source, tag=tag))
         change = StagedChange(warehouse, tag, rules)
         refresh_breaks(change)
+        if warehouse.summary.exists():
+            refresh_summary(change, as_of)
         report = warehouse.break_report
-        changes = reports.report_changes(report.read(change.known_trades(), before=tag), report.written_by(tag))
-        warehouse.report_changes.replace(changes, tag)
+        replaced = report.read_matching(change.known_trades(), before=tag)
+        warehouse.report_changes.replace(reports.report_changes(replaced, report.written_by(tag)), tag)
     return warehouse.report_changes.written_by(tag)

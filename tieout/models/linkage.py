@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tieout import labels
 from tieout.functions.clock import as_micros
 from tieout.operators.counterparts import one_to_one
-from tieout.operators.fills import split_fill_matches
+from tieout.operators.fills import fill_subset_matching, split_fill_matches
 from tieout.operators.orphans import PAIR, by_side, mistyped_id_pairs, plain_id, single_row_orphans
 from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.graphs import greedy_matching
@@ -123,11 +123,14 @@ def link_orphans(missing: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """The likely one-to-one links between broker and exchange orphans, with what differs and how sure each is.
 
     Ids with several different rows and trades that simultaneous fills explain are not one trade on each side, and
-    take no part.
+    take no part. Nor is a trade linked to one of the fills that add up to it over time.
     """
     explained = split_fill_matches(missing).select(F.explode(F.array(*PAIR)).alias("trade_id")).distinct()
     orphans = checkpointed(single_row_orphans(missing).join(explained, "trade_id", "left_anti"))
-    compared = checkpointed(_compared_candidates(orphans))
+    candidates, fills = together(
+        missing.sparkSession, lambda: _compared_candidates(orphans), lambda: fill_subset_matching(orphans)
+    )
+    compared = checkpointed(candidates.join(fills.select(*PAIR), PAIR, "left_anti"))
 
     # The levels allow 216 patterns, whatever the number of pairs.
     counts: dict[bool, dict[Pattern, int]] = {False: {}, True: {}}

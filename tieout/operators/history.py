@@ -11,65 +11,22 @@ from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.feeds import Feeds
-from tieout.functions.clock import MICROS_PER_HOUR, MICROSECOND, micros_between, moment_sql
+from tieout.functions.clock import MICROS_PER_HOUR, MICROSECOND, micros_between
 from tieout.functions.counting import PAIRS, total
 from tieout.functions.grading import alert_level, break_priority, health
 from tieout.functions.ratios import WIDE_INTEGER, rounded_ratio
 from tieout.functions.sla import deadline
 from tieout.operators.pair_counts import count_partners
 from tieout.operators.reports import outcome_counts
+from tieout.operators.schedule import SPAN, Schedule
 from tieout.operators.staging import is_stageable
 from tieout.plans.broadcasts import sized_join
-from tieout.plans.frames import literal_frame, union_all
+from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import per_key
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import HOURS, SUMMARY_HISTORY
 
-# Forty years of weekday runs.
-MAX_RUNS = 10_000
-
-SPAN = ["first_run", "end_run"]
-
-
-class Schedule:
-    """The times of the runs, numbered from 0. They follow the calendar and not the data, so they go into the plan."""
-
-    def __init__(self, runs: DataFrame) -> None:
-        self._spark = runs.sparkSession
-        found = runs.select("run_at").limit(MAX_RUNS + 1).collect()
-        if len(found) > MAX_RUNS:
-            raise ValueError(f"a schedule holds at most {MAX_RUNS} runs; backfill a longer one in parts")
-        self._literals = [moment_sql(time) for time in sorted({row.run_at for row in found})]
-
-    def __len__(self) -> int:
-        return len(self._literals)
-
-    def first_run_from(self, time: str) -> Column:
-        """The number of the first run at or after the column ``time``; one past the last if it is later or null."""
-
-        def bisect(low: int, high: int) -> str:
-            if low == high:
-                return str(low)
-            middle = (low + high) // 2
-            return f"if({time} <= {self._literals[middle]}, {bisect(low, middle)}, {bisect(middle + 1, high)})"
-
-        return F.expr(bisect(0, len(self)))
-
-    def time_of(self, run: Column) -> Column:
-        """The time of a run; null for the number past the last."""
-        return F.get(F.expr(f"array({', '.join(self._literals)})").cast("array<timestamp_ntz>"), run)
-
-    def whole_span(self) -> DataFrame:
-        """One row whose span covers every run."""
-        return literal_frame(self._spark, [(0, len(self))], "first_run int, end_run int")
-
-    def spread(self, spans: DataFrame) -> DataFrame:
-        """Repeat each row for the ``run_at`` of every run in its span."""
-        runs = F.sequence(F.col("first_run"), F.col("end_run") - 1)
-        spread = spans.where(F.col("first_run") < F.col("end_run")).withColumn("run", F.explode(runs))
-        return spread.withColumn("run_at", self.time_of(F.col("run"))).drop("run", *SPAN)
-
 
 def _trade_states(
     raw: Feeds, schedule: Schedule, then: Callable[[DataFrame], DataFrame] = lambda states: states

@@ -1,20 +1,21 @@
 """How the feeds arrive: freshness, control totals, corrections and lag.
 
-These first reduce the rows to one per load, or one per trade and load, so their windows are bounded by the number
-of loads and not by the number of trades.
+These first reduce the rows to one per run or hour, or one per trade and load, so their windows are bounded by the
+calendar or by the number of loads and not by the number of trades.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.feeds import Feeds
-from tieout.functions.clock import as_micros, hours_between, moment
+from tieout.functions.clock import HOUR, as_micros, hours_between, moment, period_number
 from tieout.functions.counting import total
 from tieout.functions.grading import break_type, freshness
 from tieout.functions.ratios import percent
+from tieout.operators.schedule import Schedule
 from tieout.operators.staging import is_stageable, is_valid
 from tieout.plans.frames import union_all
 from tieout.plans.skew import per_key
@@ -24,9 +25,18 @@ from tieout.schemas import DATE, FRESHNESS, MONEY_TOTAL
 LOAD = ["source", "ingested_at"]
 
 
-def load_stamps(raw: Feeds) -> DataFrame:
-    """One row per load of either feed, valid or not, with its ``count`` of rows."""
-    return raw.stacked().where(F.col("ingested_at").isNotNull()).groupBy(*LOAD).count()
+def _stamped(raw: Feeds) -> DataFrame:
+    return raw.stacked().where(F.col("ingested_at").isNotNull())
+
+
+def _loads_per(raw: Feeds, period: Column) -> DataFrame:
+    ends = [F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("last_load")]
+    return _stamped(raw).groupBy("source", period.alias("period")).agg(*ends)
+
+
+def loading_hours(raw: Feeds) -> DataFrame:
+    """Per feed and clock hour in which it loaded any row, valid or not, the ``first_load`` and the ``last_load``."""
+    return _loads_per(raw, period_number(F.col("ingested_at"), HOUR))
 
 
 def _graded(newest: DataFrame, rules: Rules) -> DataFrame:
@@ -43,18 +53,22 @@ def source_freshness(raw: Feeds, as_of: datetime, rules: Rules = DEFAULT_RULES)
 def freshness_by_run(raw: Feeds, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How fresh each feed was at each run, going by the loads stamped at or before it."""
     checks = runs.select("run_at", F.explode(F.lit(list(labels.SOURCES))).alias("source"))
-    so_far = Window.partitionBy("source").orderBy(F.coalesce("ingested_at", "run_at"))
-    seen = union_all([load_stamps(raw), checks]).withColumn("newest_load", F.max("ingested_at").over(so_far))
+    between_runs = _loads_per(raw, Schedule(runs).first_run_from("ingested_at"))
+    so_far = Window.partitionBy("source").orderBy(F.coalesce("last_load", "run_at"))
+    seen = union_all([between_runs, checks]).withColumn("newest_load", F.max("last_load").over(so_far))
     return _graded(seen.where(F.col("run_at").isNotNull()), rules).select("run_at", *FRESHNESS.names)
 
 
-def feed_gaps(loads: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The silences between ``load_stamps`` that outlast the freshness limits. The last has no end yet."""
+def feed_gaps(hours: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The silences between ``loading_hours`` that outlast the freshness limits. The last has no end yet.
+
+    No limit is shorter than an hour, so the silences within one need not be looked at.
+    """
     start, end = F.col("gap_start"), F.coalesce("gap_end", moment(as_of))
-    following = F.lead("ingested_at").over(Window.partitionBy("source").orderBy("ingested_at"))
+    following = F.lead("first_load").over(Window.partitionBy("source").orderBy("first_load"))
     return (
-        loads.where(F.col("ingested_at") <= moment(as_of))
-        .select("source", F.col("ingested_at").alias("gap_start"), following.alias("gap_end"))
+        hours.where(F.col("first_load") <= moment(as_of))
+        .select("source", F.col("last_load").alias("gap_start"), following.alias("gap_end"))
         .withColumns({"gap_hours": hours_between(start, end), "status": freshness(end - start, rules)})
         .where(F.col("status") != labels.FRESH)
     )
@@ -62,7 +76,7 @@ def feed_gaps(loads: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -
 
 def load_audit(raw: Feeds) -> DataFrame:
     """Control totals of every load, and how many ids it added to staging or replaced there."""
-    rows = raw.stacked().where(F.col("ingested_at").isNotNull())
+    rows = _stamped(raw)
     is_late = F.col("traded_at").cast(DATE) < F.col("ingested_at").cast(DATE)
     totals = rows.groupBy(*LOAD).agg(
         F.count("*").alias("row_count"),

@@ -75,8 +75,19 @@ def with_match_rate(counts: DataFrame) -> DataFrame:
 
 def match_summary(outcomes: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row with the match rate and its health. It covers all of ``outcomes``; ``as_of`` only dates it."""
+    return _as_summary(outcome_counts(outcomes), as_of, rules)
+
+
+def revised_summary(summary: DataFrame, changes: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A summary with a tally of ``changes`` added to it, in which pairs that are gone count negative."""
+    counts = ["total_trades", "matched_count"]
+    parts = summary.select(*counts).unionByName(outcome_counts(changes).select(*counts))
+    return _as_summary(with_match_rate(parts.agg(*(F.sum(name).alias(name) for name in counts))), as_of, rules)
+
+
+def _as_summary(figures: DataFrame, as_of: datetime, rules: Rules) -> DataFrame:
     graded = {"summary_date": F.lit(as_of.date()), "status": health(F.col("match_rate"), rules)}
-    return outcome_counts(outcomes).withColumns(graded).select(*SUMMARY.names)
+    return figures.withColumns(graded).select(*SUMMARY.names)
 
 
 def latest_summary(summaries: DataFrame) -> DataFrame:

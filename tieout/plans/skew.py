@@ -72,6 +72,11 @@ class HotKeys:
         return Routed(rows.where(~self.is_hot.eqNullSafe(True)), rows.where(self.is_hot))
 
 
+def no_hot_keys() -> HotKeys:
+    """What to pass for a key that is known to be unique."""
+    return HotKeys(F.lit(None), {})
+
+
 def _hot_keys_by_side(key: Column, *sides: DataFrame) -> list[HotKeys]:
     """The hot keys of several frames from one job, each listed under the frame that has most of its rows."""
     spark = sides[0].sparkSession

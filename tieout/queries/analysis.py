@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.publishing import backfill_summaries
 from tieout.operators import controls, diagnostics, exposure, history, hotspots, staging, trends
+from tieout.operators.schedule import Schedule
 from tieout.plans.lineage import checkpointed
 from tieout.queries.inputs import DEFAULT_AS_OF, compare, desk_log
 from tieout.sources.dataset import Dataset
@@ -22,7 +23,7 @@ def summary_by_run(spark: SparkSession, folder: str) -> DataFrame:
 def break_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Trace in which run each break showed, was cleared and came back."""
     inputs = Dataset(spark, folder)
-    return history.break_lifecycle(inputs.raw_feeds(), history.Schedule(inputs.scheduled_runs()))
+    return history.break_lifecycle(inputs.raw_feeds(), Schedule(inputs.scheduled_runs()))
 
 
 def break_rollforward(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def logging_delay(spark: SparkSession, folder: str) -> DataFrame:
 def backlog_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the desk's open and overdue backlog at each scheduled run."""
     inputs = Dataset(spark, folder)
-    return history.backlog_by_run(inputs.resolution_log(), history.Schedule(inputs.scheduled_runs()))
+    return history.backlog_by_run(inputs.resolution_log(), Schedule(inputs.scheduled_runs()))
 
 
 def match_rate_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,8 +40,8 @@ class Rules:
             raise ValueError("price gaps must satisfy 0 <= medium_price_gap <= high_price_gap")
         if self.warning_rate > self.good_rate:
             raise ValueError("warning_rate must not exceed good_rate")
-        if self.ageing_hours > self.stale_hours:
-            raise ValueError("ageing_hours must not exceed stale_hours")
+        if not 1 <= self.ageing_hours <= self.stale_hours:
+            raise ValueError("freshness limits must satisfy 1 <= ageing_hours <= stale_hours")
 
     @property
     def sla_hours(self) -> dict[str, int]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tieout.plans.frames import literal_frame, union_all
-from tieout.plans.skew import find_hot_groups, lookup_join, totals_by_window
+from tieout.plans.skew import HotKeys, find_hot_groups, lookup_join, no_hot_keys
 from tieout.schemas import FLAG, LONG
 from tieout.sources.external import conform
 from tieout.sources.folders import glob, size_in_bytes, success_writer
@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 # After every so many upserts a table is written in full again, but only once they amount to this share of the last
 # full write. That keeps the cost of rewriting in proportion to what was upserted, however large the table is.
-UPSERTS_PER_REVIEW = 32
+COMPACTION_INTERVAL = 32
 COMPACTION_SHARE = 0.2
 
 
@@ -61,6 +61,11 @@ class NumberedFolders:
         """Whether a write with this tag has completed."""
         return bool(self._tagged(tag))
 
+    def tag_before(self, tag: str) -> str:
+        """The tag of the write just ahead of the one with this tag; empty if it has none or there is no such write."""
+        earlier = self._live(before=tag)
+        return earlier[-1].tag if earlier else ""
+
     def high_water_mark(self, column: str) -> Any:
         """The greatest stored value of a column that later writes never lower; None for an empty table."""
         writes = self._live()
@@ -98,7 +103,7 @@ class NumberedFolders:
 
     def _is_due_for_compaction(self) -> bool:
         live = self._live()
-        if sum(not write.full for write in live) % UPSERTS_PER_REVIEW:
+        if sum(not write.full for write in live) % COMPACTION_INTERVAL:
             return False
         sizes = [size_in_bytes(self.spark, write.folder) for write in live]
         settled = sizes[0] if live[0].full else 0
@@ -145,8 +150,8 @@ class Table(NumberedFolders):
 class KeyedTable(NumberedFolders):
     """A table in which an upsert replaces the rows of each ``key`` that it brings.
 
-    An upsert stores only its own rows, and the reader keeps those of the latest write of each key. A key is
-    ``unique`` if no write has it twice; then it cannot be hot either.
+    An upsert stores only its own rows, and the reader keeps those of the latest write of each key. A key is never
+    null. It is ``unique`` if no write has it twice; then it cannot be hot either.
     """
 
     key: tuple[str, ...]
@@ -176,25 +181,37 @@ class KeyedTable(NumberedFolders):
         if not all(write.full for write in self._live()):
             self.replace(self.read())
 
-    def read(self, only: DataFrame | None = None, before: str = "") -> DataFrame:
-        """The current rows; none if the table was never written.
+    def read(self) -> DataFrame:
+        """The current rows; none if the table was never written. Small upserts leave the rest of it unshuffled."""
+        writes = self._live()
+        rows = self._scan([write.folder for write in writes if write.full])
+        if pending := [write.folder for write in writes if not write.full]:
+            upserted = self._scan(pending)
+            hot = self._hot_keys(rows.unionByName(upserted))
+            untouched = lookup_join(rows, upserted.select(*self.key).distinct(), self.key, "left_anti", hot)
+            rows = untouched.unionByName(self._latest(upserted, hot))
+        return rows.select(*self.schema.names)
 
-        ``only`` holds distinct values of columns that no upsert changes, and spares the work of merging the other
-        rows. ``before`` reads the table as it was ahead of the write with that tag, as a repeated step first saw it.
+    def read_matching(self, wanted: DataFrame, before: str = "") -> DataFrame:
+        """The current rows that have one of the distinct ``wanted`` values, in columns that no upsert changes.
+
+        ``before`` reads the table as it was ahead of the write with that tag, as a repeated step first saw it.
         """
         writes = self._live(before)
         stored = self._scan([write.folder for write in writes])
-        rows = stored if only is None else lookup_join(stored, only, only.columns, "left_semi")
+        rows = lookup_join(stored, wanted, wanted.columns, "left_semi")
         if not all(write.full for write in writes):
-            latest = {"_latest": F.max("_upsert")}
-            if self.unique:
-                rows = totals_by_window(rows, self.key, latest)
-            else:
-                rows = find_hot_groups(stored, self.key).route(rows).with_totals(self.key, latest)
-            rows = rows.where("_upsert <=> _latest AND _withdrawn IS NULL")
+            rows = self._latest(rows, self._hot_keys(stored))
         return rows.select(*self.schema.names)
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought, whatever has become of them; none without such a write."""
         rows = self._scan([write.folder for write in self._tagged(tag)])
         return rows.where("_withdrawn IS NULL").select(*self.schema.names)
+
+    def _hot_keys(self, stored: DataFrame) -> HotKeys:
+        return no_hot_keys() if self.unique else find_hot_groups(stored, self.key)
+
+    def _latest(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        dated = hot.route(rows).with_totals(self.key, {"_latest": F.max("_upsert")})
+        return dated.where("_upsert <=> _latest AND _withdrawn IS NULL").drop("_latest")

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
 from tieout.functions.clock import period_start
-from tieout.functions.counting import PAIRS
 from tieout.functions.grading import needs_action
 from tieout.jobs.comparing import StagedChange, compare_staged
 from tieout.operators import reports, staging
@@ -55,13 +54,15 @@ def _half_hour_counts(tally: DataFrame) -> DataFrame:
 
 
 def refresh_half_hour_rates(change: StagedChange) -> None:
-    """Revise the match rate of each half hour of trading: take out what the changed trades counted, put in the new."""
+    """Revise the match rate of each half hour of trading: take out what the changed trades counted, put in the new.
+
+    The first batch counts everything, and so does one that follows another job's write to the staged tables.
+    """
     table = change.warehouse.half_hour_rates
     if table.has(change.tag):
         return
-    if table.exists():
-        taken_out = change.before().tally().withColumn(PAIRS, -F.col(PAIRS))
-        revisions = _half_hour_counts(change.after().tally().unionByName(taken_out))
+    if change.is_next_for(table):
+        revisions = _half_hour_counts(change.net_tally())
         parts = table.read().select(*revisions.columns).unionByName(revisions)
         counts = parts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     else:

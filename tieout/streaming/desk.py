@@ -15,7 +15,7 @@ def follow_actions(actions: DataFrame, warehouse: Warehouse, every: str | None =
     """
 
     def store(batch: DataFrame, tag: str) -> None:
-        breaks = warehouse.break_report.read(batch.select("trade_id").distinct())
+        breaks = warehouse.break_report.read_matching(batch.select("trade_id").distinct())
         apply_actions(warehouse, breaks, batch, tag)
 
     return start_stream(actions, warehouse, "actions", store, every)

@@ -62,9 +62,9 @@ def watch_feed_gaps(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the list of silences that outlast the freshness limits. The stream's state is one row per load."""
+    """Keep the list of silences that outlast the freshness limits. The state is one row per feed and hour."""
 
-    def store(all_loads: DataFrame, tag: str) -> None:
-        warehouse.feed_gaps.replace(loads.feed_gaps(checkpointed(all_loads), clock(), rules), tag)
+    def store(hours: DataFrame, tag: str) -> None:
+        warehouse.feed_gaps.replace(loads.feed_gaps(checkpointed(hours), clock(), rules), tag)
 
-    return start_stream(loads.load_stamps(raw), warehouse, "feed_gaps", store, every, "complete")
+    return start_stream(loads.loading_hours(raw), warehouse, "feed_gaps", store, every, "complete")

@@ -1,11 +1,12 @@
 """The streaming jobs by name, each wired to the input tables that it follows."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.jobs.desk import adopt_log
-from tieout.jobs.publishing import refresh_breaks
+from tieout.jobs.publishing import refresh_breaks, refresh_summary
 from tieout.rules import Rules
 from tieout.sources.dataset import Dataset
 from tieout.sources.warehouse import Warehouse
@@ -17,7 +18,7 @@ def _land_lines(inputs: Dataset, warehouse: Warehouse, _: Rules, every: str | No
 
 
 def _follow_feeds(inputs: Dataset, warehouse: Warehouse, rules: Rules, every: str | None) -> StreamingQuery:
-    refresh = [refresh_breaks, comparison.refresh_half_hour_rates]
+    refresh = [refresh_breaks, comparison.refresh_half_hour_rates, lambda new: refresh_summary(new, datetime.now())]
     return comparison.follow_feeds(inputs.as_streams().raw_feeds(), warehouse, refresh, rules, every)
 
 
