@@ -127,4 +127,6 @@ def final_plan(rows: DataFrame) -> str:
 
 def largest_partition(rows: DataFrame) -> int:
     """The most rows that one task produces."""
-    return max(bag(rows.select(F.spark_partition_id().alias("task"), F.struct("*")), "task").values())
+    # Hashing every column keeps Spark from pruning the steps that produce them.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.hash(*rows.columns)))
+    return max(task.size for task in tasks.collect())

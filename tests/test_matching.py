@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_OF, bag, feeds, final_plan, listed, trade
+from tests.support import AS_OF, bag, feeds, final_plan, largest_partition, listed, trade
 from tieout import Comparison, Dataset, Feeds, Rules
 from tieout.operators import outcomes, reports
 
@@ -61,6 +61,13 @@ def test_an_id_that_floods_both_feeds_is_counted_without_forming_its_pairs(spark
     assert (summary.total_trades, summary.matched_count) == (10**10, 10**5)
 
 
+def test_an_id_that_is_moderately_frequent_on_both_sides_is_not_paired_in_one_task(spark):
+    rows = [trade("busy", at=second) for second in range(2_000)]
+    ledger = Comparison.of_raw(feeds(spark, rows, rows)).outcomes()
+    assert ledger.count() == 4_000_000
+    assert largest_partition(ledger) < 2_000_000
+
+
 def test_symbol_side_and_time_are_not_compared_and_the_brokers_are_shown(spark):
     raw = feeds(spark, [trade("a", symbol=" abc")], [trade("a", symbol="XYZ", side="SELL", at=9), trade("A")])
     ledger = Comparison.of_raw(raw).outcomes()

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -53,6 +53,27 @@ def test_thousands_of_equal_slices_are_linked_without_listing_their_pairs(spark)
     assert listed(cases) == [("b00000", 20_000, 20_000)]
 
 
+def is_one_slip_apart(first: str, second: str) -> bool:
+    short, long = sorted((first, second), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long, strict=True)) == 1
+    return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
+
+
+@pytest.mark.usefixtures("either_route")
+def test_a_slip_is_found_at_every_place_of_ids_of_every_length(spark):
+    # Each id has characters of its own, so only its own partner can keep it among the suspects.
+    fresh = map(chr, range(0x1F300, 0x1FA00))
+    broker, exchange = [], []
+    for length, place, (dropped, added) in product(range(1, 9), range(9), [(1, ""), (1, "x"), (0, "x")]):
+        if place + dropped <= length and (length > 1 or added):
+            written = "".join(next(fresh) for _ in range(length))
+            broker.append(written)
+            exchange.append(written[:place] + added + written[place + dropped :])
+    found = orphans.mistyped_id_pairs(missing_of(spark, map(trade, broker), map(trade, exchange)))
+    assert listed(found) == sorted((b, e, 1) for b in broker for e in exchange if is_one_slip_apart(b, e))
+
+
 @settings(database=None, deadline=None, derandomize=True, max_examples=500)
 @given(st.integers(1, 30), st.lists(st.integers(1, 12), max_size=9))
 def test_the_subset_search_finds_the_fewest_parts_or_proves_that_there_are_none(target, stock):

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.counting import PAIRS
+from tieout.labels import SOURCES
 from tieout.operators.matching import Comparison
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import HotKeys, find_hot_values
+from tieout.plans.skew import HotKeys, find_hot_pairings
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.tables import Table
 from tieout.sources.warehouse import Warehouse
@@ -19,9 +20,9 @@ from tieout.sources.warehouse import Warehouse
 
 def compare_staged(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Comparison:
     """Compare the staged tables bucket by bucket. Only the loads since their last full write are shuffled."""
-    stored = [table.versions() for table in warehouse.staged.values()]
-    flooding = find_hot_values(union_all(side.loose for side in stored), "trade_id")
-    return Comparison.of_versions(*(side.routed(flooding) for side in stored), rules)
+    broker, exchange = (warehouse.staged[source].versions() for source in SOURCES)
+    flooding = find_hot_pairings(broker.loose, exchange.loose, "trade_id")
+    return Comparison.of_versions(broker.routed(flooding), exchange.routed(flooding), rules)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class StagedChange:
     @cached_property
     def after(self) -> Comparison:
         """How they compare with it."""
-        return self._compare(Feeds(*map(union_all, zip(Feeds.split(self._earlier), self._arrived, strict=True))))
+        return self._compare(self._all_versions)
 
     def net_tally(self) -> DataFrame:
         """What the write adds to a tally of all trades: their new pairs, and their old ones counted negative."""
@@ -70,6 +71,11 @@ class StagedChange:
         stored = (table.versions(before=self.tag) for table in self.warehouse.staged.values())
         return checkpointed(union_all(side.of_trades(trade_ids) for side in stored))
 
+    @cached_property
+    def _all_versions(self) -> Feeds:
+        earlier, arrived = Feeds.split(self._earlier), self._arrived
+        return Feeds(earlier.broker.unionByName(arrived.broker), earlier.exchange.unionByName(arrived.exchange))
+
     @cached_property
     def _flooding(self) -> HotKeys:
-        return find_hot_values(union_all([*self._arrived, self._earlier]), "trade_id")
+        return find_hot_pairings(*self._all_versions, "trade_id")

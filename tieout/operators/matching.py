@@ -17,7 +17,7 @@ from tieout.operators.pair_counts import count_partners
 from tieout.operators.staging import VERSION, as_versions, current_rows, is_stageable, standard_text
 from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import Routed, find_hot_values, lookup_join, pair_join
+from tieout.plans.skew import Routed, find_hot_pairings, lookup_join, pair_join
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import LONG, OUTCOMES, TRADE
 
@@ -59,13 +59,13 @@ class Comparison:
     @classmethod
     def of_staged(cls, staged: Feeds, rules: Rules = DEFAULT_RULES) -> Comparison:
         """Compare standardised rows as they are: none supersedes another."""
-        flooding = find_hot_values(union_all(staged), "trade_id")
+        flooding = find_hot_pairings(*staged, "trade_id")
         return cls.of_versions(*(flooding.route(as_versions(rows, F.lit(0))) for rows in staged), rules)
 
     @classmethod
     def of_raw(cls, raw: Feeds, rules: Rules = DEFAULT_RULES) -> Comparison:
         """Stage the whole history of two raw feeds on the way, without storing it."""
-        flooding = find_hot_values(union_all(raw), "trade_id")
+        flooding = find_hot_pairings(*raw, "trade_id")
         as_written = cls.of_versions(*(flooding.route(as_versions(rows.where(is_stageable()))) for rows in raw), rules)
         # Text is not compared, so it is cleaned last: then only in the rows and columns that a result shows.
         settled = as_written.settled.withColumns(standard_text("broker_") | standard_text("exchange_"))

@@ -125,6 +125,19 @@ def plain_id(trade_id: Column) -> Column:
     return F.translate(trade_id, "ABCDEFGHIJKLMNOPQRSTUVWXYZ -", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _sharing_a_half(ids: DataFrame) -> DataFrame:
+    """The ids whose ``plain`` form starts or ends like one of the other side's. Among random ids, those are few.
+
+    One slip leaves either half of the shorter form intact, and that form is this one or one character shorter.
+    """
+    plain = F.col("plain")
+    lengths = [whole_quotient(F.length(plain) - shorter_by, F.lit(2)).cast("int") for shorter_by in (0, 1)]
+    halves = F.array(*(F.xxhash64(part(plain, length)) for part in (F.left, F.right) for length in lengths))
+    keyed = ids.withColumn("half", F.explode(F.array_distinct(halves)))
+    sides = {"at_broker": F.max(is_brokers()), "at_exchange": F.max(~is_brokers())}
+    return with_group_totals(keyed, ["half"], sides).where("at_broker AND at_exchange").select(*ids.columns).distinct()
+
+
 def mistyped_id_pairs(missing: DataFrame) -> DataFrame:
     """Pairs of missing ids whose plain forms are equal or one insertion, deletion or replacement apart.
 
@@ -133,8 +146,9 @@ def mistyped_id_pairs(missing: DataFrame) -> DataFrame:
     """
     plain = F.col("plain")
     ids = missing.select("trade_id", "break_type", plain_id(F.col("trade_id")).alias("plain")).where(plain != "")
+    suspects = checkpointed(_sharing_a_half(checkpointed(ids.distinct())))
     # Dropping the character past the end leaves the form whole.
-    cuts = checkpointed(ids.distinct()).withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(plain))))
+    cuts = suspects.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(plain))))
     shortened = F.xxhash64(F.concat(F.left(plain, F.col("cut")), F.substr(plain, F.col("cut") + 2)))
     left, right = (
         rows.select(shortened.alias("shortened"), F.col("trade_id").alias(f"{source}_trade_id"))

@@ -10,7 +10,8 @@ Finding hot keys reads the key columns once more, so give these functions stored
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import mul
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from tieout.plans.frames import union_all
 from tieout.settings import hot_key_rows, shuffle_partitions
 
-# Bounds whatever is collected or broadcast per hot key. A key beyond it holds under 1/10,000 of the rows.
+# Bounds whatever is collected or broadcast per hot key. A key beyond it takes the ordinary route, which is just as
+# exact, with under 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 25
@@ -78,7 +80,10 @@ def no_hot_keys() -> HotKeys:
 
 
 def _hot_keys_by_side(key: Column, *sides: DataFrame) -> list[HotKeys]:
-    """The hot keys of several frames from one job, each listed under the frame that has most of its rows."""
+    """The hot keys of one frame or of a join's sides, each listed under the frame that has most of its rows.
+
+    A join's work is the product of its sides, so a key that is moderately frequent in both is hot too.
+    """
     spark = sides[0].sparkSession
     enough_hits = min(hot_key_rows(spark), _SAMPLED_ROWS_PER_HOT_KEY)
     fraction = enough_hits / hot_key_rows(spark)
@@ -86,14 +91,16 @@ def _hot_keys_by_side(key: Column, *sides: DataFrame) -> list[HotKeys]:
         rows.sample(fraction=fraction, seed=number).select(key.alias("key"), F.lit(number).alias("side"))
         for number, rows in enumerate(sides)
     )
-    frequent = sample.groupBy("key", "side").count().where(F.col("count") >= enough_hits)
+    hits_by_side = [F.count_if(F.col("side") == number) for number in range(len(sides))]
+    work = reduce(mul, (F.greatest(hits, F.lit(1.0)) for hits in hits_by_side))
+    counted = sample.groupBy("key").agg(F.array(*hits_by_side).alias("hits"), work.alias("work"))
+    heaviest = counted.where(F.col("work") >= enough_hits).orderBy(F.desc("work")).limit(MAX_HOT_KEYS)
 
     most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
     found: list[dict[object, int]] = [{} for _ in sides]
-    for value, side, hits in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
-        if not any(value in lanes for lanes in found):
-            # Lanes grow with the key, so a partner's copies stay a small fraction of the rows that they meet.
-            found[side][value] = min(1 << hits.bit_length(), most_lanes)
+    for value, hits, _ in heaviest.collect():
+        # Lanes grow with the key, so a partner's copies stay a small fraction of the rows that they meet.
+        found[hits.index(max(hits))][value] = min(1 << max(hits).bit_length(), most_lanes)
     return [HotKeys(key, lanes) for lanes in found]
 
 
@@ -107,6 +114,12 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return _hot_keys_by_side(F.xxhash64(*keys), rows)[0]
 
 
+def find_hot_pairings(left: DataFrame, right: DataFrame, column: str) -> HotKeys:
+    """The values of a non-null ``column`` that are hot in either frame or would make too many pairs between them."""
+    hot_left, hot_right = _hot_keys_by_side(F.col(column), left, right)
+    return HotKeys(F.col(column), {**hot_left.lanes, **hot_right.lanes})
+
+
 def totals_by_window(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     """Add each group's aggregates to its rows in one shuffle. Only for rows without hot keys."""
     group = Window.partitionBy(*keys)
