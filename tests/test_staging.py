@@ -1,5 +1,6 @@
 """Incremental staging and the bucketed tables that hold its result."""
 
+import os
 import re
 from datetime import timedelta
 from decimal import Decimal
@@ -8,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import LOADED, bag, feeds, final_plan, largest_partition, listed, raw_of, trade
-from tieout import Comparison, Dataset
+from tieout import Comparison, Dataset, Warehouse
 from tieout.functions.clock import moment
 from tieout.jobs import intake
 from tieout.jobs.comparing import compare_staged
@@ -50,6 +51,13 @@ def test_a_repeated_run_writes_nothing(warehouse):
     assert len(list(Path(warehouse.staged["broker"].path).iterdir())) == 1
 
 
+@pytest.mark.parametrize("spelled", [os.path.relpath, "file://{}/".format], ids=["relative", "with a scheme"])
+def test_a_warehouse_is_the_same_however_its_folder_is_spelled(spark, tmp_path, spelled):
+    folder = str(tmp_path / "it's 100% ours")
+    assert stage(Warehouse(spark, spelled(folder)), trade("A")) == [("A", 10)]
+    assert stage(Warehouse(spark, folder), trade("B", loaded=LATER)) == [("A", 10), ("B", 10)]
+
+
 def test_only_spaces_are_trimmed_and_the_id_is_untouched(spark):
     cleaned = staging.standardise(raw_of(spark, [trade(" a ", symbol=" é\t ", side=" sell")]), "broker")
     assert listed(cleaned, "trade_id", "symbol", "side", "source") == [(" a ", "É\t", "SELL", "broker")]

@@ -30,7 +30,7 @@ def is_break() -> Column:
 
 def verdict(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """The ``outcome``, ``priority`` and ``exposure`` that follow from both sides' price and quantity."""
-    price_differs, quantity_differs = price_gap() > 0, quantity_gap() > 0
+    price_differs, quantity_differs = F.expr("broker_price != exchange_price"), F.expr("broker_qty != exchange_qty")
     # Staged prices are never null, so a null price is an absent side.
     outcome = (
         F.when(F.isnull("exchange_price"), labels.MISSING_FROM_EXCHANGE)
@@ -38,8 +38,10 @@ def verdict(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
         .otherwise(break_type(price_differs, quantity_differs).otherwise(labels.MATCHED))
     )
     differs = price_differs | quantity_differs
-    priority = F.when(price_gap().isNull(), labels.HIGH).when(differs, break_priority(price_gap(), rules))
-    exposure = F.expr("abs(zeroifnull(broker_price * broker_qty) - zeroifnull(exchange_price * exchange_qty))")
+    priority = F.when(price_differs.isNull(), labels.HIGH).when(differs, break_priority(price_gap(), rules))
+    value_gap = F.expr("abs(zeroifnull(broker_price * broker_qty) - zeroifnull(exchange_price * exchange_qty))")
+    # Nearly all pairs match, and are spared the wide decimal arithmetic.
+    exposure = F.when(~differs, 0).otherwise(value_gap)
     return {"outcome": outcome, "priority": priority, "exposure": exposure.cast(MONEY)}
 
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.settings import SHARED_FOLDER
+from tieout.settings import SHARED_FOLDER, is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -12,7 +12,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tieout-")
     if context.getCheckpointDir() is None:

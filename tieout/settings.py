@@ -20,6 +20,8 @@ BROADCAST_BYTES = "spark.tieout.broadcastBytes"
 # The number of buckets that a staged table gets when it is next written in full.
 STAGED_BUCKETS = "spark.tieout.stagedBuckets"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -33,12 +35,21 @@ _SESSION_DEFAULTS = {
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and the cluster's sizing come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName("tieout").config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("tieout").config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Spark's default of 200 would scatter a laptop's tables over hundreds of tiny files.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the cluster is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

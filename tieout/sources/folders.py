@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``; none if its folder does not exist."""
     file_system, location = _locate(spark, pattern)

@@ -5,6 +5,7 @@ is read, so neither dropping old versions nor comparing the two feeds ever shuff
 that flood a feed are kept out of the buckets, where they would overload one.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,9 +24,11 @@ from tieout.plans.skew import HotKeys, Routed, find_hot_values, lookup_join
 from tieout.schemas import STAGED_VERSIONS
 from tieout.settings import staged_buckets
 from tieout.sources.external import conform
-from tieout.sources.folders import glob, success_writer
+from tieout.sources.folders import glob, qualified, success_writer
 from tieout.sources.tables import NumberedFolders
 
+logger = logging.getLogger(__name__)
+
 # A full write is partitioned by its number of buckets, which is 0 for the flooding ids.
 _BUCKETS = "buckets"
 
@@ -119,8 +122,11 @@ class StagedTable(NumberedFolders):
         if hot is not None:
             parts.append(hot.withColumn(_BUCKETS, F.lit(0)))
         writer = success_writer(union_all(parts)).partitionBy(_BUCKETS).bucketBy(count, "trade_id")
+        # The catalog would take a relative path as relative to its own folder.
+        folder = qualified(self.spark, self._next_write(True, tag).folder)
         with _catalog_name(self.spark) as name:
-            writer.saveAsTable(name, self.file_format, path=self._next_write(True, tag).folder)
+            writer.saveAsTable(name, self.file_format, path=folder)
+        logger.info("wrote %s in %d buckets", folder, count)
 
     def _scan_buckets(self, folder: str, count: int) -> DataFrame:
         with _catalog_name(self.spark) as name:

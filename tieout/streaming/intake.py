@@ -38,21 +38,31 @@ def land_lines(
     return start_stream(lines, warehouse, "land_lines", store, every)
 
 
-def keep_control_totals(raw: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep both feeds' rows and shares per symbol and hour. A row that is sent again counts once, however late."""
-    trades = staging.clean(raw, keep=staging.is_valid()).stacked().select("source", *TRADE.names).dropDuplicates()
+def _hourly_volumes(trades: DataFrame) -> DataFrame:
     sources = {source: F.col("source") == source for source in SOURCES}
-    totals = trades.groupBy("symbol", period_start(F.col("traded_at"), HOUR).alias("hour_start")).agg(
+    return trades.groupBy("symbol", period_start(F.col("traded_at"), HOUR).alias("hour_start")).agg(
         *(F.count_if(own).alias(f"{source}_rows") for source, own in sources.items()),
         *(total(F.col("quantity"), own).alias(f"{source}_qty") for source, own in sources.items()),
     )
+
+
+def keep_control_totals(raw: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep both feeds' rows and shares per symbol and hour. A row that is sent again counts once, however late."""
+    table = warehouse.control_totals
+    # A streaming dropDuplicates would send all copies of a row to one task; an aggregation merges them beforehand.
+    # The batch's time is kept with its offsets, so a repeated batch finds the same rows new.
+    trades = staging.clean(raw, keep=staging.is_valid()).stacked().withColumn("batch", F.current_timestamp())
+    distinct = trades.groupBy("source", *TRADE.names).agg((F.min("batch") == F.max("batch")).alias("is_new"))
     balanced = (F.col("broker_rows") == F.col("exchange_rows")) & (F.col("broker_qty") == F.col("exchange_qty"))
 
-    def store(changed: DataFrame, tag: str) -> None:
-        warehouse.control_totals.upsert(checkpointed(changed).withColumn("balanced", balanced), tag)
+    def store(seen: DataFrame, tag: str) -> None:
+        added = checkpointed(_hourly_volumes(seen.where("is_new")))
+        stored = table.read_matching(added.select(*table.key)).select(*added.columns)
+        sums = [F.sum(name).alias(name) for name in added.columns if name not in table.key]
+        table.upsert(stored.unionByName(added).groupBy(*table.key).agg(*sums).withColumn("balanced", balanced), tag)
 
     with state_on_disk(warehouse.spark):
-        return start_stream(totals, warehouse, "control_totals", store, every, "update")
+        return start_stream(distinct, warehouse, "control_totals", store, every, "update")
 
 
 def watch_feed_gaps(
