@@ -53,7 +53,8 @@ def test_every_kind_of_action(spark):
 def test_new_ids_follow_the_time_of_the_actions_and_the_earliest_entry_is_used(spark):
     log = log_of(spark, [entry(5, "c", detected=None), entry(9, "c"), entry(7, "c", detected=NOON + timedelta(1))])
     acted = [(1, "a", *OWN, AS_OF), (2, "b", *OWN, NOON), (3, "c", *OWN, NOON)]
-    changed = actions.changed_entries(log, breaks_of(spark, *"abc"), literal_frame(spark, acted, ACTIONS))
+    judged = actions.judge_actions(log, breaks_of(spark, *"abc"), literal_frame(spark, acted, ACTIONS))
+    changed = actions.changed_entries(judged)
     assert listed(changed, "break_id", "trade_id", "detected_at") == [(9, "c", NOON), (10, "b", NOON), (11, "a", AS_OF)]
 
 
@@ -61,8 +62,9 @@ def test_a_retry_applies_no_action_twice(spark, warehouse):
     desk.adopt_log(warehouse, lambda: log_of(spark, [entry(1, "a", note="n")]))
     for _ in range(2):
         desk.adopt_log(warehouse, lambda: log_of(spark))
-        desk.apply_actions(warehouse, breaks_of(spark, "a"), actions_of(spark, ("a", ESCALATE)), "friday")
+        desk.apply_actions(warehouse, breaks_of(spark, "a"), actions_of(spark, ("a", ESCALATE), ("b", OWN)), "friday")
     assert listed(warehouse.resolution_log.read(), "resolution_note") == [("n [ESCALATED]",)]
+    assert listed(warehouse.action_audit.read(), "verdict", "break_id") == [("NO_BREAK", None), ("UPDATED", 1)]
     with pytest.raises(ValueError, match="needs a name"):
         desk.apply_actions(warehouse, breaks_of(spark), actions_of(spark), "")
 

@@ -9,7 +9,7 @@ from tieout import Board, Dataset, Warehouse
 from tieout.board import VIEWS
 from tieout.jobs import intake, publishing
 from tieout.queries.catalog import defining_sql
-from tieout.sources.warehouse import NotPublishedError
+from tieout.sources.warehouse import OutOfOrderError
 
 DEFINED_BY = {
     "summary": "match_summary",
@@ -56,5 +56,5 @@ def test_a_selected_status_replaces_the_usual_ones_and_leaves_the_counts_alone(b
 
 
 def test_a_report_that_was_never_published_does_not_pass_for_a_clean_one(warehouse):
-    with pytest.raises(NotPublishedError):
+    with pytest.raises(OutOfOrderError, match="no break report"):
         Board(warehouse, AS_OF).breaks()

@@ -97,14 +97,15 @@ def test_one_break_is_worked_from_the_queue_to_its_resolution(inputs, stored, ca
 
     resolve = ["act", "resolve", "b", *inputs, *stored, *CLOCK, "--actor", "ops2", "--note", "resent"]
     assert [main([*resolve, "--request-id", name]) for name in ("1", "1", "2")] == [0, 0, ACTION_REFUSED]
-    assert printed(capsys).split() == ["INSERTED", "ALREADY_APPLIED", "ALREADY_RESOLVED"]
+    assert printed(capsys).split() == ["INSERTED", "INSERTED", "ALREADY_RESOLVED"]
     main(["show", "details", *stored, *CLOCK, "--trade-id", "b"])
     assert "|RESOLVED|8|ops2|resent|4.0|false|" in printed(capsys)
 
 
-def test_actions_need_a_published_report(inputs, stored):
+@pytest.mark.parametrize("command", [("apply-actions", *CLOCK), ("stream", "actions"), ("check",)])
+def test_actions_and_checks_need_a_published_report(inputs, stored, command):
     with pytest.raises(SystemExit, match="no break report"):
-        main(["apply-actions", *inputs, *stored, *CLOCK])
+        main([*command, *inputs, *stored])
 
 
 def test_every_stream_follows_its_folder(stored, warehouse, tmp_path):

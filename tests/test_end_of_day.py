@@ -12,6 +12,7 @@ from tieout.jobs import intake, publishing
 from tieout.jobs.comparing import compare_staged
 from tieout.jobs.end_of_day import STEPS, run_end_of_day
 from tieout.operators import reports
+from tieout.sources.warehouse import OutOfOrderError
 
 AGREED = [line(f"t{number}") for number in range(30)]
 
@@ -79,6 +80,15 @@ def test_a_run_that_dies_in_every_step_ends_like_one_that_does_not(spark, wareho
     assert stored_files(warehouse) == finished
 
 
+def test_the_next_run_takes_over_the_load_of_one_that_died_and_was_never_retried(spark, warehouse, tmp_path):
+    abandoned = day(spark, tmp_path / "1", [line("a")], [line("a")])
+    run_end_of_day(abandoned, warehouse, AS_OF, until="stage_broker")
+    record = run_end_of_day(day(spark, tmp_path / "2", AGREED, AGREED), warehouse, AS_OF + timedelta(days=1)).first()
+    assert (record.matched_count, record.total_breaks) == (31, 0)
+    with pytest.raises(OutOfOrderError, match="later than"):
+        run_end_of_day(abandoned, warehouse, AS_OF)
+
+
 def test_an_unknown_step_is_refused(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="unknown step"):
         run_end_of_day(Dataset(spark, str(tmp_path)), warehouse, AS_OF, until="lunch")

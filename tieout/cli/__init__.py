@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from tieout.cli.commands import Call
 from tieout.cli.options import build_parser
-from tieout.sources.warehouse import NotPublishedError
+from tieout.sources.warehouse import OutOfOrderError
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -15,5 +15,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tieout").setLevel(logging.WARNING if call.quiet else logging.INFO)
     try:
         return call.run(call) or 0
-    except NotPublishedError as error:
+    except OutOfOrderError as error:
         raise SystemExit(f"tieout: {error}") from error

@@ -13,6 +13,7 @@ from tieout.board import VIEWS, Board
 from tieout.jobs import desk, intake, maintenance, publishing
 from tieout.jobs.end_of_day import run_end_of_day
 from tieout.operators import browse, loads
+from tieout.operators.actions import ACCEPTED_VERDICTS
 from tieout.operators.outcomes import register_views
 from tieout.queries.catalog import all_queries
 from tieout.settings import open_session
@@ -139,7 +140,7 @@ def act(call: Call) -> int:
     action = desk.Action(call.trade, call.action, call.as_of, call.actor, call.note)
     verdict = desk.act(call.tables, action, call.request_id or uuid.uuid4().hex)
     print(verdict)
-    return 0 if verdict in desk.ACCEPTED_VERDICTS else ACTION_REFUSED
+    return 0 if verdict in ACCEPTED_VERDICTS else ACTION_REFUSED
 
 
 def apply_actions(call: Call) -> None:

@@ -80,7 +80,7 @@ def build_parser() -> ArgumentParser:
     command(commands.backfill_summaries, _inputs, _warehouse, _rules)
 
     land = command(commands.land, _inputs, _warehouse, _run_clock)
-    land.add_argument("--replace", action="store_true", help="drop the earlier loads from the landing tables")
+    land.add_argument("--replace", action="store_true", help="leave only this load in the landing tables")
     command(commands.freshness, _warehouse, _wall_clock, _rules, _output)
     command(commands.stage, _warehouse)
     command(commands.publish, _inputs, _warehouse, _wall_clock, _rules)

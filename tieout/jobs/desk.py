@@ -13,9 +13,6 @@ from tieout.schemas import ACTIONS
 from tieout.sources.dataset import Dataset
 from tieout.sources.warehouse import Warehouse
 
-ALREADY_APPLIED = "ALREADY_APPLIED"
-ACCEPTED_VERDICTS = (log_changes.INSERTED, log_changes.UPDATED, ALREADY_APPLIED)
-
 
 class Action(NamedTuple):
     """One thing that a member of the desk does to a break."""
@@ -40,29 +37,28 @@ def adopt_log(warehouse: Warehouse, read_log: Callable[[], DataFrame]) -> None:
 
 
 def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, batch: str) -> None:
-    """Merge a named batch of the desk's actions into the log, once. Only the rows that they touch are written."""
+    """Merge a named batch of the desk's actions into the log, once, and keep each action with its verdict.
+
+    Only the log rows that they touch are written.
+    """
     if not batch:
         raise ValueError("a batch of actions needs a name, or a retry would apply it twice")
     table = warehouse.resolution_log
     if not table.has(batch):
         entries = table.read_matching(actions.select("trade_id").distinct())
-        table.upsert(log_changes.changed_entries(entries, breaks, actions, _last_break_id(warehouse)), batch)
+        judged = log_changes.judge_actions(entries, breaks, actions, _last_break_id(warehouse))
+        # The verdicts go first: as long as the log is unchanged, a retry reaches the same ones.
+        warehouse.action_audit.append(judged, batch)
+        table.upsert(log_changes.changed_entries(judged), batch)
 
 
 def act(warehouse: Warehouse, action: Action, request_id: str) -> str:
     """Apply one action to a published break, once per ``request_id``, and return its verdict."""
     batch = f"request-{request_id}"
-    if warehouse.resolution_log.has(batch):
-        return ALREADY_APPLIED
     row = (1, action.trade_id, action.action_type, action.actor, action.note, action.acted_at)
-    actions = literal_frame(warehouse.spark, [row], ACTIONS)
-    is_acted_on = F.col("trade_id") == action.trade_id
-    breaks = warehouse.published_breaks().where(is_acted_on)
-    entries = warehouse.resolution_log.read_matching(actions.select("trade_id"))
-    verdict = log_changes.judge_actions(entries, breaks, actions).first().verdict
-    if verdict in ACCEPTED_VERDICTS:
-        apply_actions(warehouse, breaks, actions, batch)
-    return verdict
+    breaks = warehouse.published_breaks().where(F.col("trade_id") == action.trade_id)
+    apply_actions(warehouse, breaks, literal_frame(warehouse.spark, [row], ACTIONS), batch)
+    return warehouse.action_audit.written_by(batch).first().verdict
 
 
 def log_new_breaks(warehouse: Warehouse, breaks: DataFrame, as_of: datetime) -> None:

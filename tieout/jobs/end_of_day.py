@@ -19,7 +19,7 @@ from tieout.plans.parallel import for_each
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.dataset import Dataset
 from tieout.sources.tables import run_tag
-from tieout.sources.warehouse import Warehouse
+from tieout.sources.warehouse import OutOfOrderError, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -42,13 +42,16 @@ def run_end_of_day(
 
     Failed checks hold back the alert but leave the reports published. Each step looks at what is stored to see
     whether it is already done, so the same call finishes a run that died, or that ``until`` stopped after one of the
-    ``STEPS``, and does nothing to a finished one. An unfinished run has no record yet.
+    ``STEPS``, and does nothing to a finished one. An unfinished run has no record yet, and cannot be finished once a
+    later one is: it would publish old figures over new ones.
     """
     if until not in STEPS:
         raise ValueError(f"unknown step {until!r}; the steps are {', '.join(STEPS)}")
     run = _Run(inputs, warehouse, as_of, rules, run_tag(as_of))
     wanted = STEPS[: STEPS.index(until) + 1]
     if not warehouse.runs.has(run.tag):
+        if any(finished > run.tag for finished in warehouse.runs.tags()):
+            raise OutOfOrderError(f"a run later than {as_of} has already finished in {warehouse.folder}")
         for phase in PHASES:
             for_each(warehouse.spark, [step for step in phase if step in wanted], run.perform)
     return warehouse.runs.written_by(run.tag)

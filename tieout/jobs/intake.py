@@ -1,5 +1,6 @@
 """Landing deliveries and staging them."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tieout.plans.parallel import for_each
 from tieout.sources.tables import Table, run_tag
 from tieout.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def _store_load(table: Table, trades: DataFrame, as_of: datetime, replace: bool) -> None:
     store = table.replace if replace else table.append
@@ -42,15 +45,18 @@ def land_trades(warehouse: Warehouse, source: str, trades: DataFrame, as_of: dat
 
 
 def stage_new_loads(warehouse: Warehouse, source: str, raw: DataFrame | None = None, tag: str = "") -> None:
-    """Upsert the loads of ``raw``, by default the landing table, that are newer than everything staged.
+    """Upsert the loads of ``raw``, by default all that were landed, that are newer than everything staged.
 
-    Only the new rows are written. The staged table is its own bookmark, so a repeated run finds nothing new.
+    Only the new rows are written. The staged table is its own bookmark, so a repeated run finds nothing new, and a
+    load whose run died after landing it is staged by the next run, although that has replaced it in the landing table.
     """
     table = warehouse.staged[source]
     if table.has(tag):
         return
-    raw = warehouse.landing[source].read() if raw is None else raw
-    new_rows = staging.valid_trades(staging.new_since_last_load(raw, table.high_water_mark("ingested_at")))
+    raw = warehouse.landing[source].read_with_replaced() if raw is None else raw
+    newest = table.high_water_mark("ingested_at")
+    logger.info("staging the %s feed's loads since %s", source, newest or "the start")
+    new_rows = staging.valid_trades(staging.new_since_last_load(raw, newest))
     if not table.exists():
         table.replace(staging.standardise(new_rows, source), tag)
     elif tag or not new_rows.isEmpty():

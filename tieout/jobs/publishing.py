@@ -38,7 +38,7 @@ def published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         **{f"staged_{source}": rows for source, rows in zip(warehouse.staged, staged, strict=True)},
         **comparison_views(warehouse.outcomes.read()),
-        "break_report": warehouse.break_report.read(),
+        "break_report": warehouse.published_breaks(),
         "match_summary": warehouse.summary.read(),
         "sla_report": warehouse.sla_report.read(),
     }

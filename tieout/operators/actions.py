@@ -21,6 +21,7 @@ from tieout.plans.skew import lookup_join
 from tieout.schemas import RESOLUTION_LOG
 
 INSERTED, UPDATED = "INSERTED", "UPDATED"
+ACCEPTED_VERDICTS = (INSERTED, UPDATED)
 
 
 def _is(action_type: str) -> Column:
@@ -76,7 +77,11 @@ def _cases(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_id: int |
 
 
 def judge_actions(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_id: int | None = None) -> DataFrame:
-    """Each action with its ``verdict`` at its turn and, unless refused, the log ``entry`` before all the actions."""
+    """Each action with its ``verdict`` at its turn.
+
+    Unless it is refused, it also gets the log row that it changes: its ``break_id``, and as ``entry`` the whole row
+    before any of the actions. New rows are numbered from above ``last_id``, by default the log's largest id.
+    """
     verdict = (
         F.when(~F.col("action_type").isin(*labels.ACTION_TYPES), "UNKNOWN_ACTION")
         .when(F.col("can_escalate").isNull(), "NO_BREAK")
@@ -88,21 +93,20 @@ def judge_actions(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_id
     return (
         lookup_join(actions, _cases(log, breaks, actions, last_id), ["trade_id"], "left")
         .select(*actions.columns, verdict.alias("verdict"), "entry")
-        .withColumn("entry", F.when(F.col("verdict").isin(INSERTED, UPDATED), F.col("entry")))
+        .withColumn("entry", F.when(F.col("verdict").isin(*ACCEPTED_VERDICTS), F.col("entry")))
+        .withColumn("break_id", F.col("entry.break_id"))
     )
 
 
 def action_audit(log: DataFrame, breaks: DataFrame, actions: DataFrame) -> DataFrame:
     """For each action, whether it created a log row, changed one or was refused, and why."""
-    judged = judge_actions(log, breaks, actions)
-    return judged.select("action_id", "trade_id", "action_type", "verdict", "entry.break_id")
+    return judge_actions(log, breaks, actions).select("action_id", "trade_id", "action_type", "verdict", "break_id")
 
 
-def changed_entries(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_id: int | None = None) -> DataFrame:
-    """The log rows that ``actions`` create or touch, as the last action leaves them."""
+def changed_entries(judged: DataFrame) -> DataFrame:
+    """The log rows that the result of ``judge_actions`` creates or touches, as the last action leaves them."""
     effects = (
-        judge_actions(log, breaks, actions, last_id)
-        .where(F.col("entry").isNotNull())
+        judged.where(F.col("entry").isNotNull())
         .groupBy("entry")
         .agg(
             F.max(F.when(F.col("verdict") == INSERTED, F.col("action_type"))).alias("opened_by"),
@@ -117,7 +121,7 @@ def changed_entries(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_
 
 def apply_actions(log: DataFrame, breaks: DataFrame, actions: DataFrame) -> DataFrame:
     """The whole log after ``actions``."""
-    return upsert_by_key(log, checkpointed(changed_entries(log, breaks, actions)), ["break_id"])
+    return upsert_by_key(log, checkpointed(changed_entries(judge_actions(log, breaks, actions))), ["break_id"])
 
 
 def _update(entries: DataFrame, where: Column, **values: Column | str) -> DataFrame:

@@ -95,6 +95,7 @@ SUMMARY = _schema(_schema(summary_date=DATE), _MATCH_FIGURES, status=TEXT)
 SUMMARY_HISTORY = _schema(
     SCHEDULED_RUNS, _MATCH_FIGURES, status=TEXT, high_count=LONG, alert_level=TEXT, is_latest=FLAG
 )
+JUDGED_ACTIONS = _schema(ACTIONS, verdict=TEXT, break_id=LONG)
 SLA_REPORT = _schema(
     break_id=LONG,
     trade_id=TEXT,

@@ -31,7 +31,7 @@ COMPACTION_SHARE = 0.2
 
 
 def run_tag(as_of: datetime) -> str:
-    """The tag of the writes that belong to the run with this clock."""
+    """The tag of the writes that belong to the run with this clock. Such tags sort by time."""
     return f"run-{as_of:%Y%m%dT%H%M%S%f}"
 
 
@@ -61,6 +61,10 @@ class NumberedFolders:
         """Whether a write with this tag has completed."""
         return bool(self._tagged(tag))
 
+    def tags(self) -> list[str]:
+        """The tags of the completed writes, oldest first."""
+        return [write.tag for write in self._writes()]
+
     def tag_before(self, tag: str) -> str:
         """The tag of the write just ahead of the one with this tag; empty if it has none or there is no such write."""
         earlier = self._live(before=tag)
@@ -141,6 +145,10 @@ class Table(NumberedFolders):
         """The current rows; none if the table was never written."""
         return self._scan([write.folder for write in self._live()])
 
+    def read_with_replaced(self) -> DataFrame:
+        """The rows of every write that is still stored, even if a later one replaced it."""
+        return self._scan([write.folder for write in self._writes()])
+
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought; none without such a write."""
         return self._scan([write.folder for write in self._tagged(tag)])

@@ -13,8 +13,8 @@ from tieout.sources.staged import StagedTable
 from tieout.sources.tables import KeyedTable, NumberedFolders, Table
 
 
-class NotPublishedError(LookupError):
-    """A job needs a report that no run has published yet."""
+class OutOfOrderError(RuntimeError):
+    """A job was called before what it needs was published, or after a later run has overtaken it."""
 
 
 class Warehouse:
@@ -39,6 +39,7 @@ class Warehouse:
         self.daily_sketches = self._table("daily_sketches", schemas.DAILY_SKETCHES)
 
         self.resolution_log = self._keyed("resolution_log", schemas.RESOLUTION_LOG, "break_id")
+        self.action_audit = self._table("action_audit", schemas.JUDGED_ACTIONS)
         self.sla_report = self._table("sla_report", schemas.SLA_REPORT)
 
         self.check_results = self._table("check_results", schemas.CHECK_RESULTS)
@@ -71,10 +72,14 @@ class Warehouse:
         """Both staged tables."""
         return Feeds.build(lambda source: self.staged[source].read())
 
-    def published_breaks(self) -> DataFrame:
-        """The break report. One that was never published is an error, because it would pass for having no breaks."""
+    def require_report(self) -> None:
+        """Fail if the break report was never published, because reading it would pass for having no breaks."""
         if not self.break_report.exists():
-            raise NotPublishedError(f"no break report has been published in {self.folder}")
+            raise OutOfOrderError(f"no break report has been published in {self.folder}")
+
+    def published_breaks(self) -> DataFrame:
+        """The break report, which must have been published."""
+        self.require_report()
         return self.break_report.read()
 
     def stream_state(self, stream: str) -> str:

@@ -13,6 +13,7 @@ def follow_actions(actions: DataFrame, warehouse: Warehouse, every: str | None =
 
     Batches must follow each other in ``(acted_at, action_id)`` order; within a batch the order is free.
     """
+    warehouse.require_report()
 
     def store(batch: DataFrame, tag: str) -> None:
         breaks = warehouse.break_report.read_matching(batch.select("trade_id").distinct())
