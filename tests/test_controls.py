@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from tests.support import LOADED, delivery, feeds, line, lines_of, listed, trade
 from tieout import Comparison
-from tieout.operators import controls, diagnostics, history
+from tieout.operators import controls, diagnostics, history, landing
 from tieout.operators.schedule import Schedule
 from tieout.plans.frames import literal_frame
 from tieout.schemas import SCHEDULED_RUNS
@@ -21,6 +21,23 @@ def test_a_refused_file_shows_what_it_holds_back(spark):
     ]
 
 
+def test_a_refused_file_is_set_against_the_open_breaks(spark):
+    raw = feeds(spark, [trade("awaited"), trade("disputed")], [trade("disputed", "11"), trade("resent")])
+    held = [line("awaited"), line("awaited"), line("disputed"), line("resent"), line("new"), "cut,short"]
+    withheld = landing.withheld_trades(lines_of(spark, delivery([line("landed")], held)))
+    impact = controls.refused_file_impact(withheld, Comparison.of_raw(raw).break_tally())
+    assert listed(impact) == [("exchange", "trades.csv", 4, 1, 1)]
+
+
+def test_a_load_that_comes_with_the_next_is_short_and_then_swollen(spark):
+    days = [LOADED + timedelta(days=number) for number in range(8)]
+    sizes = [4, 5, 4, 3, 4, 0, 8, 6]
+    raw = feeds(spark, [trade("a", loaded=day) for day, size in zip(days, sizes, strict=True) for _ in range(size)])
+    volumes = controls.volume_by_run(raw, Schedule(literal_frame(spark, [(day,) for day in days], SCHEDULED_RUNS)))
+    graded = [status for _, status in listed(volumes.where("source = 'broker'"), "run_at", "status")]
+    assert graded == [None] * 5 + ["SHORT", "SWOLLEN", "USUAL"]
+
+
 def test_every_raw_row_has_one_fate(spark):
     sent = [trade("a", loaded=DAYS[0]), trade("a", loaded=DAYS[1]), trade("a", "0", loaded=DAYS[2])]
     proof = controls.staging_proof(feeds(spark, sent, [trade("a", loaded=DAYS[3]), trade("b", loaded=None)]))

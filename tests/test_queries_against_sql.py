@@ -24,6 +24,7 @@ SKEW_SENSITIVE = [
     "staging_proof",
     "stale_log_entries",
     "mismatch_patterns",
+    "ownership_clashes",
     "summary_by_run",
     "break_lifecycle",
     "price_break_context",
@@ -31,7 +32,15 @@ SKEW_SENSITIVE = [
     "missing_trade_explanations",
 ]
 
-ON_SAMPLE_DATA = ["end_of_day_run", "break_report", "work_queue", "apply_break_actions", "orphan_one_to_one"]
+ON_SAMPLE_DATA = [
+    "end_of_day_run",
+    "break_report",
+    "work_queue",
+    "apply_break_actions",
+    "orphan_one_to_one",
+    "volume_by_run",
+    "ownership_clashes",
+]
 
 # These must give their fixed rows even without input.
 ON_NO_DATA = ["end_of_day_run", "alert_digest", "queue_kpis", "selection_counts", "price_tolerance_what_if"]

@@ -1 +1,11 @@
-"""The reconciliation's logic, as functions from frames to frames. The clock is always passed in as ``as_of``."""
+"""The reconciliation itself, as functions from DataFrames to DataFrames. None of them knows where a table is kept.
+
+- Taking the feeds in: ``landing``, ``staging``, ``loads``.
+- Comparing them: ``matching``, with ``outcomes`` and ``pair_counts``; then ``reports``.
+- Checking: ``quality``, ``controls``.
+- The desk: ``queue``, ``browse``, ``actions``, ``tracker``.
+- Over time: ``history``, with ``schedule``; ``trends``.
+- Money and causes: ``exposure``, ``hotspots``, ``diagnostics``, ``explanations``.
+- Trades booked under different ids: ``orphans``, ``counterparts``, and ``fills`` with ``fill_search``.
+- Estimates: ``sketches``.
+"""

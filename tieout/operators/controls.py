@@ -1,16 +1,25 @@
-"""Proofs of completeness for an auditor: every delivered line, raw row and break is accounted for exactly once."""
+"""Controls of completeness: did everything arrive, and is each line, raw row and break accounted for exactly once?"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout import labels
 from tieout.feeds import Feeds
 from tieout.functions.counting import total
 from tieout.operators.landing import FILE, parse_lines
+from tieout.operators.schedule import Schedule
 from tieout.operators.staging import VERSION, as_versions, is_stageable, rejection_reason
 from tieout.plans.frames import union_all
-from tieout.plans.skew import with_group_totals
+from tieout.plans.skew import find_hot_values, lookup_join, with_group_totals
 from tieout.schemas import MONEY_TOTAL
 
+# A feed's usual volume is the median of up to so many earlier runs, once there are at least so many.
+_RECENT_RUNS = 10
+_MIN_RUNS = 5
+
+# A load is unusual if it is off the usual volume by more than this share of it.
+VOLUME_TOLERANCE = 0.5
+
 
 def delivery_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file, whether it lands, and the value of its good lines, which a refusal holds back too.
@@ -36,6 +45,53 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def refused_file_impact(withheld: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Per refused file with good lines, its trades, and how many of them the desk is already chasing.
+
+    A trade is *awaited* if it is missing from the file's feed, and *disputed* if the feeds disagree on it.
+    """
+    is_brokers = F.col("feed") == labels.BROKER
+    lacking = F.when(is_brokers, labels.MISSING_FROM_BROKER).otherwise(labels.MISSING_FROM_EXCHANGE)
+    # A trade is either missing from one side or mismatched, so any of its types tells which.
+    broken = breaks.groupBy("trade_id").agg(F.min("break_type").alias("break_type"))
+    hot = find_hot_values(withheld, "trade_id")
+    return (
+        lookup_join(withheld.select(*FILE, "trade_id").distinct(), broken, ["trade_id"], "left", hot)
+        .groupBy(*FILE)
+        .agg(
+            F.count("*").alias("withheld_trades"),
+            F.count_if(F.col("break_type") == lacking).alias("awaited_trades"),
+            F.count_if(F.col("break_type").isin(*labels.MISMATCH_TYPES)).alias("disputed_trades"),
+        )
+    )
+
+
+def volume_by_run(raw: Feeds, schedule: Schedule, tolerance: float = VOLUME_TOLERANCE) -> DataFrame:
+    """The rows that each feed brought to each run, graded SHORT, USUAL or SWOLLEN against its recent runs.
+
+    The comparison cannot see trades that both sides leave out, and one stray row keeps a feed fresh. This can.
+    """
+    loaded = (
+        raw.stacked()
+        .groupBy("source", schedule.first_run_from("ingested_at").alias("run"))
+        .count()
+        .where(F.col("run") < len(schedule))
+        .withColumn("run_at", schedule.time_of(F.col("run")))
+    )
+    every_run = schedule.spread(schedule.whole_span()).withColumn("source", F.explode(F.lit(list(labels.SOURCES))))
+    rows, usual = F.col("new_rows"), F.col("usual_rows")
+    status = (
+        F.when(rows < usual * (1 - tolerance), "SHORT")
+        .when(rows > usual * (1 + tolerance), "SWOLLEN")
+        .when(usual.isNotNull(), "USUAL")
+    )
+    # The window sees one row per run.
+    recent = Window.partitionBy("source").orderBy("run_at").rowsBetween(-_RECENT_RUNS, -1)
+    median = F.when(F.count("*").over(recent) >= _MIN_RUNS, F.floor(F.percentile(rows, 0.5).over(recent)))
+    volumes = union_all([loaded, every_run]).groupBy("run_at", "source").agg(total(F.col("count")).alias("new_rows"))
+    return volumes.withColumn("usual_rows", median).withColumn("status", status)
+
+
 def staging_proof(raw: Feeds) -> DataFrame:
     """Per feed, the rows, shares and value by their ``fate``: STAGED, SUPERSEDED, or the reason for refusing them.
 

@@ -67,6 +67,11 @@ def accepted_files(lines: DataFrame, violations: DataFrame) -> DataFrame:
     return sized_join(good_lines(lines), violations.select(*FILE).distinct(), FILE, "left_anti")
 
 
+def withheld_trades(lines: DataFrame) -> DataFrame:
+    """The trades of the good lines that do not land because their file also has a bad one."""
+    return sized_join(good_lines(lines), bad_lines(lines).select(*FILE).distinct(), FILE, "left_semi")
+
+
 def enforce_landing_rules(trades: DataFrame) -> DataFrame:
     """Type trades that come as columns rather than text. One row that breaks a rule fails the whole write."""
     typed = trades.withColumns({column.name: F.col(column.name).try_cast(column.dataType) for column in TRADE})

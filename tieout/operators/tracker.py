@@ -1,9 +1,9 @@
 """Reports on the resolution log: time limits, resolution times and workload."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -16,11 +16,15 @@ from tieout.operators.browse import filter_facets
 from tieout.operators.outcomes import is_break
 from tieout.plans.ordering import SortKey, with_rank
 from tieout.plans.skew import lookup_join
+from tieout.plans.timeline import with_session
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import HOURS, LONG, PERCENT, SLA_REPORT
 
 BEING_WORKED = (labels.OPEN, labels.IN_PROGRESS)
 
+# Claims of one break that follow each other this closely are taken for a clash rather than a handover.
+CLASH_GAP = timedelta(minutes=30)
+
 # Lifts a product of doubles that should be an exact half over the line where it rounds up.
 _ROUNDING_SLACK = 1e-9
 
@@ -118,11 +122,15 @@ def sla_compliance_by_week(log: DataFrame, as_of: datetime, rules: Rules = DEFAU
     ).drop("median_tenths")
 
 
+def _desk_member(handle: str) -> Column:
+    """The column ``handle`` without regard to case and outer spaces; empty for nobody."""
+    return F.lower(F.trim(F.coalesce(handle, F.lit(""))))
+
+
 def owner_workload(log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each member of the desk holds, has resolved and has let run late. Unowned rows share the empty name."""
-    owner = F.lower(F.trim(F.coalesce("resolved_by", F.lit(""))))
     done, late = is_resolved(), sla_status(as_of, rules) == labels.BREACHED
-    return log.groupBy(owner.alias("owner_name")).agg(
+    return log.groupBy(_desk_member("resolved_by").alias("owner_name")).agg(
         F.count_if(done).alias("resolved_count"),
         F.count_if(~done).alias("unresolved_count"),
         F.count_if(done & late).alias("resolved_late"),
@@ -131,6 +139,27 @@ def owner_workload(log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
     )
 
 
+def ownership_clashes(actions: DataFrame, gap: timedelta = CLASH_GAP) -> DataFrame:
+    """The spells in which several members claimed one trade, each claim within ``gap`` of the one before.
+
+    The log keeps only the last claim, so the others may be doing the same work without knowing it.
+    """
+    claims = actions.withColumn("claimant", _desk_member("actor"))
+    claims = claims.where((F.col("action_type") == labels.OWN) & (F.col("claimant") != ""))
+    turn = F.struct("acted_at", "action_id")
+    return (
+        with_session(claims, ["trade_id"], "acted_at", gap, "started_at")
+        .groupBy("trade_id", "started_at")
+        .agg(
+            F.max("acted_at").alias("ended_at"),
+            F.count_distinct("claimant").alias("claimants"),
+            F.min_by("claimant", turn).alias("first_claimant"),
+            F.max_by("claimant", turn).alias("last_claimant"),
+        )
+        .where(F.col("claimants") > 1)
+    )
+
+
 def stale_log_entries(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log rows that no longer agree with the feeds, each with the first ``finding`` that applies."""
     break_types = F.collect_set(F.when(is_break(), F.col("outcome")))

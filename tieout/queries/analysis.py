@@ -14,99 +14,162 @@ from tieout.sources.warehouse import Warehouse
 
 
 def summary_by_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the summary history with one row per scheduled run and return it as stored."""
+    """Backfill the summary history with one row per scheduled run and return it as stored.
+
+    The published summary is replaced every day. This rebuilds what each run would have said from the loads that it
+    saw, untouched by later corrections.
+    """
     inputs, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     backfill_summaries(warehouse, inputs.raw_feeds(), inputs.scheduled_runs())
     return warehouse.summary_history.read()
 
 
 def break_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace in which run each break showed, was cleared and came back."""
+    """Trace in which run each break showed, was cleared and came back.
+
+    One row per trade and unbroken stretch of runs with a break. It separates timing differences that clear by
+    themselves from lasting ones.
+    """
     inputs = Dataset(spark, folder)
     return history.break_lifecycle(inputs.raw_feeds(), Schedule(inputs.scheduled_runs()))
 
 
 def break_rollforward(spark: SparkSession, folder: str) -> DataFrame:
-    """Carry the number of broken trades from each run to the next, with the new, reopened and cleared ones."""
+    """Carry the number of broken trades from each run to the next, with the new, reopened and cleared ones.
+
+    One row per run. A steady total can hide a fast turnover or none at all; the movements tell the two apart.
+    """
     return controls.break_rollforward(break_lifecycle(spark, folder), Dataset(spark, folder).scheduled_runs())
 
 
 def logging_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Show for each run how many of its new breaks were logged, and how long they waited before their clock started."""
+    """Show for each run how many of its new breaks were logged, and how long they waited before their clock started.
+
+    The time limit starts only at logging, so this wait appears in no SLA figure.
+    """
     return history.logging_delay(break_lifecycle(spark, folder), desk_log(spark, folder))
 
 
 def backlog_by_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the desk's open and overdue backlog at each scheduled run."""
+    """Rebuild the desk's open and overdue backlog at each scheduled run.
+
+    One row per run and priority, to show whether the desk is keeping up. It goes by the log's times, since past
+    statuses are not kept.
+    """
     inputs = Dataset(spark, folder)
     return history.backlog_by_run(inputs.resolution_log(), Schedule(inputs.scheduled_runs()))
 
 
 def match_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the match rate by trade date."""
+    """Follow the match rate by trade date.
+
+    One row per date, with the change from the date before and a trailing week that smooths out quiet days.
+    """
     return trends.match_rate_trend(compare(spark, folder).tally())
 
 
 def break_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Find spells in which a symbol's breaks follow each other closely."""
+    """Find spells in which a symbol's breaks follow each other closely.
+
+    One row per spell of at least three trades. Such breaks usually share one cause, such as an outage, and are best
+    worked together.
+    """
     return trends.break_bursts(checkpointed(compare(spark, folder).break_tally()))
 
 
 def break_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the symbols, days, hours and trade sizes that break significantly more often than the rest."""
+    """Find the symbols, days, hours and trade sizes that break significantly more often than the rest.
+
+    One row per such segment, as a lead on where to look for a cause. Segments too small to judge are left out.
+    """
     return hotspots.break_hotspots(compare(spark, folder).tally())
 
 
 def forecast_symbol_breaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast each symbol's breaks on the next trading day from their trend."""
+    """Forecast each symbol's breaks on the next trading day from their trend.
+
+    One row per symbol, from a straight line through its daily counts, for planning the desk's next day.
+    """
     return trends.forecast_symbol_breaks(compare(spark, folder).tally())
 
 
 def break_exposure_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Total the breaks and the money at stake by symbol, type and priority, with every subtotal."""
+    """Total the breaks and the money at stake by symbol, type and priority, with every subtotal.
+
+    A column that is summed over holds ``all``. Priority ignores the size of a trade; this shows where the money is.
+    """
     return exposure.break_exposure_cube(compare(spark, folder).merged_outcomes())
 
 
 def top_breaks_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the three broken trades with the most at stake in each symbol."""
+    """Name the three broken trades with the most at stake in each symbol.
+
+    A few large trades usually carry most of the risk, and these are the ones to raise with the counterparty.
+    """
     return exposure.top_breaks_per_symbol(compare(spark, folder).merged_outcomes())
 
 
 def break_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Age the unresolved breaks by priority and days since the trade."""
+    """Age the unresolved breaks by priority and days since the trade.
+
+    One row per priority and age, with a running total from the oldest. Age counts from the trade, because settlement
+    does.
+    """
     return exposure.break_aging(compare(spark, folder).merged_outcomes(), desk_log(spark, folder), as_of)
 
 
 def price_tolerance_what_if(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the match rate if small price gaps were accepted."""
+    """Show the match rate if small price gaps were accepted.
+
+    One row per tolerance, with the money that it would wave through, to weigh a change of the rule before making it.
+    """
     return exposure.price_tolerance_what_if(compare(spark, folder).merged_outcomes())
 
 
 def net_position_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the symbols and days on which the sides' net shares or cash differ."""
+    """Find the symbols and days on which the sides' net shares or cash differ.
+
+    It ignores trade ids, so breaks that cancel out disappear, and a trade booked in the wrong direction shows up
+    although it matched.
+    """
     return exposure.net_position_differences(staging.stage(Dataset(spark, folder).raw_feeds()))
 
 
 def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Find missing broker trades that copy a matched trade under another id."""
+    """Find missing broker trades that copy a matched trade under another id.
+
+    One row per copy with the trade that it copies. The remedy is to cancel the copy, not to ask the exchange.
+    """
     return diagnostics.double_bookings(checkpointed(compare(spark, folder).tally()))
 
 
 def missing_trade_causes(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell whether each missing trade was never sent or was refused by staging."""
+    """Tell whether each missing trade was never sent or was refused by staging.
+
+    One row per missing id. The first needs a resend and the second a correction.
+    """
     return diagnostics.missing_trade_causes(compare(spark, folder).missing(), Dataset(spark, folder).raw_feeds())
 
 
 def attribute_disagreements(spark: SparkSession, folder: str) -> DataFrame:
-    """Find matched trades whose sides differ in symbol, direction or time."""
+    """Find matched trades whose sides differ in symbol, direction or time.
+
+    One row per such pair. Only price and quantity decide a match, so a BUY against a SELL raises no break.
+    """
     return diagnostics.attribute_disagreements(compare(spark, folder).agreeing_pairs())
 
 
 def mismatch_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the price and quantity mismatches by the kind of slip that would explain them."""
+    """Count the price and quantity mismatches by the kind of slip that would explain them.
+
+    One row per field and kind of slip, to tell a faulty system from a person's typing.
+    """
     return diagnostics.mismatch_patterns(compare(spark, folder).merged_outcomes())
 
 
 def price_break_context(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each price break against the last agreed price of its symbol."""
+    """Set each price break against the last agreed price of its symbol.
+
+    One row per price break. The side that is nearer to the market is the more likely to be right.
+    """
     return diagnostics.price_break_context(compare(spark, folder).outcomes())

@@ -8,7 +8,11 @@ from tieout.sources.dataset import Dataset
 
 
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """List the source rows with a null in a column that is normally filled by default."""
+    """List the source rows with a null in a column that is normally filled by default.
+
+    One row per source row and null column. A trade without a load time is never staged, and a log row without a
+    detection time never falls due.
+    """
     inputs = Dataset(spark, folder)
     feeds = {f"raw_{source}_trades": rows for source, rows in inputs.raw_feeds().items()}
     columns = {**dict.fromkeys(feeds, ("ingested_at",)), "break_resolutions": ("detected_at", "status")}
@@ -16,21 +20,33 @@ def null_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_trade_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ids that a staged feed holds more than once."""
+    """List the ids that a staged feed holds more than once.
+
+    One row per feed and id. Repeats multiply in the comparison, and ``variants`` tells plain copies from conflicts.
+    """
     return quality.duplicate_trade_ids(staging.stage(Dataset(spark, folder).raw_feeds()))
 
 
 def unaccepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    """List the staged symbols and sides that are outside the accepted lists."""
+    """List the staged symbols and sides that are outside the accepted lists.
+
+    One row per feed, column and value. Staging lets such values through, so that their trades are still compared.
+    """
     inputs = Dataset(spark, folder)
     return quality.unaccepted_values(staging.stage(inputs.raw_feeds()), inputs.listed_symbols())
 
 
 def match_rate_floor_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """List the periods whose match rate is below the floor."""
+    """List the periods whose match rate is below the floor.
+
+    A period is a trade date or ``all``. The dates are judged too because a long good history hides one bad day.
+    """
     return quality.match_rate_floor_violations(compare(spark, folder).tally())
 
 
 def duplicate_breaks(spark: SparkSession, folder: str) -> DataFrame:
-    """List the trades that the break report holds more than once."""
+    """List the trades that the break report holds more than once.
+
+    One row per trade. Such trades inflate the counts and can be worked twice.
+    """
     return quality.check_unique(compare(spark, folder).break_tally(), "trade_id").withColumnRenamed("row_count", "cnt")

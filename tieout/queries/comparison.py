@@ -34,56 +34,87 @@ MATCH_RATE_BY_SYMBOL = """
 
 
 def trade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """List every pair and lone trade with both sides, its outcome and the money at stake."""
+    """List every pair and lone trade with both sides, its outcome and the money at stake.
+
+    This is the ledger of which every report is a part or a sum. An id that is repeated gives a row for each pairing.
+    """
     return compare(spark, folder).outcomes()
 
 
 def matched_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """List the trades on whose price and quantity both sides agree."""
+    """List the trades on whose price and quantity both sides agree.
+
+    One row per agreeing pair, as the broker reports it. These need no attention.
+    """
     return outcomes.matched(compare(spark, folder).agreeing_pairs())
 
 
 def mismatched_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """List the trades that the sides report with a different price or quantity."""
+    """List the trades that the sides report with a different price or quantity.
+
+    One row per differing pair, with both sides' values. The priority follows the price gap alone.
+    """
     return outcomes.mismatched(compare(spark, folder).outcomes())
 
 
 def missing_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """List the trades that only one side reports."""
+    """List the trades that only one side reports.
+
+    One row per staged row without a counterpart. All are HIGH priority, because such a trade may fail to settle.
+    """
     return compare(spark, folder).missing()
 
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the matched, mismatched and missing trades, with the totals and the rate that follow from them."""
+    """Count the matched, mismatched and missing trades, with the totals and the rate that follow from them.
+
+    One row: the control totals that the three listings and the summary must agree with.
+    """
     return reports.outcome_counts(compare(spark, folder).tally())
 
 
 def sql_over_views(spark: SparkSession, folder: str, sql: str = MATCH_RATE_BY_SYMBOL) -> DataFrame:
-    """Answer SQL over the matched, mismatched and missing trades; by default, the match rate of each symbol."""
+    """Answer SQL over the matched, mismatched and missing trades; by default, the match rate of each symbol.
+
+    The views are ``matched_trades``, ``mismatched_trades`` and ``missing_trades``, for questions that no query
+    foresees. The feeds are compared once, however often the statement names them.
+    """
     return outcomes.sql_over_views(checkpointed(compare(spark, folder).outcomes()), sql)
 
 
 def break_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the list of all breaks and return it as stored."""
+    """Publish the list of all breaks and return it as stored.
+
+    One row per differing pair or lone row, in one layout for both. The desk works from this table.
+    """
     table = Warehouse.scratch(spark).break_report
     table.replace(reports.break_report(compare(spark, folder).outcomes()))
     return table.read()
 
 
 def match_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the share of trades that match, with its health, and return it as stored."""
+    """Publish the share of trades that match, with its health, and return it as stored.
+
+    One row over all staged history, not only the day's trades: an old break counts until it is cleared.
+    """
     table = Warehouse.scratch(spark).summary
     table.replace(reports.match_summary(compare(spark, folder).tally(), as_of))
     return table.read()
 
 
 def breaks_by_priority(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the breaks by priority."""
+    """Count the breaks by priority.
+
+    One row per priority that occurs, to size the urgent part of the day's work.
+    """
     return reports.breaks_by_priority(compare(spark, folder).break_tally())
 
 
 def breaks_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the breaks by type, with their shares."""
+    """Count the breaks by type, with their shares.
+
+    One row per type that occurs. A change in the mix points to the kind of fault upstream.
+    """
     return reports.breaks_by_type(compare(spark, folder).break_tally())
 
 
@@ -95,7 +126,11 @@ def export_break_report_csv(
     break_types: Collection[str] | None = None,
     symbols: Collection[str] | None = None,
 ) -> DataFrame:
-    """Export the selected breaks as CSV and return what reads back. A list that is None allows everything."""
+    """Export the selected breaks as CSV and return what reads back. A list that is None allows everything.
+
+    The export is for people outside the desk. Reading it back shows that it lost nothing, not even the difference
+    between null and empty text.
+    """
     facets = {"priority": priorities, "break_type": break_types, "symbol": symbols}
     selected = browse.filter_facets(reports.break_report(compare(spark, folder).outcomes()), facets)
     return read_source(spark, export_csv(selected, scratch_folder(spark, "export"), as_of), BREAK_REPORT, "csv")

@@ -33,19 +33,28 @@ def recent_breaks(
     symbols: Collection[str] | None = None,
     columns: Sequence[str] = queue.DISPLAY_COLUMNS,
 ) -> DataFrame:
-    """Rank the selected breaks newest trade first. Without ``symbols``, the listed ones are selected."""
+    """Rank the selected breaks newest trade first. Without ``symbols``, the listed ones are selected.
+
+    For seeing what is going wrong right now. Tied rows share a ``list_rank``, and unknown ``columns`` are skipped.
+    """
     allowed_symbols = Dataset(spark, folder).listed_symbols() if symbols is None else symbols
     facets = {"priority": priorities, "break_type": break_types, "symbol": allowed_symbols}
     return browse.recent_breaks(current_breaks(spark, folder), facets, columns)
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
-    """List the break types and symbols that the report can be filtered by."""
+    """List the break types and symbols that the report can be filtered by.
+
+    One row per value that occurs, in order, so that a filter offers no choice that is empty by itself.
+    """
     return browse.facet_values(compare(spark, folder).break_tally(), ["break_type", "symbol"])
 
 
 def work_queue(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Show every break with its log entries, owner and time left."""
+    """Show every break with its log entries, owner and time left.
+
+    One row per break and log row of its trade. A break that nobody has logged is UNASSIGNED and has no clock yet.
+    """
     return queue.work_queue(current_breaks(spark, folder), desk_log(spark, folder), as_of)
 
 
@@ -58,7 +67,10 @@ def queue_page(
     priorities: Collection[str] | None = None,
     symbols: Collection[str] | None = None,
 ) -> DataFrame:
-    """Serve one page of the filtered work queue, most urgent first. A list that is None allows everything."""
+    """Serve one page of the filtered work queue, most urgent first. A list that is None allows everything.
+
+    The order breaks every tie, so that paging through it shows each row once. ``row_no`` counts across the pages.
+    """
     facets = {"status": statuses, "priority": priorities, "symbol": symbols}
     selected = browse.filter_facets(work_queue(spark, folder, as_of), facets)
     return browse.page(selected, queue.urgency_order(), number).select(
@@ -68,37 +80,57 @@ def queue_page(
 
 
 def triage_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the breaks that await work by priority, then oldest trade."""
+    """Rank the breaks that await work by priority, then oldest trade.
+
+    Unlike the order of urgency, this one also ranks the breaks whose clock has not started.
+    """
     entries = queue.with_log_entries(current_breaks(spark, folder), desk_log(spark, folder))
     shown = entries.select("trade_id", "symbol", "side", "break_type", "priority", "traded_at", "status", "break_id")
     return browse.triage_order(browse.filter_facets(shown, {"status": queue.AWAITING_WORK}))
 
 
 def queue_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Count the work queue by status and past its limit."""
+    """Count the work queue by status and past its limit.
+
+    One row for the head of the queue's page. No filter applies, so that it always shows the whole workload.
+    """
     return queue.queue_kpis(_queue_tally(spark, folder, as_of))
 
 
 def selection_counts(
     spark: SparkSession, folder: str, selections: Mapping[str, Mapping[str, Collection[str]]] | None = None
 ) -> DataFrame:
-    """Count the queue rows and pages of each selection, by default the saved ones."""
+    """Count the queue rows and pages of each selection, by default the saved ones.
+
+    One row per selection, for a pager to know its length without fetching the rows.
+    """
     return browse.selection_counts(_queue_tally(spark, folder, DEFAULT_AS_OF), selections or SAVED_SELECTIONS)
 
 
 def break_detail(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Give each broken trade its leading queue row and the actions allowed on it."""
+    """Give each broken trade its leading queue row and the actions allowed on it.
+
+    One row per trade, made of the break and the log row that an action on the trade would go by.
+    """
     return queue.break_detail(compare(spark, folder).break_tally(), desk_log(spark, folder), as_of)
 
 
 def sla_verdict_conflicts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List the logged breaks that the queue and the SLA report judge differently."""
+    """List the logged breaks that the queue and the SLA report judge differently.
+
+    The queue goes by the report's priority and rounded hours, and keeps counting after a resolution. This explains to
+    the desk why a row is late in one place and not in the other.
+    """
     log = desk_log(spark, folder)
     return queue.sla_verdict_conflicts(compare_trades(spark, folder, log).break_tally(), log, as_of)
 
 
 def apply_break_actions(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Merge the day's actions into the stored log and return the log."""
+    """Merge the day's actions into the stored log and return the log.
+
+    Actions count in the order in which they happened. The first on an unlogged break opens its row, RESOLVED is
+    final, and an action that is not allowed changes nothing.
+    """
     inputs, warehouse = _with_stored_log(spark, folder)
     acted = inputs.actions()
     desk.apply_actions(warehouse, compare_trades(spark, folder, acted).break_tally(), acted, run_tag(as_of))
@@ -106,68 +138,112 @@ def apply_break_actions(spark: SparkSession, folder: str, as_of: datetime = DEFA
 
 
 def action_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for each action whether it created a log row, changed one or was refused."""
+    """Tell for each action whether it created a log row, changed one or was refused.
+
+    One row per action, judged after all earlier ones, to answer why a click had no effect.
+    """
     acted = Dataset(spark, folder).actions()
     return actions.action_audit(desk_log(spark, folder), compare_trades(spark, folder, acted).break_tally(), acted)
 
 
 def log_new_breaks(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Open an entry in the stored log for every break without one and return the log."""
+    """Open an entry in the stored log for every break without one and return the log.
+
+    A break's time limit starts only when it is logged, so without this an ignored break is never late.
+    """
     _, warehouse = _with_stored_log(spark, folder)
     desk.log_new_breaks(warehouse, compare(spark, folder).break_tally(), as_of)
     return warehouse.resolution_log.read()
 
 
 def stale_log_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """List the log rows that no longer agree with the feeds."""
+    """List the log rows that no longer agree with the feeds.
+
+    The log is kept by hand while the feeds move on. Each row has a ``finding``: the trade is unknown, resolved but
+    still broken, cleared but still open, or broken in another way now.
+    """
     log = desk_log(spark, folder)
     return tracker.stale_log_entries(log, compare_trades(spark, folder, log).tally())
 
 
 def read_resolution_log(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
-    """Copy the log to an outside store and read it from there under its declared schema."""
+    """Copy the log to an outside store and read it from there under its declared schema.
+
+    For exchanging the log with another system. Free-text notes and microseconds survive, and a record that does not
+    fit fails the read.
+    """
     location = f"{scratch_folder(spark, 'outside')}/break_resolutions"
     write_copy(desk_log(spark, folder), location, file_format)
     return read_source(spark, location, RESOLUTION_LOG, file_format)
 
 
 def sla_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish each logged break's hours open, limit and verdict, and return them as stored."""
+    """Publish each logged break's hours open, limit and verdict, and return them as stored.
+
+    One row per log row, ranked by priority and newest detection. This is the verdict that the desk is measured by.
+    """
     table = Warehouse.scratch(spark).sla_report
     table.replace(tracker.sla_report(desk_log(spark, folder), as_of))
     return table.read()
 
 
 def resolution_tracker(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rank the log rows that are still being worked, newest first."""
+    """Rank the log rows that are still being worked, newest first.
+
+    Unlike the work queue it reads only the log, so it also shows entries whose break has cleared.
+    """
     return tracker.resolution_tracker(desk_log(spark, folder), as_of)
 
 
 def tracker_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Count the log by status and give the mean hours to resolve."""
+    """Count the log by status and give the mean hours to resolve.
+
+    One row. The mean is taken over the rounded hours that the tracker shows, so that a reader can check it.
+    """
     return tracker.tracker_kpis(desk_log(spark, folder), as_of)
 
 
 def resolution_time_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the mean hours to resolve each type of break."""
+    """Give the mean hours to resolve each type of break.
+
+    One row per type with a resolved entry, to show which kind of break costs the desk the most time.
+    """
     return tracker.resolution_time_by_type(desk_log(spark, folder))
 
 
 def sla_compliance_by_week(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Report the share of limits met and the median hours to resolve, per week and priority."""
+    """Report the share of limits met and the median hours to resolve, per week and priority.
+
+    Weeks go by detection and start on Monday. Breaks that are still on track count neither way.
+    """
     return tracker.sla_compliance_by_week(desk_log(spark, folder), as_of)
 
 
 def resolution_survival(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Estimate the share of breaks that is still open after each hour, counting the unresolved ones too."""
+    """Estimate the share of breaks that is still open after each hour, counting the unresolved ones too.
+
+    One row per priority and hour in which a break was resolved. A mean over the resolved ones leaves out the slowest;
+    this curve does not.
+    """
     return tracker.resolution_survival(desk_log(spark, folder), as_of)
 
 
 def owner_workload(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Show what each member of the desk holds, has resolved and has let run late."""
+    """Show what each member of the desk holds, has resolved and has let run late.
+
+    One row per member, however the name was typed, for sharing out the work. Unowned rows have the empty name.
+    """
     return tracker.owner_workload(desk_log(spark, folder), as_of)
 
 
+def ownership_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the trades that several members of the desk claimed within half an hour of each other.
+
+    One row per trade and spell of claims. The log keeps only the last, so the others may be duplicating its work.
+    """
+    return tracker.ownership_clashes(Dataset(spark, folder).actions())
+
+
 def _queue_tally(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
     return queue.queue_tally(compare(spark, folder).break_tally(), desk_log(spark, folder), as_of)
 

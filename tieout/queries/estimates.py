@@ -20,40 +20,64 @@ DEFAULT_CUTOFF = datetime(2024, 3, 18)
 
 
 def approx_distinct_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch per feed and day, and estimate the distinct trades per day, week and month from those."""
+    """Store a sketch per feed and day, and estimate the distinct trades per day, week and month from those.
+
+    Distinct counts do not add up across days, but sketches do, so a month needs no second look at its trades.
+    """
     table = Warehouse.scratch(spark).daily_sketches
     table.replace(sketches.daily_sketches(Dataset(spark, folder).raw_feeds()))
     return sketches.distinct_trades_by_period(table.read())
 
 
 def approx_resolution_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the typical and the tail time to resolve for each priority."""
+    """Estimate the typical and the tail time to resolve for each priority.
+
+    The median, the 90th and the 99th percentile show whether a time limit can realistically be met.
+    """
     return sketches.resolution_quantiles(desk_log(spark, folder))
 
 
 def approx_trade_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the spread of trade values per feed and symbol."""
+    """Estimate the spread of trade values per feed and symbol.
+
+    The two feeds' quantiles should be close. A gap between them betrays a wrong unit without pairing any trades.
+    """
     return sketches.trade_value_quantiles(staging.stage(Dataset(spark, folder).raw_feeds()))
 
 
 def approx_missing_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Screen each feed's ids against a Bloom filter of the other's."""
+    """Screen each feed's ids against a Bloom filter of the other's.
+
+    One row per feed and id. A flagged id is certainly missing from the other feed, and a few missing ones pass. The
+    feeds need to exchange only the filters.
+    """
     return sketches.missing_screen(Dataset(spark, folder).raw_feeds())
 
 
 def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot the trade ids and symbols that flood a raw feed."""
+    """Spot the trade ids and symbols that flood a raw feed.
+
+    One row per value in more than 0.5% of a feed's rows. Such an id is a placeholder, which multiplies in the
+    comparison.
+    """
     frequent = Dataset(spark, folder).raw_feeds().map(lambda raw: sketches.frequent_keys(raw, ["trade_id", "symbol"]))
     return frequent.stacked().select("source", *frequent.broker.columns)
 
 
 def sampled_match_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the share of trades without a break from a one-in-ten sample."""
+    """Estimate the share of trades without a break from a one-in-ten sample.
+
+    One row with the estimate and its standard error, for an early reading that compares only a tenth of the trades.
+    """
     return sketches.sampled_clean_share(Dataset(spark, folder).raw_feeds())
 
 
 def predict_break_risk(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn from the broker's earlier trades, store the model and score the recent ones with the stored copy."""
+    """Learn from the broker's earlier trades, store the model and score the recent ones with the stored copy.
+
+    One row per id first traded from ``cutoff`` on. Its ``risk`` is known before the exchange reports, and
+    ``is_break`` is there to judge it by.
+    """
     examples = checkpointed(break_risk.broker_examples(compare(spark, folder).tally()))
     earlier, recent = _split_at(examples, "traded_at", cutoff)
     location = f"{scratch_folder(spark, 'models')}/break_risk"
@@ -64,21 +88,32 @@ def predict_break_risk(spark: SparkSession, folder: str, cutoff: datetime = DEFA
 def predict_sla_breach(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the earlier log rows and score the recent ones by their risk of missing the limit."""
+    """Learn from the earlier log rows and score the recent ones by their risk of missing the limit.
+
+    One row per entry detected from ``cutoff`` on. The risk uses only what is known at detection, so it can set the
+    order of work.
+    """
     earlier, recent = _split_at(tracker.with_sla_verdict(desk_log(spark, folder), as_of), "detected_at", cutoff)
     scored = resolution.score_breach_risk(resolution.train_breach_risk(earlier), recent)
     return scored.select("break_id", "sla_status", "breach_risk")
 
 
 def predict_resolution_hours(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn from the earlier resolutions and set the predicted hours of the recent ones beside the actual."""
+    """Learn from the earlier resolutions and set the predicted hours of the recent ones beside the actual.
+
+    One row per resolved entry detected from ``cutoff`` on, to show how far an estimate given to a counterparty can be
+    trusted.
+    """
     earlier, recent = _split_at(tracker.timed_resolutions(desk_log(spark, folder)), "detected_at", cutoff)
     scored = resolution.score_hours(resolution.train_hours(earlier), recent)
     return scored.select("break_id", "actual_hours", "predicted_hours")
 
 
 def resolution_note_themes(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the desk's notes into recurring root causes and count them by break type."""
+    """Group the desk's notes into recurring root causes and count them by break type.
+
+    One row per theme and break type with an example. The commonest causes are the ones worth mending at their source.
+    """
     return themes.note_themes(desk_log(spark, folder))
 
 

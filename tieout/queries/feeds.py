@@ -9,8 +9,10 @@ from tieout.feeds import Feeds
 from tieout.functions.clock import moment
 from tieout.jobs import intake
 from tieout.operators import controls, landing, loads, staging
+from tieout.operators.schedule import Schedule
+from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import for_each
-from tieout.queries.inputs import DEFAULT_AS_OF
+from tieout.queries.inputs import DEFAULT_AS_OF, compare_trades
 from tieout.schemas import INBOUND_LINES, RAW_TRADES
 from tieout.sources.dataset import Dataset
 from tieout.sources.external import read_source, write_copy
@@ -30,7 +32,11 @@ def _landed_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def land_feeds_replace(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Archive the day's deliveries as text, replace the landing tables' contents from it and return both tables."""
+    """Archive the day's deliveries as text, replace the landing tables' contents from it and return both tables.
+
+    One row per line of an accepted file, typed and stamped but not cleaned. A file with any bad line is left out
+    whole, since part of a file would show up as false breaks.
+    """
     inputs = Dataset(spark, folder)
     warehouse = _with_earlier_loads(inputs)
     archive = f"{warehouse.folder}/deliveries_{as_of:%Y%m%d}"
@@ -40,7 +46,11 @@ def land_feeds_replace(spark: SparkSession, folder: str, as_of: datetime = DEFAU
 
 
 def land_feeds_append(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Add the day's accepted files to the earlier loads and return both landing tables."""
+    """Add the day's accepted files to the earlier loads and return both landing tables.
+
+    For a site that keeps the landing tables as its record of what was received: nothing is cleaned, merged or
+    dropped.
+    """
     inputs = Dataset(spark, folder)
     warehouse = _with_earlier_loads(inputs)
     intake.land_files(warehouse, inputs.inbound_lines(), as_of)
@@ -48,17 +58,37 @@ def land_feeds_append(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 
 def inbound_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """List the delivered lines that break a rule of the landing tables."""
+    """List the delivered lines that break a rule of the landing tables.
+
+    One row per bad line with the first rule that it breaks, to send back to whoever delivered it.
+    """
     return landing.bad_lines(Dataset(spark, folder).inbound_lines()).drop("line_text")
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for each delivered file whether it lands, which rules it breaks and what its good lines are worth."""
+    """Tell for each delivered file whether it lands, which rules it breaks and what its good lines are worth.
+
+    One row per file. One bad line refuses a whole file, and the value held back says which resend matters most.
+    """
     return controls.delivery_audit(Dataset(spark, folder).inbound_lines())
 
 
+def refused_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the trades that each refused file holds back, and the open breaks among them.
+
+    One row per refused file that has good lines. It spares the desk from chasing a counterpart that has already been
+    delivered.
+    """
+    withheld = checkpointed(landing.withheld_trades(Dataset(spark, folder).inbound_lines()))
+    return controls.refused_file_impact(withheld, compare_trades(spark, folder, withheld).break_tally())
+
+
 def staged_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage each feed in two runs, a backfill and then its newest load, and return both staged tables."""
+    """Stage each feed in two runs, a backfill and then its newest load, and return both staged tables.
+
+    These are the cleaned, valid rows of each trade's newest load, from which every report is made. Repeats within a
+    load stay, for the checks to find.
+    """
     warehouse = Warehouse.scratch(spark)
     raw = dict(_raw(spark, folder).items())
 
@@ -73,43 +103,77 @@ def staged_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """List the raw rows that staging refuses, with the reason."""
+    """List the raw rows that staging refuses, with the reason.
+
+    A refused row makes its trade look missing or uncorrected, so the rows are shown as they were written.
+    """
     return staging.rejected_trades(_raw(spark, folder))
 
 
 def staging_proof(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every raw row, share and unit of value as staged, superseded or refused."""
+    """Account for every raw row, share and unit of value as staged, superseded or refused.
+
+    One row per feed and fate. They add up to the raw feed, which is an auditor's proof that nothing was lost.
+    """
     return controls.staging_proof(_raw(spark, folder))
 
 
 def source_freshness(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Grade the age of each feed's newest load."""
+    """Grade the age of each feed's newest load.
+
+    One row per feed. A feed that has stopped turns all of the other's new trades into breaks, so look here first.
+    """
     return loads.source_freshness(_raw(spark, folder), as_of)
 
 
 def freshness_by_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Grade each feed's freshness at every scheduled run."""
+    """Grade each feed's freshness at every scheduled run.
+
+    One row per run and feed, to tell whether a bad day's figures came from a late feed.
+    """
     inputs = Dataset(spark, folder)
     return loads.freshness_by_run(inputs.raw_feeds(), inputs.scheduled_runs())
 
 
+def volume_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade the number of rows that each feed brought to each run against its recent runs.
+
+    One row per run and feed. It catches a load that is cut short or sent twice, which still counts as fresh.
+    """
+    inputs = Dataset(spark, folder)
+    return controls.volume_by_run(inputs.raw_feeds(), Schedule(inputs.scheduled_runs()))
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every load's control totals and its effect on staging."""
+    """Give every load's control totals and its effect on staging.
+
+    One row per feed and load, to set against the totals that its sender reports. It tells new ids from resent ones.
+    """
     return loads.load_audit(_raw(spark, folder))
 
 
 def trade_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """List each side's successive versions of every trade."""
+    """List each side's successive versions of every trade.
+
+    One row per change of price or quantity with the span in which it held. Staging keeps only the last, and a dispute
+    needs to know who said what and when.
+    """
     return loads.trade_version_history(_raw(spark, folder))
 
 
 def correction_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Count which side corrected the trades on which the two disagreed, to show whose records need mending."""
+    """Count which side corrected the trades on which the two disagreed, to show whose records need mending.
+
+    One row per break type and course of the dispute, from each side's first and latest report of a trade.
+    """
     return loads.correction_scorecard(_raw(spark, folder))
 
 
 def counterpart_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the trades by the days between their arrivals on the two sides."""
+    """Count the trades by the days between their arrivals on the two sides.
+
+    One row per lag with the share of trades within it, to judge how long a missing trade is worth waiting for.
+    """
     return loads.counterpart_lag(_raw(spark, folder))
 
 

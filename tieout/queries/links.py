@@ -10,41 +10,67 @@ from tieout.sources.dataset import Dataset
 
 
 def orphan_pair_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair missing trades that have the same terms and nearly the same time."""
+    """Pair missing trades that have the same terms and nearly the same time.
+
+    One row per pair of ids. One trade booked under two ids makes two breaks, and the pair explains both.
+    """
     return orphans.pair_candidates(current_orphans(spark, folder))
 
 
 def orphan_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose at most one candidate for each missing trade, closest in time first."""
+    """Choose at most one candidate for each missing trade, closest in time first.
+
+    One row per chosen pair. It settles the equal slices of one order, which are all candidates for each other.
+    """
     return counterparts.one_to_one(current_orphans(spark, folder))
 
 
 def orphan_case_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Gather the missing trades that candidates link into cases."""
+    """Gather the missing trades that candidates link into cases.
+
+    One row per missing id with its case, so that trades which compete for the same counterparts go to one person.
+    """
     return orphans.case_groups(current_orphans(spark, folder))
 
 
 def mistyped_id_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair missing trades whose ids differ only in form or by one slip."""
+    """Pair missing trades whose ids differ only in form or by one slip.
+
+    One row per pair of ids. Case, spaces and hyphens do not count, and the trades' other columns are not looked at.
+    """
     return orphans.mistyped_id_pairs(current_orphans(spark, folder))
 
 
 def split_fill_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Explain missing broker trades by simultaneous exchange fills."""
+    """Explain missing broker trades by simultaneous exchange fills.
+
+    One row per fill. The broker books an order as one trade where the exchange reports each of its parts.
+    """
     return fills.split_fill_matches(current_orphans(spark, folder))
 
 
 def fill_subset_matching(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign exchange fills that are spread over time to the broker trades that they add up to."""
+    """Assign exchange fills that are spread over time to the broker trades that they add up to.
+
+    One row per exchange orphan, with its broker trade or null. A trade takes two to four fills from within a minute
+    of it, and no further trade can be filled from those left over.
+    """
     return fills.fill_subset_matching(current_orphans(spark, folder))
 
 
 def missing_trade_explanations(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every missing trade its best explanation, which leaves the desk only the unexplained ones to chase."""
+    """Give every missing trade its best explanation, which leaves the desk only the unexplained ones to chase.
+
+    One row per missing id. Where several explanations apply, the one with the strongest evidence is given.
+    """
     tally = checkpointed(compare(spark, folder).tally())
     return explanations.explain_missing(tally, Dataset(spark, folder).raw_feeds())
 
 
 def learned_orphan_linkage(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn which missing trades are one and the same although id, time, price or quantity differ."""
+    """Learn which missing trades are one and the same although id, time, price or quantity differ.
+
+    One row per link with what differs and its probability. It finds what the exact rules miss, and needs no labelled
+    links.
+    """
     return linkage.link_orphans(current_orphans(spark, folder))

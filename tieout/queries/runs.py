@@ -26,13 +26,21 @@ def _after_earlier_runs(inputs: Dataset) -> Warehouse:
 
 
 def end_of_day_run(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run the weekday job on the day's deliveries and return its headline figures."""
+    """Run the weekday job on the day's deliveries and return its headline figures.
+
+    The raw feeds stand for what earlier runs staged. The one row tells a scheduler or a supervisor how the day went;
+    its ``alert_level`` is null if a check failed, because figures from faulty data should alarm nobody.
+    """
     inputs = Dataset(spark, folder)
     return run_end_of_day(inputs, _after_earlier_runs(inputs), as_of).drop("run_at", "succeeded")
 
 
 def end_of_day_restart(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run the weekday job in three sittings, each knowing only what is stored, and return its break report."""
+    """Run the weekday job in three sittings, each knowing only what is stored, and return its break report.
+
+    It stops where a crash would hurt most: between the two staged tables and between two reports. The report equals
+    that of an unbroken run, so this doubles as a recovery drill.
+    """
     inputs = Dataset(spark, folder)
     location = _after_earlier_runs(inputs).folder
     for last_step in ("stage_broker", "break_report", "record"):
@@ -41,7 +49,11 @@ def end_of_day_restart(spark: SparkSession, folder: str, as_of: datetime = DEFAU
 
 
 def first_run_full_build(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build every table and view from nothing and count the rows and trade ids of each."""
+    """Build every table and view from nothing and count the rows and trade ids of each.
+
+    One row per relation, to sign off a first load or a full refresh. Each feed is taken as one batch, so unlike the
+    daily job this keeps superseded and unstamped rows.
+    """
     inputs = Dataset(spark, folder)
     built = publishing.full_build(Warehouse.scratch(spark), inputs.raw_feeds(), inputs.resolution_log(), as_of)
     sizes = []
@@ -52,7 +64,11 @@ def first_run_full_build(spark: SparkSession, folder: str, as_of: datetime = DEF
 
 
 def break_report_merge(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Merge the day's deliveries into the published break report and list the trades whose breaks changed."""
+    """Merge the day's deliveries into the published break report and list the trades whose breaks changed.
+
+    One row per trade that is NEW, CHANGED or CLEARED, so that the desk reads the day's news and not the whole report.
+    Only the delivered trades are compared again.
+    """
     inputs = Dataset(spark, folder)
     warehouse = _after_earlier_runs(inputs)
     warehouse.break_report.replace(reports.break_report(compare_staged(warehouse).outcomes()))
@@ -60,7 +76,11 @@ def break_report_merge(spark: SparkSession, folder: str, as_of: datetime = DEFAU
 
 
 def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run the standard checks on the staged tables, the comparison views and the reports."""
+    """Run the standard checks on the staged tables, the comparison views and the reports.
+
+    One row per check with its number of failures. All are evaluated whatever the others find, so one run shows
+    everything that needs mending.
+    """
     inputs = Dataset(spark, folder)
     warehouse = _after_earlier_runs(inputs)
     publishing.publish_comparison(warehouse, as_of)
@@ -69,7 +89,10 @@ def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 
 
 def alert_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the summary, store the day's alert for the desk and return its figures and message."""
+    """Publish the summary, store the day's alert for the desk and return its figures and message.
+
+    There is one row even on a clean day, so that silence always means that the job did not run. Nothing is sent.
+    """
     warehouse = Warehouse.scratch(spark)
     tally = checkpointed(compare(spark, folder).tally().groupBy("outcome", "priority").agg(F.sum(PAIRS).alias(PAIRS)))
     warehouse.summary.replace(reports.match_summary(tally, as_of))

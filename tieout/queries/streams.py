@@ -24,49 +24,71 @@ def _open(spark: SparkSession, folder: str) -> tuple[Dataset, Warehouse]:
 
 
 def stream_land_feeds(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Land the delivered lines as they arrive, setting bad ones aside."""
+    """Land the delivered lines as they arrive, setting bad ones aside.
+
+    One row per landed line. Lines are judged singly, because the rest of their file may still be on its way.
+    """
     inputs, warehouse = _open(spark, folder)
     replay(inputs.inbound_lines(), lambda lines: intake.land_lines(lines, warehouse, lambda: as_of))
     return warehouse.landed_feeds().stacked().select("line_id", F.col("source").alias("feed"), *TRADE.names)
 
 
 def stream_staged_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the staged tables current from the two feeds."""
+    """Keep the staged tables current from the two feeds.
+
+    The newest load of a trade wins in whatever order loads arrive, so the tables end as ``staged_trades`` does.
+    """
     inputs, warehouse = _open(spark, folder)
     replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse), "ingested_at")
     return warehouse.staged_feeds().stacked()
 
 
 def stream_break_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the break report current, withdrawing breaks that late rows or corrections clear."""
+    """Keep the break report current, withdrawing breaks that late rows or corrections clear.
+
+    The desk need not wait for the close. Each batch compares only its own trades, and the report ends as
+    ``break_report`` does.
+    """
     inputs, warehouse = _open(spark, folder)
     replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse, [refresh_breaks]), "ingested_at")
     return warehouse.break_report.read()
 
 
 def stream_match_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the match rate and the alert threshold of each half hour of trading current."""
+    """Keep the match rate and the alert threshold of each half hour of trading current.
+
+    One row per half hour with trades, to notice an outage while it lasts. Late rows revise a half hour at any age.
+    """
     inputs, warehouse = _open(spark, folder)
     replay_feeds(inputs.raw_feeds(), lambda raw: follow_feeds(raw, warehouse, [refresh_half_hour_rates]), "ingested_at")
     return warehouse.half_hour_rates.read()
 
 
 def stream_control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the two streams' volumes by symbol and hour, dropping resent rows."""
+    """Compare the two streams' volumes by symbol and hour, dropping resent rows.
+
+    One row per symbol and hour. An unbalanced one is an early warning that needs no pairing of trades.
+    """
     inputs, warehouse = _open(spark, folder)
     replay_feeds(inputs.raw_feeds(), lambda raw: intake.keep_control_totals(raw, warehouse), "ingested_at")
     return warehouse.control_totals.read()
 
 
 def stream_feed_gaps(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Detect the spells in which a feed stayed silent beyond the freshness limits."""
+    """Detect the spells in which a feed stayed silent beyond the freshness limits.
+
+    One row per silence, nights and weekends included. The one that is still going on has no end.
+    """
     inputs, warehouse = _open(spark, folder)
     replay_feeds(inputs.raw_feeds(), lambda raw: intake.watch_feed_gaps(raw, warehouse, lambda: as_of), "ingested_at")
     return warehouse.feed_gaps.read()
 
 
 def stream_overdue_counterparts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Raise a notice for each trade whose counterpart has not arrived within four hours."""
+    """Raise a notice for each trade whose counterpart has not arrived within four hours.
+
+    One row per trade. A counterpart that comes later is added to the notice, which stays as a record of the delay.
+    """
     inputs, warehouse = _open(spark, folder)
     arrived = inputs.raw_feeds().map(lambda raw: raw.where(F.col("ingested_at") <= moment(as_of)))
     replay_feeds(arrived, lambda raw: deadlines.watch_counterparts(raw, warehouse), "ingested_at")
@@ -75,14 +97,21 @@ def stream_overdue_counterparts(spark: SparkSession, folder: str, as_of: datetim
 
 
 def stream_sla_breaches(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Raise one notice for each logged break that runs past its limit."""
+    """Raise one notice for each logged break that runs past its limit.
+
+    One row per entry with its deadline and whether it is still open, so that a supervisor hears of it only once.
+    """
     inputs, warehouse = _open(spark, folder)
     replay(inputs.resolution_log(), lambda log: deadlines.watch_sla(log, warehouse, lambda: as_of))
     return warehouse.sla_notices.read()
 
 
 def stream_break_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the desk's actions to the stored log as they arrive."""
+    """Apply the desk's actions to the stored log as they arrive.
+
+    Each batch sees the effects of the earlier ones, so the log ends as ``apply_break_actions`` leaves it, new ids
+    included.
+    """
     inputs, warehouse = _open(spark, folder)
     warehouse.break_report.replace(reports.break_report(compare(spark, folder).outcomes()))
     adopt_log(warehouse, inputs.resolution_log)
