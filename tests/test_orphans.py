@@ -89,7 +89,8 @@ def can_fill(order, group) -> bool:
     return is_near and 2 <= len(group) <= 4 and sum(fill[3] for fill in group) == order[3]
 
 
-def test_fill_groups_are_valid_maximal_and_independent_of_row_order(spark):
+@pytest.mark.parametrize("block_lots", [fills.BLOCK_LOTS, 5], ids=["whole", "dealt out"])
+def test_fill_groups_are_valid_maximal_and_independent_of_row_order(spark, block_lots):
     draw = random.Random(6)
 
     def draw_trades(prefix, count, quantities):
@@ -99,7 +100,7 @@ def test_fill_groups_are_valid_maximal_and_independent_of_row_order(spark):
     orders, parts = draw_trades("b", 90, [2, 5, 8, 13, 2**31 - 1]), draw_trades("e", 160, [1, 2, 3, 7, 2**31 - 1])
     # An id with two different rows takes no part, and a plain copy changes nothing.
     exchange = [*parts, parts[0], trade("twofold", "5", 1), trade("twofold", "5", 2)]
-    result = listed(fills.fill_subset_matching(missing_of(spark, orders, exchange)))
+    result = listed(fills.fill_subset_matching(missing_of(spark, orders, exchange), block_lots=block_lots))
     assert [row[:2] for row in result] == sorted((part[0], part[3]) for part in parts)
 
     by_id = {row[0]: row for row in orders + parts}
@@ -113,7 +114,8 @@ def test_fill_groups_are_valid_maximal_and_independent_of_row_order(spark):
         near = [fill for fill in spare if fill[4] == order[4] and abs(fill[5] - order[5]) <= orphans.WINDOW]
         assert not any(can_fill(order, group) for size in (2, 3, 4) for group in combinations(near, size))
 
-    assert listed(fills.fill_subset_matching(missing_of(spark, orders[::-1], exchange[::-1]).repartition(5))) == result
+    reordered = missing_of(spark, orders[::-1], exchange[::-1]).repartition(5)
+    assert listed(fills.fill_subset_matching(reordered, block_lots=block_lots)) == result
 
 
 def test_thousands_of_equal_fills_are_shared_out(spark):

@@ -1,8 +1,11 @@
 """The subset search that ``fills`` runs inside its tasks, on the lots of one instrument over a few minutes."""
 
+from bisect import bisect_right
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
 MAX_FILLS = 4
 
@@ -10,6 +13,16 @@ MAX_FILLS = 4
 _PIECE = 10_000
 
 
+class Allocation(NamedTuple):
+    """``length`` consecutive fills of one lot go to as many consecutive orders of another, one each."""
+
+    fill_lot: int
+    first_fill: int
+    order_lot: int
+    first_order: int
+    length: int
+
+
 @dataclass
 class _Lot:
     """Interchangeable trades, numbered from ``first``; those from ``next`` up to ``end`` are still free."""
@@ -21,24 +34,32 @@ class _Lot:
     end: int
 
 
+def _ways_to_add_up(target: int, values: list[int]) -> Iterator[tuple[int, ...]]:
+    """Two, then three, then four of the sorted ``values``, repeats allowed, whose sum is ``target``."""
+    known = set(values)
+
+    def pairs(total: int) -> list[tuple[int, int]]:
+        return [(low, total - low) for low in values[: bisect_right(values, total // 2)] if total - low in known]
+
+    yield from pairs(target)
+    for least in values[: bisect_right(values, target // 3)]:
+        yield from ((least, *pair) for pair in pairs(target - least))
+    # Meeting in the middle keeps the search for four quadratic too.
+    sums = {low + high for low, high in combinations_with_replacement(values, 2) if low + high < target}
+    for half in sorted(total for total in sums if 2 * total <= target and target - total in sums):
+        yield from (low + high for low, high in product(pairs(half), pairs(target - half)))
+
+
 def find_parts(target: int, stock: Mapping[int, int]) -> tuple[int, ...]:
-    """Two to four quantities in ``stock`` that add up to ``target``, as few as possible; empty if there are none.
+    """Two to four quantities that add up to ``target``, as few as possible; empty if there are none.
 
-    ``stock`` says how many of each quantity there are. Meeting in the middle keeps the search quadratic.
+    ``stock`` says how many of each quantity there are.
     """
-    values = [value for value in sorted(stock) if value < target for _ in range(min(stock[value], MAX_FILLS))]
-    if sum(values[-MAX_FILLS:]) < target:
+    values = sorted(value for value in stock if value < target)
+    if not values or MAX_FILLS * values[-1] < target:
         return ()
-    for low_size, high_size in ((1, 1), (1, 2), (2, 2)):
-        lows: dict[int, tuple[int, ...]] = {}
-        for place, value in enumerate(values):
-            highs = [(value,)] if high_size == 1 else [(value, other) for other in sorted(set(values[place + 1 :]))]
-            for high in highs:
-                if low := lows.get(target - sum(high)):
-                    return low + high
-            for low in [(value,)] if low_size == 1 else [(other, value) for other in sorted(set(values[:place]))]:
-                lows.setdefault(sum(low), low)
-    return ()
+    ways = _ways_to_add_up(target, values)
+    return next((parts for parts in ways if all(parts.count(part) <= stock[part] for part in parts)), ())
 
 
 class _Shelf:
@@ -48,8 +69,18 @@ class _Shelf:
         self.stock: Counter[int] = Counter()
         self._by_quantity: dict[int, deque[_Lot]] = {}
         self._by_time: deque[_Lot] = deque()
+        self._unfillable: set[int] = set()
+
+    def parts_of(self, quantity: int) -> tuple[int, ...]:
+        """``find_parts`` in this stock. A search that failed is not repeated until the stock offers something new."""
+        parts = () if quantity in self._unfillable else find_parts(quantity, self.stock)
+        if not parts:
+            self._unfillable.add(quantity)
+        return parts
 
     def add(self, lot: _Lot) -> None:
+        if self.stock[lot.quantity] < MAX_FILLS:
+            self._unfillable.clear()
         self.stock[lot.quantity] += lot.end - lot.next
         self._by_quantity.setdefault(lot.quantity, deque()).append(lot)
         self._by_time.append(lot)
@@ -59,13 +90,13 @@ class _Shelf:
             lot = self._by_time.popleft()
             self._use(lot, lot.end - lot.next)
 
-    def take(self, quantity: int, first_order: int, orders: int) -> Iterator[tuple[int, int, int, int]]:
-        """Give one fill of ``quantity`` to each of so many consecutive orders."""
-        lots, order = self._by_quantity[quantity], first_order
-        while order < first_order + orders:
+    def take(self, quantity: int, orders: _Lot, count: int) -> Iterator[Allocation]:
+        """Give one fill of ``quantity`` to each of the next ``count`` of the ``orders``."""
+        lots, order, end = self._by_quantity[quantity], orders.next, orders.next + count
+        while order < end:
             lot = lots[0]
-            if length := min(lot.end - lot.next, first_order + orders - order, _PIECE):
-                yield lot.first, lot.next, order, length
+            if length := min(lot.end - lot.next, end - order, _PIECE):
+                yield Allocation(lot.first, lot.next, orders.first, order, length)
                 self._use(lot, length)
                 order += length
             else:
@@ -78,11 +109,10 @@ class _Shelf:
             del self.stock[lot.quantity]
 
 
-def allocate_fills(lots: Iterator[tuple], reach: int) -> Iterator[tuple[int, int, int, int]]:
+def allocate_fills(lots: Iterator[tuple], reach: int) -> Iterator[Allocation]:
     """Serve the orders in time order. ``lots`` lists the fills first, then the orders, each by time.
 
-    Yields ``(fill lot, first fill, first order, length)``: so many consecutive fills go to as many consecutive
-    orders. Fills only ever run out, so an order that finds none at its turn could not be served later either.
+    Fills only ever run out, so an order that finds none at its turn could not be served later either.
     """
     coming: deque[_Lot] = deque()
     shelf = _Shelf()
@@ -94,8 +124,8 @@ def allocate_fills(lots: Iterator[tuple], reach: int) -> Iterator[tuple[int, int
         while coming and coming[0].micros <= lot.micros + reach:
             shelf.add(coming.popleft())
         shelf.expire(before=lot.micros - reach)
-        while lot.next < lot.end and (parts := find_parts(lot.quantity, shelf.stock)):
+        while lot.next < lot.end and (parts := shelf.parts_of(lot.quantity)):
             served = min(lot.end - lot.next, *(shelf.stock[part] // parts.count(part) for part in parts))
             for part in parts:
-                yield from shelf.take(part, lot.next, served)
+                yield from shelf.take(part, lot, served)
             lot.next += served

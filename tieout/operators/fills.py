@@ -9,17 +9,21 @@ from pyspark.sql.types import StructField, StructType
 
 from tieout.functions.clock import MICROSECOND, as_micros
 from tieout.functions.ratios import whole_quotient
-from tieout.operators.fill_search import allocate_fills
+from tieout.operators.fill_search import Allocation, allocate_fills
 from tieout.operators.orphans import WINDOW, is_brokers, single_row_orphans
 from tieout.plans.blocks import scan_blocks
+from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.ordering import with_row_number
-from tieout.plans.skew import with_group_totals
+from tieout.plans.skew import lookup_join, with_group_totals
 from tieout.schemas import LONG, TRADE
 
+# More lots than this of one instrument and minute are first searched in parts, by several tasks.
+BLOCK_LOTS = 10_000
+
 _INSTRUMENT = ["symbol", "side", "price"]
 _LOT = [*_INSTRUMENT, "is_order", "micros", "quantity"]
-_ALLOCATION = StructType([StructField(name, LONG) for name in ("lot", "first_fill", "first_order", "length")])
+_ALLOCATION = StructType([StructField(name, LONG) for name in Allocation._fields])
 
 
 def split_fill_matches(missing: DataFrame) -> DataFrame:
@@ -41,19 +45,47 @@ def split_fill_matches(missing: DataFrame) -> DataFrame:
     )
 
 
-def _allocate(lots: DataFrame, parity: int, reach: int) -> DataFrame:
-    """Give fills to the orders of every second time cell. Cells span two reaches, so those never share a fill."""
+def _crowds_dealt_out(lots: DataFrame, reach: int, block_lots: int) -> DataFrame | None:
+    """The lots of each crowded instrument and minute, dealt into blocks of about ``block_lots``; None without any."""
+    celled = lots.withColumn("cell", whole_quotient(F.col("micros"), F.lit(reach + 1)))
+    cell = [*_INSTRUMENT, "cell"]
+    hands = F.ceil(F.count("*") / block_lots).alias("hands")
+    crowded = checkpointed(celled.groupBy(*cell).agg(hands).where("hands > 1"))
+    if crowded.isEmpty():
+        return None
+    return lookup_join(celled, crowded, cell).withColumn("block", F.xxhash64("cell", F.pmod(F.hash("lot"), "hands")))
+
+
+def _alternate_cells(lots: DataFrame, reach: int, parity: int) -> DataFrame:
+    """A block for the orders of every second time cell, with all their fills. Cells span two reaches, so share none."""
     width = 2 * reach + 1
     offset = F.col("micros") + (2 - parity) * width
     in_turn = whole_quotient(offset, F.lit(width)) % 2 == 0
     block = whole_quotient(offset + reach, F.lit(2 * width))
-    blocks = lots.where(in_turn | ~F.col("is_order")).withColumn("block", block)
+    return lots.where(in_turn | ~F.col("is_order")).withColumn("block", block)
+
+
+def _allocate(blocks: DataFrame, reach: int) -> DataFrame:
+    """Give fills to orders within each instrument and ``block``, until no further order of it can be filled."""
     search = update_wrapper(partial(allocate_fills, reach=reach), allocate_fills)
     columns = ["is_order", "micros", "quantity", "lot", "next", "end"]
     return checkpointed(scan_blocks(blocks, [*_INSTRUMENT, "block"], columns, search, _ALLOCATION))
 
 
-def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+def _left_over(lots: DataFrame, allocations: list[DataFrame]) -> DataFrame:
+    """The lots that ``allocations`` have not used up, each with its ``next`` free number."""
+    if not allocations:
+        return lots
+    # Both orders and fills are handed out from the start of their lot.
+    ends = [
+        F.struct(F.col(f"{kind}_lot").alias("lot"), (F.col(f"first_{kind}") + F.col("length")).alias("used_to"))
+        for kind in ("order", "fill")
+    ]
+    used = union_all(allocations).select(F.inline(F.array(*ends))).groupBy("lot").agg(F.max("used_to").alias("used_to"))
+    return lots.join(used, "lot", "left").withColumn("next", F.coalesce("used_to", "next")).where("next < end")
+
+
+def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW, block_lots: int = BLOCK_LOTS) -> DataFrame:
     """Each exchange orphan with the broker orphan, if any, that it fills together with one to three others.
 
     Only ids with a single distinct row take part. No id is in two groups, no further group can be formed from what is
@@ -61,20 +93,23 @@ def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW) -> Data
 
     Orphans that differ only in id are interchangeable. They are numbered consecutively and searched as one *lot*,
     a range of numbers, so a task sees each distinct time and quantity of a few minutes once, however many ids share it.
+    Where even the lots are many, a first pass thins them out in parts. The last two passes show every remaining order
+    all its remaining fills.
     """
     lot_columns = {"is_order": is_brokers(), "micros": as_micros(F.col("traded_at"))}
     eligible = single_row_orphans(missing).withColumns(lot_columns).select("trade_id", *_LOT)
     numbered = with_row_number(eligible, [*_LOT, "trade_id"], "number")
     lots = numbered.groupBy(*_LOT).agg(F.min("number").alias("lot"), (F.max("number") + 1).alias("end"))
+    lots = checkpointed(lots.withColumn("next", F.col("lot")))
 
     reach = window // MICROSECOND
-    even = _allocate(lots.withColumn("next", F.col("lot")), 0, reach)
-    used = even.groupBy("lot").agg(F.sum("length").alias("used"))
-    left_over = lots.join(used, "lot", "left").withColumn("next", F.col("lot") + F.zeroifnull("used"))
-    odd = _allocate(left_over.where(F.col("next") < F.col("end")), 1, reach)
+    crowds = _crowds_dealt_out(lots, reach, block_lots)
+    allocations = [] if crowds is None else [_allocate(crowds, reach)]
+    for parity in (0, 1):
+        allocations.append(_allocate(_alternate_cells(_left_over(lots, allocations), reach, parity), reach))
 
     links = (
-        even.unionByName(odd)
+        union_all(allocations)
         .repartition("first_fill")
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
         .selectExpr("first_fill + step AS number", "first_order + step AS order_number")

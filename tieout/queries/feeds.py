@@ -172,7 +172,7 @@ def correction_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def counterpart_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Count the trades by the days between their arrivals on the two sides.
 
-    One row per lag with the share of trades within it, to judge how long a missing trade is worth waiting for.
+    One row per lag with the share of trades within it, to tell how long a missing trade is worth waiting for.
     """
     return loads.counterpart_lag(_raw(spark, folder))
 
