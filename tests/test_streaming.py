@@ -11,9 +11,10 @@ from tests.support import AS_OF, LOADED, NOON, bag, entry, feeds, listed, run_sq
 from tieout import Comparison, Dataset
 from tieout.jobs.desk import adopt_log
 from tieout.jobs.intake import stage_history
-from tieout.jobs.publishing import refresh_breaks
+from tieout.jobs.publishing import refresh_breaks, refresh_summary
 from tieout.operators import reports
 from tieout.queries.catalog import defining_sql
+from tieout.sources import tables
 from tieout.sources.tables import KeyedTable, Table
 from tieout.streaming import deadlines, intake
 from tieout.streaming.comparison import follow_feeds, refresh_half_hour_rates
@@ -66,6 +67,33 @@ def test_reports_follow_feeds_that_arrive_in_any_order(spark, warehouse, awkward
     assert_holds(warehouse.half_hour_rates.read(), awkward, "stream_match_rate_windows")
 
 
+def test_reports_stay_right_when_the_tables_compact_themselves_in_mid_stream(spark, warehouse, awkward, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 2)
+    refresh = [refresh_breaks, lambda change: refresh_summary(change, AS_OF)]
+    replay_feeds(Dataset(spark, awkward).raw_feeds(), lambda raw: follow_feeds(raw, warehouse, refresh), deliveries=4)
+    assert warehouse.staged["broker"].expired_folders()
+    assert warehouse.break_report.expired_folders()
+    assert_holds(warehouse.staged_feeds().stacked(), awkward, "staged_trades")
+    assert_holds(warehouse.break_report.read(), awkward, "break_report")
+    assert_holds(warehouse.summary.read(), awkward, "match_summary")
+
+
+def test_a_running_stream_takes_a_break_back_when_its_counterpart_arrives(spark, warehouse, tmp_path):
+    write_table(tmp_path / "raw_broker_trades.parquet" / "1.parquet", "raw_broker_trades", [trade("a")])
+    write_table(tmp_path / "raw_exchange_trades.parquet" / "1.parquet", "raw_exchange_trades", [])
+    write_table(tmp_path / "late.parquet", "raw_exchange_trades", [trade("a")])
+    raw = Dataset(spark, str(tmp_path)).as_streams().raw_feeds()
+    query = follow_feeds(raw, warehouse, [refresh_breaks], every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert listed(warehouse.break_report.read(), "break_type") == [("MISSING_FROM_EXCHANGE",)]
+        (tmp_path / "raw_exchange_trades.parquet" / "2.parquet").hardlink_to(tmp_path / "late.parquet")
+        query.processAllAvailable()
+        assert warehouse.break_report.read().isEmpty()
+    finally:
+        query.stop()
+
+
 def test_the_rates_take_in_a_load_that_a_batch_job_staged_between_two_batches(spark, warehouse, tmp_path):
     def deliver(day, trade_id):
         for name in ("raw_broker_trades", "raw_exchange_trades"):
@@ -128,6 +156,14 @@ def test_a_notice_waits_for_its_deadline_and_a_late_counterpart_completes_it(spa
     assert deliver(6, ["late"], ["late"]) == [("late", LOADED + timedelta(hours=6))]
 
 
+def test_only_the_latest_version_of_an_entry_in_a_batch_counts(spark, warehouse, tmp_path):
+    log = [entry(1, status="RESOLVED", resolved=NOON), entry(1), entry(2), entry(2), entry(2, priority="LOW")]
+    write_table(tmp_path / "break_resolutions.parquet" / "1.parquet", "break_resolutions", log)
+    stream = Dataset(spark, str(tmp_path)).as_streams().resolution_log()
+    deadlines.watch_sla(stream, warehouse, lambda: NOON + timedelta(days=9)).awaitTermination()
+    assert listed(warehouse.sla_notices.read(), "break_id", "priority") == [(2, "HIGH")]
+
+
 def test_a_limit_can_run_out_between_batches(spark, warehouse, tmp_path):
     log = [entry(1), entry(2, priority="MEDIUM"), entry(3, status="RESOLVED", resolved=NOON)]
     write_table(tmp_path / "break_resolutions.parquet" / "1.parquet", "break_resolutions", log)

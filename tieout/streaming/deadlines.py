@@ -19,7 +19,7 @@ from tieout.functions.clock import moment
 from tieout.operators.loads import first_arrivals
 from tieout.plans.lineage import checkpointed
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.sources.tables import Table
+from tieout.sources.tables import KeyedTable, Table
 from tieout.sources.warehouse import Warehouse
 from tieout.streaming.batches import start_stream, state_on_disk
 
@@ -31,7 +31,7 @@ class Watch:
     """Rows with a ``deadline``, one per key, that move from ``waiting`` to ``notices`` once it has passed."""
 
     waiting: Table
-    notices: Table
+    notices: KeyedTable
 
     def release_due(self, now: datetime, news: DataFrame | None = None, tag: str = "") -> None:
         """Give notice of what is overdue at ``now``. ``news`` replace waiting rows; a null deadline ends the wait."""
@@ -91,14 +91,21 @@ def watch_sla(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep one notice per row of a streaming log that runs past its limit. Rows may come in any order."""
+    """Keep one notice per entry of a streaming log that runs past its limit.
+
+    Entries may come in any order. One that the desk has changed may come again, in the same batch or a later one.
+    """
     deadlines = log.select(
         *("break_id", "trade_id", "priority"),
         F.when(~sla.resolved_in_time(rules), sla.deadline(rules)).alias("deadline"),
         (~sla.is_resolved()).alias("still_open"),
     )
 
-    def store(news: DataFrame, tag: str) -> None:
-        sla_watch(warehouse).release_due(clock(), news, tag)
+    # A resolution is final and an escalation only brings the deadline forward, so the least version is the latest.
+    latest = F.min(F.struct("still_open", "deadline", "priority", "trade_id")).alias("latest")
+
+    def store(versions: DataFrame, tag: str) -> None:
+        news = versions.groupBy("break_id").agg(latest).select("break_id", "latest.*")
+        sla_watch(warehouse).release_due(clock(), checkpointed(news), tag)
 
     return start_stream(deadlines, warehouse, "sla", store, every)
