@@ -252,6 +252,6 @@ class LineIndex:
     ) -> tuple["LineIndex", DataFrame]:
         """A new index of ``docs`` and what ``apply`` gives for them, for which the lines are digested only once."""
         empty = cls.empty(docs.sparkSession, min_chars, min_documents)
-        references = empty.rule.references(docs)
+        references = line_references(docs, empty.rule)
         index = empty._add(references)
         return index, index._strip(docs, references)
