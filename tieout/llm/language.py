@@ -24,8 +24,8 @@ from tieout.plans.broadcasts import sized_join
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 2_000
 
-# A text in an alphabet that no prototype knows scores about 0 +- 0.02.
-MIN_SCORE = 0.08
+# A text in an alphabet that no prototype knows scores about 0 +- 0.02. Two or three words of a known one score more.
+MIN_SCORE = 0.06
 
 # These bound the matrices that a task holds, however long a text is.
 _PASSAGE_CHARS = 2**16
