@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -133,6 +134,25 @@ def test_linkage_finds_planted_pairs_among_strangers(spark, tmp_path):
     assert len(planted.intersection(found)) >= 0.9 * max(len(planted), len(found))
 
 
+def test_linkage_sees_past_strangers_that_lie_between_two_partners(spark, tmp_path):
+    draw = random.Random(10)
+
+    def orphan(price, quantity, side, at):
+        return trade(str(uuid.UUID(int=draw.getrandbits(128))), price, quantity, side=side, at=at)
+
+    broker, exchange, planted = [], [], set()
+    for number in range(120):
+        price, side, at = Decimal(draw.randrange(5_000, 20_000)) / 100, draw.choice(["BUY", "SELL"]), 300 * number
+        broker.append(orphan(price, 1_000, side, at))
+        exchange.append(orphan(price + Decimal("0.02"), 1_010, side, at + 30))
+        planted.add((broker[-1][0], exchange[-1][0]))
+        for second, stranger_side in product((-5, 5, 20), ("BUY", "SELL")):
+            exchange.append(orphan(Decimal(draw.randrange(5_000, 20_000)) / 100, 7_000, stranger_side, at + second))
+
+    folder = write_dataset(tmp_path, raw_broker_trades=broker, raw_exchange_trades=exchange)
+    assert set(listed(links.learned_orphan_linkage(spark, folder), "broker_trade_id", "exchange_trade_id")) == planted
+
+
 def test_themes_are_the_causes_and_not_the_remarks(spark):
     draw = random.Random(9)
     causes = {"stale quote used": "PRICE_MISMATCH", "tick rounding": "PRICE_MISMATCH", "lot size typo": "QTY_MISMATCH"}
@@ -146,12 +166,18 @@ def test_themes_are_the_causes_and_not_the_remarks(spark):
     assert listed(themes.note_themes(log), "theme", "break_type", "note_count") == sorted(expected)
 
 
-def test_a_hotspot_must_be_large_enough_to_rule_out_chance(spark, tmp_path):
-    sizes_and_breaks = {"SHAKY": (200, 60), "SOUND": (2_000, 80), "TINY": (2, 2)}
+@pytest.mark.parametrize(
+    ("sizes_and_breaks", "expected"),
+    [
+        ({"SHAKY": (200, 60), "SOUND": (2_000, 80), "TINY": (2, 2)}, {"SHAKY": 30}),
+        ({"BAD": (90, 90), "SMALL": (4, 4), "UNLUCKY": (1, 1), "SOUND": (10_000, 450)}, {"BAD": 100, "SMALL": 100}),
+    ],
+)
+def test_a_hotspot_of_any_size_is_reported_if_chance_is_ruled_out(spark, tmp_path, sizes_and_breaks, expected):
     broker, exchange = [], []
     for symbol, (size, breaks) in sizes_and_breaks.items():
         trades = [trade(f"{symbol}{number}", symbol=symbol) for number in range(size)]
         broker += trades
         exchange += trades[breaks:]
     folder = write_dataset(tmp_path, raw_broker_trades=broker, raw_exchange_trades=exchange)
-    assert listed(analysis.break_hotspots(spark, folder), "segment", "break_rate") == [("SHAKY", Decimal(30))]
+    assert dict(listed(analysis.break_hotspots(spark, folder), "segment", "break_rate")) == expected

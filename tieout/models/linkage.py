@@ -8,13 +8,15 @@ about by chance. Expectation-maximisation explains the excess over chance as tru
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import labels
-from tieout.functions.clock import as_micros
+from tieout.functions.clock import MICROSECOND, as_micros
 from tieout.operators.counterparts import one_to_one
 from tieout.operators.fills import fill_subset_matching, split_fill_matches
 from tieout.operators.orphans import PAIR, by_side, mistyped_id_pairs, plain_id, single_row_orphans
@@ -22,11 +24,14 @@ from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.graphs import greedy_matching
 from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import together
-from tieout.plans.skew import lookup_join
-from tieout.plans.timeline import as_of_join
+from tieout.plans.skew import lookup_join, pair_join
 
-# Each orphan meets its nearest neighbours in time among those that agree with it in each of these sets of columns.
-_NEIGHBOURHOODS = (("price", "quantity"), ("price",), ("quantity",), ())
+# Every pair of one symbol is scored that is this close in time and in price, whatever its quantities and ids.
+REACH = timedelta(minutes=2)
+PRICE_BAND = 0.02
+
+# So is every pair with equal price and quantity that is this close in time.
+EQUAL_TERMS_REACH = timedelta(hours=1)
 
 # Upper ends of the levels of agreement. Whatever lies beyond them is one more level.
 _ID_EDITS = (1, 4)
@@ -43,21 +48,40 @@ _UNSEEN_DECOYS = 1.0
 Pattern = tuple[int, ...]
 
 
-def _time_neighbours(orphans: DataFrame) -> DataFrame:
-    """For each broker orphan, the exchange orphans of either side that are next to it in time, before and after."""
-    blocks = F.array(*(F.xxhash64(F.lit(number), "symbol", *columns) for number, columns in enumerate(_NEIGHBOURHOODS)))
-    # Negating the time turns "latest before" into "earliest after".
-    placed = (
-        orphans.withColumn("block", F.explode(blocks))
-        .withColumn("direction", F.explode(F.lit([1, -1])))
-        .withColumn("micros", as_micros(F.col("traded_at")) * F.col("direction"))
+def _close_pairs(orphans: DataFrame, equal: Sequence[str], positions: Sequence[Column]) -> DataFrame:
+    """Every pair, of either side, that agrees in the ``equal`` columns and is at most 1 apart in all ``positions``.
+
+    Positions are cut into cells of that width, and each broker orphan visits its own cell and the neighbouring ones.
+    """
+    axes = range(len(positions))
+    broker, exchange = by_side(orphans.withColumn("position", F.array(*positions)))
+    steps = F.explode(F.lit([list(step) for step in product((-1, 0, 1), repeat=len(axes))]))
+    visits = broker.withColumn("step", steps), exchange.withColumn("step", F.lit([0 for _ in axes]))
+    block = F.xxhash64(*equal, *(F.floor(F.col("position")[axis]) + F.col("step")[axis] for axis in axes))
+    sides = (
+        rows.select(block, "trade_id", "position").toDF("block", f"{source}_trade_id", source)
+        for source, rows in zip(labels.SOURCES, visits, strict=True)
     )
-    broker, exchange = by_side(placed)
-    key = ["block", "direction", "side"]
-    probes = broker.withColumn("side", F.explode(F.array_union(F.array("side"), F.lit(list(labels.SIDES)))))
-    probes = probes.select(*key, "micros", F.col("trade_id").alias("broker_trade_id"))
-    quotes = exchange.withColumnRenamed("trade_id", "exchange_trade_id")
-    return as_of_join(probes, quotes, key, "micros", "exchange_trade_id").select(*PAIR).dropna()
+    is_close = " AND ".join(f"abs(broker[{axis}] - exchange[{axis}]) <= 1" for axis in axes)
+    return pair_join(*sides, "block").where(is_close).select(*PAIR)
+
+
+def _nearby_candidates(orphans: DataFrame) -> DataFrame:
+    """The exact counterparts, and all close pairs among the orphans that have none on their own side of the market.
+
+    Settling those first keeps the equal slices of a large order from all being paired with each other.
+    """
+    exact = one_to_one(orphans.withColumn("side", F.lit(""))).select(*PAIR)
+    sided = exact
+    for end in PAIR:
+        sided = sided.join(orphans.select("trade_id", "side").toDF(end, f"side_of_{end}"), end)
+    settled = sided.where("side_of_broker_trade_id = side_of_exchange_trade_id")
+    rest = checkpointed(orphans.join(settled.select(F.explode(F.array(*PAIR)).alias("trade_id")), "trade_id", "anti"))
+
+    micros, price = as_micros(F.col("traded_at")), F.log("price") / math.log1p(PRICE_BAND)
+    near = _close_pairs(rest, ["symbol"], [micros / (REACH // MICROSECOND), price])
+    alike = _close_pairs(rest, ["symbol", "price", "quantity"], [micros / (EQUAL_TERMS_REACH // MICROSECOND)])
+    return union_all([exact, near, alike])
 
 
 def _level(gap: Column, bounds: tuple) -> Column:
@@ -66,12 +90,7 @@ def _level(gap: Column, bounds: tuple) -> Column:
 
 def _compared_candidates(orphans: DataFrame) -> DataFrame:
     """Candidate pairs of one symbol with their gaps, their pattern, and whether they are decoys."""
-    found = together(
-        orphans.sparkSession,
-        lambda: _time_neighbours(orphans),
-        lambda: one_to_one(orphans.withColumn("side", F.lit(""))),
-        lambda: mistyped_id_pairs(orphans),
-    )
+    found = together(orphans.sparkSession, lambda: _nearby_candidates(orphans), lambda: mistyped_id_pairs(orphans))
     pairs = union_all(pairs.select(*PAIR) for pairs in found).distinct()
     for source, rows in by_side(orphans).items():
         end = f"{source}_trade_id"

@@ -1,5 +1,7 @@
 """Where breaks concentrate: the symbols, days, hours and sizes that break more often than chance allows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -11,11 +13,8 @@ from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import totals_by_broadcast
 from tieout.schemas import DATE
 
-# Chance alone puts about one segment in 750 this many standard errors above the rest.
-SIGNIFICANT_Z = 3
-
-# Standard errors say little about a segment so small that fewer breaks than this are expected in it.
-_MIN_EXPECTED_BREAKS = 5
+# A segment is reported if chance alone would give it so many breaks at most this often.
+MAX_CHANCE = 1 / 750
 
 
 def _dimensions() -> dict[str, Column]:
@@ -27,8 +26,18 @@ def _dimensions() -> dict[str, Column]:
     }
 
 
-def break_hotspots(tally: DataFrame, min_z: float = SIGNIFICANT_Z) -> DataFrame:
-    """The segments whose break rate exceeds that of all other trades by at least ``min_z`` standard errors."""
+def _surprise(breaks: Column, trades: Column, rate: Column) -> Column:
+    """Minus the logarithm of Chernoff's bound on the chance that so many trades stray this far from ``rate``."""
+    counts = ((breaks, trades * rate), (trades - breaks, trades * (1 - rate)))
+    return sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0) for seen, expected in counts)
+
+
+def break_hotspots(tally: DataFrame, max_chance: float = MAX_CHANCE) -> DataFrame:
+    """The segments with more breaks than as many trades drawn at random would have, but for ``max_chance``.
+
+    The test bounds the tail of the distribution itself, so it holds for a segment of any size. ``z_score`` says by how
+    many standard errors the segment's rate exceeds that of all other trades.
+    """
     dimensions = _dimensions()
     segments = checkpointed(
         tally.groupBy(*(value.alias(name) for name, value in dimensions.items()))
@@ -46,10 +55,11 @@ def break_hotspots(tally: DataFrame, min_z: float = SIGNIFICANT_Z) -> DataFrame:
     overall = F.col("all_breaks") / F.col("all_trades")
     standard_error = F.sqrt(overall * (1 - overall) * (1 / trades + F.try_divide(F.lit(1), other_trades)))
     z_score = F.try_divide(breaks / trades - F.try_divide(other_breaks, other_trades), standard_error)
-    judged = segments.where(trades * overall >= _MIN_EXPECTED_BREAKS).select(
+    # Too many breaks here are too few elsewhere, so the sharper of the two bounds holds.
+    surprise = F.greatest(_surprise(breaks, trades, overall), _surprise(other_breaks, other_trades, overall))
+    return segments.where((z_score > 0) & (surprise >= -math.log(max_chance))).select(
         *("dimension", "segment", "total_trades", "total_breaks"),
         percent(breaks, trades).alias("break_rate"),
         percent(other_breaks, other_trades).alias("rate_elsewhere"),
         z_score.cast(DecimalType(12, 1)).alias("z_score"),
     )
-    return judged.where(F.col("z_score") >= min_z)

@@ -27,4 +27,8 @@ SELECT
         AS DECIMAL(12, 1)
     ) AS z_score
 FROM against_the_rest
-WHERE z_score >= 3 AND n * p >= 5
+WHERE k * other_n > other_k * n AND ln(750) <= greatest(
+    k * ln(if(k > 0, k / (n * p), 1)) + (n - k) * ln(if(k < n, (n - k) / (n * (1 - p)), 1)),
+    other_k * ln(if(other_k > 0, other_k / (other_n * p), 1))
+        + (other_n - other_k) * ln(if(other_k < other_n, (other_n - other_k) / (other_n * (1 - p)), 1))
+)
