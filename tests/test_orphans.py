@@ -1,6 +1,7 @@
 """The links between missing trades that take a search, against brute force."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, product
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.support import feeds, listed, trade
 from tieout import Comparison
 from tieout.operators import counterparts, fills, orphans
-from tieout.operators.fill_search import find_parts
+from tieout.operators.fill_search import Stock, allocate_fills
 from tieout.plans.lineage import checkpointed
 
 MICROSECOND = timedelta(microseconds=1)
@@ -53,6 +54,27 @@ def test_thousands_of_equal_slices_are_linked_without_listing_their_pairs(spark)
     assert listed(cases) == [("b00000", 20_000, 20_000)]
 
 
+def test_crowds_that_compete_take_their_turns(spark):
+    draw = random.Random(4)
+    # Most ids have one row, some gaps are tied, and the last time draws too few orphans for a crowd.
+    broker, exchange = (
+        [
+            trade(f"{side}{draw.randrange(20_000)}", "10", draw.randrange(1, 4), at=second)
+            for second in draw.choices(times, [9, 5, 7, 1], k=500)
+        ]
+        for side, times in (("b", [0, 10, 40, 29]), ("e", [20, 23, 58, 12]))
+    )
+    chosen = counterparts.one_to_one(missing_of(spark, broker, exchange), crowd=15)
+    assert listed(chosen) == closest_first(broker, exchange)
+
+
+def test_competing_crowds_form_no_list_of_all_their_pairs(spark):
+    broker = [trade(f"b{n:05}") for n in range(20_000)]
+    exchange = [trade(f"e{n:05}", at=2 + n // 7_000) for n in range(20_000)]
+    chosen = counterparts.one_to_one(missing_of(spark, broker, exchange))
+    assert listed(chosen) == [(f"b{n:05}", f"e{n:05}", (2 + n // 7_000) * 1_000_000) for n in range(20_000)]
+
+
 def is_one_slip_apart(first: str, second: str) -> bool:
     short, long = sorted((first, second), key=len)
     if len(short) == len(long):
@@ -78,19 +100,32 @@ def test_a_slip_is_found_at_every_place_of_ids_of_every_length(spark):
 @given(st.integers(1, 30), st.lists(st.integers(1, 12), max_size=9))
 def test_the_subset_search_finds_the_fewest_parts_or_proves_that_there_are_none(target, stock):
     sizes = [size for size in (2, 3, 4) if any(sum(parts) == target for parts in combinations(stock, size))]
-    parts = find_parts(target, Counter(stock))
+    shelf = Stock()
+    # A search while other fills were there must leave nothing behind that misleads the next.
+    for quantity, count in [(5, 2), (7, 1), (0, 0), (5, -2), (7, -1), *((quantity, 1) for quantity in stock)]:
+        shelf.change(quantity, count)
+        parts = shelf.parts_of(target)
     assert len(parts) == min(sizes, default=0)
     assert Counter(parts) <= Counter(stock)
     assert not parts or sum(parts) == target
 
 
+@pytest.mark.parametrize(("step", "fill_rest", "order_rest"), [(2, 0, 1), (1_009, 1, 5)])
+def test_many_orders_that_nothing_fills_take_seconds(step, fill_rest, order_rest):
+    sizes = random.Random(7).sample(range(1, 100_000), 800)
+    quantities = [(False, step * n + fill_rest) for n in sizes] + [(True, 2 * step * n + order_rest) for n in sizes]
+    lots = [(is_order, 0, quantity, n, n, n + 1) for n, (is_order, quantity) in enumerate(sorted(quantities))]
+    started = time.process_time()
+    assert not list(allocate_fills(iter(lots), reach=1))
+    assert time.process_time() - started < 20
+
+
 def can_fill(order, group) -> bool:
     is_near = all(fill[4] == order[4] and abs(fill[5] - order[5]) <= orphans.WINDOW for fill in group)
     return is_near and 2 <= len(group) <= 4 and sum(fill[3] for fill in group) == order[3]
 
 
-@pytest.mark.parametrize("block_lots", [fills.BLOCK_LOTS, 5], ids=["whole", "dealt out"])
-def test_fill_groups_are_valid_maximal_and_independent_of_row_order(spark, block_lots):
+def test_fill_groups_are_valid_maximal_and_independent_of_row_order_and_plan(spark, request):
     draw = random.Random(6)
 
     def draw_trades(prefix, count, quantities):
@@ -100,7 +135,7 @@ def test_fill_groups_are_valid_maximal_and_independent_of_row_order(spark, block
     orders, parts = draw_trades("b", 90, [2, 5, 8, 13, 2**31 - 1]), draw_trades("e", 160, [1, 2, 3, 7, 2**31 - 1])
     # An id with two different rows takes no part, and a plain copy changes nothing.
     exchange = [*parts, parts[0], trade("twofold", "5", 1), trade("twofold", "5", 2)]
-    result = listed(fills.fill_subset_matching(missing_of(spark, orders, exchange), block_lots=block_lots))
+    result = listed(fills.fill_subset_matching(missing_of(spark, orders, exchange)))
     assert [row[:2] for row in result] == sorted((part[0], part[3]) for part in parts)
 
     by_id = {row[0]: row for row in orders + parts}
@@ -114,8 +149,9 @@ def test_fill_groups_are_valid_maximal_and_independent_of_row_order(spark, block
         near = [fill for fill in spare if fill[4] == order[4] and abs(fill[5] - order[5]) <= orphans.WINDOW]
         assert not any(can_fill(order, group) for size in (2, 3, 4) for group in combinations(near, size))
 
+    request.getfixturevalue("as_on_a_cluster")
     reordered = missing_of(spark, orders[::-1], exchange[::-1]).repartition(5)
-    assert listed(fills.fill_subset_matching(reordered, block_lots=block_lots)) == result
+    assert listed(fills.fill_subset_matching(reordered)) == result
 
 
 def test_thousands_of_equal_fills_are_shared_out(spark):

@@ -5,18 +5,24 @@ settled without listing its candidates: small gaps go first, which thins it out
 one instant are paired by their rank.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tieout.labels import BROKER, EXCHANGE
+from tieout.labels import BROKER, EXCHANGE, SOURCES
 from tieout.operators.orphans import PAIR, WINDOW, fitting_ids, fitting_points, in_cells, orphan_points
+from tieout.plans.blocks import scan_blocks
 from tieout.plans.frames import union_all
 from tieout.plans.graphs import greedy_matching
 from tieout.plans.lineage import checkpointed
 from tieout.plans.ordering import with_row_number
 from tieout.plans.skew import lookup_join, pair_join, with_group_totals
+from tieout.schemas import LONG
 
 # Terms are crowded if each side has more orphans than this within one window.
 CROWD = 200
@@ -27,6 +33,10 @@ _REACHES = tuple(timedelta(seconds=seconds) for seconds in (0, 0.001, 0.03, 1, 8
 _EDGE = ["a", "b", "cost", "place"]
 _INSTANT = ["terms", "break_type", "micros"]
 
+# A meeting of two queues: of each, at least the first ``gone`` ids and at most ``lead`` are taken by others.
+_TURN_COLUMNS = [f"{side}_{name}" for side in SOURCES for name in ("head", "gone", "lead")]
+_TURNS = StructType([StructField(name, LONG) for name in ("gap_us", *_TURN_COLUMNS, "exchange_size")])
+
 
 def one_to_one(missing: DataFrame, window: timedelta = WINDOW, crowd: int = CROWD) -> DataFrame:
     """At most one counterpart per missing id, with their ``gap_us``. ``crowd`` changes the plan, not the result."""
@@ -39,7 +49,7 @@ def one_to_one(missing: DataFrame, window: timedelta = WINDOW, crowd: int = CROW
         if not _is_crowded(points, window, crowd):
             accepted.append(greedy_matching(fitting_ids(points, window).toDF(*_EDGE)))
             break
-        accepted.append(greedy_matching(_winnable_pairs(points, reach)))
+        accepted.append(greedy_matching(_winnable_pairs(points, reach, crowd)))
     return union_all(accepted).toDF(*PAIR, "gap_us")
 
 
@@ -49,7 +59,45 @@ def _is_crowded(points: DataFrame, window: timedelta, crowd: int) -> bool:
     return not sides.where("sides = 2").isEmpty()
 
 
-def _winnable_pairs(points: DataFrame, reach: timedelta) -> DataFrame:
+def _take_turns(meetings: Iterator[tuple]) -> Iterator[tuple]:
+    """Play the meetings of one terms' crowds through by their sizes alone, closest first, to give their ``_TURNS``.
+
+    A meeting has its gap, and of each queue the head, the size and how many of its ids could be taken from outside.
+    """
+    surely, possibly = Counter(), Counter()
+    for gap, group in groupby(meetings, key=lambda meeting: meeting[0]):
+        tied = [(meeting[1:4], meeting[4:7]) for meeting in group]
+        most = [min(size - surely[head] for head, size, _ in queues) for queues in tied]
+        for queues, count in zip(tied, most):
+            possibly.update({head: count for head, _, _ in queues})
+        certain = Counter()
+        for (broker, exchange), count in zip(tied, most):
+            leads = {head: possibly[head] - count + outside for head, _, outside in (broker, exchange)}
+            least = min(size - leads[head] for head, size, _ in (broker, exchange))
+            certain.update(dict.fromkeys(leads, max(least, 0)))
+            if count:
+                yield gap, *(part for head, lead in leads.items() for part in (head, surely[head], lead)), exchange[1]
+        surely.update(certain)
+
+
+def _turns(queues: DataFrame, reach: timedelta, crowd: int) -> DataFrame:
+    """The ``_TURNS`` of the queues within ``reach`` of each other: close bounds between crowds, else rough ones."""
+    fields = (f"{side}.{name} AS {side}_{name}" for side in SOURCES for name in ("head", "size", "shared"))
+    meetings = fitting_points(checkpointed(queues), reach).selectExpr("broker.terms", "gap_us", *fields)
+    of_crowds = F.least("broker_size", "exchange_size") > crowd
+    for own, other in ((BROKER, EXCHANGE), (EXCHANGE, BROKER)):
+        met, shared = F.col(f"{other}_size"), F.col(f"{own}_shared")
+        totals = {"in_reach": F.sum(met), "strays": F.sum(F.when(of_crowds, 0).otherwise(met))}
+        bounds = {"gone": F.lit(0), "lead": F.col("in_reach") - met + shared, "outside": F.col("strays") + shared}
+        meetings = with_group_totals(checkpointed(meetings), [f"{own}_head"], totals)
+        meetings = meetings.withColumns({f"{own}_{name}": value for name, value in bounds.items()}).drop(*totals)
+
+    sizes = (f"{side}_{name}" for side in SOURCES for name in ("head", "size", "outside"))
+    played = scan_blocks(meetings.where(of_crowds), ["terms"], ["gap_us", *sizes], _take_turns, _TURNS)
+    return checkpointed(meetings.where(~of_crowds).select(*_TURNS.names).unionByName(played))
+
+
+def _winnable_pairs(points: DataFrame, reach: timedelta, crowd: int) -> DataFrame:
     """The candidate pairs within ``reach``, less those that cannot be accepted whatever happens.
 
     One side's orphans of equal terms and time form a queue: any partner prefers the lesser id. So two queues meet
@@ -59,25 +107,18 @@ def _winnable_pairs(points: DataFrame, reach: timedelta) -> DataFrame:
     counted = with_group_totals(points, ["trade_id"], {"points_of_id": F.count("*")})
     numbered = with_row_number(counted, [*_INSTANT, "trade_id"], "number")
     queues = numbered.groupBy(*_INSTANT).agg(
-        F.min("number").alias("head"),
-        F.count("*").alias("size"),
-        F.count_if(F.col("points_of_id") > 1).alias("ids_with_other_rows"),
+        F.min("number").alias("head"), F.count("*").alias("size"), F.count_if(F.col("points_of_id") > 1).alias("shared")
     )
-    meetings = fitting_points(checkpointed(queues), reach)
-    for own, other in ((BROKER, EXCHANGE), (EXCHANGE, BROKER)):
-        meetings = checkpointed(meetings.withColumn(f"{own}_head", F.col(f"{own}.head")))
-        meetings = with_group_totals(meetings, [f"{own}_head"], {"in_reach": F.sum(f"{other}.size")})
-        lead = F.col("in_reach") - F.col(f"{other}.size") + F.col(f"{own}.ids_with_other_rows")
-        meetings = meetings.withColumn(f"{own}_lead", lead).drop("in_reach")
 
     queued = checkpointed(with_group_totals(numbered, _INSTANT, {"broker_head": F.min("number")}))
     rank = F.col("number") - F.col("broker_head")
-    first = F.col("exchange_head") + F.greatest(rank - F.col("broker_lead"), F.lit(0))
-    last = F.col("exchange_head") + F.least(rank + F.col("exchange_lead"), F.col("exchange.size") - 1)
+    first = F.col("exchange_gone") + F.greatest(rank - F.col("broker_lead"), F.lit(0))
+    last = F.least(rank - F.col("broker_gone") + F.col("exchange_lead"), F.col("exchange_size") - 1)
+    partners = F.sequence(F.col("exchange_head") + first, F.col("exchange_head") + last)
     offers = (
-        pair_join(queued, checkpointed(meetings), "broker_head")
-        .where(first <= last)
-        .select("trade_id", F.explode(F.sequence(first, last)), "gap_us", F.struct("terms", "micros", "number"))
+        pair_join(queued, _turns(queues, reach, crowd), "broker_head")
+        .where((rank >= F.col("broker_gone")) & (first <= last))
+        .select("trade_id", F.explode(partners), "gap_us", F.struct("terms", "micros", "number"))
         .toDF("a", "number", "cost", "place")
     )
     named = lookup_join(checkpointed(offers), numbered.selectExpr("number", "trade_id AS b"), ["number"])

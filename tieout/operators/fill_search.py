@@ -1,14 +1,20 @@
 """The subset search that ``fills`` runs inside its tasks, on the lots of one instrument over a few minutes."""
 
-from bisect import bisect_right
+from array import array
+from bisect import bisect_left, insort
 from collections import Counter, deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
+import numpy as np
+
 MAX_FILLS = 4
 
+# The sieve of pair sums has about this many slots for each sum, but never takes more than 64 MiB.
+_SLOTS_PER_SUM = 128
+_MAX_SIEVE_BITS = 26
+
 # Long allocations are cut into pieces of this length, so that Spark can spread their expansion to ids.
 _PIECE = 10_000
 
@@ -34,54 +40,80 @@ class _Lot:
     end: int
 
 
-def _ways_to_add_up(target: int, values: list[int]) -> Iterator[tuple[int, ...]]:
-    """Two, then three, then four of the sorted ``values``, repeats allowed, whose sum is ``target``."""
-    known = set(values)
-
-    def pairs(total: int) -> list[tuple[int, int]]:
-        return [(low, total - low) for low in values[: bisect_right(values, total // 2)] if total - low in known]
-
-    yield from pairs(target)
-    for least in values[: bisect_right(values, target // 3)]:
-        yield from ((least, *pair) for pair in pairs(target - least))
-    # Meeting in the middle keeps the search for four quadratic too.
-    sums = {low + high for low, high in combinations_with_replacement(values, 2) if low + high < target}
-    for half in sorted(total for total in sums if 2 * total <= target and target - total in sums):
-        yield from (low + high for low, high in product(pairs(half), pairs(target - half)))
+class Stock:
+    """How many fills of each positive quantity are free, and which of them add up to an order.
 
+    A sieve marks every sum of two quantities, modulo its size. It is kept from order to order: a new quantity marks
+    only its own sums, and those of a quantity that has run out merely cost a check. With it, three parts take one
+    vectorised pass over the quantities and four take one pass for each, in bounded memory.
+    """
 
-def find_parts(target: int, stock: Mapping[int, int]) -> tuple[int, ...]:
-    """Two to four quantities that add up to ``target``, as few as possible; empty if there are none.
+    def __init__(self) -> None:
+        self.counts: Counter[int] = Counter()
+        self._sorted = array("q")
+        self._sieve = np.zeros(1, bool)
+        self._sieved = np.empty(0, np.int64)
+        self._unfillable: set[int] = set()
 
-    ``stock`` says how many of each quantity there are.
-    """
-    values = sorted(value for value in stock if value < target)
-    if not values or MAX_FILLS * values[-1] < target:
+    def change(self, quantity: int, count: int) -> None:
+        """Add so many fills, or with a negative count take them out."""
+        before = self.counts[quantity]
+        if count > 0 and before < MAX_FILLS:
+            self._unfillable.clear()
+        if before + count:
+            self.counts[quantity] += count
+            if not before:
+                insort(self._sorted, quantity)
+        elif before:
+            del self.counts[quantity], self._sorted[bisect_left(self._sorted, quantity)]
+
+    def parts_of(self, target: int) -> tuple[int, ...]:
+        """The fewest, and then the least, two to four quantities that add up to ``target``; empty if there are none."""
+        if target in self._unfillable:
+            return ()
+        values = np.array(self._sorted)
+        if len(values) and target % np.gcd.reduce(values) == 0:
+            for size in range(2, MAX_FILLS + 1):
+                for parts in self._ways(target, size, values, 0):
+                    if all(parts.count(part) <= self.counts[part] for part in parts):
+                        return parts
+                self._mark_new_sums(values)
+        self._unfillable.add(target)
         return ()
-    ways = _ways_to_add_up(target, values)
-    return next((parts for parts in ways if all(parts.count(part) <= stock[part] for part in parts)), ())
+
+    def _ways(self, target: int, size: int, values: np.ndarray, floor: int) -> Iterator[tuple[int, ...]]:
+        """The ascending ways to make ``target`` of ``size`` values from ``floor`` up, repeats allowed, least first."""
+        least = max(floor, target - (size - 1) * int(values[-1]))
+        firsts = values[values.searchsorted(least) : values.searchsorted(target // size, "right")]
+        rests = target - firsts
+        if size == 2:
+            has_partner = values[values.searchsorted(rests)] == rests
+            yield from ((first, target - first) for first in map(int, firsts[has_partner]))
+            return
+        for first in map(int, firsts[self._sieve[rests & (len(self._sieve) - 1)]] if size == 3 else firsts):
+            yield from ((first, *rest) for rest in self._ways(target - first, size - 1, values, first))
+
+    def _mark_new_sums(self, values: np.ndarray) -> None:
+        """Bring the sieve up to date, starting afresh if it has become too small or mostly stale."""
+        slots = 1 << min((_SLOTS_PER_SUM * len(values) ** 2 // 2).bit_length(), _MAX_SIEVE_BITS)
+        if slots > len(self._sieve) or len(self._sieved) > 2 * len(values):
+            self._sieve, self._sieved = np.zeros(slots, bool), values[:0]
+        new = np.setdiff1d(values, self._sieved, assume_unique=True)
+        self._sieved = np.concatenate([self._sieved, new])
+        for value in new:
+            self._sieve[(value + self._sieved) & (len(self._sieve) - 1)] = True
 
 
 class _Shelf:
     """The free fills within reach of the current order, by quantity, oldest first."""
 
     def __init__(self) -> None:
-        self.stock: Counter[int] = Counter()
+        self.stock = Stock()
         self._by_quantity: dict[int, deque[_Lot]] = {}
         self._by_time: deque[_Lot] = deque()
-        self._unfillable: set[int] = set()
-
-    def parts_of(self, quantity: int) -> tuple[int, ...]:
-        """``find_parts`` in this stock. A search that failed is not repeated until the stock offers something new."""
-        parts = () if quantity in self._unfillable else find_parts(quantity, self.stock)
-        if not parts:
-            self._unfillable.add(quantity)
-        return parts
 
     def add(self, lot: _Lot) -> None:
-        if self.stock[lot.quantity] < MAX_FILLS:
-            self._unfillable.clear()
-        self.stock[lot.quantity] += lot.end - lot.next
+        self.stock.change(lot.quantity, lot.end - lot.next)
         self._by_quantity.setdefault(lot.quantity, deque()).append(lot)
         self._by_time.append(lot)
 
@@ -104,9 +136,7 @@ class _Shelf:
 
     def _use(self, lot: _Lot, count: int) -> None:
         lot.next += count
-        self.stock[lot.quantity] -= count
-        if not self.stock[lot.quantity]:
-            del self.stock[lot.quantity]
+        self.stock.change(lot.quantity, -count)
 
 
 def allocate_fills(lots: Iterator[tuple], reach: int) -> Iterator[Allocation]:
@@ -124,8 +154,8 @@ def allocate_fills(lots: Iterator[tuple], reach: int) -> Iterator[Allocation]:
         while coming and coming[0].micros <= lot.micros + reach:
             shelf.add(coming.popleft())
         shelf.expire(before=lot.micros - reach)
-        while lot.next < lot.end and (parts := shelf.parts_of(lot.quantity)):
-            served = min(lot.end - lot.next, *(shelf.stock[part] // parts.count(part) for part in parts))
+        while lot.next < lot.end and (parts := shelf.stock.parts_of(lot.quantity)):
+            served = min(lot.end - lot.next, *(shelf.stock.counts[part] // parts.count(part) for part in parts))
             for part in parts:
                 yield from shelf.take(part, lot, served)
             lot.next += served

@@ -15,12 +15,9 @@ from tieout.plans.blocks import scan_blocks
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.ordering import with_row_number
-from tieout.plans.skew import lookup_join, with_group_totals
+from tieout.plans.skew import totals_by_window, with_group_totals
 from tieout.schemas import LONG, TRADE
 
-# More lots than this of one instrument and minute are first searched in parts, by several tasks.
-BLOCK_LOTS = 10_000
-
 _INSTRUMENT = ["symbol", "side", "price"]
 _LOT = [*_INSTRUMENT, "is_order", "micros", "quantity"]
 _ALLOCATION = StructType([StructField(name, LONG) for name in Allocation._fields])
@@ -45,17 +42,6 @@ def split_fill_matches(missing: DataFrame) -> DataFrame:
     )
 
 
-def _crowds_dealt_out(lots: DataFrame, reach: int, block_lots: int) -> DataFrame | None:
-    """The lots of each crowded instrument and minute, dealt into blocks of about ``block_lots``; None without any."""
-    celled = lots.withColumn("cell", whole_quotient(F.col("micros"), F.lit(reach + 1)))
-    cell = [*_INSTRUMENT, "cell"]
-    hands = F.ceil(F.count("*") / block_lots).alias("hands")
-    crowded = checkpointed(celled.groupBy(*cell).agg(hands).where("hands > 1"))
-    if crowded.isEmpty():
-        return None
-    return lookup_join(celled, crowded, cell).withColumn("block", F.xxhash64("cell", F.pmod(F.hash("lot"), "hands")))
-
-
 def _alternate_cells(lots: DataFrame, reach: int, parity: int) -> DataFrame:
     """A block for the orders of every second time cell, with all their fills. Cells span two reaches, so share none."""
     width = 2 * reach + 1
@@ -69,7 +55,11 @@ def _allocate(blocks: DataFrame, reach: int) -> DataFrame:
     """Give fills to orders within each instrument and ``block``, until no further order of it can be filled."""
     search = update_wrapper(partial(allocate_fills, reach=reach), allocate_fills)
     columns = ["is_order", "micros", "quantity", "lot", "next", "end"]
-    return checkpointed(scan_blocks(blocks, [*_INSTRUMENT, "block"], columns, search, _ALLOCATION))
+    block = [*_INSTRUMENT, "block"]
+    # Most blocks lack an order or a second fill, and never reach Python.
+    supply = {"has_order": F.max("is_order"), "fills": F.sum(F.when(~F.col("is_order"), F.col("end") - F.col("next")))}
+    promising = totals_by_window(blocks, block, supply).where("has_order AND fills >= 2")
+    return checkpointed(scan_blocks(promising, block, columns, search, _ALLOCATION))
 
 
 def _left_over(lots: DataFrame, allocations: list[DataFrame]) -> DataFrame:
@@ -85,7 +75,7 @@ def _left_over(lots: DataFrame, allocations: list[DataFrame]) -> DataFrame:
     return lots.join(used, "lot", "left").withColumn("next", F.coalesce("used_to", "next")).where("next < end")
 
 
-def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW, block_lots: int = BLOCK_LOTS) -> DataFrame:
+def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Each exchange orphan with the broker orphan, if any, that it fills together with one to three others.
 
     Only ids with a single distinct row take part. No id is in two groups, no further group can be formed from what is
@@ -93,8 +83,7 @@ def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW, block_l
 
     Orphans that differ only in id are interchangeable. They are numbered consecutively and searched as one *lot*,
     a range of numbers, so a task sees each distinct time and quantity of a few minutes once, however many ids share it.
-    Where even the lots are many, a first pass thins them out in parts. The last two passes show every remaining order
-    all its remaining fills.
+    Two passes over alternate stretches of time show every order all its remaining fills.
     """
     lot_columns = {"is_order": is_brokers(), "micros": as_micros(F.col("traded_at"))}
     eligible = single_row_orphans(missing).withColumns(lot_columns).select("trade_id", *_LOT)
@@ -103,8 +92,7 @@ def fill_subset_matching(missing: DataFrame, window: timedelta = WINDOW, block_l
     lots = checkpointed(lots.withColumn("next", F.col("lot")))
 
     reach = window // MICROSECOND
-    crowds = _crowds_dealt_out(lots, reach, block_lots)
-    allocations = [] if crowds is None else [_allocate(crowds, reach)]
+    allocations: list[DataFrame] = []
     for parity in (0, 1):
         allocations.append(_allocate(_alternate_cells(_left_over(lots, allocations), reach, parity), reach))
 

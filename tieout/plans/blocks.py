@@ -23,7 +23,7 @@ def scan_blocks(
     """Stream each block through ``scan`` as tuples of ``columns``, sorted by them, and gather what it yields.
 
     Many blocks share one Arrow batch, so tiny blocks cost no more per row than large ones. The caller bounds the
-    size of a block. ``scan`` is shipped with the tasks and may use only its own module and the standard library.
+    size of a block. ``scan`` is shipped with the tasks and may import nothing else of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[scan.__module__])
     arrow_schema = to_arrow_schema(schema)
