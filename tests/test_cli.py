@@ -90,10 +90,27 @@ def test_the_steps_can_be_called_one_by_one(inputs, stored, warehouse, capsys, c
     assert listed(warehouse.summary_history.read(), "run_at", "total_trades") == [(AS_OF, 2)]
 
 
+def test_a_bad_day_is_closed_inspected_and_mended(inputs, stored, tmp_path, capsys):
+    main(["land-typed", *inputs, *stored, *CLOCK])
+    main(["stage", *stored])
+    main(["publish", *inputs, *stored, *CLOCK])
+    main(["close-day", *inputs, *stored, *CLOCK])
+    assert "|1|1|1|2|2|b|8|HIGH|" in printed(capsys)
+    main(["failed-rows", *inputs, *stored, "--kind", "floor"])
+    assert "|match_summary|match_rate|floor|NULL|NULL|NULL|NULL|33.33|" in printed(capsys)
+    assert main(["release", *inputs, *stored, *CLOCK]) == CHECKS_FAILED
+    main(["back-out", "exchange", AS_OF.isoformat(), *stored, *CLOCK])
+    assert "|c|REMOVED|" in printed(capsys)
+    main(["export", str(tmp_path), *stored, *CLOCK, "--priority", "HIGH", "--name", "high"])
+    main(["manifest", str(tmp_path), "high", *CLOCK])
+    assert "|high|break_report_20240329_high|2|2|20.00|0.00|" in printed(capsys)
+
+
 def test_one_break_is_worked_from_the_queue_to_its_resolution(inputs, stored, capsys):
     main(["full-build", *inputs, *stored, *CLOCK])
     main(["show", "queue", *stored, *CLOCK, "--priority", "HIGH"])
-    assert "|UNASSIGNED|" in printed(capsys)
+    shown = printed(capsys)
+    assert "|UNASSIGNED|" in shown and "Page1of1;1of1rows" in shown
 
     resolve = ["act", "resolve", "b", *inputs, *stored, *CLOCK, "--actor", "ops2", "--note", "resent"]
     assert [main([*resolve, "--request-id", name]) for name in ("1", "1", "2")] == [0, 0, ACTION_REFUSED]

@@ -1,6 +1,6 @@
 """The audit controls add up, and slips are told apart. The malformed line is made up for the test."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from tests.support import LOADED, delivery, feeds, line, lines_of, listed, trade
@@ -21,12 +21,28 @@ def test_a_refused_file_shows_what_it_holds_back(spark):
     ]
 
 
-def test_a_refused_file_is_set_against_the_open_breaks(spark):
-    raw = feeds(spark, [trade("awaited"), trade("disputed")], [trade("disputed", "11"), trade("resent")])
-    held = [line("awaited"), line("awaited"), line("disputed"), line("resent"), line("new"), "cut,short"]
+def test_a_refused_file_counts_only_the_breaks_that_its_resend_would_clear(spark):
+    lone, disputed = ["awaited", "invalid", "other price", "twofold"], ["disputed", "still wrong"]
+    raw = feeds(spark, map(trade, lone + disputed), [*(trade(name, "11") for name in disputed), trade("resent")])
+    clearing = [line("awaited"), line("awaited"), line("awaited", "0"), line("disputed")]
+    futile = [line("invalid", quantity="0"), line("other price", "12"), line("twofold"), line("twofold", "12")]
+    held = [*clearing, *futile, line("still wrong", "11"), line("resent"), line("new"), "cut,short"]
     withheld = landing.withheld_trades(lines_of(spark, delivery([line("landed")], held)))
-    impact = controls.refused_file_impact(withheld, Comparison.of_raw(raw).break_tally())
-    assert listed(impact) == [("exchange", "trades.csv", 4, 1, 1)]
+    impact = controls.refused_file_impact(withheld, Comparison.of_raw(raw).merged_outcomes())
+    assert listed(impact) == [("exchange", "trades.csv", 8, 1, 1)]
+
+
+def test_a_schedule_may_have_any_number_of_runs(spark, either_route):
+    times = [LOADED + timedelta(hours=number) for number in range(10_001)]
+    schedule = Schedule(literal_frame(spark, [(time,) for time in times], SCHEDULED_RUNS))
+    tick = timedelta(microseconds=1)
+    stamps = {"early": datetime.min, "on time": times[7], "late": times[7] + tick, "unseen": times[-1] + tick}
+    raw = feeds(spark, [trade(name, loaded=stamp) for name, stamp in stamps.items()], [trade("late", loaded=times[-1])])
+    assert listed(history.break_lifecycle(raw, schedule)) == [
+        ("early", 1, times[0], None, 10_001),
+        ("late", 1, times[8], times[-1], 9_992),
+        ("on time", 1, times[7], None, 9_994),
+    ]
 
 
 def test_a_load_that_comes_with_the_next_is_short_and_then_swollen(spark):

@@ -89,6 +89,22 @@ def test_the_next_run_takes_over_the_load_of_one_that_died_and_was_never_retried
         run_end_of_day(abandoned, warehouse, AS_OF)
 
 
+def test_a_finished_run_stores_no_matched_pair_and_takes_no_other_delivery(spark, warehouse, tmp_path):
+    run_end_of_day(day(spark, tmp_path / "1", [*AGREED, line("lone")], AGREED), warehouse, AS_OF)
+    assert listed(warehouse.outcomes.read(), "trade_id", "pairs") == [("", 30), ("lone", 1)]
+    with pytest.raises(intake.UsedClockError):
+        run_end_of_day(day(spark, tmp_path / "2", [line("more")], []), warehouse, AS_OF)
+
+
+def test_a_merge_catches_up_with_a_load_that_was_staged_but_never_published(spark, warehouse, tmp_path):
+    run_end_of_day(day(spark, tmp_path / "1", AGREED, AGREED), warehouse, AS_OF, until="summary")
+    died = day(spark, tmp_path / "2", [line("b")], [])
+    run_end_of_day(died, warehouse, AS_OF + timedelta(days=1), until="stage_broker")
+    changes = publishing.merge_load(warehouse, lines_of(spark, delivery([line("c")])), AS_OF + timedelta(days=2))
+    assert listed(changes, "trade_id") == listed(warehouse.break_report.read(), "trade_id") == [("b",), ("c",)]
+    assert listed(warehouse.summary.read(), "total_breaks") == [(2,)]
+
+
 def test_an_unknown_step_is_refused(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="unknown step"):
         run_end_of_day(Dataset(spark, str(tmp_path)), warehouse, AS_OF, until="lunch")

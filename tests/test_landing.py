@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import AS_OF, delivery, line, lines_of, listed, raw_of, trade
+from tests.support import AS_OF, LOADED, NOON, delivery, line, lines_of, listed, raw_of, trade
 from tieout import Dataset
 from tieout.jobs import intake
 from tieout.operators import landing
@@ -52,6 +53,50 @@ def test_an_empty_delivery_changes_nothing_unless_it_replaces(spark, warehouse):
     assert warehouse.landing["broker"].read().isEmpty()
 
 
+@pytest.mark.parametrize("replace", [False, True])
+def test_an_empty_delivery_neither_uses_up_nor_undoes_its_clock(spark, warehouse, replace):
+    for sent in ([], [line("a")], []):
+        intake.land_files(warehouse, lines_of(spark, delivery(sent)), AS_OF, replace)
+    assert listed(warehouse.landing["broker"].read(), "trade_id") == [("a",)]
+
+
+def test_a_file_that_arrives_before_a_retry_is_refused_and_not_half_loaded(spark, warehouse):
+    first = delivery([line("a")])
+    late = [(8, "broker", "late.csv", line("b")), (9, "broker", "late.csv", "cut,short")]
+    intake.land_files(warehouse, lines_of(spark, first), AS_OF)
+    next(Path(warehouse.landing["broker"].path).glob("*/_SUCCESS")).unlink()
+
+    with pytest.raises(intake.UsedClockError):
+        intake.land_files(warehouse, lines_of(spark, first + late), AS_OF)
+    intake.land_files(warehouse, lines_of(spark), AS_OF)
+    intake.land_files(warehouse, lines_of(spark, late), AS_OF + timedelta(hours=1))
+    assert listed(warehouse.landing["broker"].read(), "trade_id") == [("a",)]
+    assert listed(warehouse.rejected_lines.read(), "file_name", "violation") == [("late.csv", "FIELD_COUNT")]
+
+
+def test_a_different_delivery_under_a_used_clock_is_refused(spark, warehouse):
+    for _ in range(2):
+        intake.land_trades(warehouse, "broker", raw_of(spark, [trade("a")]), AS_OF)
+    with pytest.raises(intake.UsedClockError):
+        intake.land_trades(warehouse, "broker", raw_of(spark, [trade("b")]), AS_OF)
+    with pytest.raises(intake.UsedClockError):
+        intake.land_files(warehouse, lines_of(spark, delivery([line("c")])), AS_OF)
+    assert listed(warehouse.landing["broker"].read(), "trade_id") == [("a",)]
+
+
+def test_each_typed_batch_lands_whole_or_is_recorded(spark, warehouse):
+    good = [trade(" a ", "-1", 0), trade(" a ", "-1", 0), trade("unstamped", loaded=None)]
+    refused = [trade("b", loaded=AS_OF), trade("c", symbol=None, loaded=AS_OF), trade("d" * 37, loaded=NOON)]
+    for offered in ([], good + refused, good + refused):
+        intake.land_batches(warehouse, "broker", raw_of(spark, offered), AS_OF)
+    landed = listed(warehouse.landing["broker"].read(), "trade_id", "ingested_at")
+    assert landed == [(" a ", LOADED), (" a ", LOADED), ("unstamped", AS_OF)]
+    recorded = listed(warehouse.rejected_batches.read(), "ingested_at", "violation")
+    assert recorded == [(NOON, "TOO_LONG"), (AS_OF, "NO_SYMBOL")]
+    with pytest.raises(ValueError, match="lack the columns price"):
+        intake.land_batches(warehouse, "broker", raw_of(spark, good).drop("price"), AS_OF)
+
+
 def test_typed_trades_land_under_the_same_rules(spark, warehouse):
     intake.land_trades(warehouse, "broker", raw_of(spark, [trade("a")]), AS_OF)
     for unfit in (trade("b", side="SHORT"), trade("b", symbol=None)):

@@ -29,7 +29,9 @@ SKEW_SENSITIVE = [
     "break_lifecycle",
     "price_break_context",
     "orphan_case_groups",
-    "missing_trade_explanations",
+    "failed_check_rows",
+    "quarantine_and_release",
+    "back_out_load",
 ]
 
 ON_SAMPLE_DATA = [
@@ -43,7 +45,14 @@ ON_SAMPLE_DATA = [
 ]
 
 # These must give their fixed rows even without input.
-ON_NO_DATA = ["end_of_day_run", "alert_digest", "queue_kpis", "selection_counts", "price_tolerance_what_if"]
+ON_NO_DATA = [
+    "end_of_day_run",
+    "alert_digest",
+    "queue_kpis",
+    "selection_counts",
+    "price_tolerance_what_if",
+    "daily_export_manifest",
+]
 
 
 def assert_agrees(spark, name: str, folder: Path | str) -> None:

@@ -6,13 +6,14 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import LOADED, bag, feeds, final_plan, largest_partition, listed, raw_of, trade
 from tieout import Comparison, Dataset, Warehouse
 from tieout.functions.clock import moment
 from tieout.jobs import intake
-from tieout.jobs.comparing import compare_staged
+from tieout.jobs.comparing import compare_staged, versions_of_trades
 from tieout.operators import staging
 from tieout.schemas import STAGED_TRADES
 from tieout.settings import STAGED_BUCKETS, overridden
@@ -117,3 +118,27 @@ def test_a_flooding_id_does_not_fill_one_bucket(spark, warehouse):
     rows = [trade("flood" if number % 3 == 0 else f"t{number}", at=number) for number in range(3_000)]
     intake.stage_new_loads(warehouse, "broker", raw_of(spark, rows).repartition(8))
     assert largest_partition(warehouse.staged["broker"].read()) < 600
+
+
+def test_an_id_that_is_only_fairly_frequent_in_each_feed_has_its_pairs_spread(spark, warehouse):
+    rows = [trade("both", at=second) for second in range(3_000)]
+    intake.stage_history(warehouse, feeds(spark, rows, rows))
+    assert largest_partition(compare_staged(warehouse).outcomes().select("traded_at")) < 3_000_000
+
+
+def test_staging_opens_only_the_landing_folders_that_are_new(spark, warehouse):
+    for day, trade_id in enumerate("abc"):
+        intake.land_trades(warehouse, "broker", raw_of(spark, [trade(trade_id)]), LOADED + timedelta(days=day))
+        intake.stage_new_loads(warehouse, "broker")
+        for file in Path(warehouse.landing["broker"].path).glob("*/*.parquet"):
+            file.write_bytes(b"made unreadable for the test")
+    assert listed(warehouse.staged["broker"].read(), "trade_id") == [("a",), ("b",), ("c",)]
+
+
+def test_a_small_batch_reads_only_the_buckets_of_its_trades(spark, warehouse):
+    stage(warehouse, *(trade(f"t{number}") for number in range(50)))
+    for file in Path(warehouse.staged["broker"].path).rglob("*.parquet"):
+        if "t7" not in pq.read_table(file)["trade_id"].to_pylist():
+            file.write_bytes(b"made unreadable for the test")
+    found = versions_of_trades([warehouse.staged["broker"].versions()], raw_of(spark, [trade("t7")]).select("trade_id"))
+    assert listed(found, "trade_id") == [("t7",)]

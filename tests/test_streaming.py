@@ -94,18 +94,19 @@ def test_a_running_stream_takes_a_break_back_when_its_counterpart_arrives(spark,
         query.stop()
 
 
-def test_the_rates_take_in_a_load_that_a_batch_job_staged_between_two_batches(spark, warehouse, tmp_path):
+def test_the_report_and_the_rates_take_in_a_load_that_was_staged_between_two_batches(spark, warehouse, tmp_path):
     def deliver(day, trade_id):
         for name in ("raw_broker_trades", "raw_exchange_trades"):
             rows = [trade(trade_id, loaded=LOADED + timedelta(day))]
             write_table(tmp_path / f"{name}.parquet" / f"{day}.parquet", name, rows)
         streams = Dataset(spark, str(tmp_path)).as_streams()
-        follow_feeds(streams.raw_feeds(), warehouse, [refresh_half_hour_rates]).awaitTermination()
+        follow_feeds(streams.raw_feeds(), warehouse, [refresh_breaks, refresh_half_hour_rates]).awaitTermination()
 
     deliver(0, "a")
     stage_history(warehouse, feeds(spark, [trade(key, loaded=LOADED + timedelta(1)) for key in "bc"]))
     deliver(2, "b")
     assert listed(warehouse.half_hour_rates.read(), "total_trades", "matched_count") == [(3, 2)]
+    assert listed(warehouse.break_report.read(), "trade_id") == [("c",)]
 
 
 def test_gaps_are_found_when_every_row_has_a_stamp_of_its_own(spark, warehouse):

@@ -6,17 +6,19 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import AS_OF, bag, entry, listed, log_of
+from tests.support import AS_OF, bag, entry, listed, log_of, raw_of, trade
 from tieout.plans.frames import literal_frame
-from tieout.schemas import RESOLUTION_LOG
+from tieout.schemas import RAW_TRADES, RESOLUTION_LOG
 from tieout.settings import overridden
 from tieout.sources import tables
-from tieout.sources.external import export_csv, read_source, write_copy
+from tieout.sources.exports import Export, export_csv
+from tieout.sources.external import read_source, write_copy
 from tieout.sources.tables import KeyedTable, Table
+from tieout.sources.writers import TableBusyError, sole_writer
 
 SCHEMA = StructType().add("key", "string").add("value", "integer")
 
@@ -104,7 +106,7 @@ def test_an_outside_copy_reads_back_unchanged_in_any_time_zone(spark, tmp_path,
 
 
 def test_csv_keeps_every_short_run_of_awkward_characters(spark, tmp_path):
-    alphabet = ["", "a", " ", "\t", "\r", "\n", '"', ",", "\\", "#", "\ufeff", "\u2028", "\U0001f4b1"]
+    alphabet = ["", "a", " ", "\t", "\r", "\n", '"', ",", "\\", "#", "\0", "\ufeff", "\u2028", "\U0001f4b1"]
     texts = rows(spark, *(("".join(run), None) for run in product(alphabet, repeat=3)))
     write_copy(texts.repartition(16), str(tmp_path / "copy"), "csv")
     assert bag(read_source(spark, str(tmp_path / "copy"), SCHEMA, "csv")) == bag(texts)
@@ -117,9 +119,39 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, text):
         read_source(spark, str(tmp_path / "rows.csv"), SCHEMA, "csv").collect()
 
 
-def test_an_export_is_named_after_its_day_and_never_overwritten(spark, tmp_path):
-    location = Path(export_csv(rows(spark, ('say "hi"', 1)).coalesce(1), str(tmp_path), AS_OF))
-    assert location.name == "break_report_20240329"
-    assert next(location.glob("*.csv")).read_text() == 'key,value\n"say ""hi""",1\n'
-    with pytest.raises(AnalysisException, match="already exists"):
-        export_csv(rows(spark), str(tmp_path), AS_OF)
+def test_a_missing_column_fails_the_read(spark, tmp_path):
+    raw_of(spark, [trade("a")]).drop("ingested_at").write.parquet(str(tmp_path / "feed"))
+    with pytest.raises(ValueError, match="lacks the columns ingested_at"):
+        read_source(spark, str(tmp_path / "feed"), RAW_TRADES)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_a_null_key_fails_the_read(spark, tmp_path, file_format):
+    write_copy(log_of(spark, [entry(1), entry(None)]), str(tmp_path / "copy"), file_format)
+    with pytest.raises((PySparkException, Py4JJavaError), match="required column break_id"):
+        read_source(spark, str(tmp_path / "copy"), RESOLUTION_LOG, file_format).collect()
+
+
+def test_an_export_is_named_after_its_day_and_superseded_but_never_overwritten(spark, tmp_path):
+    folder = str(tmp_path / "out [1]")
+    first = Path(export_csv(rows(spark, ('say "hi"', 1)).coalesce(1), folder, AS_OF))
+    other = Path(export_csv(rows(spark), folder, AS_OF, "2"))
+    export = Export.of_report(spark, folder, AS_OF)
+    export.write(rows(spark, ("half", 0)), finish=False)
+    assert listed(export.read(SCHEMA)) == [('say "hi"', 1)]
+    export.write(rows(spark, ("again", 2)))
+    assert listed(export.read(SCHEMA)) == [("again", 2)]
+
+    assert (first.name, other.name) == ("break_report_20240329", "break_report_20240329_2")
+    assert next(first.glob("*.csv")).read_text() == 'key,value\n"say ""hi""",1\n'
+    assert [path.read_text() for path in other.glob("*.csv")] == ["key,value\n"]
+
+
+def test_a_second_writer_is_refused_and_a_dead_one_blocks_no_retry(spark, table):
+    with sole_writer(table, "one"), pytest.raises(TableBusyError), sole_writer(table, "two"):
+        table.append(rows(spark, ("never", 0)))
+    Path(table.path, "_writers", "killed-0").mkdir()
+    with sole_writer(table, "killed"):
+        table.append(rows(spark, ("a", 1)), "killed")
+    with sole_writer(table):
+        assert listed(table.read()) == [("a", 1)]

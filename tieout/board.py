@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators import browse, queue, reports, tracker
+from tieout.plans.frames import side_by_side
 from tieout.plans.ordering import SortKey
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import RESOLUTION_LOG
@@ -91,10 +92,26 @@ class Board:
         return stored.read() if stored.exists() else self.warehouse.sla_report.read().select(*RESOLUTION_LOG.names)
 
     def _listing(self, rows: DataFrame, order: Sequence[SortKey], statuses: Collection[str] | None = None) -> DataFrame:
-        chosen = {column: values for column, values in self.facets.items() if values is not None}
-        selected = browse.filter_facets(rows, {"status": statuses, **chosen})
+        selected = browse.filter_facets(rows, self._selection(statuses))
         return browse.page(selected, order, self.page, self.page_size).orderBy("row_no")
 
+    def _selection(self, statuses: Collection[str] | None) -> browse.Facets:
+        lists = [("status", statuses), *self.facets.items()]
+        return {column: values for column, values in lists if values is not None}
+
+    def extent(self, listing: Callable[["Board"], DataFrame]) -> DataFrame:
+        """One row with the ``selected_rows``, ``total_rows`` and ``page_count`` of one of the ``LISTINGS``."""
+        return listing(_Counts(**vars(self)))
+
+
+class _Counts(Board):
+    """A board whose listings give their counts instead of a page."""
+
+    def _listing(self, rows: DataFrame, order: Sequence[SortKey], statuses: Collection[str] | None = None) -> DataFrame:
+        selected = browse.filter_facets(rows, self._selection(statuses)).agg(F.count("*").alias("selected_rows"))
+        counts = side_by_side(selected, rows.agg(F.count("*").alias("total_rows")))
+        return browse.with_page_count(counts, self.page_size)
+
 
 def _ascending(columns: Sequence[str]) -> list[SortKey]:
     return [SortKey(F.col(column)) for column in columns]
@@ -114,3 +131,6 @@ VIEWS: dict[str, Callable[[Board], DataFrame]] = {
     "tracker": Board.tracked_entries,
     "resolution-times": Board.resolution_times,
 }
+
+# The views that come in pages.
+LISTINGS = (Board.breaks, Board.work_queue, Board.triage, Board.details, Board.tracked_entries)

@@ -9,8 +9,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.board import VIEWS, Board
-from tieout.jobs import desk, intake, maintenance, publishing
+from tieout.board import LISTINGS, VIEWS, Board
+from tieout.jobs import day_close, desk, exporting, intake, maintenance, publishing, recovery
 from tieout.jobs.end_of_day import run_end_of_day
 from tieout.operators import browse, loads
 from tieout.operators.actions import ACCEPTED_VERDICTS
@@ -18,7 +18,8 @@ from tieout.operators.outcomes import register_views
 from tieout.queries.catalog import all_queries
 from tieout.settings import open_session
 from tieout.sources.dataset import Dataset
-from tieout.sources.external import export_csv, write_copy
+from tieout.sources.exports import export_csv
+from tieout.sources.external import write_copy
 from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
 from tieout.streaming import deadlines
@@ -71,6 +72,25 @@ def end_of_day(call: Call) -> int:
     return 0 if record.succeeded else CHECKS_FAILED
 
 
+def close_day(call: Call) -> None:
+    """Apply the desk's actions, run the weekday job and publish the next shift's queue. Shows one page of it."""
+    day_close.close_day(call.inputs, call.tables, call.as_of, call.rules)
+    call.emit(day_close.published_page(call.tables, call.page))
+
+
+def release(call: Call) -> int:
+    """Quarantine the trades that fail the checks and publish the rest. The exit status is 3 if a check still fails."""
+    record = recovery.quarantine_and_release(call.tables, call.inputs.listed_symbols(), call.as_of, call.rules).first()
+    print(json.dumps(record.asDict(), default=str))
+    return CHECKS_FAILED if record.failed_checks else 0
+
+
+def back_out(call: Call) -> None:
+    """Withdraw a load that was landed in error, publish the corrected reports and list the load's trades."""
+    history = None if call.history is None else dict(Dataset(call.spark, call.history).raw_feeds().items())[call.feed]
+    call.emit(recovery.back_out_load(call.tables, call.feed, call.loaded_at, call.as_of, history, call.rules))
+
+
 def stage_history(call: Call) -> None:
     """Stage the loads of the raw feeds that are newer than everything staged."""
     intake.stage_history(call.tables, call.inputs.raw_feeds())
@@ -91,6 +111,12 @@ def land(call: Call) -> None:
     intake.land_files(call.tables, call.inputs.inbound_lines(), call.as_of, call.replace)
 
 
+def land_typed(call: Call) -> None:
+    """Validate the raw feeds as batches of typed rows and add the accepted ones to the landing tables."""
+    for source, trades in call.inputs.offered_trades().items():
+        intake.land_batches(call.tables, source, trades, call.as_of)
+
+
 def freshness(call: Call) -> None:
     """Grade the age of the newest load in each landing table."""
     call.emit(loads.source_freshness(call.tables.landed_feeds(), call.as_of, call.rules))
@@ -113,19 +139,36 @@ def check(call: Call) -> int:
     return 0 if passed else CHECKS_FAILED
 
 
+def failed_rows(call: Call) -> None:
+    """Store the rows that offend any check, and list them or those of the named checks."""
+    rows = publishing.store_failed_rows(call.tables, call.inputs.listed_symbols(), call.inputs.raw_feeds(), call.rules)
+    named = {"relation_name": call.relation, "column_name": call.column, "check_kind": call.kind}
+    call.emit(browse.filter_facets(rows, named))
+
+
 def backfill_summaries(call: Call) -> None:
     """Replace the summary history with one row per scheduled run, as that run saw the raw feeds."""
     publishing.backfill_summaries(call.tables, call.inputs.raw_feeds(), call.inputs.scheduled_runs(), call.rules)
 
 
 def show(call: Call) -> None:
-    """Show one of the desk's views of the published tables."""
-    call.emit(VIEWS[call.view](Board(call.tables, call.as_of, call.facets, call.page, call.rows, call.rules)))
+    """Show one of the desk's views of the published tables. A listing also says how many rows and pages it has."""
+    board, view = Board(call.tables, call.as_of, call.facets, call.page, call.rows, call.rules), VIEWS[call.view]
+    call.emit(view(board))
+    if view in LISTINGS:
+        selected, total, pages = board.extent(view).first()
+        print(f"Page {call.page} of {pages}; {selected} of {total} rows are selected.")
 
 
 def export(call: Call) -> None:
     """Export the published break report, or a selection of it, as CSV."""
-    print(export_csv(browse.filter_facets(call.tables.published_breaks(), call.facets), call.folder, call.as_of))
+    selected = browse.filter_facets(call.tables.published_breaks(), call.facets)
+    print(export_csv(selected, call.folder, call.as_of, call.name))
+
+
+def manifest(call: Call) -> None:
+    """Write the manifest of the day's named exports, with control totals read back from their files."""
+    call.emit(exporting.write_manifest(call.spark, call.names, call.folder, call.as_of))
 
 
 def sql(call: Call) -> None:

@@ -74,6 +74,13 @@ def build_parser() -> ArgumentParser:
 
     end_of_day = command(commands.end_of_day, _inputs, _warehouse, _run_clock, _rules)
     end_of_day.add_argument("--until", choices=STEPS, default=STEPS[-1], help="stop after this step")
+    close_day = command(commands.close_day, _inputs, _warehouse, _run_clock, _rules, _output)
+    close_day.add_argument("--page", type=int, default=1)
+    command(commands.release, _inputs, _warehouse, _run_clock, _rules)
+    back_out = command(commands.back_out, _warehouse, _wall_clock, _rules, _output)
+    back_out.add_argument("feed", choices=labels.SOURCES)
+    back_out.add_argument("loaded_at", type=datetime.fromisoformat, help="the load's stamp")
+    back_out.add_argument("--history", help="folder of the raw feeds, as Parquet, for a load that was landed elsewhere")
     command(commands.stage_history, _inputs, _warehouse)
     command(commands.full_build, _inputs, _warehouse, _run_clock, _rules)
     command(commands.merge_load, _inputs, _warehouse, _run_clock, _rules, _output)
@@ -81,10 +88,14 @@ def build_parser() -> ArgumentParser:
 
     land = command(commands.land, _inputs, _warehouse, _run_clock)
     land.add_argument("--replace", action="store_true", help="leave only this load in the landing tables")
+    command(commands.land_typed, _inputs, _warehouse, _run_clock)
     command(commands.freshness, _warehouse, _wall_clock, _rules, _output)
     command(commands.stage, _warehouse)
     command(commands.publish, _inputs, _warehouse, _wall_clock, _rules)
     command(commands.check, _inputs, _warehouse, _rules, _output)
+    failed_rows = command(commands.failed_rows, _inputs, _warehouse, _rules, _output)
+    for part in ("--relation", "--column", "--kind"):
+        failed_rows.add_argument(part, nargs="+")
 
     show = command(commands.show, _warehouse, _wall_clock, _rules, _break_filters, _output)
     show.add_argument("view", choices=VIEWS)
@@ -92,6 +103,10 @@ def build_parser() -> ArgumentParser:
     show.add_argument("--page", type=int, default=1)
     export = command(commands.export, _warehouse, _wall_clock, _break_filters)
     export.add_argument("folder", help="where to put break_report_<date>")
+    export.add_argument("--name", default="", help="a name for this selection, to keep it apart from the day's others")
+    manifest = command(commands.manifest, _wall_clock, _output)
+    manifest.add_argument("folder")
+    manifest.add_argument("names", nargs="+", metavar="NAME")
     command(commands.sql, _warehouse, _rules, _output).add_argument("statement")
 
     act = command(commands.act, _inputs, _warehouse, _wall_clock)

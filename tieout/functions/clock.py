@@ -62,6 +62,11 @@ def as_micros(time: Column) -> Column:
     return period_number(time, MICROSECOND)
 
 
+def from_micros(micros: int) -> datetime:
+    """The time for which ``as_micros`` gives this number."""
+    return _ORIGIN + micros * MICROSECOND
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date or time."""
     date = day.cast(DATE)

@@ -1,7 +1,10 @@
 """Comparing the stored staged tables: in full, or only where one write has changed them."""
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +13,60 @@ from tieout.feeds import Feeds
 from tieout.functions.counting import PAIRS
 from tieout.labels import SOURCES
 from tieout.operators.matching import Comparison
+from tieout.plans.broadcasts import fits_broadcast
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import HotKeys, find_hot_pairings
+from tieout.plans.skew import HotKeys, find_frequent_values, find_hot_pairings, lookup_join
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.sources.tables import Table
+from tieout.sources.staged import StoredVersions
+from tieout.sources.tables import NumberedFolders, Write
 from tieout.sources.warehouse import Warehouse
 
+# Up to this many ids go into the scan as a filter, which skips the buckets and row groups that lack them.
+_PUSHED_IDS = 1_000
+
 
 def compare_staged(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Comparison:
-    """Compare the staged tables bucket by bucket. Only the loads since their last full write are shuffled."""
+    """Compare the staged tables bucket by bucket. Only the loads since their last full write are shuffled.
+
+    Each feed keeps its frequent ids outside its buckets, so those rows alone show every id that makes many pairs.
+    """
     broker, exchange = (warehouse.staged[source].versions() for source in SOURCES)
-    flooding = find_hot_pairings(broker.loose, exchange.loose, "trade_id")
+    flooding = find_frequent_values(broker.loose.unionByName(exchange.loose), "trade_id")
     return Comparison.of_versions(broker.routed(flooding), exchange.routed(flooding), rules)
 
 
+def versions_of_trades(stored: Iterable[StoredVersions], trade_ids: DataFrame) -> DataFrame:
+    """All stored versions of some distinct, checkpointed ``trade_ids``. The bucketed rows are never shuffled."""
+    sides = list(stored)
+    bucketed = [side.bucketed for side in sides if side.bucketed is not None]
+    loose = union_all(side.loose for side in sides)
+    if len(few := trade_ids.take(_PUSHED_IDS + 1)) <= _PUSHED_IDS:
+        return union_all([*bucketed, loose]).where(F.col("trade_id").isin([row.trade_id for row in few]))
+    if fits_broadcast(trade_ids):
+        return union_all([*bucketed, loose]).join(F.broadcast(trade_ids), "trade_id", "left_semi")
+    picked = (rows.join(trade_ids, "trade_id", "left_semi") for rows in bucketed)
+    return union_all([*picked, lookup_join(loose, trade_ids, ["trade_id"], "left_semi")])
+
+
+def _last_writes(warehouse: Warehouse, before: str = "") -> list[Write]:
+    return [write for table in warehouse.staged.values() for write in table.live_writes(before)[-1:]]
+
+
+def _position(last_writes: list[Write]) -> str:
+    return "staged-" + "".join(f"{write.number}-" for write in last_writes)
+
+
+def snapshot_tag(warehouse: Warehouse) -> str:
+    """A new tag for a table that is made from the whole staged tables, which says how far they had come."""
+    return _position(_last_writes(warehouse)) + uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class StagedChange:
     """What the write with this ``tag`` did to the staged tables, seen through the trades that it brought.
 
-    Finding their earlier rows takes one scan of the staged tables. Everything else grows only with the write.
+    Finding their earlier rows takes at most one scan of the staged tables. Everything else grows only with the write.
     """
 
     warehouse: Warehouse
@@ -54,9 +91,13 @@ class StagedChange:
         """What the write adds to a tally of all trades: their new pairs, and their old ones counted negative."""
         return self.after.tally().unionByName(self.before.tally().withColumn(PAIRS, -F.col(PAIRS)))
 
-    def is_next_for(self, counts: Table) -> bool:
-        """Whether stored ``counts`` are known to cover all earlier writes, so that the net tally completes them."""
-        return all(counts.has(staged.tag_before(self.tag)) for staged in self.warehouse.staged.values())
+    def is_next_for(self, derived: NumberedFolders) -> bool:
+        """Whether a ``derived`` table is known to cover all earlier writes, so that this change alone completes it."""
+        covered = [tag for tag in takewhile(lambda tag: tag != self.tag, derived.tags()) if tag]
+        earlier = _last_writes(self.warehouse, before=self.tag)
+        if not covered or len(earlier) < len(SOURCES):
+            return False
+        return covered[-1].startswith(_position(earlier)) or all(write.tag == covered[-1] for write in earlier)
 
     def _compare(self, versions: Feeds) -> Comparison:
         return Comparison.of_versions(*map(self._flooding.route, versions), self.rules)
@@ -69,7 +110,7 @@ class StagedChange:
     def _earlier(self) -> DataFrame:
         trade_ids = checkpointed(union_all(self._arrived).select("trade_id").distinct())
         stored = (table.versions(before=self.tag) for table in self.warehouse.staged.values())
-        return checkpointed(union_all(side.of_trades(trade_ids) for side in stored))
+        return checkpointed(versions_of_trades(stored, trade_ids))
 
     @cached_property
     def _all_versions(self) -> Feeds:

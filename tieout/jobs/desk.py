@@ -11,7 +11,9 @@ from tieout.operators import actions as log_changes
 from tieout.plans.frames import literal_frame
 from tieout.schemas import ACTIONS
 from tieout.sources.dataset import Dataset
+from tieout.sources.marks import high_water_mark
 from tieout.sources.warehouse import Warehouse
+from tieout.sources.writers import sole_writer
 
 
 class Action(NamedTuple):
@@ -32,19 +34,24 @@ def current_log(warehouse: Warehouse, inputs: Dataset) -> DataFrame:
 
 def adopt_log(warehouse: Warehouse, read_log: Callable[[], DataFrame]) -> None:
     """Start the stored log from one that was kept elsewhere. Once there is a stored log, the other is not read."""
-    if not warehouse.resolution_log.exists():
-        warehouse.resolution_log.replace(read_log())
+    table = warehouse.resolution_log
+    if not table.exists():
+        with sole_writer(table):
+            if not table.exists():
+                table.replace(read_log())
 
 
 def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, batch: str) -> None:
     """Merge a named batch of the desk's actions into the log, once, and keep each action with its verdict.
 
-    Only the log rows that they touch are written.
+    Only the log rows that they touch are written. A call that meets another writer of the log fails and changes nothing.
     """
     if not batch:
         raise ValueError("a batch of actions needs a name, or a retry would apply it twice")
     table = warehouse.resolution_log
-    if not table.has(batch):
+    if table.has(batch):
+        return
+    with sole_writer(table, batch):
         entries = table.read_matching(actions.select("trade_id").distinct())
         judged = log_changes.judge_actions(entries, breaks, actions, _last_break_id(warehouse))
         # The verdicts go first: as long as the log is unchanged, a retry reaches the same ones.
@@ -64,10 +71,11 @@ def act(warehouse: Warehouse, action: Action, request_id: str) -> str:
 def log_new_breaks(warehouse: Warehouse, breaks: DataFrame, as_of: datetime) -> None:
     """Open a log entry for every break that has none, so that its clock starts."""
     table = warehouse.resolution_log
-    entries = log_changes.new_entries(table.read(), breaks, as_of, _last_break_id(warehouse))
-    if not entries.isEmpty():
-        table.upsert(entries)
+    with sole_writer(table):
+        entries = log_changes.new_entries(table.read(), breaks, as_of, _last_break_id(warehouse))
+        if not entries.isEmpty():
+            table.upsert(entries)
 
 
 def _last_break_id(warehouse: Warehouse) -> int:
-    return warehouse.resolution_log.high_water_mark("break_id") or 0
+    return high_water_mark(warehouse.resolution_log, "break_id") or 0

@@ -43,15 +43,17 @@ def run_end_of_day(
     Failed checks hold back the alert but leave the reports published. Each step looks at what is stored to see
     whether it is already done, so the same call finishes a run that died, or that ``until`` stopped after one of the
     ``STEPS``, and does nothing to a finished one. An unfinished run has no record yet, and cannot be finished once a
-    later one is: it would publish old figures over new ones.
+    later one is: it would publish old figures over new ones. A repeat takes the same delivery or none.
     """
     if until not in STEPS:
         raise ValueError(f"unknown step {until!r}; the steps are {', '.join(STEPS)}")
     run = _Run(inputs, warehouse, as_of, rules, run_tag(as_of))
     wanted = STEPS[: STEPS.index(until) + 1]
-    if not warehouse.runs.has(run.tag):
-        if any(finished > run.tag for finished in warehouse.runs.tags()):
-            raise OutOfOrderError(f"a run later than {as_of} has already finished in {warehouse.folder}")
+    if warehouse.runs.has(run.tag):
+        intake.require_same_delivery(warehouse, inputs.inbound_lines(), as_of)
+    elif any(finished > run.tag for finished in warehouse.runs.tags()):
+        raise OutOfOrderError(f"a run later than {as_of} has already finished in {warehouse.folder}")
+    else:
         for phase in PHASES:
             for_each(warehouse.spark, [step for step in phase if step in wanted], run.perform)
     return warehouse.runs.written_by(run.tag)
@@ -74,8 +76,7 @@ class _Run:
         logger.info("step %s of the run at %s took %.1f s", step, self.as_of, time.monotonic() - started)
 
     def land(self) -> None:
-        if not all(table.has(self.tag) for table in self.warehouse.landing.values()):
-            intake.land_files(self.warehouse, self.inputs.inbound_lines(), self.as_of, replace=True)
+        intake.land_files(self.warehouse, self.inputs.inbound_lines(), self.as_of, replace=True)
 
     def freshness(self) -> None:
         graded = loads.source_freshness(self.warehouse.landed_feeds(), self.as_of, self.rules)
@@ -92,7 +93,7 @@ class _Run:
 
     def compare(self) -> None:
         if not self.warehouse.outcomes.has(self.tag):
-            self.warehouse.outcomes.replace(compare_staged(self.warehouse, self.rules).outcomes(), self.tag)
+            self.warehouse.outcomes.replace(compare_staged(self.warehouse, self.rules).condensed_outcomes(), self.tag)
 
     def sla_report(self) -> None:
         if not self.warehouse.sla_report.has(self.tag):
@@ -100,7 +101,7 @@ class _Run:
             self.warehouse.sla_report.replace(tracker.sla_report(log, self.as_of, self.rules), self.tag)
 
     def break_report(self) -> None:
-        self.warehouse.break_report.replace(reports.break_report(self.warehouse.outcomes.read()), self.tag)
+        self.warehouse.break_report.replace(reports.break_report(publishing.stored_breaks(self.warehouse)), self.tag)
 
     def summary(self) -> None:
         summary = reports.match_summary(self.warehouse.outcomes.read(), self.as_of, self.rules)

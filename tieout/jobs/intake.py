@@ -1,62 +1,140 @@
 """Landing deliveries and staging them."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
-from tieout.functions.clock import moment
-from tieout.labels import SOURCES
+from tieout.functions.clock import from_micros, moment
+from tieout.functions.ratios import WIDE_INTEGER
 from tieout.operators import landing, staging
-from tieout.plans.parallel import for_each
-from tieout.sources.tables import Table, run_tag
-from tieout.sources.warehouse import Warehouse
+from tieout.plans.broadcasts import sized_join
+from tieout.plans.lineage import checkpointed
+from tieout.plans.parallel import for_each, together
+from tieout.schemas import RAW_TRADES, TRADE
+from tieout.sources.marks import high_water_mark, writes_beyond
+from tieout.sources.tables import RUN_PREFIX, Table, run_tag
+from tieout.sources.warehouse import OutOfOrderError, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+class UsedClockError(OutOfOrderError):
+    """A delivery came under a clock that another load, or a run without one, has already used."""
+
+    def __init__(self, as_of: datetime) -> None:
+        super().__init__(f"this delivery is not the load of {as_of}; land what is new in it under a later time")
+
+
+def _digest(rows: DataFrame, columns: Sequence[str]) -> str:
+    """The number of rows and the sum of their hashes, which tell two deliveries apart whatever their order."""
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast(WIDE_INTEGER))).first()
+    return f"{count}_{checksum}"
+
+
 def _store_load(table: Table, trades: DataFrame, as_of: datetime, replace: bool) -> None:
     store = table.replace if replace else table.append
     store(landing.stamp(trades, as_of), run_tag(as_of))
 
 
+def _land_nothing(table: Table, as_of: datetime, replace: bool) -> None:
+    """An empty delivery leaves its clock free for a real one, and undoes no load of that time or later."""
+    is_overtaken = any(tag.startswith(RUN_PREFIX) and tag >= run_tag(as_of) for tag in table.tags())
+    if replace and not is_overtaken and not table.read().isEmpty():
+        table.replace(table.read().limit(0))
+
+
+def require_same_delivery(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> None:
+    """Fail if the clock has been used and ``lines`` are neither none nor what was delivered under it."""
+    tag, content = run_tag(as_of), [*landing.FILE, "line_text"]
+    tables = [warehouse.deliveries, *warehouse.landing.values(), *warehouse.staged.values()]
+    if any(table.has(tag) for table in tables) and not lines.isEmpty():
+        if _digest(lines, content) != _digest(warehouse.deliveries.written_by(tag), content):
+            raise UsedClockError(as_of)
+
+
 def land_files(warehouse: Warehouse, lines: DataFrame, as_of: datetime, replace: bool = False) -> None:
     """Land the delivered files as the load of ``as_of``, adding to the landing tables or replacing their contents.
 
-    A file with a bad line is left out whole, and its bad lines are recorded. There is one load per ``as_of``, so
-    landing it again changes nothing.
+    A file with a bad line is left out whole, and its bad lines are recorded. The lines are stored once with their
+    verdicts, and everything else is derived from that copy, so files that arrive meanwhile cannot slip in half-checked.
+    There is one load per ``as_of``: the same lines again, or none, finish it or change nothing, and others are refused.
     """
     tag = run_tag(as_of)
-    warehouse.rejected_lines.append(landing.bad_lines(lines).withColumn("rejected_at", moment(as_of)), tag)
-    trades = landing.accepted_files(lines, warehouse.rejected_lines.written_by(tag))
+    require_same_delivery(warehouse, lines, as_of)
+    if not warehouse.deliveries.has(tag):
+        if lines.isEmpty():
+            for table in warehouse.landing.values():
+                _land_nothing(table, as_of, replace)
+            return
+        warehouse.deliveries.replace(landing.parse_lines(lines), tag)
+    judged = warehouse.deliveries.written_by(tag)
+    rejected = judged.where(F.col("violation").isNotNull()).withColumn("rejected_at", moment(as_of))
 
-    def store(source: str) -> None:
-        _store_load(warehouse.landing[source], trades.where(F.col("feed") == source), as_of, replace)
+    def store_accepted() -> None:
+        trades = landing.accepted_files(judged)
+        parts = {table: trades.where(F.col("feed") == source) for source, table in warehouse.landing.items()}
+        for_each(warehouse.spark, parts, lambda table: _store_load(table, parts[table], as_of, replace))
 
-    for_each(warehouse.spark, SOURCES, store)
+    together(warehouse.spark, store_accepted, lambda: warehouse.rejected_lines.append(rejected, tag))
 
 
 def land_trades(warehouse: Warehouse, source: str, trades: DataFrame, as_of: datetime, replace: bool = False) -> None:
-    """Land one feed's trades that come as columns. A row that breaks the table's rules fails the load whole."""
+    """Land one feed's trades that come as columns as its one load of ``as_of``. A bad row fails the load whole."""
+    table, tag = warehouse.landing[source], run_tag(as_of)
     checked = landing.enforce_landing_rules(trades).withColumn("line_id", F.lit(None))
-    _store_load(warehouse.landing[source], checked, as_of, replace)
+    if trades.isEmpty():
+        _land_nothing(table, as_of, replace)
+    elif not table.has(tag):
+        _store_load(table, checked, as_of, replace)
+    elif _digest(checked, TRADE.names) != _digest(table.written_by(tag), TRADE.names):
+        raise UsedClockError(as_of)
+
+
+def land_batches(warehouse: Warehouse, source: str, trades: DataFrame, as_of: datetime) -> None:
+    """Append any number of batches of one feed's typed trades, each whole or not at all.
+
+    A batch is the rows that share an ``ingested_at``, which they keep; those without one are a batch stamped ``as_of``.
+    The bad rows of a refused batch are recorded, and the other batches still land. A repeated call changes nothing.
+    """
+    judged = checkpointed(landing.judge_trades(trades).select(*RAW_TRADES.names, "violation"))
+    if judged.isEmpty():
+        return
+    tag = f"batches-{as_of:%Y%m%dT%H%M%S%f}-{_digest(judged, RAW_TRADES.names)}"
+    # In a struct, a null stamp names a batch like any other.
+    clock = {"batch": F.struct("ingested_at"), "ingested_at": F.coalesce("ingested_at", moment(as_of))}
+    stamped = judged.withColumns({**clock, "source": F.lit(source), "line_id": F.lit(None)})
+    bad = stamped.where(F.col("violation").isNotNull())
+    warehouse.rejected_batches.append(bad, f"{source}-{tag}")
+    warehouse.landing[source].append(sized_join(stamped, bad.select("batch").distinct(), ["batch"], "left_anti"), tag)
+
+
+def without_withdrawn(warehouse: Warehouse, source: str, raw: DataFrame) -> DataFrame:
+    """A feed's rows but for those of the loads that were backed out."""
+    if not warehouse.withdrawn_trades.exists():
+        return raw
+    stamps = warehouse.withdrawn_trades.read().where(F.col("source") == source).select("ingested_at").distinct()
+    return sized_join(raw, stamps, ["ingested_at"], "left_anti")
 
 
 def stage_new_loads(warehouse: Warehouse, source: str, raw: DataFrame | None = None, tag: str = "") -> None:
     """Upsert the loads of ``raw``, by default all that were landed, that are newer than everything staged.
 
-    Only the new rows are written. The staged table is its own bookmark, so a repeated run finds nothing new, and a
-    load whose run died after landing it is staged by the next run, although that has replaced it in the landing table.
+    Only the new landing folders are opened and only their rows are written. The staged table is its own bookmark, so a
+    repeated run finds nothing new, and a load whose run died after landing it is staged by the next run, although that
+    has replaced it in the landing table.
     """
     table = warehouse.staged[source]
     if table.has(tag):
         return
-    raw = warehouse.landing[source].read_with_replaced() if raw is None else raw
-    newest = table.high_water_mark("ingested_at")
+    mark = high_water_mark(table, "ingested_at")
+    newest = None if mark is None else from_micros(mark)
     logger.info("staging the %s feed's loads since %s", source, newest or "the start")
-    new_rows = staging.valid_trades(staging.new_since_last_load(raw, newest))
+    raw = writes_beyond(warehouse.landing[source], "ingested_at", mark) if raw is None else raw
+    new_rows = without_withdrawn(warehouse, source, staging.valid_trades(staging.new_since_last_load(raw, newest)))
     if not table.exists():
         table.replace(staging.standardise(new_rows, source), tag)
     elif tag or not new_rows.isEmpty():

@@ -1,22 +1,27 @@
 """Keeping the published reports, their checks and the alert."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
-from tieout.jobs.comparing import StagedChange, compare_staged
-from tieout.jobs.intake import land_files, stage_new_loads
+from tieout.functions.counting import PAIRS
+from tieout.jobs.comparing import StagedChange, compare_staged, snapshot_tag
+from tieout.jobs.intake import land_files, require_same_delivery, stage_new_loads
 from tieout.labels import SOURCES
 from tieout.operators import history, quality, reports, staging, tracker
-from tieout.operators.outcomes import LEDGER_PARTS, comparison_views, register_views
+from tieout.operators.matching import Comparison
+from tieout.operators.outcomes import LEDGER_PARTS, comparison_views, is_break, register_views
 from tieout.operators.schedule import Schedule
+from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import for_each, together
+from tieout.plans.skew import repeated
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.schemas import CHECK_NAME, FAILED_ROWS
 from tieout.sources.staged import StagedTable
 from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
@@ -28,12 +33,12 @@ def open_relations(warehouse: Warehouse, names: Collection[str], rules: Rules =
     """Those of ``names`` that are tables or comparison views. The views follow the staged tables, not the last run."""
     relations = {name: table.read() for name, table in warehouse.tables().items() if name in names}
     if any(name in LEDGER_PARTS for name in names):
-        relations |= comparison_views(compare_staged(warehouse, rules).outcomes())
+        relations |= compare_staged(warehouse, rules).views()
     return relations
 
 
 def published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The staged tables, the comparison views over the stored ledger, and the reports, by name."""
+    """What the checks count on: the staged tables, the comparison as it is stored, condensed, and the reports."""
     staged = for_each(warehouse.spark, warehouse.staged.values(), StagedTable.read_counted)
     return {
         **{f"staged_{source}": rows for source, rows in zip(warehouse.staged, staged, strict=True)},
@@ -44,23 +49,34 @@ def published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def stored_breaks(warehouse: Warehouse) -> DataFrame:
+    """The broken part of the last comparison's ledger, with one row per pair."""
+    return repeated(warehouse.outcomes.read().where(is_break()), PAIRS)
+
+
+def listed_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The comparison views with one row per pair. Matched pairs are never stored, so their view joins the feeds."""
+    matched = {"matched_trades": compare_staged(warehouse, rules).views()["matched_trades"]}
+    return comparison_views(stored_breaks(warehouse)) | matched
+
+
 def full_build(
     warehouse: Warehouse, raw: Feeds, log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Build the staged tables, the ledger and the three reports from nothing, and register them all as views.
+    """Build the staged tables and the three reports from nothing, and register them and the comparison as views.
 
     Each raw feed is taken as one batch, so every valid row is staged: all versions of an id, and unstamped rows too.
     """
     cleaned = dict(staging.clean(raw, keep=staging.is_valid()).items())
     for_each(warehouse.spark, SOURCES, lambda source: warehouse.staged[source].replace_as_one_batch(cleaned[source]))
     publish_reports(warehouse, log, as_of, rules)
-    relations = published_relations(warehouse)
+    relations = published_relations(warehouse) | listed_views(warehouse, rules)
     register_views(relations)
     return relations
 
 
 def publish_reports(warehouse: Warehouse, log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Replace the ledger and all three reports: two from the staged tables, and the SLA report from ``log``."""
+    """Replace all three reports: two from the staged tables, and the SLA report from ``log``."""
     together(
         warehouse.spark,
         lambda: publish_comparison(warehouse, as_of, rules),
@@ -68,14 +84,20 @@ def publish_reports(warehouse: Warehouse, log: DataFrame, as_of: datetime, rules
     )
 
 
-def publish_comparison(warehouse: Warehouse, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Compare the staged tables once, and replace the ledger, the break report and the summary."""
-    warehouse.outcomes.replace(compare_staged(warehouse, rules).outcomes())
-    ledger = warehouse.outcomes.read()
+def publish_comparison(
+    warehouse: Warehouse,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
+    tag: str = "",
+    comparison: Comparison | None = None,
+) -> None:
+    """Replace the break report and the summary from one pass over ``comparison``, by default of the staged tables."""
+    tag = tag or snapshot_tag(warehouse)
+    warehouse.outcomes.replace((comparison or compare_staged(warehouse, rules)).condensed_outcomes(), tag)
     together(
         warehouse.spark,
-        lambda: warehouse.break_report.replace(reports.break_report(ledger)),
-        lambda: warehouse.summary.replace(reports.match_summary(ledger, as_of, rules)),
+        lambda: warehouse.break_report.replace(reports.break_report(stored_breaks(warehouse)), tag),
+        lambda: warehouse.summary.replace(reports.match_summary(warehouse.outcomes.read(), as_of, rules), tag),
     )
 
 
@@ -84,12 +106,18 @@ def backfill_summaries(warehouse: Warehouse, raw: Feeds, runs: DataFrame, rules:
     warehouse.summary_history.replace(history.summary_by_run(raw, Schedule(runs), rules))
 
 
-def run_checks(warehouse: Warehouse, listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES, tag: str = "") -> bool:
-    """Store the results of the standard suite on what is published, and tell whether every check passed."""
+def run_checks(
+    warehouse: Warehouse,
+    listed_symbols: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    tag: str = "",
+    relations: Mapping[str, DataFrame] | None = None,
+) -> bool:
+    """Store the standard suite's results on ``relations``, by default the published ones, and tell if all passed."""
     table = warehouse.check_results
     if not table.has(tag):
         suite = quality.standard_suite(listed_symbols, rules)
-        table.replace(quality.quality_report(published_relations(warehouse), suite), tag)
+        table.replace(quality.quality_report(relations or published_relations(warehouse), suite), tag)
     # There is one row per check.
     failed = table.read().where("NOT passed").select("check_kind", "relation_name", "column_name", "failures").collect()
     for check in failed:
@@ -97,6 +125,31 @@ def run_checks(warehouse: Warehouse, listed_symbols: DataFrame, rules: Rules = D
     return not failed
 
 
+def store_failed_rows(
+    warehouse: Warehouse, listed_symbols: DataFrame, raw: Feeds | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Run the checks, and replace and return the table of the rows that offend them or the ranges of ``raw`` feeds.
+
+    Counting is far cheaper than listing, so only the checks that have failed go back to their rows.
+    """
+    relations = published_relations(warehouse)
+    run_checks(warehouse, listed_symbols, rules, relations=relations)
+    failed = set(warehouse.check_results.read().where("NOT passed").select(*CHECK_NAME.names).collect())
+    suite = {
+        relation: [check for check in checks if (relation, check.column, check.kind) in failed]
+        for relation, checks in quality.standard_suite(listed_symbols, rules).items()
+    }
+    if any(suite[name] for name in LEDGER_PARTS):
+        relations |= listed_views(warehouse, rules)
+    if raw is not None:
+        suite |= quality.raw_feed_suite()
+        relations |= {f"raw_{source}_trades": rows for source, rows in raw.items()}
+    wanted = [name for name, checks in suite.items() if checks]
+    found = for_each(warehouse.spark, wanted, lambda name: quality.offending_rows(relations[name], name, suite[name]))
+    warehouse.failed_rows.replace(union_all([literal_frame(warehouse.spark, [], FAILED_ROWS), *found]))
+    return warehouse.failed_rows.read()
+
+
 def write_alert(warehouse: Warehouse, breaks: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the day's alert as a JSON payload, ready for a chat webhook, and return its digest. Nothing is sent."""
     digest = checkpointed(reports.alert_digest(breaks, warehouse.summary.read(), as_of, rules))
@@ -107,13 +160,16 @@ def write_alert(warehouse: Warehouse, breaks: DataFrame, as_of: datetime, rules:
 def refresh_breaks(change: StagedChange) -> None:
     """Replace the published breaks of the trades that a change brought by what their staged rows give now.
 
-    Only those trades are compared and written. A report that was never published is built in full.
+    Only those trades are compared and written. A report that was never published, or that may have missed an earlier
+    write to the staged tables, is built in full.
     """
     report = change.warehouse.break_report
-    if not report.exists():
-        report.replace(reports.break_report(compare_staged(change.warehouse, change.rules).outcomes()), change.tag)
-    elif not report.has(change.tag):
+    if report.has(change.tag):
+        return
+    if change.is_next_for(report):
         report.upsert(reports.break_report(change.after.outcomes()), change.tag, withdrawn=change.known_trades())
+    else:
+        report.replace(reports.break_report(compare_staged(change.warehouse, change.rules).outcomes()), change.tag)
 
 
 def refresh_summary(change: StagedChange, as_of: datetime) -> None:
@@ -131,14 +187,17 @@ def refresh_summary(change: StagedChange, as_of: datetime) -> None:
 def merge_load(warehouse: Warehouse, lines: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Land and stage a delivery, revise the break report and any published summary, and return the changed trades."""
     tag = run_tag(as_of)
-    if not warehouse.report_changes.has(tag):
-        land_files(warehouse, lines, as_of, replace=True)
-        for_each(warehouse.spark, SOURCES, lambda source: stage_new_loads(warehouse, source, tag=tag))
-        change = StagedChange(warehouse, tag, rules)
-        refresh_breaks(change)
-        if warehouse.summary.exists():
-            refresh_summary(change, as_of)
-        report = warehouse.break_report
-        replaced = report.read_matching(change.known_trades(), before=tag)
-        warehouse.report_changes.replace(reports.report_changes(replaced, report.written_by(tag)), tag)
+    if warehouse.report_changes.has(tag):
+        require_same_delivery(warehouse, lines, as_of)
+        return warehouse.report_changes.written_by(tag)
+
+    land_files(warehouse, lines, as_of, replace=True)
+    for_each(warehouse.spark, SOURCES, lambda source: stage_new_loads(warehouse, source, tag=tag))
+    change = StagedChange(warehouse, tag, rules)
+    refresh_breaks(change)
+    if warehouse.summary.exists():
+        refresh_summary(change, as_of)
+    report = warehouse.break_report
+    replaced = report.read_matching(change.known_trades(), tag) if change.is_next_for(report) else report.read(tag)
+    warehouse.report_changes.replace(reports.report_changes(replaced, report.written_by(tag)), tag)
     return warehouse.report_changes.written_by(tag)

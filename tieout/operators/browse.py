@@ -59,12 +59,14 @@ def selection_counts(
         F.struct(F.lit(name).alias("selection"), count_pairs(rows, _all_listed(facets)).alias("selected_rows"))
         for name, facets in selections.items()
     ]
+    totals = rows.agg(F.array(*counts).alias("counts"), count_pairs(rows).alias("total_rows"))
+    return with_page_count(totals.select(F.inline("counts"), "total_rows"), page_size)
+
+
+def with_page_count(counts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Add the number of pages that the ``selected_rows`` fill, which is at least one."""
     pages = whole_quotient(F.col("selected_rows") + (page_size - 1), F.lit(page_size))
-    return (
-        rows.agg(F.array(*counts).alias("counts"), count_pairs(rows).alias("total_rows"))
-        .select(F.inline("counts"), "total_rows")
-        .withColumn("page_count", F.greatest(pages, F.lit(1)))
-    )
+    return counts.withColumn("page_count", F.greatest(pages, F.lit(1)))
 
 
 def page(rows: DataFrame, keys: Sequence[SortKey], number: int, size: int = PAGE_SIZE) -> DataFrame:

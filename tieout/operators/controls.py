@@ -1,14 +1,15 @@
 """Controls of completeness: did everything arrive, and is each line, raw row and break accounted for exactly once?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout import labels
 from tieout.feeds import Feeds
 from tieout.functions.counting import total
 from tieout.operators.landing import FILE, parse_lines
+from tieout.operators.outcomes import is_break
 from tieout.operators.schedule import Schedule
-from tieout.operators.staging import VERSION, as_versions, is_stageable, rejection_reason
+from tieout.operators.staging import VERSION, as_versions, is_stageable, is_valid, rejection_reason
 from tieout.plans.frames import union_all
 from tieout.plans.skew import find_hot_values, lookup_join, with_group_totals
 from tieout.schemas import MONEY_TOTAL
@@ -45,23 +46,35 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def refused_file_impact(withheld: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Per refused file with good lines, its trades, and how many of them the desk is already chasing.
+def _sole_terms(price: str, quantity: str, where: Column) -> Column:
+    """Aggregate for the one price and quantity of the rows that satisfy ``where``; null if they have none or several."""
+    terms = F.when(where, F.struct(F.col(price).alias("price"), F.col(quantity).alias("quantity")))
+    return F.when(F.min(terms) == F.max(terms), F.min(terms))
 
-    A trade is *awaited* if it is missing from the file's feed, and *disputed* if the feeds disagree on it.
+
+def refused_file_impact(withheld: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per refused file with good lines, its trades, and how many of them are breaks that its resend would clear.
+
+    That takes a line that staging accepts, and all such lines of the trade must agree with all rows of the other feed.
+    A cleared trade is *awaited* if it is missing from the file's feed now, and *disputed* if the feeds disagree on it.
     """
-    is_brokers = F.col("feed") == labels.BROKER
-    lacking = F.when(is_brokers, labels.MISSING_FROM_BROKER).otherwise(labels.MISSING_FROM_EXCHANGE)
+    sides = (
+        _sole_terms(f"{source}_price", f"{source}_qty", F.isnotnull(f"{source}_price")).alias(source)
+        for source in labels.SOURCES
+    )
     # A trade is either missing from one side or mismatched, so any of its types tells which.
-    broken = breaks.groupBy("trade_id").agg(F.min("break_type").alias("break_type"))
-    hot = find_hot_values(withheld, "trade_id")
+    trades = ledger.groupBy("trade_id").agg(F.min(F.when(is_break(), F.col("outcome"))).alias("break_type"), *sides)
+    held = withheld.groupBy(*FILE, "trade_id").agg(_sole_terms("price", "quantity", is_valid()).alias("resent"))
+
+    counterpart = F.when(F.col("feed") == labels.BROKER, F.col(labels.EXCHANGE)).otherwise(F.col(labels.BROKER))
+    cleared = F.when(F.col("resent") == counterpart, F.col("break_type"))
     return (
-        lookup_join(withheld.select(*FILE, "trade_id").distinct(), broken, ["trade_id"], "left", hot)
+        lookup_join(held, trades, ["trade_id"], "left", find_hot_values(withheld, "trade_id"))
         .groupBy(*FILE)
         .agg(
             F.count("*").alias("withheld_trades"),
-            F.count_if(F.col("break_type") == lacking).alias("awaited_trades"),
-            F.count_if(F.col("break_type").isin(*labels.MISMATCH_TYPES)).alias("disputed_trades"),
+            F.count_if(cleared.isin(*labels.MISSING_TYPES)).alias("awaited_trades"),
+            F.count_if(cleared.isin(*labels.MISMATCH_TYPES)).alias("disputed_trades"),
         )
     )
 
@@ -71,13 +84,8 @@ def volume_by_run(raw: Feeds, schedule: Schedule, tolerance: float = VOLUME_TOLE
 
     The comparison cannot see trades that both sides leave out, and one stray row keeps a feed fresh. This can.
     """
-    loaded = (
-        raw.stacked()
-        .groupBy("source", schedule.first_run_from("ingested_at").alias("run"))
-        .count()
-        .where(F.col("run") < len(schedule))
-        .withColumn("run_at", schedule.time_of(F.col("run")))
-    )
+    counted = schedule.with_first_run(raw.stacked(), "ingested_at", "run").groupBy("source", "run").count()
+    loaded = schedule.with_time(counted.where(F.col("run") < len(schedule)), "run", "run_at")
     every_run = schedule.spread(schedule.whole_span()).withColumn("source", F.explode(F.lit(list(labels.SOURCES))))
     rows, usual = F.col("new_rows"), F.col("usual_rows")
     status = (

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tieout import labels
 from tieout.feeds import Feeds
 from tieout.functions.clock import as_micros, micros_between
-from tieout.functions.counting import count_pairs, weight
+from tieout.functions.counting import PAIRS, count_pairs, weight
 from tieout.operators.outcomes import is_break, price_gap
 from tieout.operators.staging import rejected_trades
 from tieout.plans.broadcasts import sized_join
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import lookup_join
+from tieout.plans.skew import lookup_join, repeated
 from tieout.plans.timeline import as_of_join
 from tieout.rules import BOARD_LOT
 from tieout.schemas import LONG, MONEY_TOTAL, TRADE
@@ -105,11 +105,15 @@ def mismatch_patterns(ledger: DataFrame) -> DataFrame:
 def price_break_context(ledger: DataFrame) -> DataFrame:
     """Each price break with the last price that both sides agreed on in its symbol, and which side is nearer to it."""
     shown = ["trade_id", "symbol", "traded_at", "broker_price", "exchange_price"]
-    # Agreed trades lend only their time and price, so their ids are not carried along.
+    # Agreed trades lend only their least price per symbol and time, so nothing more of them is stored.
+    of_break = F.when(is_break(), F.struct("trade_id", "broker_price", "exchange_price")).alias("broken")
+    prices = (F.min(name).alias(name) for name in ("broker_price", "exchange_price"))
     priced = checkpointed(
         ledger.where(~is_break() | (price_gap() > 0))
-        .withColumn("trade_id", F.when(is_break(), F.col("trade_id")))
-        .select(*shown, as_micros(F.col("traded_at")).alias("micros"))
+        .groupBy("symbol", "traded_at", of_break)
+        .agg(*prices, count_pairs(ledger).alias(PAIRS))
+        .withColumn("trade_id", F.col("broken.trade_id"))
+        .select(*shown, PAIRS, as_micros(F.col("traded_at")).alias("micros"))
     )
     agreed = F.struct(F.col("broker_price").alias("reference_price"), F.col("traded_at").alias("reference_at"))
     quotes = priced.where(price_gap() == 0).withColumn("agreed", agreed)
@@ -119,5 +123,5 @@ def price_break_context(ledger: DataFrame) -> DataFrame:
         .when(exchange < broker, labels.EXCHANGE)
         .when(broker == exchange, "tie")
     )
-    context = as_of_join(priced.where(price_gap() > 0), quotes, ["symbol"], "micros", "agreed")
+    context = as_of_join(repeated(priced.where(price_gap() > 0), PAIRS), quotes, ["symbol"], "micros", "agreed")
     return context.select(*shown, "agreed.*", nearer.alias("nearer_side"))

@@ -7,14 +7,22 @@ from tieout import labels
 from tieout.feeds import Feeds
 from tieout.operators.counterparts import one_to_one
 from tieout.operators.diagnostics import NEVER_SENT, double_bookings, missing_trade_causes
-from tieout.operators.fills import split_fill_matches
+from tieout.operators.fills import fill_subset_matching, split_fill_matches
 from tieout.operators.orphans import PAIR, mistyped_id_pairs
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import together
 
 # From the strongest evidence to none.
-EXPLANATIONS = ("REFUSED_BY_STAGING", "MISTYPED_ID", "SPLIT_FILL", "REBOOKED", "DOUBLE_BOOKING", "UNEXPLAINED")
+EXPLANATIONS = (
+    "REFUSED_BY_STAGING",
+    "MISTYPED_ID",
+    "SPLIT_FILL",
+    "REBOOKED",
+    "DOUBLE_BOOKING",
+    "FILLED_OVER_TIME",
+    "UNEXPLAINED",
+)
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -35,6 +43,7 @@ def explain_missing(tally: DataFrame, raw: Feeds) -> DataFrame:
         lambda: _both_ways(split_fill_matches(missing)),
         lambda: _both_ways(one_to_one(missing)),
         lambda: double_bookings(tally).selectExpr("trade_id", "original_trade_id AS related_trade_id"),
+        lambda: _both_ways(fill_subset_matching(missing).dropna()),
         lambda: missing.select("trade_id", "break_type"),
     )
     explanation = F.get(F.lit(list(EXPLANATIONS)), F.col("best.rank"))

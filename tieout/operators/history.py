@@ -47,13 +47,10 @@ def _trade_states(
     end_run = F.lead("first_run", 1, len(schedule)).over(in_order)
 
     def states(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("trade_id", "source", "ingested_at")
-            .agg(*(value.alias(name) for name, value in summary.items()))
-            .withColumn("first_run", schedule.first_run_from("ingested_at"))
-            .select("trade_id", *sides, "first_run", end_run.alias("end_run"))
-            .where("first_run < end_run")
-        )
+        loads = rows.groupBy("trade_id", "source", "ingested_at")
+        loads = loads.agg(*(value.alias(name) for name, value in summary.items()))
+        seen = schedule.with_first_run(loads, "ingested_at", "first_run")
+        return seen.select("trade_id", *sides, "first_run", end_run.alias("end_run")).where("first_run < end_run")
 
     return per_key(raw.stacked().where(is_stageable()), "trade_id", lambda rows: then(states(rows)))
 
@@ -98,11 +95,11 @@ def summary_by_run(raw: Feeds, schedule: Schedule, rules: Rules = DEFAULT_RULES)
     """The summary and alert level of every run, from the loads stamped at or before it."""
     tally = _span_tally(raw, _trade_states(raw, schedule), rules)
     per_span = tally.groupBy(*SPAN, "outcome", "priority").agg(F.sum(PAIRS).alias(PAIRS))
-    figures = outcome_counts(schedule.spread(union_all([per_span, schedule.whole_span()])), "run_at")
+    figures = outcome_counts(schedule.spread(union_all([per_span, schedule.whole_span()])), "run", "run_at")
     graded = {
         "status": health(F.col("match_rate"), rules),
         "alert_level": alert_level(F.col("high_count"), F.col("total_breaks"), rules),
-        "is_latest": F.col("run_at") == schedule.time_of(F.lit(len(schedule) - 1)),
+        "is_latest": F.col("run") == len(schedule) - 1,
     }
     return figures.withColumns(graded).select(*SUMMARY_HISTORY.names)
 
@@ -123,12 +120,9 @@ def break_lifecycle(raw: Feeds, schedule: Schedule) -> DataFrame:
             .withColumn("episode_no", F.row_number().over(in_order))
         )
 
-    return _trade_states(raw, schedule, then=episodes).select(
-        "trade_id",
-        "episode_no",
-        schedule.time_of(F.col("first_run")).alias("opened_at"),
-        schedule.time_of(F.col("end_run")).alias("cleared_at"),
-        (F.col("end_run") - F.col("first_run")).alias("runs_open"),
+    opened = schedule.with_time(_trade_states(raw, schedule, then=episodes), "first_run", "opened_at")
+    return schedule.with_time(opened, "end_run", "cleared_at").select(
+        "trade_id", "episode_no", "opened_at", "cleared_at", (F.col("end_run") - F.col("first_run")).alias("runs_open")
     )
 
 
@@ -160,15 +154,12 @@ def logging_delay(lifecycle: DataFrame, log: DataFrame) -> DataFrame:
 
 def backlog_by_run(log: DataFrame, schedule: Schedule, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per run and priority, the log rows that were open, those that were overdue, and the oldest detection."""
-    per_span = (
-        log.withColumn("overdue_at", deadline(rules) + F.lit(MICROSECOND))
-        .groupBy(
-            "priority",
-            schedule.first_run_from("detected_at").alias("first_run"),
-            schedule.first_run_from("resolved_at").alias("end_run"),
-            schedule.first_run_from("overdue_at").alias("overdue_run"),
-        )
-        .agg(F.count("*").alias("entries"), F.min("detected_at").alias("oldest"))
+    placed = log.withColumn("overdue_at", deadline(rules) + F.lit(MICROSECOND))
+    runs = {"detected_at": "first_run", "resolved_at": "end_run", "overdue_at": "overdue_run"}
+    for time, run in runs.items():
+        placed = schedule.with_first_run(placed, time, run)
+    per_span = placed.groupBy("priority", *runs.values()).agg(
+        F.count("*").alias("entries"), F.min("detected_at").alias("oldest")
     )
     # Each priority also gets a span over all runs that holds nothing, so that it shows when none of it is open.
     spans = F.array(
@@ -181,7 +172,7 @@ def backlog_by_run(log: DataFrame, schedule: Schedule, rules: Rules = DEFAULT_RU
         .groupBy("run_at", "priority")
         .agg(
             total(entries).alias("open_count"),
-            total(entries, F.col("run_at") >= schedule.time_of(F.col("overdue_run"))).alias("overdue_count"),
+            total(entries, F.col("run") >= F.col("overdue_run")).alias("overdue_count"),
             F.min(F.when(entries > 0, F.col("oldest"))).alias("oldest_detected_at"),
         )
     )

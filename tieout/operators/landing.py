@@ -62,9 +62,9 @@ def good_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("violation").isNull()).select("line_id", *FILE, *TRADE.names)
 
 
-def accepted_files(lines: DataFrame, violations: DataFrame) -> DataFrame:
-    """The trades of the files that have no line among ``violations``: a file loads whole or not at all."""
-    return sized_join(good_lines(lines), violations.select(*FILE).distinct(), FILE, "left_anti")
+def accepted_files(judged: DataFrame) -> DataFrame:
+    """Those of the stored result of ``parse_lines`` whose file has no bad line: a file loads whole or not at all."""
+    return sized_join(judged, judged.where(F.col("violation").isNotNull()).select(*FILE).distinct(), FILE, "left_anti")
 
 
 def withheld_trades(lines: DataFrame) -> DataFrame:
@@ -72,12 +72,19 @@ def withheld_trades(lines: DataFrame) -> DataFrame:
     return sized_join(good_lines(lines), bad_lines(lines).select(*FILE).distinct(), FILE, "left_semi")
 
 
-def enforce_landing_rules(trades: DataFrame) -> DataFrame:
-    """Type trades that come as columns rather than text. One row that breaks a rule fails the whole write."""
+def judge_trades(trades: DataFrame) -> DataFrame:
+    """Type trades that come as columns rather than text, and add the first ``violation`` of each, if any."""
+    if lacking := [name for name in TRADE.names if name not in trades.columns]:
+        raise ValueError(f"the trades lack the columns {', '.join(lacking)}")
     typed = trades.withColumns({column.name: F.col(column.name).try_cast(column.dataType) for column in TRADE})
-    is_unfit = reduce(or_, (F.col(name).isNull() for name in TRADE.names)) | _is_too_long()
+    violations = (F.when(F.col(name).isNull(), f"NO_{name.upper()}") for name in TRADE.names)
+    return typed.withColumn("violation", F.coalesce(*violations, F.when(_is_too_long(), "TOO_LONG")))
+
+
+def enforce_landing_rules(trades: DataFrame) -> DataFrame:
+    """Type trades that come as columns. One row that breaks a rule fails the whole write."""
     complaint = F.concat(F.lit("trade does not fit the landing table: "), F.to_json(F.struct(*TRADE.names)))
-    return typed.where(F.assert_true(~is_unfit, complaint).isNull())
+    return judge_trades(trades).where(F.assert_true(F.col("violation").isNull(), complaint).isNull()).drop("violation")
 
 
 def stamp(trades: DataFrame, as_of: datetime) -> DataFrame:

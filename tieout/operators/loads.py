@@ -29,14 +29,14 @@ def _stamped(raw: Feeds) -> DataFrame:
     return raw.stacked().where(F.col("ingested_at").isNotNull())
 
 
-def _loads_per(raw: Feeds, period: Column) -> DataFrame:
+def _loads_per(stamped: DataFrame, period: Column) -> DataFrame:
     ends = [F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("last_load")]
-    return _stamped(raw).groupBy("source", period.alias("period")).agg(*ends)
+    return stamped.groupBy("source", period.alias("period")).agg(*ends)
 
 
 def loading_hours(raw: Feeds) -> DataFrame:
     """Per feed and clock hour in which it loaded any row, valid or not, the ``first_load`` and the ``last_load``."""
-    return _loads_per(raw, period_number(F.col("ingested_at"), HOUR))
+    return _loads_per(_stamped(raw), period_number(F.col("ingested_at"), HOUR))
 
 
 def _graded(newest: DataFrame, rules: Rules) -> DataFrame:
@@ -53,7 +53,7 @@ def source_freshness(raw: Feeds, as_of: datetime, rules: Rules = DEFAULT_RULES)
 def freshness_by_run(raw: Feeds, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How fresh each feed was at each run, going by the loads stamped at or before it."""
     checks = runs.select("run_at", F.explode(F.lit(list(labels.SOURCES))).alias("source"))
-    between_runs = _loads_per(raw, Schedule(runs).first_run_from("ingested_at"))
+    between_runs = _loads_per(Schedule(runs).with_first_run(_stamped(raw), "ingested_at", "run"), F.col("run"))
     so_far = Window.partitionBy("source").orderBy(F.coalesce("last_load", "run_at"))
     seen = union_all([between_runs, checks]).withColumn("newest_load", F.max("last_load").over(so_far))
     return _graded(seen.where(F.col("run_at").isNotNull()), rules).select("run_at", *FRESHNESS.names)

@@ -15,6 +15,7 @@ from tieout.operators import outcomes
 from tieout.operators.outcomes import is_break
 from tieout.operators.pair_counts import count_partners
 from tieout.operators.staging import VERSION, as_versions, current_rows, is_stageable, standard_text
+from tieout.plans.broadcasts import sized_join
 from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import Routed, find_hot_pairings, lookup_join, pair_join
@@ -93,6 +94,24 @@ class Comparison:
             merged = union_all([merged, paired.withColumn(PAIRS, F.col("broker_rows") * F.col("count"))])
         return self._judge(merged).select(*OUTCOMES.names, PAIRS)
 
+    def condensed_outcomes(self) -> DataFrame:
+        """The ledger for storing: the breaks, equal ones merged, and the matched pairs as hardly more than a count.
+
+        A matched row keeps only which of its values are null, which is all that the checks ask of it.
+        """
+        blanks = {"trade_id": "", "symbol": "", "side": "", "traded_at": None}
+        blanks |= dict.fromkeys(["broker_price", "broker_qty", "exchange_price", "exchange_qty"], 0)
+        blanked = {name: F.when(is_break() | F.isnull(name), F.col(name)).otherwise(blanks[name]) for name in blanks}
+        return self.merged_outcomes().withColumns(blanked).groupBy(*OUTCOMES.names).agg(F.sum(PAIRS).alias(PAIRS))
+
+    def without(self, trade_ids: DataFrame) -> Comparison:
+        """The comparison of all trades but those with one of the distinct ``trade_ids``."""
+        settled, contested = (
+            None if rows is None else sized_join(rows, trade_ids, ["trade_id"], "left_anti")
+            for rows in (self.settled, self.contested)
+        )
+        return Comparison(settled, contested, self.rules)
+
     def tally(self) -> DataFrame:
         """The outcomes for counting: each row is a reported trade with the number of ``pairs`` that it stands for.
 
@@ -125,6 +144,11 @@ class Comparison:
         """The rows whose id the other feed lacks."""
         return outcomes.missing(self._judge(self.settled))
 
+    def views(self) -> dict[str, DataFrame]:
+        """The matched, mismatched and missing trades by name. Nothing is stored, so a reader's filters reach the scan."""
+        parts = (outcomes.matched(self.agreeing_pairs()), outcomes.mismatched(self.outcomes()), self.missing())
+        return dict(zip(outcomes.LEDGER_PARTS, parts, strict=True))
+
     def _counted_once(self) -> DataFrame:
         return self.settled.withColumn(PAIRS, F.lit(1).cast(LONG))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import labels
+from tieout.functions.counting import PAIRS
 from tieout.functions.grading import break_priority, break_type
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import MONEY, TRADE
@@ -45,9 +46,14 @@ def verdict(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     return {"outcome": outcome, "priority": priority, "exposure": exposure.cast(MONEY)}
 
 
+def _weights(ledger: DataFrame) -> list[str]:
+    """The column that says how many pairs a row stands for, if the ledger has merged rows."""
+    return [PAIRS] if PAIRS in ledger.columns else []
+
+
 def _as_trades(ledger: DataFrame, *more: Column | str) -> DataFrame:
     quantity, price = F.coalesce("broker_qty", "exchange_qty"), F.coalesce("broker_price", "exchange_price")
-    return ledger.withColumns({"quantity": quantity, "price": price}).select(*TRADE.names, *more)
+    return ledger.withColumns({"quantity": quantity, "price": price}).select(*TRADE.names, *more, *_weights(ledger))
 
 
 def matched(ledger: DataFrame) -> DataFrame:
@@ -63,6 +69,7 @@ def mismatched(ledger: DataFrame) -> DataFrame:
         quantity_gap().alias("qty_diff"),
         F.col("outcome").alias("break_type"),
         "priority",
+        *_weights(ledger),
     )
 
 
@@ -87,7 +94,7 @@ def register_views(relations: dict[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def sql_over_views(ledger: DataFrame, sql: str) -> DataFrame:
-    """Answer ``sql`` over the matched, mismatched and missing trades of a ledger."""
-    register_views(comparison_views(ledger))
-    return ledger.sparkSession.sql(sql)
+def sql_over_views(relations: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Answer ``sql`` over ``relations``, such as the matched, mismatched and missing trades."""
+    register_views(relations)
+    return next(iter(relations.values())).sparkSession.sql(sql)

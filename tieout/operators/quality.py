@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import labels
-from tieout.functions.counting import PAIRS, count_pairs
+from tieout.functions.counting import PAIRS, count_pairs, weight
 from tieout.operators.reports import outcome_counts
 from tieout.operators.staging import ROWS_SENT
+from tieout.plans.broadcasts import sized_join
 from tieout.plans.frames import literal_frame, union_all
 from tieout.plans.lineage import checkpointed
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.schemas import CHECK_RESULTS, DATE, SUMMARY, TRADE
+from tieout.schemas import CHECK_RESULTS, DATE, FAILED_ROWS, SUMMARY, TRADE
 
 NOT_NULL, UNIQUE, ACCEPTED, RANGE, FLOOR = "not_null", "unique", "accepted", "range", "floor"
 
@@ -125,6 +126,11 @@ def standard_suite(listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES) -> d
     }
 
 
+def raw_feed_suite() -> dict[str, list[Check]]:
+    """The range checks on the raw feeds. They stop no run, since staging leaves their offenders out."""
+    return {f"raw_{source}_trades": _in_range("> 0", "quantity", "price") for source in labels.SOURCES}
+
+
 def _suspect_value(rows: DataFrame, check: Check) -> Column:
     """What a row contributes to a check, as text; null when the row is known to pass by itself."""
     if check.kind not in (UNIQUE, ACCEPTED):
@@ -147,14 +153,15 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Seque
     for relation, checks in suite.items():
         rows = relations[relation]
         values = F.posexplode(F.array(*(_suspect_value(rows, check) for check in checks))).alias("check", "value")
-        suspects.append(rows.select(values).withColumn("check", F.col("check") + len(catalogue)))
+        weighed = rows.select(values, weight(rows).alias(PAIRS))
+        suspects.append(weighed.withColumn("check", F.col("check") + len(catalogue)))
         for check in checks:
             if isinstance(check.rule, DataFrame):
                 accepted = check.rule.toDF("value")
                 cleared.append(accepted.select(F.lit(len(catalogue)).alias("check"), F.col("value").cast("string")))
             catalogue.append((len(catalogue), relation, check.column, check.kind))
 
-    counted = union_all(suspects).where(F.col("value").isNotNull()).groupBy("check", "value").count()
+    counted = union_all(suspects).where("value IS NOT NULL").groupBy("check", "value").agg(F.sum(PAIRS).alias("count"))
     if cleared:
         counted = counted.join(union_all(cleared), ["check", "value"], "left_anti")
     findings = counted.groupBy("check").agg(
@@ -172,6 +179,53 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Seque
     )
 
 
+def _as_offences(rows: DataFrame, relation: str, offences: Sequence[tuple[Check, Column]]) -> DataFrame:
+    """One row for each row and each check whose condition it meets."""
+    findings = (
+        F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.kind).alias("check_kind"),
+            F.col(check.column).cast("string").alias("bad_value"),
+            offends.alias("offends"),
+        )
+        for check, offends in offences
+    )
+    found = rows.select("*", F.lit(relation).alias("relation_name"), F.inline(F.array(*findings))).where("offends")
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in FAILED_ROWS if field.name not in found.columns}
+    return found.withColumns(absent).select(*FAILED_ROWS.names)
+
+
+def offending_rows(rows: DataFrame, relation: str, checks: Sequence[Check]) -> DataFrame:
+    """One row for each of at least one check and each row of the relation that offends it, with the ``bad_value``.
+
+    The checks that can judge a row by itself share one scan.
+    """
+    parts, by_itself = [], []
+    for check in checks:
+        is_suspect = _suspect_value(rows, check).isNotNull()
+        suspects, key = rows.where(is_suspect), [check.column]
+        if check.kind == UNIQUE:
+            offenders = sized_join(suspects, check_unique(suspects, check.column).select(*key), key, "left_semi")
+        elif isinstance(check.rule, DataFrame):
+            offenders = sized_join(suspects, check.rule.toDF(*key), key, "left_anti")
+        else:
+            by_itself.append((check, is_suspect))
+            continue
+        parts.append(_as_offences(offenders, relation, [(check, F.lit(True))]))
+    return union_all([*parts, _as_offences(rows, relation, by_itself)] if by_itself else parts)
+
+
+def held_trades(staged: DataFrame, listed_symbols: DataFrame) -> DataFrame:
+    """The trade ids whose staged rows fail a check in either feed, each with its ``reasons``, joined by commas."""
+    found = {
+        "BAD_SIDE": staged.where(F.col("side").isNull() | ~F.col("side").isin(*labels.SIDES)),
+        "REPEATED": check_unique(staged.where(_may_repeat(staged, "trade_id")), "trade_id", per=["source"]),
+        "UNLISTED_SYMBOL": sized_join(staged, listed_symbols, ["symbol"], "left_anti"),
+    }
+    offences = union_all(rows.select("trade_id", F.lit(reason).alias("reason")) for reason, rows in found.items())
+    return offences.groupBy("trade_id").agg(F.array_join(F.sort_array(F.collect_set("reason")), ",").alias("reasons"))
+
+
 def null_violations(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per source row and checked column that is null, with the ids by which the row can be found."""
     return union_all(

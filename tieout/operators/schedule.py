@@ -1,52 +1,71 @@
 """The times of the end-of-day runs, for placing any time among them without a range join."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.clock import moment_sql
+from tieout.functions.clock import as_micros
+from tieout.functions.ratios import whole_quotient
 from tieout.plans.frames import literal_frame
-
-# Forty years of weekday runs.
-MAX_RUNS = 10_000
+from tieout.plans.lineage import checkpointed
+from tieout.plans.ordering import with_row_number
+from tieout.plans.skew import lookup_join
+from tieout.settings import broadcast_bytes
 
 # A span of runs, by their numbers: from the first up to but not including the end.
 SPAN = ["first_run", "end_run"]
 
+# A run has two rows in the table of cells on average, which take at most this much in a hash table.
+_BYTES_PER_RUN = 200
+
 
 class Schedule:
-    """The times of the runs, numbered from 0. They follow the calendar and not the data, so they go into the plan."""
+    """Any number of runs, numbered from 0 in the order of their times.
+
+    Time is cut into as many cells as there are runs. Each run is listed in the cells that the wait for it touches, so
+    a time finds its run by an equi-join.
+    """
 
     def __init__(self, runs: DataFrame) -> None:
-        self._spark = runs.sparkSession
-        found = runs.select("run_at").limit(MAX_RUNS + 1).collect()
-        if len(found) > MAX_RUNS:
-            raise ValueError(f"a schedule holds at most {MAX_RUNS} runs; backfill a longer one in parts")
-        self._literals = [moment_sql(time) for time in sorted({row.run_at for row in found})]
+        numbered = with_row_number(runs.select("run_at").distinct(), ["run_at"], "run", start=0)
+        self._runs = numbered.withColumn("run", F.col("run").cast("int"))
+        ends = self._runs.select("run", as_micros(F.col("run_at")).alias("until"))
+        self._count, first, last = ends.agg(F.count("*"), F.min("until"), F.max("until")).first()
+        self._first, self._past_last = first or 0, (last or 0) + 1
+        self._cell_width = F.lit((self._past_last - self._first) // max(self._count, 1) + 1)
 
-    def __len__(self) -> int:
-        return len(self._literals)
+        starts = ends.selectExpr("run + 1 AS run", "until + 1 AS since")
+        first_start = literal_frame(runs.sparkSession, [(0, self._first)], "run int, since long")
+        waits = starts.union(first_start).join(ends, "run", "left")
+        waits = waits.withColumn("until", F.coalesce("until", F.lit(self._past_last)))
+        cells = F.sequence(*(whole_quotient(F.col(end), self._cell_width) for end in ("since", "until")))
+        self._cells = checkpointed(waits.select(F.explode(cells).alias("_cell"), F.struct("*").alias("_wait")))
 
-    def first_run_from(self, time: str) -> Column:
-        """The number of the first run at or after the column ``time``; one past the last if it is later or null."""
+    def __len__(self) -> int:
+        return self._count
 
-        def bisect(low: int, high: int) -> str:
-            if low == high:
-                return str(low)
-            middle = (low + high) // 2
-            return f"if({time} <= {self._literals[middle]}, {bisect(low, middle)}, {bisect(middle + 1, high)})"
+    def _join(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+        if len(self) * _BYTES_PER_RUN <= broadcast_bytes(rows.sparkSession):
+            return rows.join(F.broadcast(table), key, how)
+        return lookup_join(rows, table, [key], how)
 
-        return F.expr(bisect(0, len(self)))
+    def with_first_run(self, rows: DataFrame, time: str, name: str) -> DataFrame:
+        """Add the number of the first run at or after the column ``time``; one past the last if it is later or null."""
+        micros = F.greatest(F.least(as_micros(F.col(time)), F.lit(self._past_last)), F.lit(self._first))
+        celled = rows.withColumn("_cell", whole_quotient(micros, self._cell_width))
+        placed = self._join(celled, self._cells, "_cell", "inner")
+        placed = placed.where(micros.between(F.col("_wait.since"), F.col("_wait.until")))
+        return placed.select(*rows.columns, F.col("_wait.run").alias(name))
 
-    def time_of(self, run: Column) -> Column:
-        """The time of a run; null for the number past the last."""
-        return F.get(F.expr(f"array({', '.join(self._literals)})").cast("array<timestamp_ntz>"), run)
+    def with_time(self, rows: DataFrame, run: str, name: str) -> DataFrame:
+        """Add the time of the run whose number is in the column ``run``; null for the number past the last."""
+        return self._join(rows, self._runs.select(F.col("run").alias(run), F.col("run_at").alias(name)), run, "left")
 
     def whole_span(self) -> DataFrame:
         """One row whose span covers every run."""
-        return literal_frame(self._spark, [(0, len(self))], "first_run int, end_run int")
+        return literal_frame(self._runs.sparkSession, [(0, len(self))], "first_run int, end_run int")
 
     def spread(self, spans: DataFrame) -> DataFrame:
-        """Repeat each row for the ``run_at`` of every run in its span."""
+        """Repeat each row for every ``run`` in its span, with that run's ``run_at``."""
         runs = F.sequence(F.col("first_run"), F.col("end_run") - 1)
         spread = spans.where(F.col("first_run") < F.col("end_run")).withColumn("run", F.explode(runs))
-        return spread.withColumn("run_at", self.time_of(F.col("run"))).drop("run", *SPAN)
+        return self.with_time(spread.drop(*SPAN), "run", "run_at")

@@ -12,6 +12,7 @@ from tieout.functions.clock import MICROS_PER_HOUR, micros_between, moment, week
 from tieout.functions.grading import priority_rank
 from tieout.functions.ratios import WIDE_INTEGER, percent, rounded_ratio, whole_quotient
 from tieout.functions.sla import hours_open, is_resolved, sla_status, sla_target
+from tieout.operators.actions import ACCEPTED_VERDICTS
 from tieout.operators.browse import filter_facets
 from tieout.operators.outcomes import is_break
 from tieout.plans.ordering import SortKey, with_rank
@@ -139,12 +140,13 @@ def owner_workload(log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
     )
 
 
-def ownership_clashes(actions: DataFrame, gap: timedelta = CLASH_GAP) -> DataFrame:
+def ownership_clashes(judged: DataFrame, gap: timedelta = CLASH_GAP) -> DataFrame:
     """The spells in which several members claimed one trade, each claim within ``gap`` of the one before.
 
-    The log keeps only the last claim, so the others may be doing the same work without knowing it.
+    The log keeps only the last claim, so the others may be doing the same work without knowing it. ``judged`` are
+    stored actions with their verdicts; a claim that was refused makes nobody an owner and does not count.
     """
-    claims = actions.withColumn("claimant", _desk_member("actor"))
+    claims = judged.where(F.col("verdict").isin(*ACCEPTED_VERDICTS)).withColumn("claimant", _desk_member("actor"))
     claims = claims.where((F.col("action_type") == labels.OWN) & (F.col("claimant") != ""))
     turn = F.struct("acted_at", "action_id")
     return (

@@ -27,6 +27,7 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 25
 _LANES_PER_PARTITION = 4
 _LANE = "_lane"
+_REPEATS_PER_PIECE = 10_000
 
 Totals = Mapping[str, Column]
 
@@ -79,7 +80,7 @@ def no_hot_keys() -> HotKeys:
     return HotKeys(F.lit(None), {})
 
 
-def _hot_keys_by_side(key: Column, *sides: DataFrame) -> list[HotKeys]:
+def _hot_keys_by_side(key: Column, *sides: DataFrame, power: int = 1) -> list[HotKeys]:
     """The hot keys of one frame or of a join's sides, each listed under the frame that has most of its rows.
 
     A join's work is the product of its sides, so a key that is moderately frequent in both is hot too.
@@ -92,7 +93,7 @@ def _hot_keys_by_side(key: Column, *sides: DataFrame) -> list[HotKeys]:
         for number, rows in enumerate(sides)
     )
     hits_by_side = [F.count_if(F.col("side") == number) for number in range(len(sides))]
-    work = reduce(mul, (F.greatest(hits, F.lit(1.0)) for hits in hits_by_side))
+    work = reduce(mul, (F.greatest(hits, F.lit(1.0)) for hits in hits_by_side)) ** power
     counted = sample.groupBy("key").agg(F.array(*hits_by_side).alias("hits"), work.alias("work"))
     heaviest = counted.where(F.col("work") >= enough_hits).orderBy(F.desc("work")).limit(MAX_HOT_KEYS)
 
@@ -109,6 +110,11 @@ def find_hot_values(rows: DataFrame, column: str) -> HotKeys:
     return _hot_keys_by_side(F.col(column), rows)[0]
 
 
+def find_frequent_values(rows: DataFrame, column: str) -> HotKeys:
+    """The values that would make too many pairs if a frame that is not at hand had as many rows of them."""
+    return _hot_keys_by_side(F.col(column), rows, power=2)[0]
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The same for any number of nullable columns. A group that shares a hot group's hash merely shares its route."""
     return _hot_keys_by_side(F.xxhash64(*keys), rows)[0]
@@ -198,3 +204,15 @@ def pair_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     joined = left.join(right.withColumn("_paired", F.lit(True)), [key, _LANE], how)
     # The heavier side is known to hold the key, so a copy that is alone in its lane has a partner in another.
     return joined.where(F.col("_paired").isNotNull() | ~hot_right.is_hot).drop(_LANE, "_paired")
+
+
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each of the stored ``rows`` as often as its column ``count`` says. Large counts are shared among the tasks."""
+    times, first = F.col(count), F.col("_first")
+    pieces = rows.where(times > _REPEATS_PER_PIECE).withColumn(
+        "_first", F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_PER_PIECE)))
+    )
+    whole = rows.where(times.between(1, _REPEATS_PER_PIECE)).withColumn("_first", F.lit(1))
+    shared = whole.unionByName(pieces.repartition(shuffle_partitions(rows.sparkSession), *pieces.columns))
+    numbers = F.sequence(first, F.least(first + (_REPEATS_PER_PIECE - 1), times))
+    return shared.withColumn("_first", F.explode(numbers)).drop("_first", count)

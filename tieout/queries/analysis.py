@@ -80,7 +80,7 @@ def break_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def break_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Find the symbols, days, hours and trade sizes that break significantly more often than the rest.
 
-    One row per such segment, as a lead on where to look for a cause. Segments too small to judge are left out.
+    One row per such segment, as a lead on where to look for a cause. One test judges segments of every size.
     """
     return hotspots.break_hotspots(compare(spark, folder).tally())
 
@@ -172,4 +172,4 @@ def price_break_context(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per price break. The side that is nearer to the market is the more likely to be right.
     """
-    return diagnostics.price_break_context(compare(spark, folder).outcomes())
+    return diagnostics.price_break_context(compare(spark, folder).merged_outcomes())

@@ -1,19 +1,28 @@
 """The comparison of the two feeds and the reports made from it."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout import labels
+from tieout.jobs import exporting
 from tieout.operators import browse, outcomes, reports
-from tieout.plans.lineage import checkpointed
-from tieout.queries.inputs import DEFAULT_AS_OF, compare
+from tieout.queries.inputs import DEFAULT_AS_OF, compare, current_breaks
 from tieout.schemas import BREAK_REPORT
-from tieout.sources.external import export_csv, read_source
+from tieout.sources.exports import Export, export_csv
+from tieout.sources.external import read_source
 from tieout.sources.folders import scratch_folder
 from tieout.sources.warehouse import Warehouse
 
+# The selections of the break report that go out every day.
+DAILY_EXPORTS = {
+    "all": {},
+    "high": {"priority": [labels.HIGH]},
+    "missing_one_symbol": {"break_type": labels.MISSING_TYPES, "symbol": ["ZORVAK"]},
+    "nothing": {"priority": []},
+}
+
 MATCH_RATE_BY_SYMBOL = """
     WITH outcomes AS (
         SELECT symbol, 'matched' AS kind FROM matched_trades
@@ -77,9 +86,9 @@ def sql_over_views(spark: SparkSession, folder: str, sql: str = MATCH_RATE_BY_SY
     """Answer SQL over the matched, mismatched and missing trades; by default, the match rate of each symbol.
 
     The views are ``matched_trades``, ``mismatched_trades`` and ``missing_trades``, for questions that no query
-    foresees. The feeds are compared once, however often the statement names them.
+    foresees. They are not stored, so only the columns that the statement uses are read.
     """
-    return outcomes.sql_over_views(checkpointed(compare(spark, folder).outcomes()), sql)
+    return outcomes.sql_over_views(compare(spark, folder).views(), sql)
 
 
 def break_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,3 +143,25 @@ def export_break_report_csv(
     facets = {"priority": priorities, "break_type": break_types, "symbol": symbols}
     selected = browse.filter_facets(reports.break_report(compare(spark, folder).outcomes()), facets)
     return read_source(spark, export_csv(selected, scratch_folder(spark, "export"), as_of), BREAK_REPORT, "csv")
+
+
+def daily_export_manifest(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    selections: Mapping[str, browse.Facets] | None = None,
+    interrupted: Collection[str] = ("high",),
+    repeated: Collection[str] = ("all",),
+) -> DataFrame:
+    """Export several selections of the breaks into one folder and return their manifest of control totals.
+
+    One row per selection, counted from its files. As a drill, the ``interrupted`` exports are first left unfinished and
+    the ``repeated`` ones are sent twice, neither of which may change a total.
+    """
+    selections = DAILY_EXPORTS if selections is None else selections
+    report, outbox = current_breaks(spark, folder), scratch_folder(spark, "export")
+    for name in selections.keys() & interrupted:
+        Export.of_report(spark, outbox, as_of, name).write(browse.filter_facets(report, selections[name]), finish=False)
+    for names in (selections, selections.keys() & repeated):
+        exporting.export_selections(report, {name: selections[name] for name in names}, outbox, as_of)
+    return exporting.write_manifest(spark, selections, outbox, as_of).drop("export_name")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout import labels
 from tieout.jobs import desk
 from tieout.operators import actions, browse, queue, tracker
+from tieout.plans.lineage import checkpointed
 from tieout.queries.inputs import DEFAULT_AS_OF, compare, compare_trades, current_breaks, desk_log
 from tieout.schemas import RESOLUTION_LOG
 from tieout.sources.dataset import Dataset
@@ -239,9 +240,12 @@ def owner_workload(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 def ownership_clashes(spark: SparkSession, folder: str) -> DataFrame:
     """Find the trades that several members of the desk claimed within half an hour of each other.
 
-    One row per trade and spell of claims. The log keeps only the last, so the others may be duplicating its work.
+    One row per trade and spell of accepted claims. The log keeps only the last, so the others may be duplicating its
+    work.
     """
-    return tracker.ownership_clashes(Dataset(spark, folder).actions())
+    acted = Dataset(spark, folder).actions()
+    judged = actions.judge_actions(desk_log(spark, folder), compare_trades(spark, folder, acted).break_tally(), acted)
+    return tracker.ownership_clashes(checkpointed(judged.drop("entry", "note")))
 
 
 def _queue_tally(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:

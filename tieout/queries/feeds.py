@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
-from tieout.functions.clock import moment
+from tieout.functions.clock import moment, week_start
 from tieout.jobs import intake
 from tieout.operators import controls, landing, loads, staging
 from tieout.operators.schedule import Schedule
@@ -57,6 +57,24 @@ def land_feeds_append(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     return _landed_rows(warehouse)
 
 
+def land_typed_rows(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the raw feeds as batches of typed rows, the earlier weeks first and then the rest, and return both tables.
+
+    For a sender that delivers columns instead of text. One row per row of an accepted batch, unchanged but for the
+    stamp that an unstamped batch is given. A batch with a null or overlong value is refused whole.
+    """
+    warehouse = Warehouse.scratch(spark)
+    offered = dict(Dataset(spark, folder).offered_trades().items())
+    is_backlog = (week_start(F.col("ingested_at")) < week_start(moment(as_of))).eqNullSafe(True)
+
+    def land(source: str) -> None:
+        for part in (is_backlog, ~is_backlog):
+            intake.land_batches(warehouse, source, offered[source].where(part), as_of)
+
+    for_each(spark, offered, land)
+    return _landed_rows(warehouse)
+
+
 def inbound_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List the delivered lines that break a rule of the landing tables.
 
@@ -74,13 +92,13 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refused_file_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the trades that each refused file holds back, and the open breaks among them.
+    """Count the trades that each refused file holds back, and the open breaks that its resend would clear.
 
     One row per refused file that has good lines. It spares the desk from chasing a counterpart that has already been
     delivered.
     """
     withheld = checkpointed(landing.withheld_trades(Dataset(spark, folder).inbound_lines()))
-    return controls.refused_file_impact(withheld, compare_trades(spark, folder, withheld).break_tally())
+    return controls.refused_file_impact(withheld, compare_trades(spark, folder, withheld).merged_outcomes())
 
 
 def staged_trades(spark: SparkSession, folder: str) -> DataFrame:

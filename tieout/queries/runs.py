@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.counting import PAIRS
-from tieout.jobs import intake, publishing
-from tieout.jobs.comparing import compare_staged
+from tieout.functions.clock import moment
+from tieout.functions.counting import PAIRS, count_pairs
+from tieout.jobs import day_close, intake, publishing, recovery
+from tieout.jobs.comparing import compare_staged, snapshot_tag
 from tieout.jobs.end_of_day import run_end_of_day
+from tieout.labels import BROKER
 from tieout.operators import reports
 from tieout.operators.outcomes import is_break
 from tieout.plans.frames import union_all
@@ -17,6 +19,9 @@ from tieout.queries.inputs import DEFAULT_AS_OF, compare
 from tieout.sources.dataset import Dataset
 from tieout.sources.warehouse import Warehouse
 
+# Unless another is named, the load to back out is the feed's last one before this time.
+DEFAULT_BACK_OUT_BEFORE = datetime(2024, 3, 27)
+
 
 def _after_earlier_runs(inputs: Dataset) -> Warehouse:
     """A warehouse whose staged tables hold every load of the raw feeds."""
@@ -25,6 +30,13 @@ def _after_earlier_runs(inputs: Dataset) -> Warehouse:
     return warehouse
 
 
+def _with_reports(inputs: Dataset, as_of: datetime) -> Warehouse:
+    """The same warehouse with its break report and summary published."""
+    warehouse = _after_earlier_runs(inputs)
+    publishing.publish_comparison(warehouse, as_of)
+    return warehouse
+
+
 def end_of_day_run(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the weekday job on the day's deliveries and return its headline figures.
 
@@ -55,11 +67,14 @@ def first_run_full_build(spark: SparkSession, folder: str, as_of: datetime = DEF
     daily job this keeps superseded and unstamped rows.
     """
     inputs = Dataset(spark, folder)
-    built = publishing.full_build(Warehouse.scratch(spark), inputs.raw_feeds(), inputs.resolution_log(), as_of)
+    warehouse = Warehouse.scratch(spark)
+    built = publishing.full_build(warehouse, inputs.raw_feeds(), inputs.resolution_log(), as_of)
+    # The tally has the same count as the view without forming the pairs of a much-repeated id.
+    built["matched_trades"] = compare_staged(warehouse).tally().where(~is_break())
     sizes = []
     for name, rows in built.items():
         ids = F.count_distinct("trade_id") if "trade_id" in rows.columns else F.lit(None).cast("long")
-        sizes.append(rows.agg(F.lit(name), F.count("*"), ids).toDF("relation_name", "row_count", "trade_ids"))
+        sizes.append(rows.agg(F.lit(name), count_pairs(rows), ids).toDF("relation_name", "row_count", "trade_ids"))
     return union_all(sizes)
 
 
@@ -71,7 +86,7 @@ def break_report_merge(spark: SparkSession, folder: str, as_of: datetime = DEFAU
     """
     inputs = Dataset(spark, folder)
     warehouse = _after_earlier_runs(inputs)
-    warehouse.break_report.replace(reports.break_report(compare_staged(warehouse).outcomes()))
+    warehouse.break_report.replace(reports.break_report(compare_staged(warehouse).outcomes()), snapshot_tag(warehouse))
     return publishing.merge_load(warehouse, inputs.inbound_lines(), as_of)
 
 
@@ -82,12 +97,64 @@ def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
     everything that needs mending.
     """
     inputs = Dataset(spark, folder)
-    warehouse = _after_earlier_runs(inputs)
-    publishing.publish_comparison(warehouse, as_of)
+    warehouse = _with_reports(inputs, as_of)
     publishing.run_checks(warehouse, inputs.listed_symbols())
     return warehouse.check_results.read()
 
 
+def failed_check_rows(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Store and return the rows behind every failed check, and the raw rows whose quantity or price is out of range.
+
+    One row per check and offending row, with the value that offends. A count says that something needs mending; this
+    says what.
+    """
+    inputs = Dataset(spark, folder)
+    return publishing.store_failed_rows(_with_reports(inputs, as_of), inputs.listed_symbols(), inputs.raw_feeds())
+
+
+def desk_day_close(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Close the day: apply the desk's actions, run the weekday job and publish the next shift's work queue.
+
+    One row per queue row that awaits work, most urgent first, with its page, the counts that a pager needs, and whether
+    the day's load brought the break.
+    """
+    inputs = Dataset(spark, folder)
+    return day_close.close_day(inputs, _with_reports(inputs, as_of), as_of)
+
+
+def quarantine_and_release(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stage the day's deliveries, set aside the trades that fail the checks, and release the reports on the rest.
+
+    One row with the released figures and what is held. A few faulty trades then no longer keep the alert from the desk.
+    """
+    inputs = Dataset(spark, folder)
+    warehouse = _after_earlier_runs(inputs)
+    run_end_of_day(inputs, warehouse, as_of, until="stage_exchange")
+    return recovery.quarantine_and_release(warehouse, inputs.listed_symbols(), as_of)
+
+
+def back_out_load(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    source: str = BROKER,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Withdraw a load that was landed in error, and publish the reports as if it had never come.
+
+    One row per trade of the load: whether it is REMOVED, RESTORED to an earlier version or UNCHANGED because a later
+    load had replaced it, with its breaks before and after.
+    """
+    inputs = Dataset(spark, folder)
+    warehouse, history = _with_reports(inputs, as_of), dict(inputs.raw_feeds().items())[source]
+    if loaded_at is None:
+        early = history.where(F.col("ingested_at") < moment(DEFAULT_BACK_OUT_BEFORE))
+        loaded_at = early.agg(F.max("ingested_at")).first()[0]
+    if loaded_at is None:
+        return warehouse.back_out_effects.read()
+    return recovery.back_out_load(warehouse, source, loaded_at, as_of, history)
+
+
 def alert_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish the summary, store the day's alert for the desk and return its figures and message.
 

@@ -1,3 +1,4 @@
+-- The explanations of missing trades that need no search for fills over time.
 -- uses: missing_trade_causes, mistyped_id_pairs, split_fill_matches, orphan_one_to_one, double_bookings
 WITH links AS (
     SELECT 2 AS strength, 'MISTYPED_ID' AS explanation, broker_trade_id, exchange_trade_id FROM mistyped_id_pairs

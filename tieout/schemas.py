@@ -30,33 +30,42 @@ HOURS = DecimalType(12, 1)
 # Longest text, in code points, that the landing tables accept.
 LANDING_WIDTHS = {"trade_id": 36, "symbol": 10, "side": 4}
 
+# The key in a field's metadata that marks it as never null.
+REQUIRED = "required"
+
 
 def _schema(*bases: StructType, **columns: DataType) -> StructType:
     inherited = [field for base in bases for field in base.fields]
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def _required(**columns: DataType) -> StructType:
+    """Columns that are never null in a table that is read from outside."""
+    return StructType([StructField(name, kind, metadata={REQUIRED: True}) for name, kind in columns.items()])
+
+
 # Inputs
-TRADE = _schema(trade_id=TEXT, symbol=TEXT, side=TEXT, quantity=INT, price=PRICE, traded_at=TIME)
+TRADE = _required(trade_id=TEXT, symbol=TEXT, side=TEXT, quantity=INT, price=PRICE, traded_at=TIME)
 RAW_TRADES = _schema(TRADE, ingested_at=TIME)
-INBOUND_LINES = _schema(line_id=LONG, feed=TEXT, file_name=TEXT, line_text=TEXT)
+INBOUND_LINES = _schema(_schema(line_id=LONG), _required(feed=TEXT, file_name=TEXT, line_text=TEXT))
 RESOLUTION_LOG = _schema(
-    break_id=LONG,
-    trade_id=TEXT,
-    break_type=TEXT,
-    priority=TEXT,
+    _required(break_id=LONG, trade_id=TEXT, break_type=TEXT, priority=TEXT),
     detected_at=TIME,
     resolved_at=TIME,
     resolved_by=TEXT,
     resolution_note=TEXT,
     status=TEXT,
 )
-ACTIONS = _schema(action_id=LONG, trade_id=TEXT, action_type=TEXT, actor=TEXT, note=TEXT, acted_at=TIME)
-LISTED_SYMBOLS = _schema(symbol=TEXT)
-SCHEDULED_RUNS = _schema(run_at=TIME)
+ACTIONS = _schema(
+    _required(action_id=LONG, trade_id=TEXT, action_type=TEXT), _schema(actor=TEXT, note=TEXT), _required(acted_at=TIME)
+)
+LISTED_SYMBOLS = _required(symbol=TEXT)
+SCHEDULED_RUNS = _required(run_at=TIME)
 
 # Landing and staging
 LANDED_TRADES = _schema(RAW_TRADES, line_id=LONG)
+JUDGED_LINES = _schema(INBOUND_LINES, TRADE, violation=TEXT)
+REJECTED_TRADES = _schema(RAW_TRADES, source=TEXT, violation=TEXT)
 REJECTED_LINES = _schema(INBOUND_LINES, violation=TEXT, rejected_at=TIME)
 STAGED_TRADES = _schema(RAW_TRADES, source=TEXT)
 STAGED_VERSIONS = _schema(STAGED_TRADES, version=TIME)
@@ -76,6 +85,7 @@ OUTCOMES = _schema(
     priority=TEXT,
     exposure=MONEY,
 )
+CONDENSED_OUTCOMES = _schema(OUTCOMES, pairs=LONG)
 BREAK_REPORT = _schema(
     trade_id=TEXT,
     symbol=TEXT,
@@ -111,10 +121,22 @@ SLA_REPORT = _schema(
     sla_status=TEXT,
     list_rank=LONG,
 )
+PAGED_QUEUE = _schema(
+    _schema(row_no=LONG, page_no=LONG, page_count=LONG, selected_rows=LONG, total_rows=LONG),
+    _schema(trade_id=TEXT, break_id=LONG, priority=TEXT, symbol=TEXT, side=TEXT, break_type=TEXT, status=TEXT),
+    _schema(resolved_by=TEXT, hours_open=HOURS, sla_remaining_hours=HOURS, urgency=TEXT, sla_status=TEXT, is_new=FLAG),
+)
+EXPORT_MANIFEST = _schema(
+    _schema(selection=TEXT, export_name=TEXT, row_count=LONG, trade_ids=LONG),
+    total_broker_value=MONEY_TOTAL,
+    total_difference=MONEY_TOTAL,
+)
 DAILY_SKETCHES = _schema(source=TEXT, load_date=DATE, row_count=LONG, sketch=BinaryType())
 
 # Records of a run
-CHECK_RESULTS = _schema(relation_name=TEXT, column_name=TEXT, check_kind=TEXT, failures=LONG, passed=FLAG)
+CHECK_NAME = _schema(relation_name=TEXT, column_name=TEXT, check_kind=TEXT)
+CHECK_RESULTS = _schema(CHECK_NAME, failures=LONG, passed=FLAG)
+FAILED_ROWS = _schema(CHECK_NAME, trade_id=TEXT, symbol=TEXT, side=TEXT, traded_at=TIME, bad_value=TEXT)
 ALERT_PAYLOAD = _schema(text=TEXT)
 RUN_RECORD = _schema(
     SUMMARY,
@@ -128,6 +150,16 @@ RUN_RECORD = _schema(
     succeeded=FLAG,
 )
 
+# Records of a recovery
+QUARANTINED_TRADES = _schema(STAGED_TRADES, reasons=TEXT)
+RELEASE_RECORD = _schema(
+    SUMMARY, held_ids=LONG, held_rows=LONG, held_breaks=LONG, failed_checks=LONG, high_count=LONG, alert_level=TEXT
+)
+WITHDRAWN_TRADES = _schema(RAW_TRADES, source=TEXT, withdrawn_at=TIME)
+BACK_OUT_EFFECTS = _schema(
+    trade_id=TEXT, effect=TEXT, staged_at=TIME, staged_rows=LONG, breaks_before=LONG, breaks_after=LONG
+)
+
 # Tables that the streaming jobs keep
 HALF_HOUR_RATES = _schema(_schema(window_start=TIME), _MATCH_FIGURES, high_count=LONG, action_required=FLAG)
 CONTROL_TOTALS = _schema(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tieout import schemas
 from tieout.feeds import Feeds
@@ -39,6 +39,11 @@ class Dataset:
         """Every load that each party has landed."""
         return Feeds.build(lambda source: self._read(f"raw_{source}_trades", schemas.RAW_TRADES))
 
+    def offered_trades(self) -> Feeds:
+        """The same tables as rows that have yet to be validated, in which any value may be null."""
+        lenient = StructType([StructField(field.name, field.dataType) for field in schemas.RAW_TRADES])
+        return Feeds.build(lambda source: self._read(f"raw_{source}_trades", lenient))
+
     def inbound_lines(self) -> DataFrame:
         """The lines of the files that were delivered and not landed yet."""
         if self.inbox is not None:

@@ -1,15 +1,17 @@
 """Tables kept outside the warehouse: columnar files, delimited text, JSON lines and databases."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tieout.schemas import LONG, TEXT
+from tieout.schemas import LONG, REQUIRED, TEXT
+from tieout.sources.folders import success_writer
 
 INBOX_TEXT = StructType([StructField("line_text", TEXT)])
 
+_SELF_DESCRIBING = ("parquet", "orc")
+
 _MICROSECOND_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 # RFC 4180 text. Spark's defaults would trim spaces, escape quotes with a backslash and cut times to milliseconds.
@@ -18,6 +20,8 @@ _CSV = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this role falls to the NUL character, which is then lost before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -36,40 +40,55 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
+def _refusing_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Guard each required column by itself, so that a scan still reads only the columns that are used."""
+    guard = "coalesce(`{0}`, raise_error('the required column {0} is null or absent')) AS `{0}`"
+    return rows.selectExpr(*(guard.format(f.name) if f.metadata.get(REQUIRED) else f"`{f.name}`" for f in schema))
+
+
+def _stored_columns(reader: DataFrameReader, location: str) -> set[str]:
+    """The columns in one file's footer; none for a folder without files."""
+    try:
+        return {name.lower() for name in reader.load(location).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return set()
+
+
 def read_source(
     spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Read a table under a declared schema. A record that does not fit it fails the read.
 
+    So does a declared column that the table lacks, and a null in a required column once that column is used.
     For ``jdbc`` the location is the database's URL; name the table with ``dbtable``, and split a large one with
     ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
     """
     reader = spark.read.format(file_format).options(**{**_READ_OPTIONS.get(file_format, {}), **options})
     if file_format == "jdbc":
-        return reader.options(url=location, preferTimestampNTZ="true").load().to(schema)
-    return reader.schema(schema).load(location)
+        table = reader.options(url=location, preferTimestampNTZ="true").load()
+        return _refusing_nulls(table.select(*schema.names).to(schema), schema)
+    if file_format in _SELF_DESCRIBING and (found := _stored_columns(reader, location)):
+        if lacking := [name for name in schema.names if name.lower() not in found]:
+            raise ValueError(f"{location} lacks the columns {', '.join(lacking)}")
+    return _refusing_nulls(reader.schema(schema).load(location), schema)
 
 
 def stream_source(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Follow the files that arrive in ``folder``, under a declared schema."""
-    return spark.readStream.load(folder, file_format, schema, **{**_READ_OPTIONS.get(file_format, {}), **options})
+    rows = spark.readStream.load(folder, file_format, schema, **{**_READ_OPTIONS.get(file_format, {}), **options})
+    return _refusing_nulls(rows, schema)
 
 
 def write_copy(rows: DataFrame, location: str, file_format: str = "parquet", **options: str) -> None:
     """Write ``rows`` to a new location so that ``read_source`` gets them back unchanged."""
-    writer = rows.write.format(file_format).options(**{**_WRITE_OPTIONS.get(file_format, {}), **options})
+    writer = success_writer(rows).format(file_format).options(**{**_WRITE_OPTIONS.get(file_format, {}), **options})
     writer.option("url" if file_format == "jdbc" else "path", location).save()
 
 
-def export_csv(report: DataFrame, folder: str, as_of: datetime) -> str:
-    """Write a break report as CSV under the day's name in ``folder``, and return where it is."""
-    location = f"{folder}/break_report_{as_of:%Y%m%d}"
-    write_copy(report, location, "csv")
-    return location
-
-
 def inbox_lines(text: DataFrame) -> DataFrame:
     """The lines of a scan of text files delivered as ``<inbox>/<feed>/<file name>``. They have no receipt numbers."""
     path = F.col("_metadata.file_path")

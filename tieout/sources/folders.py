@@ -1,12 +1,18 @@
 """Folders on whichever file system a path names, through the session's Hadoop configuration."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tieout.plans.lineage import shared_folder
 
+# The option of a write that has Spark put ``_SUCCESS`` in its folder once all of it is there.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,6 +32,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [matches[number].getPath().toString() for number in range(len(matches))]
 
 
+def literally(path: str) -> str:
+    """A pattern that matches just ``path``, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under ``path``."""
     file_system, location = _locate(spark, path)
@@ -39,6 +50,17 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+@contextmanager
+def passing_marker(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """An empty folder whose new name starts with ``prefix``, there for the length of a block."""
+    path = make_folder(spark, f"{prefix}{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, False)
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give ``path`` the new name ``target`` on the same file system."""
     file_system, location = _locate(spark, path)
@@ -56,4 +78,4 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def success_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder with ``_SUCCESS`` even on a cluster that has turned such markers off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(MARK_SUCCESS, "true")

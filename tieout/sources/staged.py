@@ -2,7 +2,7 @@
 
 A full write is bucketed by trade id. Later loads are stored as they come, and only they are shuffled when the table
 is read, so neither dropping old versions nor comparing the two feeds ever shuffles the history again. The few ids
-that flood a feed are kept out of the buckets, where they would overload one.
+that are frequent in a feed are kept out of the buckets, where they or their pairs would overload one.
 """
 
 import logging
@@ -18,9 +18,8 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.clock import moment
 from tieout.operators.staging import as_versions, current_rows
-from tieout.plans.broadcasts import fits_broadcast
 from tieout.plans.frames import union_all
-from tieout.plans.skew import HotKeys, Routed, find_hot_values, lookup_join
+from tieout.plans.skew import HotKeys, Routed, find_frequent_values, find_hot_values
 from tieout.schemas import STAGED_VERSIONS
 from tieout.settings import staged_buckets
 from tieout.sources.external import conform
@@ -49,17 +48,6 @@ class StoredVersions(NamedTuple):
         ordinary = bucketed.ordinary.unionByName(loose.ordinary.repartition(self.bucket_count, "trade_id"))
         return Routed(ordinary, bucketed.hot.unionByName(loose.hot) if flooding else None)
 
-    def of_trades(self, trade_ids: DataFrame) -> DataFrame:
-        """The versions of some distinct, checkpointed ``trade_ids``. The bucketed rows are never shuffled."""
-        if fits_broadcast(trade_ids):
-            trade_ids = F.broadcast(trade_ids)
-            loose = self.loose.join(trade_ids, "trade_id", "left_semi")
-        else:
-            loose = lookup_join(self.loose, trade_ids, ["trade_id"], "left_semi")
-        if self.bucketed is None:
-            return loose
-        return self.bucketed.join(trade_ids, "trade_id", "left_semi").unionByName(loose)
-
 
 class StagedTable(NumberedFolders):
     """Cleaned trades, upserted by trade id. The rows of the newest load win, in whatever order loads are stored."""
@@ -70,11 +58,15 @@ class StagedTable(NumberedFolders):
 
     def replace(self, loads: DataFrame, tag: str = "") -> None:
         """Make the table what upserting ``loads`` into an empty one would."""
-        self._save_in_buckets(as_versions(loads), find_hot_values(loads, "trade_id"), tag)
+        self.replace_versions(as_versions(loads), tag)
 
     def replace_as_one_batch(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. None of them supersedes another, and any later load supersedes them."""
-        self._save_in_buckets(as_versions(rows, moment(datetime.min)), find_hot_values(rows, "trade_id"), tag)
+        self.replace_versions(as_versions(rows, moment(datetime.min)), tag)
+
+    def replace_versions(self, versions: DataFrame, tag: str = "") -> None:
+        """Make ``versions`` all that is stored. They may be derived from the table itself."""
+        self._save_in_buckets(versions, find_frequent_values(versions, "trade_id"), tag)
 
     def upsert(self, loads: DataFrame, tag: str = "") -> None:
         """Store more loads, or parts of loads. Only their own rows are written."""
@@ -84,9 +76,9 @@ class StagedTable(NumberedFolders):
 
     def compact(self) -> None:
         """Move the later loads into the buckets and leave out the versions that they superseded."""
-        if not all(write.full for write in self._live()):
+        if not all(write.full for write in self.live_writes()):
             stored = self.versions()
-            flooding = find_hot_values(stored.loose, "trade_id")
+            flooding = find_frequent_values(stored.loose, "trade_id")
             self._save_in_buckets(current_rows(stored.routed(flooding)), flooding)
 
     def read(self) -> DataFrame:
@@ -101,7 +93,7 @@ class StagedTable(NumberedFolders):
     def versions(self, before: str = "") -> StoredVersions:
         """What is stored, or was stored ahead of the write tagged ``before``."""
         bucketed, bucket_count, loose = None, 0, []
-        for write in self._live(before):
+        for write in self.live_writes(before):
             for folder in glob(self.spark, f"{write.folder}/{_BUCKETS}=*") if write.full else [write.folder]:
                 if write.full and (count := int(folder.rpartition("=")[2])):
                     bucketed, bucket_count = self._scan_buckets(folder, count), count
@@ -111,7 +103,7 @@ class StagedTable(NumberedFolders):
 
     def versions_written_by(self, tag: str) -> DataFrame:
         """The versions that the write with this tag brought; none without such a write."""
-        return self._scan([write.folder for write in self._tagged(tag)])
+        return self.scan(self._tagged(tag))
 
     def _save_in_buckets(self, versions: DataFrame, flooding: HotKeys, tag: str = "") -> None:
         if self.has(tag):
@@ -121,7 +113,7 @@ class StagedTable(NumberedFolders):
         parts = [ordinary.repartition(count, "trade_id").withColumn(_BUCKETS, F.lit(count))]
         if hot is not None:
             parts.append(hot.withColumn(_BUCKETS, F.lit(0)))
-        writer = success_writer(union_all(parts)).partitionBy(_BUCKETS).bucketBy(count, "trade_id")
+        writer = success_writer(union_all(parts)).partitionBy(_BUCKETS).bucketBy(count, "trade_id").sortBy("trade_id")
         # The catalog would take a relative path as relative to its own folder.
         folder = qualified(self.spark, self._next_write(True, tag).folder)
         with _catalog_name(self.spark) as name:

@@ -9,7 +9,7 @@ Nothing is ever deleted. A table takes one writer at a time and any number of re
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any, NamedTuple
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +29,12 @@ logger = logging.getLogger(__name__)
 COMPACTION_INTERVAL = 32
 COMPACTION_SHARE = 0.2
 
+RUN_PREFIX = "run-"
+
 
 def run_tag(as_of: datetime) -> str:
     """The tag of the writes that belong to the run with this clock. Such tags sort by time."""
-    return f"run-{as_of:%Y%m%dT%H%M%S%f}"
+    return f"{RUN_PREFIX}{as_of:%Y%m%dT%H%M%S%f}"
 
 
 class Write(NamedTuple):
@@ -55,7 +57,7 @@ class NumberedFolders:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return bool(self.writes())
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has completed."""
@@ -63,28 +65,23 @@ class NumberedFolders:
 
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
-        return [write.tag for write in self._writes()]
-
-    def tag_before(self, tag: str) -> str:
-        """The tag of the write just ahead of the one with this tag; empty if it has none or there is no such write."""
-        earlier = self._live(before=tag)
-        return earlier[-1].tag if earlier else ""
+        return [write.tag for write in self.writes()]
 
-    def high_water_mark(self, column: str) -> Any:
-        """The greatest stored value of a column that later writes never lower; None for an empty table."""
-        writes = self._live()
-        return self._scan([write.folder for write in writes]).agg(F.max(column)).first()[0] if writes else None
+    def scan(self, writes: list[Write]) -> DataFrame:
+        """The rows of some writes, as they are stored."""
+        return self._scan([write.folder for write in writes])
 
     def expired_folders(self) -> list[str]:
         """The folders that precede the newest full write, for a retention policy to remove."""
-        live = self._live()
-        return [write.folder for write in self._writes(completed=False) if live and write.number < live[0].number]
+        live = self.live_writes()
+        return [write.folder for write in self.writes(completed=False) if live and write.number < live[0].number]
 
     @property
     def _stored_schema(self) -> StructType:
         return self.schema
 
-    def _writes(self, completed: bool = True) -> list[Write]:
+    def writes(self, completed: bool = True) -> list[Write]:
+        """The completed writes, or else all that were begun, oldest first."""
         marker = "/_SUCCESS" if completed else ""
         writes = []
         for match in glob(self.spark, f"{self.path}/[0-9]*-*-*{marker}"):
@@ -94,19 +91,19 @@ class NumberedFolders:
         return sorted(writes)
 
     def _tagged(self, tag: str) -> list[Write]:
-        return [write for write in self._writes() if write.tag == tag] if tag else []
+        return [write for write in self.writes() if write.tag == tag] if tag else []
 
-    def _live(self, before: str = "") -> list[Write]:
+    def live_writes(self, before: str = "") -> list[Write]:
         """The newest full write and those after it, leaving out the write tagged ``before`` and all later ones."""
         live: list[Write] = []
-        for write in self._writes():
+        for write in self.writes():
             if before and write.tag == before:
                 break
             live = [write] if write.full else [*live, write]
         return live
 
     def _is_due_for_compaction(self) -> bool:
-        live = self._live()
+        live = self.live_writes()
         if sum(not write.full for write in live) % COMPACTION_INTERVAL:
             return False
         sizes = [size_in_bytes(self.spark, write.folder) for write in live]
@@ -114,7 +111,7 @@ class NumberedFolders:
         return sum(sizes) - settled >= COMPACTION_SHARE * settled
 
     def _next_write(self, full: bool, tag: str) -> Write:
-        number = max((write.number for write in self._writes(completed=False)), default=0) + 1
+        number = max((write.number for write in self.writes(completed=False)), default=0) + 1
         return Write(number, full, tag, f"{self.path}/{number:08d}-{'full' if full else 'part'}-{quote(tag, safe='')}")
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -143,15 +140,11 @@ class Table(NumberedFolders):
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self._scan([write.folder for write in self._live()])
-
-    def read_with_replaced(self) -> DataFrame:
-        """The rows of every write that is still stored, even if a later one replaced it."""
-        return self._scan([write.folder for write in self._writes()])
+        return self.scan(self.live_writes())
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought; none without such a write."""
-        return self._scan([write.folder for write in self._tagged(tag)])
+        return self.scan(self._tagged(tag))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -186,12 +179,12 @@ class KeyedTable(NumberedFolders):
 
     def compact(self) -> None:
         """Write the current rows in full, so that reading is a plain scan again."""
-        if not all(write.full for write in self._live()):
+        if not all(write.full for write in self.live_writes()):
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table was never written. Small upserts leave the rest of it unshuffled."""
-        writes = self._live()
+    def read(self, before: str = "") -> DataFrame:
+        """The current rows, or those ahead of the write tagged ``before``. Small upserts leave the rest unshuffled."""
+        writes = self.live_writes(before)
         rows = self._scan([write.folder for write in writes if write.full])
         if pending := [write.folder for write in writes if not write.full]:
             upserted = self._scan(pending)
@@ -205,8 +198,8 @@ class KeyedTable(NumberedFolders):
 
         ``before`` reads the table as it was ahead of the write with that tag, as a repeated step first saw it.
         """
-        writes = self._live(before)
-        stored = self._scan([write.folder for write in writes])
+        writes = self.live_writes(before)
+        stored = self.scan(writes)
         rows = lookup_join(stored, wanted, wanted.columns, "left_semi")
         if not all(write.full for write in writes):
             rows = self._latest(rows, self._hot_keys(stored))
@@ -214,7 +207,7 @@ class KeyedTable(NumberedFolders):
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought, whatever has become of them; none without such a write."""
-        rows = self._scan([write.folder for write in self._tagged(tag)])
+        rows = self.scan(self._tagged(tag))
         return rows.where("_withdrawn IS NULL").select(*self.schema.names)
 
     def _hot_keys(self, stored: DataFrame) -> HotKeys:

@@ -24,14 +24,16 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+        self.deliveries = self._table("deliveries", schemas.JUDGED_LINES)
         self.landing = {source: self._table(f"landed_{source}", schemas.LANDED_TRADES) for source in SOURCES}
         self.rejected_lines = self._table("rejected_lines", schemas.REJECTED_LINES)
+        self.rejected_batches = self._table("rejected_batches", schemas.REJECTED_TRADES)
         self.freshness = self._table("source_freshness", schemas.FRESHNESS)
         self.staged = {
             source: StagedTable(spark, f"{self.folder}/staged_{source}", schemas.STAGED_TRADES) for source in SOURCES
         }
 
-        self.outcomes = self._table("trade_outcomes", schemas.OUTCOMES)
+        self.outcomes = self._table("condensed_outcomes", schemas.CONDENSED_OUTCOMES)
         self.break_report = self._keyed("break_report", schemas.BREAK_REPORT, "trade_id", unique=False)
         self.report_changes = self._table("report_changes", schemas.REPORT_CHANGES)
         self.summary = self._table("match_summary", schemas.SUMMARY)
@@ -41,11 +43,18 @@ class Warehouse:
         self.resolution_log = self._keyed("resolution_log", schemas.RESOLUTION_LOG, "break_id")
         self.action_audit = self._table("action_audit", schemas.JUDGED_ACTIONS)
         self.sla_report = self._table("sla_report", schemas.SLA_REPORT)
+        self.paged_queue = self._table("paged_queue", schemas.PAGED_QUEUE)
 
         self.check_results = self._table("check_results", schemas.CHECK_RESULTS)
+        self.failed_rows = self._table("failed_rows", schemas.FAILED_ROWS)
         self.alerts = self._table("alerts", schemas.ALERT_PAYLOAD, "json")
         self.runs = self._table("runs", schemas.RUN_RECORD)
 
+        self.quarantine = self._table("quarantine", schemas.QUARANTINED_TRADES)
+        self.releases = self._table("releases", schemas.RELEASE_RECORD)
+        self.withdrawn_trades = self._table("withdrawn_trades", schemas.WITHDRAWN_TRADES)
+        self.back_out_effects = self._table("back_out_effects", schemas.BACK_OUT_EFFECTS)
+
         self.half_hour_rates = self._table("half_hour_rates", schemas.HALF_HOUR_RATES)
         self.control_totals = self._keyed("control_totals", schemas.CONTROL_TOTALS, "symbol", "hour_start")
         self.feed_gaps = self._table("feed_gaps", schemas.FEED_GAPS)
