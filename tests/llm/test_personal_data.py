@@ -56,6 +56,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
         ("email", "jane dot roe AT mail DOT example DOT com"),
         ("email", "jane(at)example[.]org"),
         ("email", "jane84 at example.com"),
+        ("email", "jane.roe at mail.example.org"),
         ("email", "jаne＠exa​mple。org"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "１９２．０．２．⑰"),
@@ -71,7 +72,9 @@ def test_a_disguised_identifier_is_traced_back_to_its_own_characters(kind, disgu
     ]
 
 
-@pytest.mark.parametrize("text", ["look at example.com", "at one dot two", "someone at home.Then", "un deux trois"])
+@pytest.mark.parametrize(
+    "text", ["look at example.com", "since 2019 at example.com", "at one dot two", "be at home.Then", "un deux trois"]
+)
 def test_prose_is_left_alone(text):
     assert spans_in(text) == []
 
@@ -83,7 +86,7 @@ def test_long_runs_take_linear_time():
 
 def test_every_row_gets_the_spans_of_its_text(spark):
     chance = random.Random(0)
-    texts = ["".join(chance.choices(["a", "b.co", *DISGUISES], k=7)) for _ in range(3_000)] + odd_texts()
+    texts = ["".join(chance.choices(["a", "b.com", *DISGUISES], k=7)) for _ in range(3_000)] + odd_texts()
     rows = [*enumerate(texts), (None, CARD), (None, CARD), (0, odd_texts()[-1] + "a@b.co")]
     found = find_personal_data(with_clashing_columns(texts_of(spark, rows))).collect()
     expected = [(doc_id, [tuple(span) for span in spans_in(text or "")]) for doc_id, text in rows]

@@ -58,23 +58,23 @@ def _bracketed(name: str) -> str:
 
 _LABEL = r"[a-z0-9-]{1,63}+"
 _HIDDEN_DOT = "(?:" + _bracketed(r"dot|\.") + "| dot |_dot_)"
-# A bare "at" is ordinary prose, unless the domain is disguised too, or is a usual one and follows a likely user name.
-_BARE_AT = (
-    rf" at (?=(?:{_LABEL}\.){{0,8}}{_LABEL}{_HIDDEN_DOT}[a-z])"
-    rf"|(?<=[0-9]) at (?=(?:{_LABEL}\.){{1,8}}(?:com|org|net|edu|gov)\b)"
-)
+_AT = rf"{_bracketed('at|@')}|_at_| @ | at (?=(?:{_LABEL}\.){{0,8}}{_LABEL}{_HIDDEN_DOT}[a-z])"
+# Before a plain domain, "at" is ordinary prose unless the word ahead of it looks like a user name.
+_DOUBTFUL_AT = rf" at (?=(?:{_LABEL}\.){{1,8}}(?:com|org|net|edu|gov)\b)"
+_USER_NAME = re.compile(r"[A-Za-z](?:[0-9]|[._][A-Za-z0-9])[A-Za-z0-9]*\Z")
+_MAX_USER_NAME = 64
 _SYMBOL = re.compile(
-    rf"(?<=[a-z0-9])(?:(?P<at>{_bracketed('at|@')}|_at_| @ |{_BARE_AT})|(?P<dot>{_HIDDEN_DOT}))(?=[a-z0-9])"
+    rf"(?<=[a-z0-9])(?:(?P<at>{_AT})|(?P<doubtful>{_DOUBTFUL_AT})|(?P<dot>{_HIDDEN_DOT}))(?=[a-z0-9])"
     r"|(?P<plus>\bplus ?)(?=[0-9])",
     re.IGNORECASE | re.ASCII,
 )
-_SYMBOLS = {"at": "@", "dot": ".", "plus": "+"}
+_SYMBOLS = {"at": "@", "doubtful": "@", "dot": ".", "plus": "+"}
 
 # In RE2's syntax: something that every text has whose normal form holds a digit or an at sign.
 CLUE = (
     rf"[0-9@{''.join(sorted(_HOMOGLYPHS))}]"
     rf"|(?i:(?:^|[^a-z])(?:{'|'.join(name for name in _DIGITS if name != _ARTICLE)}|dot)(?:[^a-z]|$)"
-    r"|[\[({<_] ?(?:at|\.) ?[\])}>_])"
+    r"|[\[({<_] ?(?:at|\.) ?[\])}>_]| at [a-z0-9-]+\.[a-z0-9-])"
 )
 
 
@@ -94,7 +94,10 @@ def read_spelled_digits(text: str) -> Iterator[Edit]:
 
 def read_named_symbols(text: str) -> Iterator[Edit]:
     """Forms such as ``[at]``, `` dot `` and ``plus`` become their symbols."""
-    return ((*found.span(), _SYMBOLS[found.lastgroup]) for found in _SYMBOL.finditer(text))
+    for found in _SYMBOL.finditer(text):
+        start, end = found.span()
+        if found.lastgroup != "doubtful" or _USER_NAME.search(text, max(start - _MAX_USER_NAME, 0), start):
+            yield start, end, _SYMBOLS[found.lastgroup]
 
 
 TRANSDUCERS = (fold_homoglyphs, read_spelled_digits, read_named_symbols)
