@@ -4,11 +4,14 @@ Each stage takes the session, the documents that its predecessor kept and the fo
 last return the columns that they were given, and an empty table passes through every one of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm import curriculum, decontamination, language, sharding, simhash
 from tieout.llm.corpus import stored
 from tieout.llm.queries import SCHEDULES, SHARDS, read_table
+from tieout.settings import open_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line and write one folder per shard."""
+    parser = ArgumentParser(description="Turn documents into training shards.")
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    folders = parser.parse_args(arguments)
+    sharding.write_shards(run(open_session(), folders.input), folders.output)
+
+
+if __name__ == "__main__":
+    main()
