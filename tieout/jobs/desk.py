@@ -44,7 +44,7 @@ def adopt_log(warehouse: Warehouse, read_log: Callable[[], DataFrame]) -> None:
 def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, batch: str) -> None:
     """Merge a named batch of the desk's actions into the log, once, and keep each action with its verdict.
 
-    Only the log rows that they touch are written. A call that meets another writer of the log fails and changes nothing.
+    Only the log rows that they touch are written. A call that meets another writer fails and changes nothing.
     """
     if not batch:
         raise ValueError("a batch of actions needs a name, or a retry would apply it twice")

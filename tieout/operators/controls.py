@@ -47,7 +47,7 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
 
 
 def _sole_terms(price: str, quantity: str, where: Column) -> Column:
-    """Aggregate for the one price and quantity of the rows that satisfy ``where``; null if they have none or several."""
+    """Aggregate for the one price and quantity of the rows that satisfy ``where``; null for none or several."""
     terms = F.when(where, F.struct(F.col(price).alias("price"), F.col(quantity).alias("quantity")))
     return F.when(F.min(terms) == F.max(terms), F.min(terms))
 

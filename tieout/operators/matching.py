@@ -145,7 +145,7 @@ class Comparison:
         return outcomes.missing(self._judge(self.settled))
 
     def views(self) -> dict[str, DataFrame]:
-        """The matched, mismatched and missing trades by name. Nothing is stored, so a reader's filters reach the scan."""
+        """The matched, mismatched and missing trades by name, lazy so that a reader's filters reach the scan."""
         parts = (outcomes.matched(self.agreeing_pairs()), outcomes.mismatched(self.outcomes()), self.missing())
         return dict(zip(outcomes.LEDGER_PARTS, parts, strict=True))
 

@@ -46,14 +46,20 @@ def _refusing_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(guard.format(f.name) if f.metadata.get(REQUIRED) else f"`{f.name}`" for f in schema))
 
 
-def _stored_columns(reader: DataFrameReader, location: str) -> set[str]:
-    """The columns in one file's footer; none for a folder without files."""
+def _self_described(reader: DataFrameReader, location: str, schema: StructType) -> DataFrame:
+    """Files that name their own columns, of which none may be missing. A folder without files is an empty table."""
     try:
-        return {name.lower() for name in reader.load(location).columns}
+        rows = reader.load(location)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return set()
+        return reader.schema(schema).load(location)
+    types = {field.name.lower(): field.dataType for field in rows.schema}
+    if lacking := [name for name in schema.names if name.lower() not in types]:
+        raise ValueError(f"{location} lacks the columns {', '.join(lacking)}")
+    # Opening the table again would list its files again.
+    is_as_declared = all(types[field.name.lower()] == field.dataType for field in schema)
+    return rows if is_as_declared else reader.schema(schema).load(location)
 
 
 def read_source(
@@ -69,9 +75,8 @@ def read_source(
     if file_format == "jdbc":
         table = reader.options(url=location, preferTimestampNTZ="true").load()
         return _refusing_nulls(table.select(*schema.names).to(schema), schema)
-    if file_format in _SELF_DESCRIBING and (found := _stored_columns(reader, location)):
-        if lacking := [name for name in schema.names if name.lower() not in found]:
-            raise ValueError(f"{location} lacks the columns {', '.join(lacking)}")
+    if file_format in _SELF_DESCRIBING:
+        return _refusing_nulls(_self_described(reader, location, schema), schema)
     return _refusing_nulls(reader.schema(schema).load(location), schema)
 
 
