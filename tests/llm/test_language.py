@@ -66,6 +66,14 @@ def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, prototypes
     assert bag(result) == bag(with_clashing_columns(documents_of(spark, kept)))
 
 
+def test_the_sample_and_the_number_of_prototypes_are_bounded(spark):
+    docs = documents_of(spark, [*labelled(6), (100, "rare", "zz", None)])
+    few = learn_prototypes(docs, examples_per_language=8, max_languages=3)
+    common = docs.where("doc_id < 100")
+    assert bag(identify_languages(common, few), "doc_id", "lang_pred") == bag(common, "doc_id", "lang")
+    assert few.languages == sorted(SYLLABLES)
+
+
 def test_without_labels_nothing_is_identified_or_rejected(spark):
     docs = documents_of(spark, [(1, "kaki", None, None)])
     nothing = learn_prototypes(docs)

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tieout.llm.corpus import identified, text_or_empty, without
 from tieout.llm.tasks import as_bytes, as_text, bound_batches, map_texts
-from tieout.plans.broadcasts import sized_join
 
 UNDETERMINED = "und"
+
+# These bound the sample that is learned from, and the second also the prototypes that are broadcast, to 16 MB.
 EXAMPLES_PER_LANGUAGE = 2_000
+MAX_LANGUAGES = 1_000
 
 # A text in an alphabet that no prototype knows scores about 0 +- 0.02. Two or three words of a known one score more.
 MIN_SCORE = 0.06
@@ -131,20 +133,25 @@ class Prototypes:
     vectors: np.ndarray
 
 
-def _examples(docs: DataFrame, per_language: int) -> DataFrame:
+def _examples(docs: DataFrame, per_language: int, max_languages: int) -> DataFrame:
     """About ``per_language`` distinct texts of each language, or all that it has, chosen by their hash."""
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("lang IS NOT NULL")
-    counted = sized_join(labelled, labelled.groupBy("lang").count(), ["lang"])
+    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    counted = labelled.join(F.broadcast(commonest), "lang")
     draw = F.pmod(F.xxhash64("text"), F.lit(_SAMPLING_STEPS)) / _SAMPLING_STEPS
     return counted.where(draw * F.col("count") < per_language).select("lang", "text").distinct()
 
 
 def learn_prototypes(
-    docs: DataFrame, encoder: Encoder = Encoder(), examples_per_language: int = EXAMPLES_PER_LANGUAGE
+    docs: DataFrame,
+    encoder: Encoder = Encoder(),
+    examples_per_language: int = EXAMPLES_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> Prototypes:
     """Bundle the unit vectors of each ``lang``'s texts, on a sample of about ``examples_per_language`` of them.
 
-    Rows with a null ``lang`` or without a letter teach nothing, and copies count once.
+    The ``max_languages`` commonest labels are learned. Rows with a null ``lang`` or without a letter teach nothing,
+    copies count once, and an empty table gives no prototypes.
     """
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +164,8 @@ def learn_prototypes(
         return (pa.record_batch({"lang": [language], "vector": [vector]}) for language, vector in sums.items())
 
     bound_batches(docs.sparkSession)
-    partial = _examples(docs, examples_per_language).mapInArrow(add_up, "lang string, vector array<long>")
+    examples = _examples(docs, examples_per_language, max_languages)
+    partial = examples.mapInArrow(add_up, "lang string, vector array<long>")
     summed = partial.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     table = summed.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
     vectors = table["value"].to_numpy().reshape(-1, encoder.dimensions).astype(np.float64)
@@ -165,10 +173,11 @@ def learn_prototypes(
 
 
 def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
-    """Each row's ``doc_id``, the language ``lang_pred`` of the nearest prototype and their cosine, 0 to 1, as ``score``.
+    """Each row's ``doc_id``, its nearest prototype as ``lang_pred`` and their cosine, 0 to 1, as ``score``.
 
     Only the text decides, and a tie goes to the first name. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text if there are no prototypes.
+    score 0, and so is every text if there are no prototypes. All of a long text counts. Repeated rows and null ids each
+    get their result, other columns are ignored, and an empty table gives no rows.
     """
     encoder, languages = prototypes.encoder, prototypes.languages
     shared = docs.sparkSession.sparkContext.broadcast(prototypes.vectors)
