@@ -5,7 +5,8 @@ lines. The area under it decides how many words the source supplies in all, and
 due by then. The source's documents queue in a shuffled order, once per epoch, and each copy is placed where the demand
 reaches its middle word. Sorting by that position interleaves the sources as the schedules ask at every moment.
 
-Documents also have a ``source``, of which null is one like any other. A word is a run of anything but ASCII white space.
+Documents also have a ``source``, of which null is one like any other. Words are separated by ASCII white space, and a
+null text has none. An empty table gives an empty mix.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.counting import total
 from tieout.llm.corpus import identity, packed, stored, text_or_empty, unpacked
 from tieout.llm.running_totals import hash_stretch, with_total_before
 from tieout.plans.broadcasts import sized_join
@@ -56,8 +58,9 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     most, level = F.col("source_size") * max_epochs, 0.0
     while True:
         is_spent = most <= F.col("weight") * level
-        sums = F.sum("source_size"), F.sum(F.when(is_spent, most).otherwise(0)), F.sum(F.when(~is_spent, F.col("weight")))
-        words, spent, open_weight = sources.agg(*sums).first()
+        words, spent, open_weight = sources.agg(
+            F.sum("source_size"), total(most, is_spent), total(F.col("weight"), ~is_spent)
+        ).first()
         if not open_weight or (share * words - spent) / open_weight <= level * _CONVERGED:
             return sources.withColumn("target", F.least(most.cast("double"), F.col("weight") * level))
         level = (share * words - spent) / open_weight
@@ -121,6 +124,7 @@ def training_steps(plan: DataFrame) -> DataFrame:
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents as often as ``plan`` takes them, range-sorted by the positions of the copies."""
     taken = plan.where(F.size("positions") > 0).select("identity", _source().alias("source"), "positions")
-    rows = packed(docs, identity=identity(), source=_source()).join(stored(taken), ["identity", "source"])
-    copies = rows.select("row", "identity", "source", F.explode("positions").alias("position"))
-    return unpacked(copies.orderBy("position", "identity", "source"))
+    # The origin orders only repeats of one row, and lets the sort spread them however many they are.
+    rows = packed(docs, identity=identity(), source=_source(), origin=F.spark_partition_id())
+    copies = rows.join(stored(taken), ["identity", "source"]).withColumn("position", F.explode("positions"))
+    return unpacked(copies.orderBy("position", "identity", "source", "origin"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.corpus import packed, stored, unpacked
+from tieout.llm.corpus import packed, stored, text_or_empty, unpacked
 from tieout.llm.cuckoo import CuckooFilter
 from tieout.llm.tasks import as_text, map_texts, text_function
 from tieout.plans.broadcasts import sized_join
@@ -49,6 +49,11 @@ def _document() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LEAST_ID))
 
 
+def _owner() -> dict[str, Column]:
+    """What leads from a line back to its text. The hash keeps the lines of many rows with one id from piling up."""
+    return {"doc_id": _document(), "text_hash": F.xxhash64(text_or_empty())}
+
+
 def _hashes(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The first half of each key, which is what the filters work on."""
     return np.frombuffer(b"".join(keys.to_pylist()), "<i8")[::2]
@@ -101,13 +106,14 @@ class LineRule:
 
 
 def line_references(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """The distinct pairs of ``doc_id`` and ``key`` in the documents, stored."""
+    """Each row's ``doc_id`` and ``text_hash`` with each distinct ``key`` of its text, stored."""
 
     def keys_of(texts: list[bytes]) -> Iterator[tuple[list[bytes]]]:
         return ((list(set(map(rule.key, text.split(b"\n"))) - {None}),) for text in texts)
 
-    keys = map_texts(docs.select(_document().alias("doc_id"), "text"), keys_of, "keys array<binary>")
-    return stored(keys.select("doc_id", F.explode("keys").alias("key")).distinct())
+    owner = F.struct(*(value.alias(name) for name, value in _owner().items()))
+    keys = map_texts(docs.select(owner.alias("doc_id"), "text"), keys_of, "keys array<binary>")
+    return stored(keys.select("doc_id.*", F.explode("keys").alias("key")))
 
 
 @dataclass(frozen=True, eq=False)
@@ -144,8 +150,8 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """The index with these documents' lines too. Inserting a document again changes nothing."""
-        added = line_references(docs, self.rule).join(self.references, ["doc_id", "key"], "left_anti")
-        return self._add(stored(added))
+        references = line_references(docs, self.rule).select("doc_id", "key").distinct()
+        return self._add(stored(references.join(self.references, references.columns, "left_anti")))
 
     def _add(self, added: DataFrame) -> "LineIndex":
         gains = added.groupBy("key").agg(F.count("*").alias("gained"), F.max("doc_id").alias("newcomer"))
@@ -159,7 +165,7 @@ class LineIndex:
         return self._changed(self.references.unionByName(added), changes)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
-        """The index without the documents whose ``doc_id`` is listed. No text is needed, and unknown ids are ignored."""
+        """The index without the documents whose ``doc_id`` is listed. It needs no text and ignores unknown ids."""
         ids = stored(docs.select(_document().alias("doc_id")).distinct())
         remaining = sized_join(self.references, ids, ["doc_id"], "left_anti")
         losses = stored(sized_join(self.references, ids, ["doc_id"], "left_semi").groupBy("key").count())
@@ -213,7 +219,7 @@ class LineIndex:
 
         def probe(row: pa.Table, asked: pa.Table) -> pa.Table:
             passed = CuckooFilter(row["tags"][0].as_py()).may_contain(_hashes(asked["key"]))
-            return asked.filter(passed).select(["doc_id", "key"])
+            return asked.filter(passed).drop_columns("lane")
 
         counted = lines.groupBy("shard").agg(F.ceil(F.count("*") / _LINES_PER_LANE).alias("lanes"))
         lanes = F.broadcast(stored(counted.join(self.filters, "shard", "left_semi")))
@@ -221,26 +227,27 @@ class LineIndex:
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
         copies = self.filters.join(lanes, "shard").select("shard", "tags", every_lane)
         groups = copies.groupBy("shard", "lane").cogroup(asked.drop("lanes").groupBy("shard", "lane"))
-        return groups.applyInArrow(probe, _TABLES["references"])
+        return groups.applyInArrow(probe, lines.schema)
 
     def suspects(self, references: DataFrame) -> DataFrame:
-        """The rows of ``doc_id`` and ``key`` that pass the filters: all boilerplate and very little else."""
+        """The rows whose ``key`` passes the filters: all boilerplate and very little else."""
         size = self.filters.agg(F.sum(F.octet_length("tags"))).first()[0] or 0
         probe = self._probe_in_place if size <= broadcast_bytes(references.sparkSession) else self._probe_by_shard
-        return probe(self.rule.with_shard(references)).select("doc_id", "key")
+        return probe(self.rule.with_shard(references)).drop("shard")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Every row with the index's boilerplate removed from its ``text``, its ``n_lines`` before and ``n_dropped``.
 
-        A null or empty text is one empty line and stays as it is. Keep the original texts: they are what a later
-        index, after deletions, is applied to.
+        A null or empty text is one empty line and stays as it is, repeated rows are treated alike, and other columns
+        stay. Keep the original texts: they are what a later index, after deletions, is applied to.
         """
         return self._strip(docs, line_references(docs, self.rule))
 
     def _strip(self, docs: DataFrame, references: DataFrame) -> DataFrame:
         confirmed = sized_join(stored(self.suspects(references)), self.boilerplate().select("key", "keeper"), ["key"])
-        doomed = confirmed.where("doc_id != keeper").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-        marked = sized_join(packed(docs, doc_id=_document()), doomed, ["doc_id"], "left")
+        owner = _owner()
+        doomed = confirmed.where("doc_id != keeper").groupBy(*owner).agg(F.collect_set("key").alias("keys"))
+        marked = sized_join(packed(docs, **owner), doomed, list(owner), "left")
         strip = text_function(docs.sparkSession, self.rule.strip, "text binary, n_lines long, n_dropped long")
         rows = marked.select("row", strip(F.col("row.text").cast("string"), "keys").alias("new"))
         counts = {name: F.col("new")[name] for name in ("n_lines", "n_dropped")}
@@ -253,5 +260,5 @@ class LineIndex:
         """A new index of ``docs`` and what ``apply`` gives for them, for which the lines are digested only once."""
         empty = cls.empty(docs.sparkSession, min_chars, min_documents)
         references = line_references(docs, empty.rule)
-        index = empty._add(references)
+        index = empty._add(references.select("doc_id", "key").distinct())
         return index, index._strip(docs, references)

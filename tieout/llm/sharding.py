@@ -130,7 +130,7 @@ def assign_shards(
 
     Rows that share an id, or have none, start from the same point and each take a slot. If there are thousands of
     them, they are spread around the ring. Otherwise no shard depends on how the input is partitioned. ``docs`` are read
-    several times, mostly just their ids, and shuffled once.
+    several times, mostly just their ids, and shuffled once. Texts play no part, and an empty table gives no rows.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
@@ -138,7 +138,8 @@ def assign_shards(
     rows = _spread_floods(packed(docs, point=F.xxhash64(F.col("doc_id").cast("string")), **order))
     placed = _with_shards(rows, Ring.build(docs.sparkSession, shards, virtual_nodes), shards, slack)
     if order:
-        stretch = F.struct("file", F.shiftright("line", _STRETCH_ROW_BITS).alias("part"))
+        # Shorter names come first, or part-100000 would come before part-99999.
+        stretch = F.struct(F.length("file"), "file", F.shiftright("line", _STRETCH_ROW_BITS))
         slotted = with_total_before(placed.withColumn("stretch", stretch), "shard", ["line"], F.lit(1), "slot")
     else:
         slotted = _ranked_on_ring(placed, "shard", "slot")

@@ -8,7 +8,7 @@ High-Dimensional Spaces" (1998).
 
 Vectors are rows of ``vec_id`` and an integer array ``vector``. A row whose id, vector or any component is null takes no
 part. A shorter vector counts as padded with zeros, a repeated row is found as often as it is there, and a score beyond
-the range of a long is held at the end of that range.
+the range of a long is held at the end of that range. Other columns are ignored, and an empty table gives no results.
 """
 
 import math
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tieout.llm.corpus import stored
 from tieout.llm.tasks import map_block_pairs
+from tieout.plans.skew import row_scatter
 
 # The components in one block of vectors or of queries, on average.
 BLOCK_VALUES = 2**19
@@ -48,7 +49,7 @@ def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
     whole = typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
     values = whole.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
     blocks = math.ceil(values / block_values)
-    return whole.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")), blocks
+    return whole.withColumn("block", F.pmod(row_scatter(whole), F.lit(blocks)).cast("int")), blocks
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -62,7 +63,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class ApproximationFile:
-    """One block of vectors. Component ``d`` of a vector in cell ``c`` is from ``marks[c, d]`` to ``marks[c + 1, d]``."""
+    """One block of vectors. Cell ``c`` of dimension ``d`` runs from ``marks[c, d]`` to ``marks[c + 1, d]``."""
 
     ids: np.ndarray
     marks: np.ndarray
