@@ -32,7 +32,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, tmp_path
     chance = random.Random(0)
     sources = chance.choices(["b", "B", "a", "～", "😀", "", None], [40, 4, 9, 20, 2, 3, 12], k=500)
     rows = [(number, "w w\t" * chance.randint(1, 30), None, source) for number, source in enumerate(sources)]
-    rows += [(600, None, None, "wordless"), (601, " ", None, "a"), (None, "x y", None, "a"), *[(602, "x", None, "a")] * 2]
+    rows += [(600, None, None, "wordless"), (601, " ", None, "a"), (None, "x y", None, "a")]
+    rows += [(602, "x", None, "a")] * 2
     sizes = Counter()
     for _, text, _, source in rows:
         sizes[source] += len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))

@@ -55,8 +55,8 @@ def test_overlaps_equal_brute_force(spark, either_route):
     def text(words):
         return "".join(chance.choice(["a", "A", "b7", "é", "É"]) + chance.choice(" ,\n_") for _ in range(words))
 
-    items = [*((n, text(chance.randint(3, 9))) for n in range(8, 20)), (8, text(6)), (None, text(4)), (1, None), (2, "?")]
-    items += [(3, items[0][1]), (4, "ONE")]
+    items = [*((n, text(chance.randint(3, 9))) for n in range(8, 20)), (8, text(6)), (None, text(4))]
+    items += [(1, None), (2, "?"), (3, items[0][1]), (4, "ONE")]
     rows = list(enumerate([text(chance.randint(0, 80)) for _ in range(60)] + odd_texts()))
     rows += [rows[0], (0, text(50)), (None, text(50))]
     found = find_overlaps(texts_of(spark, rows), literal_frame(spark, items, BENCHMARK), 5, block_bytes=2**20)
@@ -67,7 +67,8 @@ def test_overlaps_equal_brute_force(spark, either_route):
 def test_spans_from_different_blocks_of_the_benchmark_are_merged(spark, as_on_a_cluster):
     items = [(n, f"w{n} w{n + 1}") for n in (0, 1, 2, 4, 9, 10)]
     text = " ".join(f"w{n}" for n in range(14))
-    [row] = find_overlaps(texts_of(spark, [(1, text)]), literal_frame(spark, items, BENCHMARK), block_bytes=70).collect()
+    benchmark = literal_frame(spark, items, BENCHMARK)
+    [row] = find_overlaps(texts_of(spark, [(1, text)]), benchmark, block_bytes=70).collect()
     assert [tuple(span) for span in row.spans] == [(0, 6), (9, 12)]
     assert row.item_ids == ["0", "1", "10", "2", "4", "9"]
 
@@ -75,7 +76,8 @@ def test_spans_from_different_blocks_of_the_benchmark_are_merged(spark, as_on_a_
 def test_contaminated_documents_can_be_dropped_or_cut(spark):
     benchmark = literal_frame(spark, [(1, "the secret answer")], BENCHMARK)
     clean = [(1, "ends with the"), (2, "secret answer"), (2, "secret answer"), (3, None), (None, "")]
-    docs = with_clashing_columns(texts_of(spark, [*clean, (1, "É: The SECRET,\nanswer! Go"), (None, "the secret answer")]))
+    leaking = [(1, "É: The SECRET,\nanswer! Go"), (None, "the secret answer")]
+    docs = with_clashing_columns(texts_of(spark, clean + leaking))
     assert bag(drop_contaminated(docs, benchmark)) == bag(with_clashing_columns(texts_of(spark, clean)))
     cut = texts_of(spark, [*clean, (1, "É: ! Go"), (None, "")])
     assert bag(cut_overlaps(docs, benchmark)) == bag(with_clashing_columns(cut))

@@ -60,6 +60,13 @@ def test_a_notice_needs_its_name_and_version(text):
     assert found_in(text) == []
 
 
+def test_the_hashes_find_nearly_every_edited_text_that_has_the_coverage():
+    chance, words = random.Random(1), MIT.split()
+    edits = [chance.sample(range(3, len(words) - 3), len(words) // 6) for _ in range(200)]
+    texts = [" ".join("changed" if n in edited else word for n, word in enumerate(words)) for edited in edits]
+    assert sum(bool(found_in(text)) for text in texts) >= 198
+
+
 def test_every_repeat_of_a_notice_is_reported():
     assert len(found_in("All rights reserved. " * 300)) == 300
 
@@ -72,8 +79,8 @@ def test_a_template_too_short_to_find_is_refused():
 def test_the_report_on_odd_rows(spark, tmp_path):
     notice, long_text = "É Licensed under CC BY-NC 4.0.\nReleased under the MIT License.", odd_texts()[-1]
     rows = [*((0, text) for text in odd_texts()), (None, notice), (None, notice), (1, long_text + MIT)]
-    report = queries.license_matches(spark, write_tables(tmp_path, documents=with_clashing_columns(texts_of(spark, rows))))
-    assert bag(report) == {
+    folder = write_tables(tmp_path, documents=with_clashing_columns(texts_of(spark, rows)))
+    assert bag(queries.license_matches(spark, folder)) == {
         (0, 0, "", 0.0, ""): len(odd_texts()),
         (None, 2, "CC-BY-NC-4.0,MIT", 1.0, "CC-BY-NC-4.0:2:29,MIT:31:61"): 2,
         (1, 1, "MIT", 1.0, f"MIT:{len(long_text)}:{len(long_text + MIT) - 1}"): 1,

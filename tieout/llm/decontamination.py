@@ -166,6 +166,9 @@ def find_overlaps(
     Item ids are sorted strings. A span runs from the word ``start``, counted from 0, to before the word ``end``; spans
     neither overlap nor touch, and ``n_hit`` counts their words. A benchmark that is measured to fit the session's
     broadcast limit needs no shuffle. A larger one is searched in blocks of ``block_bytes``, with the same result.
+
+    A null text has no words, and a text longer than a shard is a shard of its own. Repeated rows and null ids each get
+    their result, other columns are ignored, and an empty benchmark hits nothing.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     if _size(items) * _WINDOW_BYTES_PER_BYTE <= broadcast_bytes(docs.sparkSession):

@@ -38,7 +38,9 @@ BENCHMARK_OVERLAPS = f"""
             unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS phrase
         FROM texts, (SELECT DISTINCT size FROM windows)
     ),
-    hits AS (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM phrases JOIN windows USING (phrase)),
+    hits AS (
+        SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM phrases JOIN windows USING (phrase)
+    ),
     runs AS (SELECT *, word - dense_rank() OVER (PARTITION BY doc_id ORDER BY word) AS run FROM hits),
     spans AS (SELECT doc_id, run, min(word) || ':' || (max(word) + 1) AS span FROM runs GROUP BY ALL)
     SELECT

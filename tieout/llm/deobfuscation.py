@@ -11,12 +11,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 Edit = tuple[int, int, str]
 
-# Cyrillic and Greek letters, dots and dashes that look like ASCII, listed under what they look like.
-_LOOK_ALIKES = {
-    **{"a": "аα", "c": "с", "e": "е", "i": "іι", "j": "ј", "o": "оο", "p": "рρ", "s": "ѕ", "v": "ν", "x": "х"},
-    **{"y": "у", "A": "АΑ", "B": "ВΒ", "C": "С", "E": "ЕΕ", "H": "НΗ", "I": "ІΙ", "J": "Ј", "K": "КΚ", "M": "МΜ"},
-    **{"N": "Ν", "O": "ОΟ", "P": "РΡ", "S": "Ѕ", "T": "ТΤ", "X": "ХΧ", "Y": "УΥ", "Z": "Ζ", ".": "。·", "-": "‐‑‒–−"},
-}
+# Characters that look like ASCII, and what they look like: Cyrillic letters, Greek letters, dots and dashes.
+_LOOK_ALIKES = (
+    ("асеіјорѕхуАВСЕНІЈКМОРЅТХУ", "aceijopsxyABCEHIJKMOPSTXY"),
+    ("αιορνΑΒΕΗΙΚΜΝΟΡΤΧΥΖ", "aiopvABEHIKMNOPTXYZ"),
+    ("。·", ".."),
+    ("‐‑‒–−", "-----"),
+)
 
 # The digits from 0 to 9 in English, German, Spanish and French.
 _DIGIT_NAMES = (
@@ -43,7 +44,7 @@ def _plain_form(character: str) -> str | None:
 
 _HOMOGLYPHS = {
     **{chr(code): plain for code in range(0x80, 0x20000) if (plain := _plain_form(chr(code))) is not None},
-    **{glyph: plain for plain, glyphs in _LOOK_ALIKES.items() for glyph in glyphs},
+    **{glyph: plain for pairs in _LOOK_ALIKES for glyph, plain in zip(*pairs, strict=True)},
 }
 
 _NOT_ASCII = re.compile(r"[^\x00-\x7F]")

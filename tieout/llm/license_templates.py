@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``text`` that declares a ``license``. A match must hold every word of ``required``, such as name and version."""
+    """A ``text`` that declares a ``license``. A match must hold all ``required`` words, such as the version."""
 
     license: str
     form: str

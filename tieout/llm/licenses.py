@@ -28,7 +28,7 @@ SURE_LENGTH = _GRAM + _WINDOW - 1
 # Odd numbers that mix the two overlapping 8-byte halves of a gram.
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-# A place is aligned if it has this share of a template's hashes. One changed word in five leaves about half of them.
+# A place is aligned if it has this share of a template's hashes. One changed word in five leaves about a third.
 _MIN_SHARED = 0.2
 _SIEVE_BITS = 18
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
@@ -40,7 +40,7 @@ _MATCHES = "matches array<struct<license: string, form: string, coverage: double
 
 
 class Alignment(NamedTuple):
-    """Words ``start`` to before ``end`` of a document; bit ``i`` of ``matched`` is set if template word ``i`` is there."""
+    """A document's words ``start`` to before ``end``. ``matched`` has a bit set for each template word found."""
 
     score: int
     start: int
@@ -54,7 +54,8 @@ def winnow(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     if len(letters) < SURE_LENGTH:
         return np.empty(0, np.uint32), np.empty(0, np.int64)
     eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=1).copy()
-    least = ((eights[: len(letters) - _GRAM + 1] * _MIXERS[0] + eights[_GRAM - 8 :] * _MIXERS[1]) >> 32).astype(np.uint32)
+    heads, tails = eights[: len(letters) - _GRAM + 1], eights[_GRAM - 8 :]
+    least = ((heads * _MIXERS[0] + tails * _MIXERS[1]) >> 32).astype(np.uint32)
     for power in range(_WINDOW.bit_length() - 1):
         least = np.minimum(least[: -(1 << power)], least[1 << power :])
     windows = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
@@ -167,7 +168,8 @@ class LicenseIndex:
         text = as_text(source)
         words = _words(text)
         word_ends = np.cumsum([len(word) for word in words])
-        aligned = [(found, pattern) for pattern, chain in candidates if (found := pattern.match(chain, words, word_ends))]
+        attempts = ((pattern.match(chain, words, word_ends), pattern) for pattern, chain in candidates)
+        aligned = [(found, pattern) for found, pattern in attempts if found]
 
         starts = [word.start() for word in _WORD.finditer(text)] if aligned else []
         matches, claimed = [], np.zeros(len(words), bool)
@@ -186,7 +188,8 @@ def scan_licenses(
 
     A match has the template's ``license`` and ``form``, the share of its words that are there as ``coverage``, and the
     code points from ``start`` to before ``end``. Of matches that overlap, the best-scoring one is reported, then the
-    more complete one, then that of the earlier template.
+    more complete one, then that of the earlier template. Texts of any length are scanned whole. Repeated rows and null
+    ids each get their result, other columns are ignored, and an empty table gives no rows.
     """
     index = LicenseIndex(templates, min_coverage)
     return map_texts(docs, lambda texts: ((index.matches(text),) for text in texts), _MATCHES)

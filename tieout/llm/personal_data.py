@@ -81,7 +81,9 @@ def spans_in(text: str) -> list[Span]:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of its text, with the fields of ``Span``; none for a null text.
 
-    A disguised span may overlap a plain one, as when only a part of an address is disguised.
+    A disguised span may overlap a plain one, as when only a part of an address is disguised. Texts of any length are
+    searched whole. Repeated rows and null ids each get their result, other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def find(chunk: list[bytes]) -> Iterator[tuple[list[Span]]]:
@@ -104,5 +106,5 @@ def _redacted(source: bytes | None) -> str | None:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """All documents with a tag such as ``<EMAIL>`` for each identifier, or for several that overlap. Null stays null."""
+    """All documents with a tag such as ``<EMAIL>`` for each identifier, or several that overlap. Null stays null."""
     return docs.withColumn("text", text_function(docs.sparkSession, _redacted, "string")(F.col("text").cast("string")))

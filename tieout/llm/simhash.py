@@ -80,6 +80,8 @@ def group_near_duplicates(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the least id that a chain of links reaches.
 
     Texts without words are linked like any other. A null id names no component, so one with no other id is null.
+    All of a long text votes. Repeated rows each get their result, other columns are ignored, and an empty table gives
+    no rows.
     """
     prints = stored(fingerprints(docs, shingle_words))
     roots = least_reachable(links(prints, max_distance)).withColumnRenamed("node", "fingerprint")

@@ -69,7 +69,7 @@ def _blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
     """One row per block, with the offset of its ``first`` token."""
     sized = files.withColumn("file_tokens", F.expr(f"length div {width}")).where("file_tokens > 0 AND path IS NOT NULL")
     firsts = F.explode(F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens)))
-    if files.schema.simpleString().endswith(",content:binary>"):
+    if ("content", "binary") in files.dtypes:
         content = F.substring("content", (F.col("first") * width + 1).cast("int"), block_tokens * width)
         return sized.withColumn("first", firsts).select("path", "file_tokens", "first", content.alias("content"))
     blocks = sized.select("path", "file_tokens").distinct().withColumn("first", firsts)
@@ -98,7 +98,8 @@ def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = BLOC
     ``doc_index`` and the token offset ``start`` count from 0 in each file, and ``n_tokens`` leaves out the separator.
     Two separators in a row enclose a document of no tokens. Tokens after a file's last separator are a document that
     is not ``terminated``; bytes too few for a token are ignored. An empty file has no documents, nor has a row with a
-    null path or length, and a file that is listed twice is scanned once. No result depends on ``block_tokens``.
+    null path or length; a path that is listed twice is read once, and other columns are ignored. A document may span
+    any number of blocks, and no result depends on ``block_tokens``.
     """
     blocks = stored(_find_separators(_blocks(files, layout.width, block_tokens), layout, block_tokens))
     last_separator = F.try_element_at("separators", F.lit(-1))
