@@ -55,8 +55,15 @@ def test_coverage_counts_the_words_that_are_left():
     assert LicenseIndex(min_coverage=0.4).matches(half.encode())[0][2] == pytest.approx(0.5, abs=0.02)
 
 
-@pytest.mark.parametrize("text", ["Released under the Zlib License", "Licensed under the Apache License, Version 1.1"])
-def test_a_notice_needs_its_name_and_version(text):
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Released under the Zlib License",
+        "Licensed under the Apache License, Version 1.1",
+        "An essay on the GNU Lesser General Public License, Version 2.1",
+    ],
+)
+def test_a_notice_needs_its_name_and_version_and_more_than_a_mention(text):
     assert found_in(text) == []
 
 

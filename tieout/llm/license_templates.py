@@ -53,13 +53,14 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
-# The GNU licenses: short name, full name and version.
+# The GNU licenses: short name, full name, version and date.
 _GNU = (
-    ("GPL", "GNU General Public License", "2"),
-    ("GPL", "GNU General Public License", "3"),
-    ("LGPL", "GNU Lesser General Public License", "2.1"),
-    ("LGPL", "GNU Lesser General Public License", "3"),
-    ("AGPL", "GNU Affero General Public License", "3"),
+    ("GPL", "GNU General Public License", "2", "June 1991"),
+    ("GPL", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 
 # The Creative Commons licenses by their abbreviations, and the versions in wide use.
@@ -71,7 +72,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-_CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 
 # How a one-line notice leads up to the license's name.
 _LEADS = ("Licensed under", "Released under", "Distributed under", "Available under")
@@ -90,7 +91,8 @@ def _names() -> Iterator[tuple[str, str]]:
     yield "Apache-2.0", "the Apache License, Version 2.0"
     yield "MPL-2.0", "the Mozilla Public License, Version 2.0"
     yield "CC0-1.0", "CC0 1.0"
-    for short, name, version in _GNU:
+    yield "GFDL-1.3", "the GNU Free Documentation License, Version 1.3"
+    for short, name, version, _ in _GNU:
         yield _gnu_id(short, version), f"the {name}, Version {version}"
     for terms, spelled_out in _CREATIVE_COMMONS.items():
         for version in _CREATIVE_COMMONS_VERSIONS:
@@ -106,11 +108,16 @@ def _templates() -> Iterator[Template]:
     yield Template("Unlicense", "text", _UNLICENSE)
     yield Template("Apache-2.0", "header", _APACHE_HEADER, "Apache")
     yield Template("MPL-2.0", "header", _MOZILLA_HEADER, "Mozilla")
-    for short, name, version in _GNU:
+    yield Template("Apache-2.0", "title", "Apache License, Version 2.0, January 2004", "Apache 2004")
+    yield Template("CC0-1.0", "title", "Creative Commons Legal Code, CC0 1.0 Universal", "CC0")
+    yield Template("GFDL-1.3", "title", "GNU Free Documentation License, Version 1.3, 3 November 2008", "2008")
+    for short, name, version, date in _GNU:
+        title = f"{name}, Version {version}, {date}"
+        yield Template(_gnu_id(short, version), "title", title, title)
         header = _GNU_HEADER.format(name=name, version=version)
         yield Template(_gnu_id(short, version), "header", header, f"{name} {version}")
     for license_id, name in _names():
-        required = name.removeprefix("the ").replace("Version", "")
+        required = "under " + name.removeprefix("the ").replace("Version", "")
         yield from (Template(license_id, "notice", f"{lead} {name}", required) for lead in _LEADS)
     for license_id in dict(_names()):
         yield Template(license_id, "tag", f"SPDX-License-Identifier: {license_id}", license_id)
