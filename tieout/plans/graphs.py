@@ -111,17 +111,27 @@ def _doubts(blocks: DataFrame) -> DataFrame:
     return firsts.withColumn("edge", elsewhere).where("edge IS NOT NULL").select("block", "doubted_node", "edge.*")
 
 
+def _unrivalled(edges: DataFrame) -> DataFrame:
+    """The edges that are the only one at both their ends."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b", "cost").alias("edge"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("edge").alias("edge"))
+    return degrees.where("degree = 1").groupBy("edge").count().where("count = 2").select("edge.*")
+
+
 def greedy_matching(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The edges accepted by going through them by ``cost``, ``a``, ``b`` and taking each whose nodes are both free.
 
     Each pair of nodes may have one edge. The result is exactly that of the sequential rule, for chains of any
     length: every pass accepts at least each edge that comes first at both its ends, and a chain advances by a whole
-    block per pass.
+    block per pass. Most edges have no rival, and are accepted without ever reaching Python.
     """
     columns = ["cost", "a", "b", "place"]
-    blocks = _in_blocks(edges.select(*columns))
+    edges = checkpointed(edges.select(*columns))
+    matching = [checkpointed(_unrivalled(edges))]
+    blocks = _in_blocks(edges.join(matching[0], ["a", "b"], "left_anti"))
+    if blocks.isEmpty():
+        return matching[0]
     schema = blocks.select(*columns, F.lit(True).alias("accepted")).schema
-    matching = []
     while True:
         steps = union_all([blocks, _doubts(blocks)])
         settled = checkpointed(scan_blocks(steps, ["block"], [*columns, "doubted_node"], _settle_block, schema))
