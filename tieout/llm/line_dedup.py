@@ -149,14 +149,19 @@ class LineIndex:
         literal_frame(self.counts.sparkSession, [astuple(self.rule)], _RULE).write.parquet(f"{folder}/rule")
 
     def insert(self, docs: DataFrame) -> "LineIndex":
-        """The index with these documents' lines too. Inserting a document again changes nothing."""
-        references = line_references(docs, self.rule).select("doc_id", "key").distinct()
-        return self._add(stored(references.join(self.references, references.columns, "left_anti")))
+        """The index with these documents' lines too. Inserting a document again changes nothing.
 
-    def _add(self, added: DataFrame) -> "LineIndex":
+        For a small batch the index's tables are only scanned for what the batch touches, and not shuffled.
+        """
+        lines = line_references(docs, self.rule).select("doc_id", "key")
+        known = sized_join(self.references, lines.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        added = stored(lines.distinct().join(known, lines.columns, "left_anti"))
+        return self._add(added, sized_join(self.counts, added.select("key").distinct(), ["key"], "left_semi"))
+
+    def _add(self, added: DataFrame, their_counts: DataFrame) -> "LineIndex":
         gains = added.groupBy("key").agg(F.count("*").alias("gained"), F.max("doc_id").alias("newcomer"))
         before = F.coalesce("refs", F.lit(0))
-        changes = gains.join(self.counts, "key", "left").select(
+        changes = gains.join(their_counts, "key", "left").select(
             "key",
             before.alias("refs_before"),
             (before + F.col("gained")).alias("refs"),
@@ -260,5 +265,5 @@ class LineIndex:
         """A new index of ``docs`` and what ``apply`` gives for them, for which the lines are digested only once."""
         empty = cls.empty(docs.sparkSession, min_chars, min_documents)
         references = line_references(docs, empty.rule)
-        index = empty._add(references.select("doc_id", "key").distinct())
+        index = empty._add(references.select("doc_id", "key").distinct(), empty.counts)
         return index, index._strip(docs, references)
