@@ -62,6 +62,11 @@ def as_micros(time: Column) -> Column:
     return period_number(time, MICROSECOND)
 
 
+def to_micros(time: datetime) -> int:
+    """What ``as_micros`` gives for this time."""
+    return (time - _ORIGIN) // MICROSECOND
+
+
 def from_micros(micros: int) -> datetime:
     """The time for which ``as_micros`` gives this number."""
     return _ORIGIN + micros * MICROSECOND

@@ -16,7 +16,7 @@ from tieout.operators.matching import Comparison
 from tieout.plans.broadcasts import fits_broadcast
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
-from tieout.plans.skew import HotKeys, find_frequent_values, find_hot_pairings, lookup_join
+from tieout.plans.skew import HotKeys, find_hot_pairings, lookup_join
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.staged import StoredVersions
 from tieout.sources.tables import NumberedFolders, Write
@@ -27,13 +27,8 @@ _PUSHED_IDS = 1_000
 
 
 def compare_staged(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Comparison:
-    """Compare the staged tables bucket by bucket. Only the loads since their last full write are shuffled.
-
-    Each feed keeps its frequent ids outside its buckets, so those rows alone show every id that makes many pairs.
-    """
-    broker, exchange = (warehouse.staged[source].versions() for source in SOURCES)
-    flooding = find_frequent_values(broker.loose.unionByName(exchange.loose), "trade_id")
-    return Comparison.of_versions(broker.routed(flooding), exchange.routed(flooding), rules)
+    """Compare the staged tables bucket by bucket. Only the loads since their last full write are shuffled."""
+    return Comparison.of_versions(*warehouse.routed_versions(), rules)
 
 
 def versions_of_trades(stored: Iterable[StoredVersions], trade_ids: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators import actions as log_changes
 from tieout.plans.frames import literal_frame
+from tieout.plans.parallel import together
 from tieout.schemas import ACTIONS
 from tieout.sources.dataset import Dataset
 from tieout.sources.marks import high_water_mark
@@ -52,8 +53,11 @@ def apply_actions(warehouse: Warehouse, breaks: DataFrame, actions: DataFrame, b
     if table.has(batch):
         return
     with sole_writer(table, batch):
-        entries = table.read_matching(actions.select("trade_id").distinct())
-        judged = log_changes.judge_actions(entries, breaks, actions, _last_break_id(warehouse))
+        acted_on = actions.select("trade_id").distinct()
+        entries, last_id = together(
+            warehouse.spark, lambda: table.read_matching(acted_on), lambda: _last_break_id(warehouse)
+        )
+        judged = log_changes.judge_actions(entries, breaks, actions, last_id)
         # The verdicts go first: as long as the log is unchanged, a retry reaches the same ones.
         warehouse.action_audit.append(judged, batch)
         table.upsert(log_changes.changed_entries(judged), batch)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
-from tieout.functions.clock import from_micros, moment
+from tieout.functions.clock import from_micros, moment, to_micros
 from tieout.functions.ratios import WIDE_INTEGER
 from tieout.operators import landing, staging
 from tieout.plans.broadcasts import sized_join
 from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import for_each, together
 from tieout.schemas import RAW_TRADES, TRADE
-from tieout.sources.marks import high_water_mark, writes_beyond
+from tieout.sources.marks import high_water_mark, set_mark, writes_beyond
 from tieout.sources.tables import RUN_PREFIX, Table, run_tag
 from tieout.sources.warehouse import OutOfOrderError, Warehouse
 
@@ -36,8 +36,10 @@ def _digest(rows: DataFrame, columns: Sequence[str]) -> str:
 
 
 def _store_load(table: Table, trades: DataFrame, as_of: datetime, replace: bool) -> None:
-    store = table.replace if replace else table.append
-    store(landing.stamp(trades, as_of), run_tag(as_of))
+    if not table.has(run_tag(as_of)):
+        store = table.replace if replace else table.append
+        store(landing.stamp(trades, as_of), run_tag(as_of))
+        set_mark(table, table.writes()[-1], "ingested_at", to_micros(as_of))
 
 
 def _land_nothing(table: Table, as_of: datetime, replace: bool) -> None:

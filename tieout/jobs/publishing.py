@@ -22,7 +22,6 @@ from tieout.plans.parallel import for_each, together
 from tieout.plans.skew import repeated
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import CHECK_NAME, FAILED_ROWS
-from tieout.sources.staged import StagedTable
 from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
 
@@ -39,9 +38,8 @@ def open_relations(warehouse: Warehouse, names: Collection[str], rules: Rules =
 
 def published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     """What the checks count on: the staged tables, the comparison as it is stored, condensed, and the reports."""
-    staged = for_each(warehouse.spark, warehouse.staged.values(), StagedTable.read_counted)
     return {
-        **{f"staged_{source}": rows for source, rows in zip(warehouse.staged, staged, strict=True)},
+        **{f"staged_{source}": rows for source, rows in warehouse.counted_feeds().items()},
         **comparison_views(warehouse.outcomes.read()),
         "break_report": warehouse.published_breaks(),
         "match_summary": warehouse.summary.read(),

@@ -38,7 +38,7 @@ def quarantine_and_release(
     if any(finished > run_tag(as_of) for finished in warehouse.runs.tags()):
         raise OutOfOrderError(f"a run later than {as_of} has already finished in {warehouse.folder}")
 
-    staged = Feeds.build(lambda source: warehouse.staged[source].read_counted())
+    staged = warehouse.counted_feeds()
     if not warehouse.quarantine.has(tag):
         reasons = quality.held_trades(staged.stacked(), listed_symbols)
         warehouse.quarantine.replace(sized_join(staged.stacked(), reasons, ["trade_id"]), tag)

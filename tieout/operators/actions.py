@@ -17,7 +17,8 @@ from tieout.operators.reports import leading_breaks
 from tieout.operators.staging import upsert_by_key
 from tieout.plans.lineage import checkpointed
 from tieout.plans.ordering import with_row_number
-from tieout.plans.skew import lookup_join
+from tieout.plans.parallel import together
+from tieout.plans.skew import find_hot_values, lookup_join
 from tieout.schemas import RESOLUTION_LOG
 
 INSERTED, UPDATED = "INSERTED", "UPDATED"
@@ -90,8 +91,11 @@ def judge_actions(log: DataFrame, breaks: DataFrame, actions: DataFrame, last_id
         .when(_turn() == F.col("opening_turn"), INSERTED)
         .otherwise(UPDATED)
     )
+    cases, hot = together(
+        log.sparkSession, lambda: _cases(log, breaks, actions, last_id), lambda: find_hot_values(actions, "trade_id")
+    )
     return (
-        lookup_join(actions, _cases(log, breaks, actions, last_id), ["trade_id"], "left")
+        lookup_join(actions, cases, ["trade_id"], "left", hot)
         .select(*actions.columns, verdict.alias("verdict"), "entry")
         .withColumn("entry", F.when(F.col("verdict").isin(*ACCEPTED_VERDICTS), F.col("entry")))
         .withColumn("break_id", F.col("entry.break_id"))

@@ -11,11 +11,12 @@ from tieout.jobs import intake
 from tieout.operators import controls, landing, loads, staging
 from tieout.operators.schedule import Schedule
 from tieout.plans.lineage import checkpointed
-from tieout.plans.parallel import for_each
+from tieout.plans.parallel import for_each, together
 from tieout.queries.inputs import DEFAULT_AS_OF, compare_trades
 from tieout.schemas import INBOUND_LINES, RAW_TRADES
 from tieout.sources.dataset import Dataset
 from tieout.sources.external import read_source, write_copy
+from tieout.sources.folders import scratch_folder
 from tieout.sources.warehouse import Warehouse
 
 
@@ -38,9 +39,10 @@ def land_feeds_replace(spark: SparkSession, folder: str, as_of: datetime = DEFAU
     whole, since part of a file would show up as false breaks.
     """
     inputs = Dataset(spark, folder)
-    warehouse = _with_earlier_loads(inputs)
-    archive = f"{warehouse.folder}/deliveries_{as_of:%Y%m%d}"
-    write_copy(inputs.inbound_lines(), archive, "csv")
+    archive = f"{scratch_folder(spark, 'archive')}/deliveries_{as_of:%Y%m%d}"
+    warehouse, _ = together(
+        spark, lambda: _with_earlier_loads(inputs), lambda: write_copy(inputs.inbound_lines(), archive, "csv")
+    )
     intake.land_files(warehouse, read_source(spark, archive, INBOUND_LINES, "csv"), as_of, replace=True)
     return _landed_rows(warehouse)
 

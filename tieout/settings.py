@@ -28,6 +28,8 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs run many similar plans, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With the web page off, nobody reads the long form of every adaptive re-plan.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

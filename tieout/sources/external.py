@@ -1,12 +1,11 @@
 """Tables kept outside the warehouse: columnar files, delimited text, JSON lines and databases."""
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tieout.schemas import LONG, REQUIRED, TEXT
-from tieout.sources.folders import success_writer
+from tieout.sources.folders import first_input_file, literally, parquet_columns, success_writer
 
 INBOX_TEXT = StructType([StructField("line_text", TEXT)])
 
@@ -46,20 +45,13 @@ def _refusing_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(guard.format(f.name) if f.metadata.get(REQUIRED) else f"`{f.name}`" for f in schema))
 
 
-def _self_described(reader: DataFrameReader, location: str, schema: StructType) -> DataFrame:
-    """Files that name their own columns, of which none may be missing. A folder without files is an empty table."""
-    try:
-        rows = reader.load(location)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return reader.schema(schema).load(location)
-    types = {field.name.lower(): field.dataType for field in rows.schema}
-    if lacking := [name for name in schema.names if name.lower() not in types]:
-        raise ValueError(f"{location} lacks the columns {', '.join(lacking)}")
-    # Opening the table again would list its files again.
-    is_as_declared = all(types[field.name.lower()] == field.dataType for field in schema)
-    return rows if is_as_declared else reader.schema(schema).load(location)
+def _require_columns(rows: DataFrame, file_format: str) -> None:
+    """Fail if the table's first file lacks a declared column, which Spark would read as all null."""
+    spark, file = rows.sparkSession, first_input_file(rows)
+    if file is not None:
+        found = parquet_columns(spark, file) if file_format == "parquet" else spark.read.orc(literally(file)).columns
+        if lacking := [name for name in rows.columns if name.lower() not in map(str.lower, found)]:
+            raise ValueError(f"{file} lacks the columns {', '.join(lacking)}")
 
 
 def read_source(
@@ -75,9 +67,10 @@ def read_source(
     if file_format == "jdbc":
         table = reader.options(url=location, preferTimestampNTZ="true").load()
         return _refusing_nulls(table.select(*schema.names).to(schema), schema)
+    rows = reader.schema(schema).load(location)
     if file_format in _SELF_DESCRIBING:
-        return _refusing_nulls(_self_described(reader, location, schema), schema)
-    return _refusing_nulls(reader.schema(schema).load(location), schema)
+        _require_columns(rows, file_format)
+    return _refusing_nulls(rows, schema)
 
 
 def stream_source(

@@ -3,7 +3,8 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -43,6 +44,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def first_input_file(rows: DataFrame) -> str | None:
+    """One of the files that ``rows`` are read from, if any. The list of them all stays in the JVM."""
+    files = rows._jdf.inputFiles()
+    return unquote(files[0]) if len(files) else None
+
+
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The columns in one Parquet file's footer. Asking Spark for them would start a job."""
+    input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    source = input_file.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` and its parents unless they exist, and return it."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """The greatest value of a column in each write of a table, so that a job can pass over old writes unopened.
 
-A finished write never changes. Its mark is therefore computed once, when it is first asked for, and then kept as the
-name of an empty folder inside it, which Spark's readers ignore.
+A finished write never changes. Unless its writer knows the mark, that is computed once, when it is first asked for. It is
+kept as the name of an empty folder inside the write's, which Spark's readers ignore.
 """
 
 from pyspark.sql import DataFrame
@@ -13,12 +13,19 @@ from tieout.schemas import TIME
 from tieout.sources.folders import glob, make_folder
 from tieout.sources.tables import NumberedFolders, Write
 
+_LABEL = "_max-{}-"
+
 # The mark of a write that has no value in the column.
 _NONE = -(2**63)
 
 
+def set_mark(table: NumberedFolders, write: Write, column: str, mark: int) -> None:
+    """Keep the mark of a finished write."""
+    make_folder(table.spark, f"{write.folder}/{_LABEL.format(column)}{mark}")
+
+
 def _marks(table: NumberedFolders, writes: list[Write], column: str) -> dict[Write, int]:
-    label = f"_max-{column}-"
+    label = _LABEL.format(column)
     kept = (path.rsplit("/", 2)[1:] for path in glob(table.spark, f"{table.path}/*/{label}*"))
     known = {int(folder.partition("-")[0]): int(mark.removeprefix(label)) for folder, mark in kept}
     if unmarked := [write for write in writes if write.number not in known]:
@@ -27,7 +34,7 @@ def _marks(table: NumberedFolders, writes: list[Write], column: str) -> dict[Wri
         found = dict(union_all(scans).groupBy("write").agg(value.alias("mark")).dropna().collect())
         for write in unmarked:
             known[write.number] = found.get(write.number, _NONE)
-            make_folder(table.spark, f"{write.folder}/{label}{known[write.number]}")
+            set_mark(table, write, column, known[write.number])
     return {write: known[write.number] for write in writes if known[write.number] != _NONE}
 
 

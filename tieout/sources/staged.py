@@ -83,12 +83,8 @@ class StagedTable(NumberedFolders):
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self.read_counted().select(*self.schema.names)
-
-    def read_counted(self) -> DataFrame:
-        """The current rows with the ``rows_sent`` of their trades."""
         stored = self.versions()
-        return current_rows(stored.routed(find_hot_values(stored.loose, "trade_id")))
+        return current_rows(stored.routed(find_hot_values(stored.loose, "trade_id"))).select(*self.schema.names)
 
     def versions(self, before: str = "") -> StoredVersions:
         """What is stored, or was stored ahead of the write tagged ``before``."""

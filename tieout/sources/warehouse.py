@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 from tieout import schemas
 from tieout.feeds import Feeds
 from tieout.labels import SOURCES
+from tieout.operators.staging import current_rows
+from tieout.plans.parallel import for_each
+from tieout.plans.skew import Routed, find_hot_pairings
 from tieout.sources.folders import scratch_folder
 from tieout.sources.staged import StagedTable
-from tieout.sources.tables import KeyedTable, NumberedFolders, Table
+from tieout.sources.tables import KeyedTable, NumberedFolders, Table, Write
 
 
 class OutOfOrderError(RuntimeError):
@@ -23,6 +26,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._routed: tuple[list[list[Write]], list[Routed]] | None = None
 
         self.deliveries = self._table("deliveries", schemas.JUDGED_LINES)
         self.landing = {source: self._table(f"landed_{source}", schemas.LANDED_TRADES) for source in SOURCES}
@@ -79,7 +83,23 @@ class Warehouse:
 
     def staged_feeds(self) -> Feeds:
         """Both staged tables."""
-        return Feeds.build(lambda source: self.staged[source].read())
+        return self.counted_feeds().map(lambda rows: rows.select(*schemas.STAGED_TRADES.names))
+
+    def counted_feeds(self) -> Feeds:
+        """Both staged tables, each row with the ``rows_sent`` of its trade."""
+        return Feeds(*map(current_rows, self.routed_versions()))
+
+    def routed_versions(self) -> list[Routed]:
+        """The versions of both staged tables, routed by the same flooding ids, which are found once per state.
+
+        Each feed keeps its frequent ids outside its buckets, so those rows alone show the ids that flood both.
+        """
+        state = [table.live_writes() for table in self.staged.values()]
+        if self._routed is None or self._routed[0] != state:
+            broker, exchange = for_each(self.spark, self.staged.values(), StagedTable.versions)
+            flooding = find_hot_pairings(broker.loose, exchange.loose, "trade_id")
+            self._routed = state, [broker.routed(flooding), exchange.routed(flooding)]
+        return self._routed[1]
 
     def require_report(self) -> None:
         """Fail if the break report was never published, because reading it would pass for having no breaks."""
