@@ -67,14 +67,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def passing_marker(spark: SparkSession, prefix: str) -> Iterator[str]:
-    """An empty folder whose new name starts with ``prefix``, there for the length of a block."""
+def passing_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder whose name starts with ``prefix``. It goes, with what was put in it, when the block ends."""
     path = make_folder(spark, f"{prefix}{uuid.uuid4().hex}")
     try:
         yield path
     finally:
         file_system, location = _locate(spark, path)
-        file_system.delete(location, False)
+        file_system.delete(location, True)
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
-from tieout.sources.folders import glob, passing_marker
+from tieout.sources.folders import glob, passing_folder
 from tieout.sources.tables import NumberedFolders
 from tieout.sources.warehouse import OutOfOrderError
 
@@ -31,7 +31,7 @@ def sole_writer(table: NumberedFolders, tag: str = "") -> Iterator[None]:
         other = unquote(name.rpartition("-")[0])
         return name != own and not (other and (other == tag or table.has(other)))
 
-    with passing_marker(table.spark, f"{folder}/{quote(tag, safe='')}-") as marker:
+    with passing_folder(table.spark, f"{folder}/{quote(tag, safe='')}-") as marker:
         own = marker.rpartition("/")[2]
         for _ in range(_LOOKS):
             rivals = sorted(filter(is_rival, (path.rpartition("/")[2] for path in glob(table.spark, f"{folder}/*"))))
