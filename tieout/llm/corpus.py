@@ -1,19 +1,30 @@
 """Carrying documents through joins and windows without touching their other columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.broadcasts import sized_join
-from tieout.sources.folders import scratch_folder
+from tieout.sources.folders import passing_folder, scratch_folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into a Parquet table on shared storage, which outlives any executor."""
-    path = f"{scratch_folder(rows.sparkSession, 'corpus')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for a large table that is of no use after the block, and is then removed."""
+    with passing_folder(rows.sparkSession, f"{scratch_folder(rows.sparkSession, 'corpus')}/") as folder:
+        yield _written(rows, folder)
 
 
 def text_or_empty() -> Column:
