@@ -5,11 +5,12 @@ last return the columns that they were given, and an empty table passes through
 """
 
 from argparse import ArgumentParser
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm import curriculum, decontamination, language, sharding, simhash
-from tieout.llm.corpus import stored
+from tieout.llm.corpus import stored, stored_briefly
 from tieout.llm.queries import SCHEDULES, SHARDS, read_table
 from tieout.settings import open_session
 
@@ -53,11 +54,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
+    """Apply the stages to the folder's documents.
+
+    Each one's result is written as Parquet, read by the next and then removed, so at most two are stored at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as current:
+        for stage in earlier:
+            with current.pop_all():
+                docs = current.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))
 
 
 def main(arguments: list[str] | None = None) -> None:
