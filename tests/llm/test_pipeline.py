@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import BENCHMARK, documents_of, odd_texts, prose, with_clashing_columns, write_tables
 from tests.support import bag
@@ -38,3 +40,16 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = write_tables(tmp_path, documents=documents_of(spark, []), benchmark=literal_frame(spark, [], BENCHMARK))
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "text", "lang", "source", "shard", "slot"] and result.isEmpty()
+
+
+def test_the_written_shards_follow_the_curriculum(spark, tmp_path):
+    chance = random.Random(1)
+    docs = documents_of(spark, [(number, prose(chance, 12), "ka", "aaaaabbc"[number % 8]) for number in range(1_600)])
+    folder = write_tables(tmp_path, documents=docs, benchmark=literal_frame(spark, [], BENCHMARK))
+    corpus_pipeline.main([folder, f"{tmp_path}/shards"])
+
+    shards = spark.read.parquet(f"{tmp_path}/shards")
+    assert bag(shards, "shard") == {(shard,): 100 for shard in range(16)}
+    # The weight of the third source rises from 0.5 to 1.5 of 8, which is 31 and 69 of a quarter's 400 documents.
+    light = shards.where("source = 'c'")
+    assert [light.where(quarter).count() for quarter in ("slot < 25", "slot >= 75")] == pytest.approx([31, 69], abs=8)
