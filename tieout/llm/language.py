@@ -9,16 +9,16 @@ See Joshi, Halseth and Kanerva, "Language Geometry using Random Indexing" (2016)
 import hashlib
 import unicodedata
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.corpus import identified, text_or_empty, without
-from tieout.llm.tasks import as_bytes, as_text, bound_batches, map_texts
+from tieout.llm.corpus import text_or_empty
+from tieout.llm.tasks import as_bytes, as_text, bound_batches, filter_texts, map_texts
 
 UNDETERMINED = "und"
 
@@ -172,15 +172,10 @@ def learn_prototypes(
     return Prototypes(encoder, table["lang"].unique().to_pylist(), vectors)
 
 
-def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
-    """Each row's ``doc_id``, its nearest prototype as ``lang_pred`` and their cosine, 0 to 1, as ``score``.
-
-    Only the text decides, and a tie goes to the first name. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text if there are no prototypes. All of a long text counts. Repeated rows and null ids each
-    get their result, other columns are ignored, and an empty table gives no rows.
-    """
+def _identifier(spark: SparkSession, prototypes: Prototypes) -> Callable[[list[bytes]], Iterator[tuple[str, float]]]:
+    """A function for the tasks that gives each text's language and score."""
     encoder, languages = prototypes.encoder, prototypes.languages
-    shared = docs.sparkSession.sparkContext.broadcast(prototypes.vectors)
+    shared = spark.sparkContext.broadcast(prototypes.vectors)
     norms = np.linalg.norm(prototypes.vectors, axis=1)
 
     def identify(chunk: list[bytes]) -> Iterator[tuple[str, float]]:
@@ -192,7 +187,17 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
             else:
                 yield UNDETERMINED, 0.0
 
-    return map_texts(docs, identify, "lang_pred string, score double")
+    return identify
+
+
+def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
+    """Each row's ``doc_id``, its nearest prototype as ``lang_pred`` and their cosine, 0 to 1, as ``score``.
+
+    Only the text decides, and a tie goes to the first name. A text that is null or has no letter is ``und`` with
+    score 0, and so is every text if there are no prototypes. All of a long text counts. Repeated rows and null ids each
+    get their result, other columns are ignored, and an empty table gives no rows.
+    """
+    return map_texts(docs, _identifier(docs.sparkSession, prototypes), "lang_pred string, score double")
 
 
 def keep_identified(
@@ -204,6 +209,6 @@ def keep_identified(
     """
     if not prototypes.languages:
         return docs
-    wanted = F.col("lang_pred").isin(list(prototypes.languages if languages is None else languages))
-    verdicts = identify_languages(identified(docs), prototypes)
-    return without(docs, verdicts.where(~wanted | (F.col("score") < min_score)))
+    identify = _identifier(docs.sparkSession, prototypes)
+    wanted = set(prototypes.languages if languages is None else languages)
+    return filter_texts(docs, lambda texts: (name in wanted and score >= min_score for name, score in identify(texts)))

@@ -51,10 +51,10 @@ def as_batch(ids: pa.Array, results: Iterable[Sequence], schema: pa.Schema) -> p
     return pa.record_batch([ids, *columns], names=schema.names)
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(batch["text"]).to_numpy()
+def _chunks(texts: pa.Array) -> Iterator[slice]:
+    sizes = pc.binary_length(texts).to_numpy()
     _, firsts, counts = np.unique((np.cumsum(sizes) - sizes) // CHUNK_BYTES, return_index=True, return_counts=True)
-    return (batch.slice(first, count) for first, count in zip(firsts, counts))
+    return (slice(first, first + count) for first, count in zip(firsts, counts))
 
 
 def with_id(docs: DataFrame, fields: str) -> StructType:
@@ -70,12 +70,22 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], Iterable[Sequence]]
 
     def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch):
-                yield as_batch(chunk["doc_id"], work(as_bytes(chunk["text"])), arrow_schema)
+            for chunk in _chunks(batch["text"]):
+                yield as_batch(batch["doc_id"][chunk], work(as_bytes(batch["text"][chunk])), arrow_schema)
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(map_partition, schema)
 
 
+def filter_texts(docs: DataFrame, keeps: Callable[[list[bytes]], Iterable[bool]]) -> DataFrame:
+    """The rows whose text ``keeps`` accepts, chunk by chunk, in one pass and with no shuffle."""
+
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array([kept for chunk in _chunks(texts) for kept in keeps(as_bytes(texts[chunk]))], pa.bool_())
+
+    bound_batches(docs.sparkSession)
+    return docs.where(F.arrow_udf(judge, "boolean")(text_or_empty()))
+
+
 def text_function(spark: SparkSession, work: Callable[..., object], returns: str) -> Callable[..., Column]:
     """``work`` as a function of columns. It gets the first, a text, as bytes or None."""
     bound_batches(spark)
