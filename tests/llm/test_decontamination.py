@@ -73,7 +73,7 @@ def test_spans_from_different_blocks_of_the_benchmark_are_merged(spark, as_on_a_
     assert row.item_ids == ["0", "1", "10", "2", "4", "9"]
 
 
-def test_contaminated_documents_can_be_dropped_or_cut(spark):
+def test_contaminated_documents_can_be_dropped_or_cut(spark, either_route):
     benchmark = literal_frame(spark, [(1, "the secret answer")], BENCHMARK)
     clean = [(1, "ends with the"), (2, "secret answer"), (2, "secret answer"), (3, None), (None, "")]
     leaking = [(1, "É: The SECRET,\nanswer! Go"), (None, "the secret answer")]

@@ -10,7 +10,7 @@ count although no item is named for them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tieout.llm.corpus import identified, identity, packed, stored, text_or_empty, unpacked, without
 from tieout.llm.fm_index import FMIndex
-from tieout.llm.tasks import CHUNK_BYTES, as_batch, as_bytes, map_block_pairs, map_texts, ranges, text_function, with_id
+from tieout.llm.tasks import (
+    CHUNK_BYTES,
+    as_batch,
+    as_bytes,
+    filter_texts,
+    map_block_pairs,
+    map_texts,
+    ranges,
+    text_function,
+    with_id,
+)
 from tieout.plans.broadcasts import sized_join
 from tieout.settings import broadcast_bytes
 
@@ -114,16 +124,23 @@ def _search_shard(texts: list[bytes], windows: _Windows) -> Iterator[tuple[int,
         yield size, item_ids, _merge_spans(starts, starts + windows.lengths[leaders[own]])
 
 
-def _search_in_place(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    """Send a small benchmark to the documents, which stay where they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(_Windows.of(items.toArrow(), window_words)))
-    return map_texts(docs, lambda texts: _search_shard(texts, _Windows(**shared.value)), _OVERLAPS)
-
-
 def _size(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
+
+
+def _search_in_place(items: DataFrame, window_words: int) -> Callable[[list[bytes]], Iterator[tuple]] | None:
+    """A search that brings the whole benchmark to a shard, if it is measured to fit the session's broadcast limit."""
+    spark = items.sparkSession
+    if _size(items) * _WINDOW_BYTES_PER_BYTE > broadcast_bytes(spark):
+        return None
+    shared = spark.sparkContext.broadcast(vars(_Windows.of(items.toArrow(), window_words)))
+    return lambda texts: _search_shard(texts, _Windows(**shared.value))
+
+
 def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     blocks = max(math.ceil(_size(rows) / block_bytes), 1)
     return rows.distinct().withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(blocks))), blocks
@@ -170,16 +187,17 @@ def find_overlaps(
     A null text has no words, and a text longer than a shard is a shard of its own. Repeated rows and null ids each get
     their result, other columns are ignored, and an empty benchmark hits nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
-    if _size(items) * _WINDOW_BYTES_PER_BYTE <= broadcast_bytes(docs.sparkSession):
-        overlaps = _search_in_place(docs, items, window_words)
+    if search := _search_in_place(_items(benchmark), window_words):
+        overlaps = map_texts(docs, search, _OVERLAPS)
     else:
-        overlaps = _search_in_blocks(docs, items, window_words, block_bytes)
+        overlaps = _search_in_blocks(docs, _items(benchmark), window_words, block_bytes)
     return overlaps.withColumn("n_hit", _words_in("spans"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents that hold no window of the benchmark."""
+    if search := _search_in_place(_items(benchmark), window_words):
+        return filter_texts(docs, lambda texts: (not spans for _, _, spans in search(texts)))
     return without(docs, find_overlaps(identified(docs), benchmark, window_words).where("n_hit > 0"))
 
 
