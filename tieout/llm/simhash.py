@@ -5,6 +5,7 @@ distinct fingerprint emits the ball of half the radius around it, and close ones
 bucket can hold more fingerprints than a ball has members, 65 for a radius of 2, however many copies a text has.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
@@ -17,6 +18,7 @@ from tieout.llm.components import least_reachable
 from tieout.llm.corpus import identified, identity, packed, stored, unpacked, without
 from tieout.llm.tasks import map_texts
 from tieout.plans.broadcasts import sized_join
+from tieout.settings import shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -65,7 +67,10 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     Those that meet at a variant are paired with the one nearest to it instead of with each other. If any two of them
     met halfway, both are close enough to that one too, so the same fingerprints end up connected.
     """
-    masked = prints.select("fingerprint").distinct().withColumn("mask", F.explode(F.lit(_ball(-(-max_distance // 2)))))
+    # Partitions that were merged by the size of the fingerprints would be far too few for their variants.
+    partitions = shuffle_partitions(prints.sparkSession)
+    distinct = prints.select("fingerprint").distinct().repartition(partitions, F.xxhash64("fingerprint"))
+    masked = distinct.withColumn("mask", F.explode(F.lit(_ball(math.ceil(max_distance / 2)))))
     variants = masked.select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "mask")
     nearest = F.first("mask").over(Window.partitionBy("variant").orderBy(F.bit_count("mask"), "mask"))
     met = variants.withColumn("nearest", nearest).where("mask != nearest")
