@@ -75,6 +75,20 @@ def test_insertions_and_deletions_equal_a_fresh_start(spark, tmp_path):
     assert set(bag(passing, "key")) == set(bag(shrunk.boilerplate(), "key"))
 
 
+def test_the_shards_multiply_as_the_boilerplate_grows(spark, tmp_path):
+    first, second = corpus(1, range(12), lines=4), corpus(2, range(12, 90))
+    small = LineIndex.empty(spark, shards=1, shard_keys=16).insert(texts_of(spark, first))
+    small.insert(texts_of(spark, second)).save(str(tmp_path))
+    grown = LineIndex.load(spark, str(tmp_path))
+    assert small.rule.shards == 1 and grown.members == grown.boilerplate().count() > 60
+    assert max(bag(grown.rule.with_shard(grown.boilerplate()), "shard").values()) <= 16
+    assert bag(grown.apply(texts_of(spark, first + second)), *RESULT) == brute_force(first + second)
+
+    shrunk = grown.delete(texts_of(spark, second))
+    assert shrunk.members == small.members
+    assert bag(shrunk.apply(texts_of(spark, first)), *RESULT) == brute_force(first)
+
+
 def test_an_empty_table(spark):
     assert LineIndex.dedup(texts_of(spark, []))[1].isEmpty()
 

@@ -7,12 +7,14 @@ in the document with the largest id.
 The index has three tables: who refers to which key, each key's exact count of references, and per shard of the keys a
 cuckoo filter of those that are boilerplate now. The filters clear most lines at a few bytes per boilerplate key, and
 the counts decide on the rest. A key enters its filter when its count reaches the threshold and leaves when it falls
-below, so deleting documents gives the results that never adding them would have.
+below, so deleting documents gives the results that never adding them would have. The shards multiply as the boilerplate
+grows, which keeps every filter small enough for one task.
 
 Ids are integers. Rows that share one are one document, and so are all rows without one, whose id is the least.
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass, replace
 
@@ -31,13 +33,16 @@ from tieout.settings import broadcast_bytes, shuffle_partitions
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 
+# The most boilerplate keys of a shard, on average. Their filter takes about 8 MB.
+SHARD_KEYS = 2**20
+
 # When the filters are too large to broadcast, a shard's lines meet its filter in groups of about this many.
 _LINES_PER_LANE = 500_000
 
 _KEY_BYTES = 16
 _LEAST_ID = -(2**63)
 
-_RULE = "min_chars int, min_documents int, shards int"
+_RULE = "min_chars int, min_documents int, shards int, shard_keys long, members long"
 _TABLES = {
     "references": "doc_id long, key binary",
     "counts": "key binary, refs long, keeper long",
@@ -67,6 +72,11 @@ def _build_filter(shard: tuple, members: pa.Table) -> pa.Table:
     return _filter_row(*shard, CuckooFilter.of(_hashes(members["key"])))
 
 
+def _filters_of(members: DataFrame) -> DataFrame:
+    """The stored filter of each ``shard``'s keys."""
+    return stored(members.groupBy("shard").applyInArrow(_build_filter, _TABLES["filters"]))
+
+
 def _update_filter(shard: tuple, current: pa.Table, crossings: pa.Table) -> pa.Table:
     """Delete the keys that leave a shard's filter and insert those that enter. A filter that overflows is null."""
     hashes, enters = _hashes(crossings["key"]), np.array(crossings["enters"].to_pylist(), bool)
@@ -79,11 +89,12 @@ def _update_filter(shard: tuple, current: pa.Table, crossings: pa.Table) -> pa.T
 
 @dataclass(frozen=True)
 class LineRule:
-    """What counts as boilerplate, and into how many shards the keys fall."""
+    """What counts as boilerplate, and into how many shards the keys fall, which are to hold ``shard_keys`` each."""
 
     min_chars: int
     min_documents: int
     shards: int
+    shard_keys: int
 
     def key(self, line: bytes) -> bytes | None:
         """A line's key, or None if it is too short to count."""
@@ -121,32 +132,41 @@ class LineIndex:
     """The state of an incremental line dedup. Every change gives a new index and leaves the old one usable.
 
     A change writes only the references and counts that it touches, and the filters. ``save`` compacts them.
+    ``members`` is the number of keys in the filters.
     """
 
     rule: LineRule
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    members: int = 0
 
     @classmethod
     def empty(
-        cls, spark: SparkSession, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, shards: int = 0
+        cls,
+        spark: SparkSession,
+        min_chars: int = MIN_CHARS,
+        min_documents: int = MIN_DOCUMENTS,
+        shards: int = 0,
+        shard_keys: int = SHARD_KEYS,
     ) -> "LineIndex":
-        """An index of no documents, by default with one shard per shuffle partition."""
-        rule = LineRule(min_chars, min_documents, shards or shuffle_partitions(spark))
+        """An index of no documents, which by default starts with one shard per shuffle partition."""
+        rule = LineRule(min_chars, min_documents, shards or shuffle_partitions(spark), shard_keys)
         return cls(rule, **{name: literal_frame(spark, [], schema).limit(0) for name, schema in _TABLES.items()})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
         """The index that was saved in ``folder``."""
-        rule = LineRule(*spark.read.parquet(f"{folder}/rule").first())
-        return cls(rule, **{name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES})
+        *rule, members = spark.read.parquet(f"{folder}/rule").first()
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES}
+        return cls(LineRule(*rule), members=members, **tables)
 
     def save(self, folder: str) -> None:
         """Write the index to a new ``folder``. The rule comes last, so a half-written index cannot be loaded."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
-        literal_frame(self.counts.sparkSession, [astuple(self.rule)], _RULE).write.parquet(f"{folder}/rule")
+        rule = literal_frame(self.counts.sparkSession, [(*astuple(self.rule), self.members)], _RULE)
+        rule.write.parquet(f"{folder}/rule")
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """The index with these documents' lines too. Inserting a document again changes nothing.
@@ -186,10 +206,20 @@ class LineIndex:
         counts = self.counts.join(changes.select("key"), "key", "left_anti").unionByName(recounted)
 
         was_in, is_in = (F.col(refs) >= self.rule.min_documents for refs in ("refs_before", "refs"))
+        gained = changes.agg(F.count_if(is_in) - F.count_if(was_in)).first()[0]
+        changed = replace(self, references=references, counts=counts, members=self.members + gained)
+        if changed.members > self.rule.shards * self.rule.shard_keys:
+            return changed._resharded()
+
         crossings = self.rule.with_shard(changes.where(was_in != is_in).select("key", is_in.alias("enters")))
         by_shard = self.filters.groupBy("shard").cogroup(crossings.groupBy("shard"))
         filters = stored(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
-        return replace(self, references=references, counts=counts, filters=filters)._regrown()
+        return replace(changed, filters=filters)._regrown()
+
+    def _resharded(self) -> "LineIndex":
+        """Build all filters anew from the exact counts, in enough shards for twice the keys."""
+        rule = replace(self.rule, shards=math.ceil(2 * self.members / self.rule.shard_keys))
+        return replace(self, rule=rule, filters=_filters_of(rule.with_shard(self.boilerplate().select("key"))))
 
     def _regrown(self) -> "LineIndex":
         """Build larger filters from the exact counts in place of those that overflowed."""
@@ -197,8 +227,7 @@ class LineIndex:
         if full.isEmpty():
             return self
         members = sized_join(self.rule.with_shard(self.boilerplate().select("key")), full, ["shard"], "left_semi")
-        rebuilt = stored(members.groupBy("shard").applyInArrow(_build_filter, _TABLES["filters"]))
-        return replace(self, filters=self.filters.where("tags IS NOT NULL").unionByName(rebuilt))
+        return replace(self, filters=self.filters.where("tags IS NOT NULL").unionByName(_filters_of(members)))
 
     def boilerplate(self) -> DataFrame:
         """Each ``key`` that is boilerplate, with its count ``refs`` and the ``keeper`` in which it stays."""
