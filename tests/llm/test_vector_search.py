@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import with_clashing_columns, write_tables
 from tests.support import bag
 from tieout.llm import queries
-from tieout.llm.vector_search import ApproximationFile, build_index, top_k
+from tieout.llm.vector_search import ApproximationFile, Search, build_index, top_k
 from tieout.plans.frames import literal_frame
 
 VECTORS = "vec_id long, vector array<long>"
@@ -24,7 +24,7 @@ def brute_force(rows, is_query, k=10):
 
 
 @pytest.mark.parametrize(("bits", "block_values"), [(8, 10**6), (1, 150)])
-def test_the_search_equals_brute_force(spark, bits, block_values):
+def test_the_search_equals_brute_force(spark, either_route, bits, block_values):
     vectors = np.random.default_rng(0).integers(-9, 10, (200, 6)).tolist() + [[9] * 6] * 100
     odd = [None, [1, None], [], [0] * 6, [50], [1] * 9, [2**62, -(2**62)], [2**62] * 6, [2**40 + 1], [-(2**63)]]
     rows = [*enumerate(vectors), *zip(range(500, 600, 5), odd), (None, [99] * 6), (7, vectors[7])]
@@ -33,12 +33,27 @@ def test_the_search_equals_brute_force(spark, bits, block_values):
     assert bag(found) == brute_force(rows, lambda name: name % 5 == 0)
 
 
-def test_the_bounds_spare_nearly_all_exact_reads():
-    vectors = np.random.default_rng(1).normal(0, 128, (5_000, 64)).astype(np.int64)
-    file = ApproximationFile.build(np.arange(5_000), vectors, 8)
-    for query, (ids, _, read) in zip(vectors, file.search(vectors[:20], None, 10)):
-        assert ids.tolist() == np.argsort(-(vectors @ query), kind="stable")[:10].tolist()
-        assert read < 100
+def test_a_repeated_query_is_asked_once(spark, either_route):
+    table = literal_frame(spark, [(0, [1]), (0, [1]), (1, [5]), (2, [4]), (3, [3])], VECTORS)
+    assert bag(top_k(build_index(table), table.where("vec_id = 0"), k=2)) == Counter([(0, 1, 1, 5), (0, 2, 2, 4)])
+
+
+def test_the_bounds_spare_nearly_all_exact_reads_and_more_in_later_files():
+    vectors = np.random.default_rng(1).normal(0, 128, (50_000, 64)).astype(np.int64)
+    first, *later = (ApproximationFile.build(ids, vectors[ids], 8) for ids in np.split(np.arange(50_000), 10))
+    search = Search(np.arange(20), vectors[:20], 10, skip_own_id=False)
+    search.scan(first)
+    in_first = search.exact_reads
+    found = search.through(later)["vec_id"].to_numpy().reshape(20, 10)
+    assert found.tolist() == np.argsort(-(vectors[:20] @ vectors.T), kind="stable")[:, :10].tolist()
+    assert in_first < 20 * 100
+    assert search.exact_reads - in_first < in_first * len(later) / 2
+
+
+def test_few_queries_leave_the_index_where_it_is(spark, capsys):
+    table = literal_frame(spark, [(number, [number, 1]) for number in range(20)], VECTORS)
+    top_k(build_index(table), table.where("vec_id < 3")).explain()
+    assert "Exchange" not in capsys.readouterr().out.split("MapInArrow")[1]
 
 
 def test_the_report_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
@@ -50,6 +65,11 @@ def test_the_report_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])]])
-def test_without_other_vectors_nothing_is_found(spark, rows):
+def test_without_other_vectors_nothing_is_found(spark, either_route, rows):
     table = literal_frame(spark, rows, VECTORS)
     assert not top_k(build_index(table), table).collect()
+
+
+def test_without_queries_nothing_is_found(spark):
+    table = literal_frame(spark, [(1, [1]), (2, [2])], VECTORS)
+    assert not top_k(build_index(table), table.where("vec_id = 0")).collect()

@@ -3,6 +3,7 @@
 The vectors are dealt into blocks, and each block gets a file that holds, for every component, only which of a few
 cells it falls in. The cells' edges bound every score from both sides. A search scans those bounds, and then reads exact
 vectors in the order of their best possible score, the least possible distance, until no unread one can enter the top k.
+A task carries its top k from one file to the next, so that it reads hardly any vector of the later ones.
 See Weber, Schek and Blott, "A Quantitative Analysis and Performance Study for Similarity-Search Methods in
 High-Dimensional Spaces" (1998).
 
@@ -12,22 +13,26 @@ the range of a long is held at the end of that range. Other columns are ignored,
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tieout.llm.corpus import stored
-from tieout.llm.tasks import map_block_pairs
+from tieout.llm.tasks import bound_batches, map_block_pairs
 from tieout.plans.skew import row_scatter
+from tieout.settings import broadcast_bytes
 
 # The components in one block of vectors or of queries, on average.
 BLOCK_VALUES = 2**19
 
+# Queries that are too many to broadcast are shuffled, a block at a time, to this many files at once.
+_FILES_PER_TILE = 4
+
 _BOUNDS_AT_ONCE = 2**20
 _LONG = np.iinfo(np.int64)
 
@@ -36,6 +41,7 @@ _EXACT_IN_DOUBLE = 2.0**51
 _ROUNDING_MARGIN = 1e-9
 
 _FILE = "block int, ids array<long>, marks array<long>, cells binary, vectors array<long>"
+_FOUND = StructType([StructField(name, LongType()) for name in ("query_id", "vec_id", "score")])
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
@@ -43,20 +49,23 @@ def fixed_point(vector: Column, scale: int) -> Column:
     return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(x) < math.inf, F.floor(x * scale)))
 
 
-def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
-    """The vectors that take part, each with its ``block``, and the number of blocks."""
+def _taking_part(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
-    values = whole.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
+    return typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
+
+
+def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+    """The vectors, each with its ``block``, and the number of blocks."""
+    values = vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
     blocks = math.ceil(values / block_values)
-    return whole.withColumn("block", F.pmod(row_scatter(whole), F.lit(blocks)).cast("int")), blocks
+    return vectors.withColumn("block", F.pmod(row_scatter(vectors), F.lit(blocks)).cast("int")), blocks
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows, padded with zeros."""
     lists = vectors.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix
 
@@ -83,13 +92,19 @@ class ApproximationFile:
         return pa.table({"block": pa.array([block], pa.int32()), "cells": [self.cells.tobytes()], **arrays})
 
     @classmethod
-    def from_row(cls, row: pa.Table) -> "ApproximationFile":
-        """The inverse of ``to_row``."""
-        ids, marks, vectors = (row[name][0].values.to_numpy() for name in ("ids", "marks", "vectors"))
-        cells = np.frombuffer(row["cells"][0].as_py(), np.uint8).reshape(len(ids), -1)
-        return cls(ids, marks.reshape(-1, cells.shape[1]), cells, vectors.reshape(cells.shape))
+    def from_rows(cls, rows: pa.Table | pa.RecordBatch) -> Iterator["ApproximationFile"]:
+        """The files in some rows of the index."""
+        for row in range(rows.num_rows):
+            ids, marks, vectors = (rows[name][row].values.to_numpy() for name in ("ids", "marks", "vectors"))
+            cells = np.frombuffer(rows["cells"][row].as_py(), np.uint8).reshape(len(ids), -1)
+            yield cls(ids, marks.reshape(-1, cells.shape[1]), cells, vectors.reshape(cells.shape))
+
+    def fitted(self, queries: np.ndarray) -> np.ndarray:
+        """The queries cut or padded to the file's dimensions, which changes no score."""
+        width = self.cells.shape[1]
+        return np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
 
-    def _bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         """Per query, from the cells alone: each vector's least and greatest score, and whether scores may be huge."""
         marks = self.marks.astype(np.float64)
         centres = np.take_along_axis((marks[1:] + marks[:-1]) / 2, self.cells, axis=0)
@@ -102,32 +117,56 @@ class ApproximationFile:
             middle, spread = some @ centres.T, np.abs(some) @ radii.T + (huge * largest * _ROUNDING_MARGIN)[:, None]
             yield from zip(np.minimum(middle - spread, _LONG.max), np.maximum(middle + spread, _LONG.min), huge)
 
-    def _exact(self, query: np.ndarray, rows: np.ndarray, huge: bool) -> np.ndarray:
+    def exact(self, query: np.ndarray, rows: np.ndarray, huge: bool) -> np.ndarray:
+        """Read the vectors in ``rows`` and give their scores."""
         if not huge:
             return self.vectors[rows] @ query
         return np.clip(self.vectors[rows].astype(object) @ query.astype(object), _LONG.min, _LONG.max).astype(np.int64)
 
-    def search(
-        self, queries: np.ndarray, own_ids: np.ndarray | None, k: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Per query: the ids and scores of its best ``k`` but for its own id, and how many exact vectors were read."""
-        width = self.cells.shape[1]
-        queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
-        for number, (least, most, huge) in enumerate(self._bounds(queries)):
-            rows = np.arange(len(self.ids)) if own_ids is None else np.flatnonzero(self.ids != own_ids[number])
+
+class Search:
+    """Some queries, each with its best ``k`` vectors in the files that were scanned so far."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool) -> None:
+        self._query_ids, self._queries, self._k, self._skip_own_id = query_ids, queries, k, skip_own_id
+        self._ids, self._scores = np.zeros((2, len(queries), k), np.int64)
+        self._held = np.zeros(len(queries), np.int64)
+        self.exact_reads = 0
+
+    def _bar(self, query: int) -> float:
+        """The score that a vector must reach to enter a query's list."""
+        return self._scores[query, -1] if self._held[query] == self._k else -math.inf
+
+    def _offer(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        held = self._held[query]
+        ids = np.concatenate([self._ids[query, :held], ids])
+        scores = np.concatenate([self._scores[query, :held], scores])
+        best = np.lexsort((ids, ~scores))[: self._k]
+        self._ids[query, : len(best)], self._scores[query, : len(best)] = ids[best], scores[best]
+        self._held[query] = len(best)
+
+    def scan(self, file: ApproximationFile) -> None:
+        """Improve the lists by one more file, reading only the vectors whose bounds leave them a chance."""
+        queries, k = file.fitted(self._queries), self._k
+        for query, (least, most, huge) in enumerate(file.bounds(queries)):
+            rows = np.flatnonzero(most >= self._bar(query))
+            if self._skip_own_id:
+                rows = rows[file.ids[rows] != self._query_ids[query]]
             if len(rows) > k:
                 rows = rows[most[rows] >= np.partition(least[rows], -k)[-k]]
-            rows = rows[np.argsort(-most[rows])]
-
-            ids, scores, read = self.ids[:0], self.ids[:0], 0
-            while read < len(rows) and (len(ids) < k or most[rows[read]] >= scores[-1]):
+            rows, read = rows[np.argsort(-most[rows])], 0
+            while read < len(rows) and most[rows[read]] >= self._bar(query):
                 more = rows[read : read + max(k, read // 2)]
+                self._offer(query, file.ids[more], file.exact(queries[query], more, huge))
                 read += len(more)
-                ids = np.concatenate([ids, self.ids[more]])
-                scores = np.concatenate([scores, self._exact(queries[number], more, huge)])
-                best = np.lexsort((ids, ~scores))[:k]
-                ids, scores = ids[best], scores[best]
-            yield ids, scores, read
+            self.exact_reads += read
+
+    def through(self, files: Iterable[ApproximationFile]) -> pa.Table:
+        """Scan the files, and give every query's list, best first, as ``query_id``, ``vec_id`` and ``score``."""
+        for file in files:
+            self.scan(file)
+        held = np.arange(self._k) < self._held[:, None]
+        return pa.table([np.repeat(self._query_ids, self._held), self._ids[held], self._scores[held]], _FOUND.names)
 
 
 def build_index(vectors: DataFrame, bits: int = 8, block_values: int = BLOCK_VALUES) -> DataFrame:
@@ -139,7 +178,39 @@ def build_index(vectors: DataFrame, bits: int = 8, block_values: int = BLOCK_VAL
         file = ApproximationFile.build(block["vec_id"].to_numpy(), _matrix(block["vector"]), bits)
         return file.to_row(block["block"][0].as_py())
 
-    return stored(_in_blocks(vectors, block_values)[0].groupBy("block").applyInArrow(build, _FILE))
+    in_blocks, _ = _in_blocks(_taking_part(vectors), block_values)
+    return stored(in_blocks.groupBy("block").applyInArrow(build, _FILE))
+
+
+def _search_bytes(queries: DataFrame, k: int) -> int:
+    """What a ``Search`` for all these queries takes, with their lists."""
+    count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return count * ((width or 1) + 2 * (k + 1)) * _LONG.bits // 8
+
+
+def _search_in_place(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """Bring all queries to every task that reads the index."""
+    asked = queries.toArrow()
+    shared = index.sparkSession.sparkContext.broadcast((asked["vec_id"].to_numpy(), _matrix(asked["vector"])))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in ApproximationFile.from_rows(batch))
+        yield from Search(*shared.value, k, skip_own_id).through(files).to_batches()
+
+    bound_batches(index.sparkSession)
+    return index.mapInArrow(search, _FOUND)
+
+
+def _search_in_tiles(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool, block_values: int) -> DataFrame:
+    """Have every block of queries meet every few files."""
+
+    def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        tile = Search(asked["vec_id"].to_numpy(), _matrix(asked["vector"]), k, skip_own_id)
+        return tile.through(ApproximationFile.from_rows(rows))
+
+    grouped = index.withColumn("block", F.expr(f"block div {_FILES_PER_TILE}"))
+    groups = 1 + (grouped.agg(F.max("block")).first()[0] or 0)
+    return map_block_pairs(grouped, groups, *_in_blocks(queries, block_values), search, _FOUND)
 
 
 def top_k(
@@ -147,19 +218,16 @@ def top_k(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors, or all if fewer.
 
-    Ties go to the smaller id, and queries that share an id share one list. Every block of queries meets every file of
-    the ``index``, which answers with at most ``k`` rows per query, so either side may be of any size.
+    Ties go to the smaller id. A repeated query is asked once, and different ones that share an id share one list.
+    Queries that are measured to fit the session's broadcast limit are searched without shuffling the ``index``. More
+    of them meet it in blocks, with the same result, so either side may be of any size.
     """
-
-    def search(row: pa.Table, asked: pa.Table) -> pa.Table:
-        query_ids = asked["vec_id"].to_numpy()
-        file = ApproximationFile.from_row(row)
-        ids, scores, _ = zip(*file.search(_matrix(asked["vector"]), query_ids if skip_own_id else None, k))
-        repeated = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table({"query_id": repeated, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
-
-    files = 1 + (index.agg(F.max("block")).first()[0] or 0)
-    schema = StructType.fromDDL("query_id long, vec_id long, score long")
-    found = map_block_pairs(index, files, *_in_blocks(queries, block_values), search, schema)
+    if k < 1:
+        raise ValueError("k must be positive")
+    asked = stored(_taking_part(queries).distinct())
+    if _search_bytes(asked, k) <= broadcast_bytes(index.sparkSession):
+        found = _search_in_place(index, asked, k, skip_own_id)
+    else:
+        found = _search_in_tiles(index, asked, k, skip_own_id, block_values)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
