@@ -2,11 +2,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import with_clashing_columns, write_tables
 from tests.support import bag
 from tieout.llm import queries
+from tieout.llm.corpus import stored_bulky
 from tieout.llm.vector_search import ApproximationFile, Search, build_index, top_k
 from tieout.plans.frames import literal_frame
 
@@ -50,6 +52,24 @@ def test_the_bounds_spare_nearly_all_exact_reads_and_more_in_later_files():
     assert search.exact_reads - in_first < in_first * len(later) / 2
 
 
+@pytest.mark.parametrize(
+    ("least", "most", "width"), [(0, 0, 1), (-128, 127, 1), (5, 128, 2), (-(2**15) - 1, -2, 4), (-(2**63), 2**63 - 1, 8)]
+)
+def test_a_file_is_stored_in_the_narrowest_integers_without_loss(least, most, width):
+    vectors = np.array([[least, most], [most, most]])
+    row = ApproximationFile.build(np.arange(2), vectors, 8).to_row(0)
+    [reread] = ApproximationFile.from_rows(row)
+    assert reread.vectors.tolist() == vectors.tolist() and reread.vectors.itemsize == width
+
+
+def test_rows_of_megabytes_are_read_a_few_at_a_time(spark):
+    chance = np.random.default_rng(2)
+    rows = literal_frame(spark, [(chance.bytes(2**20),) for _ in range(40)], "cells binary").coalesce(1)
+    [file] = stored_bulky(rows).inputFiles()
+    footer = pq.read_metadata(file)
+    assert footer.num_rows == 40 and footer.num_row_groups >= 4
+
+
 def test_few_queries_leave_the_index_where_it_is(spark, capsys):
     table = literal_frame(spark, [(number, [number, 1]) for number in range(20)], VECTORS)
     top_k(build_index(table), table.where("vec_id < 3")).explain()

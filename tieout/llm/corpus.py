@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tieout.plans.broadcasts import sized_join
 from tieout.sources.folders import passing_folder, scratch_folder
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+
+def _written(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -20,6 +22,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "corpus"))
 
 
+def stored_bulky(rows: DataFrame) -> DataFrame:
+    """The same for rows of up to megabytes each. A reader decodes a whole row group of them, so groups stay small."""
+    return _written(rows, scratch_folder(rows.sparkSession, "corpus"), **_SMALL_ROW_GROUPS)
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """The same for a large table that is of no use after the block, and is then removed."""

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.corpus import packed, stored, text_or_empty, unpacked
+from tieout.llm.corpus import packed, stored, stored_bulky, text_or_empty, unpacked
 from tieout.llm.cuckoo import CuckooFilter
 from tieout.llm.tasks import as_text, map_texts, text_function
 from tieout.plans.broadcasts import sized_join
@@ -74,7 +74,7 @@ def _build_filter(shard: tuple, members: pa.Table) -> pa.Table:
 
 def _filters_of(members: DataFrame) -> DataFrame:
     """The stored filter of each ``shard``'s keys."""
-    return stored(members.groupBy("shard").applyInArrow(_build_filter, _TABLES["filters"]))
+    return stored_bulky(members.groupBy("shard").applyInArrow(_build_filter, _TABLES["filters"]))
 
 
 def _update_filter(shard: tuple, current: pa.Table, crossings: pa.Table) -> pa.Table:
@@ -213,7 +213,7 @@ class LineIndex:
 
         crossings = self.rule.with_shard(changes.where(was_in != is_in).select("key", is_in.alias("enters")))
         by_shard = self.filters.groupBy("shard").cogroup(crossings.groupBy("shard"))
-        filters = stored(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
+        filters = stored_bulky(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
         return replace(changed, filters=filters)._regrown()
 
     def _resharded(self) -> "LineIndex":

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.llm.corpus import stored
+from tieout.llm.corpus import stored_bulky
 from tieout.llm.tasks import bound_batches
 from tieout.settings import shuffle_partitions
 from tieout.sources.folders import qualified
@@ -101,7 +101,7 @@ def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = BLOC
     null path or length; a path that is listed twice is read once, and other columns are ignored. A document may span
     any number of blocks, and no result depends on ``block_tokens``.
     """
-    blocks = stored(_find_separators(_blocks(files, layout.width, block_tokens), layout, block_tokens))
+    blocks = stored_bulky(_find_separators(_blocks(files, layout.width, block_tokens), layout, block_tokens))
     last_separator = F.try_element_at("separators", F.lit(-1))
 
     summaries = blocks.select("path", "first", F.size("separators").alias("found"), last_separator.alias("last"))

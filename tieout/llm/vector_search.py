@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tieout.llm.corpus import stored
+from tieout.llm.corpus import stored, stored_bulky
 from tieout.llm.tasks import bound_batches, map_block_pairs
 from tieout.plans.skew import row_scatter
 from tieout.settings import broadcast_bytes
@@ -40,7 +40,7 @@ _LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLE = 2.0**51
 _ROUNDING_MARGIN = 1e-9
 
-_FILE = "block int, ids array<long>, marks array<long>, cells binary, vectors array<long>"
+_FILE = "block int, ids array<long>, marks array<long>, cells binary, vectors binary"
 _FOUND = StructType([StructField(name, LongType()) for name in ("query_id", "vec_id", "score")])
 
 
@@ -87,17 +87,21 @@ class ApproximationFile:
         return cls(ids, marks, np.stack(cells, axis=1).astype(np.uint8), vectors)
 
     def to_row(self, block: int) -> pa.Table:
-        """The file as one row of the index."""
-        arrays = {"ids": [self.ids], "marks": [self.marks.ravel()], "vectors": [self.vectors.ravel()]}
-        return pa.table({"block": pa.array([block], pa.int32()), "cells": [self.cells.tobytes()], **arrays})
+        """The file as one row of the index, with the exact vectors in the narrowest integers that hold them."""
+        width = np.min_scalar_type(min(int(self.marks.min()), ~int(self.marks.max()))).itemsize
+        arrays = {"block": pa.array([block], pa.int32()), "ids": [self.ids], "marks": [self.marks.ravel()]}
+        packed = {"cells": [self.cells.tobytes()], "vectors": [self.vectors.astype(f"<i{width}").tobytes()]}
+        return pa.table(arrays | packed)
 
     @classmethod
     def from_rows(cls, rows: pa.Table | pa.RecordBatch) -> Iterator["ApproximationFile"]:
         """The files in some rows of the index."""
         for row in range(rows.num_rows):
-            ids, marks, vectors = (rows[name][row].values.to_numpy() for name in ("ids", "marks", "vectors"))
+            ids, marks = (rows[name][row].values.to_numpy() for name in ("ids", "marks"))
             cells = np.frombuffer(rows["cells"][row].as_py(), np.uint8).reshape(len(ids), -1)
-            yield cls(ids, marks.reshape(-1, cells.shape[1]), cells, vectors.reshape(cells.shape))
+            packed = rows["vectors"][row].as_py()
+            vectors = np.frombuffer(packed, f"<i{len(packed) // cells.size}").reshape(cells.shape)
+            yield cls(ids, marks.reshape(-1, cells.shape[1]), cells, vectors)
 
     def fitted(self, queries: np.ndarray) -> np.ndarray:
         """The queries cut or padded to the file's dimensions, which changes no score."""
@@ -179,7 +183,7 @@ def build_index(vectors: DataFrame, bits: int = 8, block_values: int = BLOCK_VAL
         return file.to_row(block["block"][0].as_py())
 
     in_blocks, _ = _in_blocks(_taking_part(vectors), block_values)
-    return stored(in_blocks.groupBy("block").applyInArrow(build, _FILE))
+    return stored_bulky(in_blocks.groupBy("block").applyInArrow(build, _FILE))
 
 
 def _search_bytes(queries: DataFrame, k: int) -> int:
