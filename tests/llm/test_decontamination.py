@@ -49,6 +49,19 @@ def test_the_index_locates_every_occurrence(symbols, phrase):
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
+def test_any_number_of_phrases_can_be_searched_in_one_call():
+    text = np.random.default_rng(0).permutation(100_000)
+    index, starts = FMIndex(text), np.arange(len(text) - 2)
+    rows, counts = index.search(text, starts, starts % 3 + 1)
+    assert (counts == 1).all() and (index.locate(rows) == starts).all()
+
+
+def test_a_block_of_the_corpus_may_hold_several_shards(spark, as_on_a_cluster):
+    rows = [(n, f"{'x' * 2**21} {'y ' * n}w{n % 2}") for n in range(5)]
+    found = find_overlaps(texts_of(spark, rows), literal_frame(spark, [(7, "w1")], BENCHMARK))
+    assert sorted(bag(found, "doc_id", "n_words", "n_hit").elements()) == [(n, n + 2, n % 2) for n in range(5)]
+
+
 def test_overlaps_equal_brute_force(spark, either_route):
     chance = random.Random(0)
 

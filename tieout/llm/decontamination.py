@@ -26,6 +26,7 @@ from tieout.llm.tasks import (
     CHUNK_BYTES,
     as_batch,
     as_bytes,
+    chunks,
     filter_texts,
     map_block_pairs,
     map_texts,
@@ -38,6 +39,9 @@ from tieout.settings import broadcast_bytes
 
 WINDOW_WORDS = 10
 
+# A benchmark that is too large to broadcast is cut into blocks of this size, each of which costs a copy of the corpus.
+BLOCK_BYTES = 4 * CHUNK_BYTES
+
 # Maps the bytes of words to their lower case and all others to a space.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
@@ -152,9 +156,13 @@ def _search_in_blocks(docs: DataFrame, items: DataFrame, window_words: int, bloc
     schema = with_id(texts, _OVERLAPS)
     arrow_schema = to_arrow_schema(schema)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        results = _search_shard(as_bytes(shard["text"]), _Windows.of(block, window_words))
-        return pa.Table.from_batches([as_batch(shard["doc_id"].combine_chunks(), results, arrow_schema)])
+    def search(shards: pa.Table, block: pa.Table) -> pa.Table:
+        windows = _Windows.of(block, window_words)
+        ids, contents = (shards[name].combine_chunks() for name in ("doc_id", "text"))
+        return pa.Table.from_batches(
+            as_batch(ids[shard], _search_shard(as_bytes(contents[shard]), windows), arrow_schema)
+            for shard in chunks(contents)
+        )
 
     parts = stored(map_block_pairs(*_in_blocks(texts, block_bytes), *_in_blocks(items, block_bytes), search, schema))
     item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
@@ -176,7 +184,7 @@ def _words_in(spans: str) -> Column:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = CHUNK_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, the ``item_ids`` whose windows it holds, their ``spans`` and ``n_hit``.
 

@@ -9,6 +9,8 @@ import numpy as np
 # One text position in this many is kept; the others are found by walking back to a kept one.
 SAMPLE_EVERY = 16
 
+_PHRASES_AT_ONCE = 2**15
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes by prefix doubling, going on only with those still tied. The last symbol must be unique."""
@@ -93,13 +95,14 @@ class FMIndex:
         A phrase is a stretch of ``symbols``, in which a negative one stands for any that the text lacks.
         """
         bounds = np.repeat([[0], [self._size]], len(starts), axis=1)
-        live = np.arange(len(starts))
-        for matched in range(lengths.max(initial=0)):
-            live = live[(lengths[live] > matched) & (bounds[0, live] < bounds[1, live])]
-            symbol = symbols[starts[live] + lengths[live] - 1 - matched]
-            bounds[:, live[symbol < 0]] = 0
-            live, symbol = live[symbol >= 0], symbol[symbol >= 0]
-            bounds[:, live] = self._preceding.sorted_rank(bounds[:, live], symbol)
+        for first in range(0, len(starts), _PHRASES_AT_ONCE):
+            live = np.arange(first, min(first + _PHRASES_AT_ONCE, len(starts)))
+            for matched in range(lengths[live].max()):
+                live = live[(lengths[live] > matched) & (bounds[0, live] < bounds[1, live])]
+                symbol = symbols[starts[live] + lengths[live] - 1 - matched]
+                bounds[:, live[symbol < 0]] = 0
+                live, symbol = live[symbol >= 0], symbol[symbol >= 0]
+                bounds[:, live] = self._preceding.sorted_rank(bounds[:, live], symbol)
         return bounds[0], bounds[1] - bounds[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

@@ -51,7 +51,8 @@ def as_batch(ids: pa.Array, results: Iterable[Sequence], schema: pa.Schema) -> p
     return pa.record_batch([ids, *columns], names=schema.names)
 
 
-def _chunks(texts: pa.Array) -> Iterator[slice]:
+def chunks(texts: pa.Array) -> Iterator[slice]:
+    """The runs of texts that are worked on together."""
     sizes = pc.binary_length(texts).to_numpy()
     _, firsts, counts = np.unique((np.cumsum(sizes) - sizes) // CHUNK_BYTES, return_index=True, return_counts=True)
     return (slice(first, first + count) for first, count in zip(firsts, counts))
@@ -70,7 +71,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], Iterable[Sequence]]
 
     def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch["text"]):
+            for chunk in chunks(batch["text"]):
                 yield as_batch(batch["doc_id"][chunk], work(as_bytes(batch["text"][chunk])), arrow_schema)
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(map_partition, schema)
@@ -80,7 +81,7 @@ def filter_texts(docs: DataFrame, keeps: Callable[[list[bytes]], Iterable[bool]]
     """The rows whose text ``keeps`` accepts, chunk by chunk, in one pass and with no shuffle."""
 
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.array([kept for chunk in _chunks(texts) for kept in keeps(as_bytes(texts[chunk]))], pa.bool_())
+        return pa.array([kept for chunk in chunks(texts) for kept in keeps(as_bytes(texts[chunk]))], pa.bool_())
 
     bound_batches(docs.sparkSession)
     return docs.where(F.arrow_udf(judge, "boolean")(text_or_empty()))
