@@ -1,6 +1,9 @@
+import subprocess
+import sys
 import zlib
 from bisect import bisect_left
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import xxhash
@@ -35,6 +38,28 @@ def test_the_result_is_that_of_walking_the_ring_key_by_key(spark, shards, slack,
     assert bag(sharded) == one_key_at_a_time(ring, range(1_003), capacities(1_003, shards, slack))
 
 
+@pytest.mark.parametrize(("shards", "virtual_nodes"), [(1, 1), (3, 100)])
+def test_a_point_finds_its_arc_on_and_beside_every_node(spark, shards, virtual_nodes):
+    ring = Ring.build(spark, shards, virtual_nodes)
+    points = [-(2**63), -1, 0, 2**63 - 1, *(node + step for node in ring.points for step in (-1, 0, 1))]
+    rows = texts_of(spark, [(point, None) for point in points])
+    arcs = rows.select("doc_id", ring.arc_of(F.col("doc_id")).alias("arc"))
+    assert bag(arcs) == Counter((point, bisect_left(ring.points, point)) for point in points)
+
+
+def test_sharding_can_be_the_first_job_of_an_application():
+    script = """
+from tieout.llm.corpus import stored
+from tieout.llm.sharding import assign_shards
+from tieout.settings import open_session
+
+spark = open_session({"spark.master": "local[2]"})
+docs = stored(spark.range(20_000).selectExpr("id AS doc_id", "'x' AS text"))
+assert assign_shards(docs, 16).select("shard", "slot").distinct().count() == 20_000
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=300)
+
+
 def test_one_more_shard_moves_few_documents(spark):
     before, after = (bag(assign_shards(spark.range(20_000).toDF("doc_id"), n), "doc_id", "shard") for n in (16, 17))
     assert (before - after).total() < 2 * 20_000 / 17

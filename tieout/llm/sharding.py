@@ -14,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,12 +49,20 @@ class Ring:
         return cls(*zip(*sorted(placed.collect())))
 
     def arc_of(self, point: Column) -> Column:
-        """The number of nodes before ``point``, by binary search. The last arc leads on to the first node."""
-        points = _constant(self.points, "array<long>")
-        steps = F.lit([1 << power for power in reversed(range(len(self.points).bit_length()))])
-        return F.aggregate(
-            steps, F.lit(0), lambda arc, step: F.when(F.get(points, arc + step - 1) < point, arc + step).otherwise(arc)
-        )
+        """The number of nodes before ``point``. The last arc leads on to the first node.
+
+        The point's leading bits pick a sector of the ring, so it is compared only with the few nodes in there.
+        """
+        bits = max(len(self.points).bit_length() - 3, 1)
+        shift, middle = 64 - bits, 1 << (bits - 1)
+        sectors = [[] for _ in range(1 << bits)]
+        for node in self.points:
+            sectors[(node >> shift) + middle].append(node)
+        sector = (F.shiftright(point, shift) + middle).cast("int")
+        earlier = F.get(_constant([0, *accumulate(map(len, sectors))], "array<int>"), sector)
+        # No lambda here: Spark can overlook a column inside one, and then infers a filter for rows that lack it.
+        among = F.sort_array(F.array_append(F.get(_constant(sectors, "array<array<long>>"), sector), point))
+        return earlier + F.array_position(among, point).cast("int") - 1
 
     def fill(self, arc_sizes: Mapping[int, int], capacities: Sequence[int]) -> dict[int, list[dict]]:
         """For each arc, the ``shard`` of each run of its rows, with the rank of the run's ``first`` row."""
