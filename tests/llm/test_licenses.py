@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 
 import pytest
@@ -74,6 +75,55 @@ def test_the_hashes_find_nearly_every_edited_text_that_has_the_coverage():
     assert sum(bool(found_in(text)) for text in texts) >= 198
 
 
+@pytest.mark.parametrize(
+    ("text", "name", "coverage"),
+    [
+        # These notices are made up for the test.
+        ("This work is licensed under a CC BY-NC 4.0 license.", "CC-BY-NC-4.0", 1.0),
+        ("This work is licensed under the CC BY-SA 4.0 license.", "CC-BY-SA-4.0", 1.0),
+        ("It is made available under a CC BY 4.0 International license.", "CC-BY-4.0", 1.0),
+        ("Released under MIT License.", "MIT", 0.8),
+    ],
+)
+def test_an_article_more_or_less_does_not_hide_a_notice(text, name, coverage):
+    assert [match[:2] for match in found_in(text)] == [(name, coverage)]
+
+
+def words_of(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def coverages_by_full_table(template, words):
+    wanted = words_of(template.text)
+    best = align(wanted, words, -len(wanted), len(words))
+    matched = [word for number, word in enumerate(wanted) if best.matched >> number & 1]
+    coverage = len(matched) / len(wanted)
+    return [coverage] if coverage >= 0.8 and set(words_of(template.required)) <= set(matched) else []
+
+
+def one_word_edits(words):
+    # The corrupted notices are made up for the test.
+    for at in range(len(words)):
+        for middle in (["a", words[at]], [], ["changed"]):
+            yield ["before", *words[:at], *middle, *words[at + 1 :], "after"]
+
+
+def test_a_short_template_with_one_edit_is_found_as_by_the_full_table():
+    for template in (template for template in TEMPLATES if template.form in ("notice", "tag", "title")):
+        alone = LicenseIndex([template])
+        for words in one_word_edits(words_of(template.text)):
+            text, expected = " ".join(words), coverages_by_full_table(template, words)
+            assert [match[2] for match in alone.matches(text.encode())] == expected, text
+            assert not expected or found_in(text), text
+
+
+def test_a_template_is_found_with_a_word_between_every_two_of_its_own():
+    for template in TEMPLATES:
+        # The corrupted text is made up for the test.
+        text = " x ".join(words_of(template.text))
+        assert found_in(f"{NOISE} {text} {NOISE}") == [(template.license, 1.0, text)]
+
+
 def test_every_repeat_of_a_notice_is_reported():
     assert len(found_in("All rights reserved. " * 300)) == 300
 

@@ -4,12 +4,16 @@ Texts are reduced to their words of ASCII letters and digits, in lower case, so
 do not matter. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks a few hashes from them such that two texts with
 ``SURE_LENGTH`` characters in common share one. An inverted index of the templates' hashes shows which template may lie
 where in a document, and a local alignment of words, in a band around those hits, measures the match.
+
+One edit can destroy every picked hash of a one-line notice, and many edits those of a long text. So templates are also
+indexed by their single words, and aligned in full wherever enough of those lie close together. Every match has that
+many, whatever was inserted, dropped or changed. For a long template the hashes spare most of that wider search.
 """
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,13 +32,18 @@ SURE_LENGTH = _GRAM + _WINDOW - 1
 # Odd numbers that mix the two overlapping 8-byte halves of a gram.
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-# A place is aligned if it has this share of a template's hashes. One changed word in five leaves about a third.
+# A template of fewer words has too few hashes to mark out a band, and is looked for by its words alone.
+_LONG_WORDS = 16
+_BAND_MARGIN = 8
+
+# A band is aligned if it has this share of a template's hashes. One changed word in five leaves about a third.
 _MIN_SHARED = 0.2
 _SIEVE_BITS = 18
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 _WORD = re.compile(r"[A-Za-z0-9]+")
 _NOT_IN_WORDS = bytes(byte for byte in range(256) if not bytes([byte]).isalnum())
+_WORD_BREAKS = bytes.maketrans(_NOT_IN_WORDS, b" " * len(_NOT_IN_WORDS))
 
 _MATCHES = "matches array<struct<license: string, form: string, coverage: double, start: long, end: long>>"
 
@@ -62,10 +71,10 @@ def winnow(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return least[windows], windows
 
 
-def align(template: Sequence[str], words: Sequence[str], low: int, high: int) -> Alignment:
-    """The best local alignment (Smith-Waterman) that keeps template word ``i`` at words ``i + low`` to ``i + high``."""
+def _alignments(template: Sequence[str], words: Sequence[str], low: int, high: int) -> list[Alignment]:
+    """The best local alignment in the band from each word at which one starts."""
     nothing = (0, 0, 0)
-    best, above = Alignment(0, 0, 0, 0), {}
+    best, above = {}, {}
     for row, wanted in enumerate(template):
         cells = {}
         for column in range(max(row + low, 0), min(row + high + 1, len(words))):
@@ -78,14 +87,19 @@ def align(template: Sequence[str], words: Sequence[str], low: int, high: int) ->
             cell = max(cell, (score + _GAP, start, matched))
             if cell[0] > 0:
                 cells[column] = cell
-            if cell[0] > best.score:
-                best = Alignment(cell[0], cell[1], column + 1, cell[2])
+                if cell[0] > best.get(cell[1], nothing)[0]:
+                    best[cell[1]] = Alignment(cell[0], cell[1], column + 1, cell[2])
         above = cells
-    return best
+    return list(best.values())
 
 
-def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+def align(template: Sequence[str], words: Sequence[str], low: int, high: int) -> Alignment:
+    """The best local alignment (Smith-Waterman) that keeps template word ``i`` at words ``i + low`` to ``i + high``."""
+    return max(_alignments(template, words, low, high), key=lambda found: found.score, default=Alignment(0, 0, 0, 0))
+
+
+def _words(text: bytes) -> list[str]:
+    return text.translate(_WORD_BREAKS).lower().decode().split()
 
 
 class _Pattern:
@@ -93,14 +107,27 @@ class _Pattern:
 
     def __init__(self, template: Template, min_coverage: float) -> None:
         self.template = template
-        self.words = _words(template.text)
+        self.words = _words(template.text.encode())
         self.hashes, self.windows = winnow(template.text.encode())
         if not len(self.hashes):
             raise ValueError(f"a template needs {SURE_LENGTH} ASCII letters or digits: {template.text!r}")
         self.min_hits = math.ceil(_MIN_SHARED * min(min_coverage / MIN_COVERAGE, 1) * len(self.hashes))
-        self._min_coverage = min_coverage
-        self._required = set(_words(template.required))
+        self._required = set(_words(template.required.encode()))
         self._word_ends = np.cumsum([len(word) for word in self.words])
+        self._counts = Counter(self.words)
+        self._min_words = sum(count / len(self.words) < min_coverage for count in range(len(self.words) + 1))
+
+    def keywords(self, usage: Counter[str]) -> set[str]:
+        """Words of which every match has one: a required word, or else one more than a match may lack."""
+        if self._required:
+            return {min(self._required, key=lambda word: (word.isdigit(), usage[word], word))}
+        return set(sorted(self.words, key=len, reverse=True)[: len(self.words) - self._min_words + 1])
+
+    def may_be_among(self, present: set[str]) -> bool:
+        """Whether a text with these distinct words can have a match."""
+        if not self._required <= present:
+            return False
+        return sum(self._counts[word] for word in self._counts.keys() & present) >= self._min_words
 
     def chains(self, hits: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
         """Sort hits, pairs of offsets in the document and the template, into runs that advance together in both."""
@@ -126,27 +153,64 @@ class _Pattern:
         """Align the template along a chain of hits, if enough of it is there."""
         here, there = zip(*chain)
         diagonals = word_ends.searchsorted(here, "right") - self._word_ends.searchsorted(there, "right")
-        margin = len(self.words) // 2 if len(self.words) < 16 else 8
-        low, high = int(diagonals.min()) - margin, int(diagonals.max()) + margin
+        low, high = int(diagonals.min()) - _BAND_MARGIN, int(diagonals.max()) + _BAND_MARGIN
         if not self._required.issubset(words[max(low, 0) : high + len(self.words)]):
             return None
         found = align(self.words, words, low, high)
-        matched = {word for number, word in enumerate(self.words) if found.matched >> number & 1}
-        return found if self.coverage(found) >= self._min_coverage and self._required <= matched else None
+        return found if self._is_match(found) else None
+
+    def search(self, words: list[str], places: Mapping[str, list[int]], known: list[Alignment]) -> list[Alignment]:
+        """The matches besides the ``known`` ones. ``places`` tells where in ``words`` each word stands."""
+        free = {place for word in self._counts for place in places.get(word, ())}
+        free.difference_update(*(range(found.start, found.end) for found in known))
+        return [
+            found._replace(start=start + found.start, end=start + found.end)
+            for start, end in self._stretches(words, sorted(free))
+            for found in _alignments(self.words, words[start:end], -len(self.words), end - start)
+            if self._is_match(found)
+        ]
+
+    def _stretches(self, words: list[str], places: list[int]) -> list[tuple[int, int]]:
+        """The ranges of words in which enough of the template's, at ``places``, lie within one alignment's reach."""
+        # Over a longer span the other words would cost more than all matched ones gain.
+        reach = len(self.words) + len(self.words) * _MATCH // -max(_MISMATCH, _GAP)
+        stretches, inside, shared, first = [], Counter(), 0, 0
+        for place in places:
+            inside[words[place]] += 1
+            shared += inside[words[place]] <= self._counts[words[place]]
+            while places[first] <= place - reach:
+                left = words[places[first]]
+                shared -= inside[left] <= self._counts[left]
+                inside[left] -= 1
+                first += 1
+            if shared >= self._min_words and all(inside[word] for word in self._required):
+                overlaps = stretches and places[first] < stretches[-1][1]
+                stretches.append((stretches.pop()[0] if overlaps else places[first], place + 1))
+        return stretches
+
+    def _is_match(self, found: Alignment) -> bool:
+        matched = (word for number, word in enumerate(self.words) if found.matched >> number & 1)
+        return found.matched.bit_count() >= self._min_words and self._required.issubset(matched)
 
 
 class LicenseIndex:
-    """The inverted index from a hash to the templates, and the offsets in them, that have it."""
+    """Inverted indexes from a hash to the long templates and offsets that have it, and from a word to templates."""
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> None:
         self._patterns = [_Pattern(template, min_coverage) for template in templates]
         self._postings = defaultdict(list)
         # Rules out nearly all of a document's hashes at once, before any is looked up.
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        usage = Counter(word for pattern in self._patterns for word in pattern.words)
+        self._vocabulary = set(usage)
+        self._by_keyword = defaultdict(list)
         for number, pattern in enumerate(self._patterns):
-            self._sieve[pattern.hashes & (len(self._sieve) - 1)] = True
-            for value, offset in zip(pattern.hashes.tolist(), pattern.windows.tolist()):
-                self._postings[value].append((number, offset))
+            for word in pattern.keywords(usage):
+                self._by_keyword[word].append(number)
+            if len(pattern.words) >= _LONG_WORDS:
+                self._sieve[pattern.hashes & (len(self._sieve) - 1)] = True
+                for value, offset in zip(pattern.hashes.tolist(), pattern.windows.tolist()):
+                    self._postings[value].append((number, offset))
 
     def _candidates(self, text: bytes) -> Iterator[tuple[_Pattern, list[tuple[int, int]]]]:
         hashes, offsets = winnow(text)
@@ -160,18 +224,32 @@ class LicenseIndex:
             if len(own) >= pattern.min_hits:
                 yield from ((pattern, chain) for chain in pattern.chains(own))
 
+    def _aligned(self, source: bytes, words: list[str]) -> Iterator[tuple[Alignment, _Pattern]]:
+        """Every template's matches, which may overlap, in the order of the templates."""
+        present = self._vocabulary.intersection(words)
+        numbers = sorted({number for word in present for number in self._by_keyword.get(word, ())})
+        patterns = [self._patterns[number] for number in numbers if self._patterns[number].may_be_among(present)]
+        if not patterns:
+            return
+        places, banded = defaultdict(list), defaultdict(list)
+        for place, word in enumerate(words):
+            if word in present:
+                places[word].append(place)
+        word_ends = np.cumsum([len(word) for word in words])
+        for pattern, chain in self._candidates(source):
+            if found := pattern.match(chain, words, word_ends):
+                banded[pattern].append(found)
+        for pattern in patterns:
+            yield from ((found, pattern) for found in banded[pattern] + pattern.search(words, places, banded[pattern]))
+
     def matches(self, source: bytes) -> list[tuple[str, str, float, int, int]]:
         """The license, form, coverage and span of each match in one text, by position."""
-        candidates = list(self._candidates(source))
-        if not candidates:
+        words = _words(source)
+        aligned = list(self._aligned(source, words))
+        if not aligned:
             return []
-        text = as_text(source)
-        words = _words(text)
-        word_ends = np.cumsum([len(word) for word in words])
-        attempts = ((pattern.match(chain, words, word_ends), pattern) for pattern, chain in candidates)
-        aligned = [(found, pattern) for found, pattern in attempts if found]
 
-        starts = [word.start() for word in _WORD.finditer(text)] if aligned else []
+        starts = [word.start() for word in _WORD.finditer(as_text(source))]
         matches, claimed = [], np.zeros(len(words), bool)
         for found, pattern in sorted(aligned, key=lambda pair: (-pair[0].score, -pair[1].coverage(pair[0]))):
             if not claimed[found.start : found.end].any():
