@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import SYLLABLES, documents_of, odd_texts, prose, texts_of, with_clashing_columns, write_tables
 from tests.support import bag
 from tieout.llm import queries
-from tieout.llm.language import Encoder, identify_languages, keep_identified, learn_prototypes
+from tieout.llm.language import MIN_SCORE, Encoder, identify_languages, keep_identified, learn_prototypes
 
 
 def labelled(seed, count=90):
@@ -66,6 +66,15 @@ def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, prototypes
     assert bag(result) == bag(with_clashing_columns(documents_of(spark, kept)))
 
 
+def test_a_short_text_in_a_learned_alphabet_stays_however_low_it_scores(spark, prototypes):
+    # The words and the junk are made up for the test.
+    short = list(enumerate(["Avec.", "Hm", "OH!", "Ум", "Adé"]))
+    rejected = [(10, "αυτό"), (11, "αυτό είναι a"), (12, "h" * 500), (13, "42")]
+    assert identify_languages(texts_of(spark, short), prototypes).where(f"score < {MIN_SCORE}").count() >= 3
+    assert bag(keep_identified(texts_of(spark, short + rejected), prototypes)) == Counter(short)
+    assert keep_identified(texts_of(spark, [(1, "kakita")]), prototypes, languages=["vl"]).isEmpty()
+
+
 def test_the_sample_and_the_number_of_prototypes_are_bounded(spark):
     docs = documents_of(spark, [*labelled(6), (100, "rare", "zz", None)])
     few = learn_prototypes(docs, examples_per_language=8, max_languages=3)

@@ -11,6 +11,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,12 @@ UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 2_000
 MAX_LANGUAGES = 1_000
 
-# A text in an alphabet that no prototype knows scores about 0 +- 0.02. Two or three words of a known one score more.
+# A text in an alphabet that no prototype knows scores about 0 +- 0.02. A sentence of a learned language scores more.
 MIN_SCORE = 0.06
 
+# With fewer letters a text has so few n-grams that it can score as low in a learned language, so its alphabet counts.
+SENTENCE_LETTERS = 64
+
 # These bound the matrices that a task holds, however long a text is.
 _PASSAGE_CHARS = 2**16
 _TEXTS_AT_ONCE = 64
@@ -45,6 +49,12 @@ def _has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
+def _is_short_and_familiar(text: str, known: Collection[str]) -> bool:
+    """Whether a text has less than a sentence's letters, and most of them are ``known``."""
+    letters = list(islice(filter(str.isalpha, text), SENTENCE_LETTERS))
+    return len(letters) < SENTENCE_LETTERS and 2 * sum(letter.lower() in known for letter in letters) > len(letters)
+
+
 def _spell(passages: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """An alphabet, the passages' letters as indexes into it, and each letter's passage.
 
@@ -126,11 +136,12 @@ class Encoder:
 
 @dataclass(frozen=True, eq=False)
 class Prototypes:
-    """One hypervector per language, in the order of their names."""
+    """One hypervector per language, in the order of their names, and the examples' ``letters`` in lower case."""
 
     encoder: Encoder
     languages: list[str]
     vectors: np.ndarray
+    letters: frozenset[str] = frozenset()
 
 
 def _examples(docs: DataFrame, per_language: int, max_languages: int) -> DataFrame:
@@ -156,20 +167,27 @@ def learn_prototypes(
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: np.zeros(encoder.dimensions, np.int64))
+        letters = defaultdict(set)
         for batch in batches:
             texts = [as_text(text) for text in as_bytes(batch["text"])]
             for language, text, vector in zip(batch["lang"].to_pylist(), texts, encoder.profiles(texts)):
                 if _has_letter(text):
                     sums[language] += np.rint(_UNIT_SCALE * vector / max(np.linalg.norm(vector), 1)).astype(np.int64)
-        return (pa.record_batch({"lang": [language], "vector": [vector]}) for language, vector in sums.items())
+                    letters[language].update(letter.lower() for letter in set(text) if letter.isalpha())
+        for language, vector in sums.items():
+            yield pa.record_batch({"lang": [language], "vector": [vector], "letters": [sorted(letters[language])]})
 
     bound_batches(docs.sparkSession)
     examples = _examples(docs, examples_per_language, max_languages)
-    partial = examples.mapInArrow(add_up, "lang string, vector array<long>")
-    summed = partial.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
+    partial = examples.mapInArrow(add_up, "lang string, vector array<long>, letters array<string>")
+    # A language's letters travel with its first dimension, so that the examples are read once.
+    seen = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("pos") == 0, F.col("letters")))))
+    dimensions = partial.select("lang", "letters", F.posexplode("vector")).groupBy("lang", "pos")
+    summed = dimensions.agg(F.sum("col").alias("value"), seen.alias("letters"))
     table = summed.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
     vectors = table["value"].to_numpy().reshape(-1, encoder.dimensions).astype(np.float64)
-    return Prototypes(encoder, table["lang"].unique().to_pylist(), vectors)
+    alphabet = frozenset(table["letters"].combine_chunks().flatten().to_pylist())
+    return Prototypes(encoder, table["lang"].unique().to_pylist(), vectors, alphabet)
 
 
 def _identifier(spark: SparkSession, prototypes: Prototypes) -> Callable[[list[bytes]], Iterator[tuple[str, float]]]:
@@ -205,10 +223,17 @@ def keep_identified(
 ) -> DataFrame:
     """The documents that are in one of ``languages``, by default any learned one, with at least ``min_score``.
 
+    A text of fewer than ``SENTENCE_LETTERS`` letters needs no score if most of them occur in the learned examples.
     Without prototypes there is nothing to judge by, and every document stays.
     """
     if not prototypes.languages:
         return docs
     identify = _identifier(docs.sparkSession, prototypes)
     wanted = set(prototypes.languages if languages is None else languages)
-    return filter_texts(docs, lambda texts: (name in wanted and score >= min_score for name, score in identify(texts)))
+    letters = prototypes.letters
+
+    def keeps(texts: list[bytes]) -> Iterator[bool]:
+        for text, (name, score) in zip(texts, identify(texts)):
+            yield name in wanted and (score >= min_score or _is_short_and_familiar(as_text(text), letters))
+
+    return filter_texts(docs, keeps)
