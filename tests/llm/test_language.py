@@ -83,6 +83,15 @@ def test_the_sample_and_the_number_of_prototypes_are_bounded(spark):
     assert few.languages == sorted(SYLLABLES)
 
 
+@pytest.mark.parametrize("examples", [8, 90])
+def test_copies_do_not_shrink_the_sample(spark, examples):
+    rows = labelled(7)
+    plain = learn_prototypes(documents_of(spark, rows), examples_per_language=examples)
+    flooded = learn_prototypes(documents_of(spark, rows + rows[:1] * 3_000), examples_per_language=examples)
+    assert flooded.languages == plain.languages == sorted(SYLLABLES)
+    assert np.array_equal(flooded.vectors, plain.vectors)
+
+
 def test_without_labels_nothing_is_identified_or_rejected(spark):
     docs = documents_of(spark, [(1, "kaki", None, None)])
     nothing = learn_prototypes(docs)

@@ -147,10 +147,11 @@ class Prototypes:
 def _examples(docs: DataFrame, per_language: int, max_languages: int) -> DataFrame:
     """About ``per_language`` distinct texts of each language, or all that it has, chosen by their hash."""
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("lang IS NOT NULL")
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    sizes = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")
+    commonest = labelled.groupBy("lang").agg(*sizes).orderBy(F.desc("rows"), "lang").limit(max_languages)
     counted = labelled.join(F.broadcast(commonest), "lang")
     draw = F.pmod(F.xxhash64("text"), F.lit(_SAMPLING_STEPS)) / _SAMPLING_STEPS
-    return counted.where(draw * F.col("count") < per_language).select("lang", "text").distinct()
+    return counted.where(draw * F.col("texts") < per_language).select("lang", "text").distinct()
 
 
 def learn_prototypes(
