@@ -153,6 +153,24 @@ def test_linkage_sees_past_strangers_that_lie_between_two_partners(spark, tmp_pa
     assert set(listed(links.learned_orphan_linkage(spark, folder), "broker_trade_id", "exchange_trade_id")) == planted
 
 
+def test_linkage_finds_partners_of_equal_quantity_however_far_apart_their_prices_are(spark, tmp_path):
+    draw = random.Random(11)
+
+    def orphan(price, quantity, side, at):
+        return trade(str(uuid.UUID(int=draw.getrandbits(128))), price, quantity, side=side, at=at)
+
+    broker, exchange, planted = [], [], set()
+    for number in range(120):
+        price, side, at = Decimal(draw.randrange(50, 200)), draw.choice(["BUY", "SELL"]), 300 * number
+        factor = Decimal(draw.choice(["0.1", "0.9", "1.05", "10"]))
+        broker.append(orphan(price, 1_000 + number, side, at))
+        exchange.append(orphan(price * factor, 1_000 + number, side, at + draw.choice([0, 30, 119])))
+        planted.add((broker[-1][0], exchange[-1][0]))
+
+    folder = write_dataset(tmp_path, raw_broker_trades=broker, raw_exchange_trades=exchange)
+    assert set(listed(links.learned_orphan_linkage(spark, folder), "broker_trade_id", "exchange_trade_id")) == planted
+
+
 def test_themes_are_the_causes_and_not_the_remarks(spark):
     draw = random.Random(9)
     causes = {"stale quote used": "PRICE_MISMATCH", "tick rounding": "PRICE_MISMATCH", "lot size typo": "QTY_MISMATCH"}

@@ -27,6 +27,7 @@ from tieout.plans.parallel import together
 from tieout.plans.skew import lookup_join, pair_join
 
 # Every pair of one symbol is scored that is this close in time and in price, whatever its quantities and ids.
+# With equal quantities it need only be this close in time, whatever its prices.
 REACH = timedelta(minutes=2)
 PRICE_BAND = 0.02
 
@@ -81,7 +82,8 @@ def _nearby_candidates(orphans: DataFrame) -> DataFrame:
     micros, price = as_micros(F.col("traded_at")), F.log("price") / math.log1p(PRICE_BAND)
     near = _close_pairs(rest, ["symbol"], [micros / (REACH // MICROSECOND), price])
     alike = _close_pairs(rest, ["symbol", "price", "quantity"], [micros / (EQUAL_TERMS_REACH // MICROSECOND)])
-    return union_all([exact, near, alike])
+    repriced = _close_pairs(rest, ["symbol", "quantity"], [micros / (REACH // MICROSECOND)])
+    return union_all([exact, near, alike, repriced])
 
 
 def _level(gap: Column, bounds: tuple) -> Column:
