@@ -3,10 +3,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_dataset
+from tests.support import counted
 from tieout.settings import BROADCAST_BYTES, HOT_KEY_ROWS, open_session, overridden
+from tieout.sources.staged import StagedTable
 from tieout.sources.warehouse import Warehouse
 
 
@@ -47,6 +50,16 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def staged_reads(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """Counts the rows that are read from the files of any staged table."""
+    counter = spark.sparkContext.accumulator(0)
+    for name in ("_scan", "_scan_buckets"):
+        scan = getattr(StagedTable, name)
+        monkeypatch.setattr(StagedTable, name, lambda *arguments, scan=scan: counted(scan(*arguments), counter))
+    return counter
+
+
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Make small inputs act large: a few repeats are a hot key, no lookup is small, and partitions are not merged."""

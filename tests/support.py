@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -125,6 +126,16 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def counted(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``counter`` whenever a job reads it."""
+
+    def count() -> bool:
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def largest_partition(rows: DataFrame) -> int:
     """The most rows that one task produces."""
     # Hashing every column keeps Spark from pruning the steps that produce them.

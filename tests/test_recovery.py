@@ -9,6 +9,7 @@ import pytest
 from tests.support import AS_OF, LOADED, NOON, bag, delivery, feeds, line, listed, log_of, trade, write_dataset
 from tieout import Dataset
 from tieout.jobs import day_close, desk, intake, publishing, recovery
+from tieout.operators import staging
 from tieout.plans.frames import literal_frame
 from tieout.schemas import LISTED_SYMBOLS
 from tieout.sources.tables import Table
@@ -23,6 +24,20 @@ def publish(warehouse, raw):
     publishing.publish_comparison(warehouse, AS_OF)
 
 
+def symbols(spark, *names):
+    return literal_frame(spark, [(name,) for name in names], LISTED_SYMBOLS)
+
+
+def stage_odd_rows(warehouse):
+    """Stage a load with faults that are made up for the tests, and one that mends some trades and spoils another."""
+    faulty = [trade("", symbol="", side=""), trade("no side", side=None), *[trade("mended", symbol="XYZ")] * 2]
+    broker = [trade("good"), trade("spoilt"), *faulty, *[trade("flood")] * 12]
+    exchange = [trade(name) for name in ("good", "spoilt", "no side", "mended", "flood")]
+    intake.stage_history(warehouse, feeds(warehouse.spark, broker, exchange))
+    corrections = [trade("mended", loaded=BAD_LOAD), trade("spoilt", symbol="XYZ", loaded=BAD_LOAD)]
+    intake.stage_history(warehouse, feeds(warehouse.spark, corrections, [trade("no side", loaded=BAD_LOAD)]))
+
+
 def finished_writes(warehouse) -> set[Path]:
     return set(Path(warehouse.folder).rglob("_SUCCESS"))
 
@@ -81,6 +96,48 @@ def test_a_release_holds_whole_trades_and_leaves_the_staged_tables_complete(spar
     assert release().count() == 1 and finished_writes(warehouse) == written
 
 
+def test_a_release_reads_the_history_to_screen_to_hold_and_to_compare(spark, warehouse, staged_reads):
+    rows = [*(trade(f"t{number}") for number in range(20)), trade("t0"), trade("odd", symbol="XYZ", side="HOLD")]
+    intake.stage_history(warehouse, feeds(spark, rows, rows))
+    record = recovery.quarantine_and_release(warehouse, symbols(spark, "ABC"), AS_OF)
+    assert listed(record, "total_trades", "held_rows") == [(19, 6)]
+    assert 0 < staged_reads.value <= 3 * 2 * len(rows)
+
+
+@pytest.mark.usefixtures("either_route")
+def test_a_release_holds_current_rows_only_whatever_is_null_empty_or_repeated(spark, warehouse):
+    stage_odd_rows(warehouse)
+    record = recovery.quarantine_and_release(warehouse, symbols(spark, "ABC", "ABC", None), AS_OF)
+    assert listed(record, "total_trades", "held_ids", "held_breaks", "failed_checks") == [(2, 4, 1, 0)]
+    assert bag(warehouse.quarantine.read(), "trade_id", "source", "ingested_at", "reasons") == {
+        ("", "broker", LOADED, "BAD_SIDE,UNLISTED_SYMBOL"): 1,
+        ("no side", "broker", LOADED, "BAD_SIDE"): 1,
+        ("no side", "exchange", BAD_LOAD, "BAD_SIDE"): 1,
+        ("spoilt", "broker", BAD_LOAD, "UNLISTED_SYMBOL"): 1,
+        ("spoilt", "exchange", LOADED, "UNLISTED_SYMBOL"): 1,
+        ("flood", "broker", LOADED, "REPEATED"): 12,
+        ("flood", "exchange", LOADED, "REPEATED"): 1,
+    }
+
+
+def test_a_released_row_can_still_fail_a_check_and_keep_the_alert_back(spark, warehouse):
+    rows = [trade("a"), trade("free", "0"), trade("odd", "0", side="HOLD")]
+    for source, raw in feeds(spark, rows, rows).items():
+        warehouse.staged[source].replace(staging.standardise(raw, source))
+    record = recovery.quarantine_and_release(warehouse, symbols(spark, "ABC"), AS_OF)
+    assert listed(record, "held_ids", "failed_checks", "alert_level") == [(1, 2, None)]
+    failed = listed(warehouse.check_results.read().where("NOT passed"), "relation_name", "column_name", "failures")
+    assert failed == [("staged_broker", "price", 1), ("staged_exchange", "price", 1)]
+    assert not warehouse.alerts.exists()
+
+
+def test_a_release_of_empty_feeds_holds_nothing_and_runs_every_check(spark, warehouse):
+    intake.stage_history(warehouse, feeds(spark))
+    record = recovery.quarantine_and_release(warehouse, symbols(spark), AS_OF)
+    assert listed(record, "total_trades", "held_ids", "held_rows", "held_breaks") == [(0, 0, 0, 0)]
+    assert warehouse.check_results.read().count() == 56
+
+
 def test_a_load_is_backed_out_even_after_compaction_and_stays_out(spark, warehouse, monkeypatch):
     wrong = [trade("a", "99", loaded=BAD_LOAD), trade("b", loaded=BAD_LOAD), trade("c", "0", loaded=BAD_LOAD)]
     raw = feeds(spark, [trade("a"), *wrong], [trade("a")])

quarantine_and_release: screen the staged history once

Symptom: A release rebuilt the current staged rows for each reason to hold a trade, for the quarantine, for the comparison and for the data checks.
Evidence: On 3.3 million raw rows it sorted the staged history six times. Two of those passes lost the bucketing and shuffled all of it, 129 and 212 MB.
Fix: One pass sets aside the rows that may fail a data check, and both the holding and the released rows' checks work from those. The held trades' versions are picked out before they are sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1377 -> 941 s, shuffle 6.30 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 8.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 243 -> 149 MB; at 6 GB of input CPU 5650 -> 4168 s, shuffle 53.29 -> 25.57 GB, spill 0.00 -> 0.00 GB, read 91.85 -> 53.89 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 269 -> 239 MB; with hot keys, at 1 GB of input CPU 1376 -> 1208 s, shuffle 6.75 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 12.43 -> 8.76 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 243 -> 151 MB.

@@ -21,7 +21,7 @@ from tieout.plans.lineage import checkpointed
 from tieout.plans.parallel import for_each, together
 from tieout.plans.skew import repeated
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.schemas import CHECK_NAME, FAILED_ROWS
+from tieout.schemas import CHECK_NAME, FAILED_ROWS, TRADE
 from tieout.sources.tables import run_tag
 from tieout.sources.warehouse import Warehouse
 
@@ -47,6 +47,16 @@ def published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def staged_suspects(warehouse: Warehouse, listed_symbols: DataFrame, rules: Rules = DEFAULT_RULES) -> Feeds:
+    """The rows of each staged table that may fail its checks, so that a job sorts the history once for all of them."""
+    suite, staged = quality.standard_suite(listed_symbols, rules), dict(warehouse.counted_feeds().items())
+
+    def screen(source: str) -> DataFrame:
+        return quality.suspect_rows(staged[source].select(*TRADE.names, staging.ROWS_SENT), suite[f"staged_{source}"])
+
+    return Feeds(*for_each(warehouse.spark, SOURCES, screen))
+
+
 def stored_breaks(warehouse: Warehouse) -> DataFrame:
     """The broken part of the last comparison's ledger, with one row per pair."""
     return repeated(warehouse.outcomes.read().where(is_break()), PAIRS)

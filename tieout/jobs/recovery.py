@@ -18,6 +18,7 @@ from tieout.operators.matching import Comparison
 from tieout.plans.broadcasts import sized_join
 from tieout.plans.frames import side_by_side, union_all
 from tieout.plans.lineage import checkpointed
+from tieout.plans.skew import with_group_totals
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.staged import StagedTable
 from tieout.sources.tables import run_tag
@@ -38,15 +39,17 @@ def quarantine_and_release(
     if any(finished > run_tag(as_of) for finished in warehouse.runs.tags()):
         raise OutOfOrderError(f"a run later than {as_of} has already finished in {warehouse.folder}")
 
-    staged = warehouse.counted_feeds()
+    suspects = publishing.staged_suspects(warehouse, listed_symbols, rules).stacked()
     if not warehouse.quarantine.has(tag):
-        reasons = quality.held_trades(staged.stacked(), listed_symbols)
-        warehouse.quarantine.replace(sized_join(staged.stacked(), reasons, ["trade_id"]), tag)
+        reasons = checkpointed(quality.held_trades(suspects, listed_symbols))
+        staged = _staged_rows_of(warehouse, reasons.select("trade_id"))
+        warehouse.quarantine.replace(sized_join(staged, reasons, ["trade_id"]), tag)
     held = warehouse.quarantine.written_by(tag)
     held_ids = held.select("trade_id").distinct()
 
     publishing.publish_comparison(warehouse, as_of, rules, tag, compare_staged(warehouse, rules).without(held_ids))
-    released = staged.map(lambda rows: sized_join(rows, held_ids, ["trade_id"], "left_anti"))
+    # The other released rows have passed the staged tables' checks already, and holding trades cannot change that.
+    released = Feeds.split(sized_join(suspects, held_ids, ["trade_id"], "left_anti"))
     relations = publishing.published_relations(warehouse) | {f"staged_{name}": rows for name, rows in released.items()}
     report = relations["break_report"]
     if publishing.run_checks(warehouse, listed_symbols, rules, tag, relations):
@@ -67,6 +70,13 @@ def quarantine_and_release(
     return warehouse.releases.written_by(tag)
 
 
+def _staged_rows_of(warehouse: Warehouse, trade_ids: DataFrame) -> DataFrame:
+    """Both feeds' current rows of some distinct, checkpointed ``trade_ids``. Only their own versions are sorted."""
+    versions = checkpointed(versions_of_trades([table.versions() for table in warehouse.staged.values()], trade_ids))
+    dated = with_group_totals(versions, ["source", "trade_id"], {"newest": F.max(staging.VERSION)})
+    return dated.where(F.col(staging.VERSION) == F.col("newest"))
+
+
 def back_out_load(
     warehouse: Warehouse,
     source: str,

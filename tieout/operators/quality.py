@@ -5,6 +5,8 @@ Nulls fail only the not-null checks, and text compares exactly.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,6 +145,23 @@ def _suspect_value(rows: DataFrame, check: Check) -> Column:
     return F.when(is_suspect, column.cast("string"))
 
 
+def suspect_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The rows that may offend any of at least one check, picked out in one scan and set aside.
+
+    Every other row has passed all of ``checks``, so they find the same failures here as in the whole relation.
+    """
+    marked, doubts = rows, []
+    for number, check in enumerate(checks):
+        is_suspect = _suspect_value(rows, check).isNotNull()
+        if isinstance(check.rule, DataFrame):
+            mark = f"_accepted_{number}"
+            accepted = check.rule.toDF(check.column).distinct().withColumn(mark, F.lit(True))
+            marked = sized_join(marked, accepted, [check.column], "left")
+            is_suspect &= F.isnull(mark)
+        doubts.append(is_suspect)
+    return checkpointed(marked.where(reduce(or_, doubts)).select(*rows.columns))
+
+
 def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:
     """One row per check with its number of failures. Every check is evaluated, whatever the others find.
 
