@@ -11,7 +11,7 @@ from tieout import Dataset
 from tieout.jobs import day_close, desk, intake, publishing, recovery
 from tieout.operators import staging
 from tieout.plans.frames import literal_frame
-from tieout.schemas import LISTED_SYMBOLS
+from tieout.schemas import CHECK_NAME, LISTED_SYMBOLS
 from tieout.sources.tables import Table
 from tieout.sources.writers import TableBusyError
 
@@ -77,6 +77,36 @@ def test_a_close_that_was_stopped_applies_no_action_and_no_load_twice(spark, war
     assert finished_writes(warehouse) == written
 
 
+def test_failed_rows_are_counted_and_listed_from_one_read_of_the_history(spark, warehouse, staged_reads):
+    rows = [*(trade(f"t{number}") for number in range(20)), trade("t0"), trade("odd", symbol="XYZ", side="HOLD")]
+    publish(warehouse, feeds(spark, rows, rows))
+    staged_reads.value = 0
+    assert publishing.store_failed_rows(warehouse, symbols(spark, "ABC")).count() == 8
+    assert staged_reads.value == 2 * len(rows)
+
+
+@pytest.mark.usefixtures("either_route")
+def test_failed_rows_keep_repeats_and_empty_text_and_nulls_offend_only_not_null(spark, warehouse):
+    stage_odd_rows(warehouse)
+    publishing.publish_comparison(warehouse, AS_OF)
+    failed = publishing.store_failed_rows(warehouse, symbols(spark, "ABC", "ABC", None))
+    assert bag(failed, *CHECK_NAME.names, "trade_id", "bad_value") == {
+        ("staged_broker", "symbol", "accepted", "", ""): 1,
+        ("staged_broker", "symbol", "accepted", "spoilt", "XYZ"): 1,
+        ("staged_broker", "side", "accepted", "", ""): 1,
+        ("staged_broker", "side", "not_null", "no side", None): 1,
+        ("staged_broker", "trade_id", "unique", "flood", "flood"): 12,
+    }
+    counts = listed(warehouse.check_results.read().where("NOT passed"), "column_name", "failures")
+    assert counts == [("side", 1), ("side", 1), ("symbol", 2), ("trade_id", 1)]
+
+
+def test_empty_feeds_fail_only_for_having_no_match_rate(spark, warehouse):
+    publish(warehouse, feeds(spark))
+    failed = publishing.store_failed_rows(warehouse, symbols(spark), feeds(spark))
+    assert listed(failed, *CHECK_NAME.names) == [("match_summary", "match_rate", "not_null")]
+
+
 def test_a_release_holds_whole_trades_and_leaves_the_staged_tables_complete(spark, warehouse, monkeypatch):
     agreed = [trade(f"t{number}") for number in range(10)]
     faulty = [trade("twice"), trade("twice", "11"), trade("odd", symbol="XYZ", side="HOLD")]

failed_check_rows: count and list from one read of the staged tables

Symptom: Listing the rows behind failed data checks went back to the whole staged history for each kind of failure.
Evidence: On 3.3 million raw rows each staged table was scanned and sorted five times after the comparison: to count, to find repeated ids, and three times to list. The listing stage alone read 13.3 million rows.
Fix: The rows that may fail a data check are set aside in one pass. Counting and listing both work from those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1197 -> 1114 s, shuffle 3.66 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 11.64 -> 6.42 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 206 -> 105 MB; at 6 GB of input CPU 3775 -> 2850 s, shuffle 13.45 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 75.11 -> 37.77 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1252 -> 1115 s, shuffle 4.41 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 7.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 206 -> 117 MB.

@@ -138,9 +138,11 @@ def store_failed_rows(
 ) -> DataFrame:
     """Run the checks, and replace and return the table of the rows that offend them or the ranges of ``raw`` feeds.
 
-    Counting is far cheaper than listing, so only the checks that have failed go back to their rows.
+    Counting is far cheaper than listing, so only the checks that have failed go back to their rows. The staged tables
+    are read once: both steps work from their suspect rows.
     """
     relations = published_relations(warehouse)
+    relations |= {f"staged_{name}": rows for name, rows in staged_suspects(warehouse, listed_symbols, rules).items()}
     run_checks(warehouse, listed_symbols, rules, relations=relations)
     failed = set(warehouse.check_results.read().where("NOT passed").select(*CHECK_NAME.names).collect())
     suite = {
