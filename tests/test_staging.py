@@ -15,8 +15,9 @@ from tieout.functions.clock import moment
 from tieout.jobs import intake
 from tieout.jobs.comparing import compare_staged, versions_of_trades
 from tieout.operators import staging
+from tieout.plans.lineage import checkpointed
 from tieout.schemas import STAGED_TRADES
-from tieout.settings import STAGED_BUCKETS, overridden
+from tieout.settings import BROADCAST_BYTES, STAGED_BUCKETS, overridden
 
 LATER = LOADED + timedelta(days=1)
 EARLIER = LOADED - timedelta(days=1)
@@ -135,6 +136,26 @@ def test_staging_opens_only_the_landing_folders_that_are_new(spark, warehouse):
     assert listed(warehouse.staged["broker"].read(), "trade_id") == [("a",), ("b",), ("c",)]
 
 
+def test_a_large_batch_finds_its_earlier_rows_without_sorting_or_gathering_a_flood(spark, warehouse):
+    rows = [trade("flood" if number % 3 == 0 else f"t{number}", at=number) for number in range(6_000)]
+    table = warehouse.staged["broker"]
+    table.upsert(staging.standardise(raw_of(spark, rows).repartition(8), "broker"))
+    large = {
+        BROADCAST_BYTES: "50000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with overridden(spark, large):
+        wanted = checkpointed(raw_of(spark, rows[:3_000]).select("trade_id").distinct())
+        found = versions_of_trades([table.versions()], wanted)
+        assert "Sort" not in final_plan(found)
+        assert found.count() == 4_000 and largest_partition(found) < 1_000
+
+
 def test_a_small_batch_reads_only_the_buckets_of_its_trades(spark, warehouse):
     stage(warehouse, *(trade(f"t{number}") for number in range(50)))
     for file in Path(warehouse.staged["broker"].path).rglob("*.parquet"):

@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import AS_OF, LOADED, NOON, bag, entry, feeds, listed, run_sql, trade, write_table
+from tests.support import AS_OF, LOADED, NOON, bag, entry, feeds, listed, run_sql, trade, write_dataset, write_table
 from tieout import Comparison, Dataset
+from tieout.jobs.comparing import StagedChange
 from tieout.jobs.desk import adopt_log
 from tieout.jobs.intake import stage_history
 from tieout.jobs.publishing import refresh_breaks, refresh_summary
-from tieout.operators import reports
+from tieout.operators import reports, staging
 from tieout.queries.catalog import defining_sql
+from tieout.settings import BROADCAST_BYTES, overridden
 from tieout.sources import tables
 from tieout.sources.tables import KeyedTable, Table
 from tieout.streaming import deadlines, intake
@@ -78,6 +80,33 @@ def test_reports_stay_right_when_the_tables_compact_themselves_in_mid_stream(spa
     assert_holds(warehouse.summary.read(), awkward, "match_summary")
 
 
+@pytest.mark.parametrize(("limit", "history_reads"), [(20_000, 1), (1_000, 2)])
+def test_a_large_batch_reads_the_history_once_if_a_task_can_hold_its_share_of_the_ids(
+    spark, warehouse, staged_reads, limit, history_reads
+):
+    for tag, numbers in (("history", range(1_500)), ("batch", range(1_400, 2_600))):
+        rows = [trade(f"t{number}") for number in numbers]
+        for source, cleaned in staging.clean(feeds(spark, rows, rows)).items():
+            warehouse.staged[source].upsert(cleaned, tag)
+    with overridden(spark, {BROADCAST_BYTES: str(limit)}):
+        assert StagedChange(warehouse, "batch").known_trades().count() == 100
+    assert staged_reads.value == 2 * (1_200 + history_reads * 1_500)
+
+
+def test_batches_too_large_to_broadcast_keep_repeats_late_rows_and_corrections_right(spark, warehouse, tmp_path):
+    later = LOADED + timedelta(days=1)
+    agreed = [trade(f"t{number}", loaded=later if number % 2 else LOADED) for number in range(2_400)]
+    # The odd ids and the unstamped row are made up for the test.
+    broker = [trade("late"), *[trade("", "11")] * 2, trade("t0", "12", loaded=later), trade("t2", "12", loaded=None)]
+    exchange = [trade("late", loaded=later), *[trade("", loaded=later)] * 3, trade("t4", "0", loaded=later), trade(" ")]
+    folder = write_dataset(tmp_path / "in", raw_broker_trades=agreed + broker, raw_exchange_trades=agreed + exchange)
+    raw = Dataset(spark, folder).raw_feeds()
+    with overridden(spark, {BROADCAST_BYTES: "20000"}):
+        replay_feeds(raw, lambda streams: follow_feeds(streams, warehouse, [refresh_breaks]), "ingested_at")
+    assert bag(warehouse.break_report.read(), "trade_id") == {("",): 6, (" ",): 1, ("t0",): 1}
+    assert_holds(warehouse.break_report.read(), folder, "break_report")
+
+
 def test_a_running_stream_takes_a_break_back_when_its_counterpart_arrives(spark, warehouse, tmp_path):
     write_table(tmp_path / "raw_broker_trades.parquet" / "1.parquet", "raw_broker_trades", [trade("a")])
     write_table(tmp_path / "raw_exchange_trades.parquet" / "1.parquet", "raw_exchange_trades", [])

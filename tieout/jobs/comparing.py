@@ -13,11 +13,12 @@ from tieout.feeds import Feeds
 from tieout.functions.counting import PAIRS
 from tieout.labels import SOURCES
 from tieout.operators.matching import Comparison
-from tieout.plans.broadcasts import fits_broadcast
+from tieout.plans.broadcasts import fits_broadcast, lookup_bytes
 from tieout.plans.frames import union_all
 from tieout.plans.lineage import checkpointed
 from tieout.plans.skew import HotKeys, find_hot_pairings, lookup_join
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.settings import broadcast_bytes, shuffle_partitions
 from tieout.sources.staged import StoredVersions
 from tieout.sources.tables import NumberedFolders, Write
 from tieout.sources.warehouse import Warehouse
@@ -38,9 +39,14 @@ def versions_of_trades(stored: Iterable[StoredVersions], trade_ids: DataFrame) -
     loose = union_all(side.loose for side in sides)
     if len(few := trade_ids.take(_PUSHED_IDS + 1)) <= _PUSHED_IDS:
         return union_all([*bucketed, loose]).where(F.col("trade_id").isin([row.trade_id for row in few]))
-    if fits_broadcast(trade_ids):
+    spark, size = trade_ids.sparkSession, lookup_bytes(trade_ids)
+    if fits_broadcast(trade_ids, size):
         return union_all([*bucketed, loose]).join(F.broadcast(trade_ids), "trade_id", "left_semi")
     picked = (rows.join(trade_ids, "trade_id", "left_semi") for rows in bucketed)
+    if size / shuffle_partitions(spark) <= broadcast_bytes(spark):
+        # The rows stream unsorted past each task's share of the ids, and adaptive execution splits a flooded partition,
+        # so no scan for hot ids is needed. Unlike a semi join, an inner one is not repeated for each feed.
+        return union_all([*picked, loose.join(trade_ids.hint("shuffle_hash"), "trade_id")])
     return union_all([*picked, lookup_join(loose, trade_ids, ["trade_id"], "left_semi")])
 
 

@@ -16,10 +16,15 @@ from tieout.settings import broadcast_bytes
 _ROW_OVERHEAD_BYTES = 48
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored or checkpointed ``rows`` against the session's ``BROADCAST_BYTES``."""
+def lookup_bytes(rows: DataFrame) -> int:
+    """Measure what stored or checkpointed ``rows`` take in a hash table."""
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether ``rows`` are within the session's ``BROADCAST_BYTES``. They are measured unless ``size`` is given."""
+    size = lookup_bytes(rows) if size is None else size
     return size <= broadcast_bytes(rows.sparkSession)
 
 
